@@ -21,6 +21,16 @@ def is_valid_day(text: Column | str = "dt") -> Column:
     return parse_day(text).isNotNull()
 
 
+def day_number(text: str = "dt") -> Column:
+    """The recorded day as days since 1970; null if it is not valid."""
+    return F.unix_date(parse_day(text))
+
+
+def day_text(number: str) -> Column:
+    """The inverse of ``day_number``."""
+    return F.replace(F.date_from_unix_date(number).cast("string"), F.lit("-"))
+
+
 def days_between(earlier: Column | str, later: Column | str) -> Column:
     """The number of days from one recorded day to another."""
     return F.datediff(parse_day(later), parse_day(earlier))

@@ -55,7 +55,7 @@ class JoinSolver:
             for name in ("n_ratings", "total_fit", "squared_error")
         }
         self._state.replace(updated, penalty_cost=F.sum("penalty_cost"), **once_per_rating)
-        return Fit(**self._state.measures)
+        return Fit(**{name: total or 0 for name, total in self._state.measures.items()})
 
     def factors(self) -> DataFrame:
         """The current factor table. It must be stored before the next ``step`` or ``close``."""

@@ -76,7 +76,8 @@ def best_matches(
     ]
     if exclusions is not None:
         pairs = exclusions.rows.selectExpr(*by, f"{seekers.key} AS seeker", f"{candidates.key} AS candidate")
-        parts.append(pairs.selectExpr("*", seeker_block, candidate_block))
+        # Empty rather than null features, because long runs of null arrays are slow to convert to Arrow.
+        parts.append(pairs.selectExpr("*", seeker_block, candidate_block, "array() AS features"))
     rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
     def search(tile: pa.Table) -> pa.Table:
@@ -118,11 +119,11 @@ def _grid(seekers: Vectors, candidates: Vectors, exclusions: Exclusions | None)
 
 def _search_tile(tile: pa.Table, by: Sequence[str], k: int, clip: bool, rounded: bool) -> pa.Table:
     """A tile's rows name a seeker or a candidate with its features, or both to exclude that pair."""
-    seekers = tile.filter(pc.is_null(tile["candidate"]))
-    candidates = tile.filter(pc.is_null(tile["seeker"])).sort_by("candidate")
+    is_seeker, is_candidate = pc.is_null(tile["candidate"]), pc.is_null(tile["seeker"])
+    seekers, candidates = tile.filter(is_seeker), tile.filter(is_candidate).sort_by("candidate")
     found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
     if len(seekers) and len(candidates):
-        excluded = _excluded_cells(tile.filter(pc.is_null(tile["features"])), seekers, candidates)
+        excluded = _excluded_cells(tile.filter(pc.invert(pc.or_(is_seeker, is_candidate))), seekers, candidates)
         barred_rows, barred_columns = seekers["barred"].to_numpy(), candidates["barred"].to_numpy()
         seeker_matrix, candidate_matrix = to_matrix(seekers["features"]), to_matrix(candidates["features"])
         # Rounded scores are whole steps, so taking less than half a step off later candidates only breaks ties.

@@ -67,13 +67,17 @@ class ModelStore:
         return self._open(folder).model
 
     def load(self) -> FactorModel:
-        """The latest finished model, after checking that all its rows are there."""
+        """The latest finished model."""
         model = next((snapshot.model for snapshot in self._snapshots() if snapshot.is_finished), None)
         if model is None:
             raise UnusableModelError(f"there is no finished model at {self.folder.path}")
-        found = model.factors.where(F.array_size("features") > 0).agg(*ModelSize.measures().values()).first()
-        if ModelSize(*found) != model.size:
-            raise UnusableModelError(f"the model at {self.folder.path} has {ModelSize(*found)} instead of {model.size}")
+        return self.verified(model)
+
+    def verified(self, model: FactorModel) -> FactorModel:
+        """A model of this store, after checking that its files still hold all the rows that were saved."""
+        found = ModelSize(*model.factors.where("features IS NOT NULL").agg(*ModelSize.measures().values()).first())
+        if found != model.size:
+            raise UnusableModelError(f"the model at {self.folder.path} has {found} instead of {model.size}")
         return model
 
     def latest(self) -> Snapshot | None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import replace
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from dwellrank.model.broadcast_solver import BroadcastSolver
 from dwellrank.model.factors import BRAND_SIDE, FactorModel, ModelSize
 from dwellrank.model.join_solver import JoinSolver
-from dwellrank.model.problem import Fit, Problem
+from dwellrank.model.problem import Problem
 from dwellrank.model.store import ModelStore
 from dwellrank.session import inline_rows
 from dwellrank.settings import ModelParams
@@ -26,30 +25,22 @@ MAX_BROADCAST_WEIGHTS_KEY = "spark.dwellrank.maxBroadcastWeights"
 _MAX_BROADCAST_WEIGHTS = 1_000_000
 
 
-def _choose_solver(problem: Problem) -> tuple[BroadcastSolver | JoinSolver, bool]:
-    """The solver that suits the number of brands, and whether there is anything to train on."""
+def _choose_solver(problem: Problem) -> BroadcastSolver | JoinSolver:
     limit = int(problem.ratings.sparkSession.conf.get(MAX_BROADCAST_WEIGHTS_KEY, str(_MAX_BROADCAST_WEIGHTS)))
     max_brands = limit // problem.params.n_factors
     brands = problem.at_start(problem.vocabulary(BRAND_SIDE), BRAND_SIDE).limit(max_brands + 1).toArrow()
     if 0 < len(brands) <= max_brands:
-        return BroadcastSolver(problem, brands.sort_by([(name, "ascending") for name in (*problem.by, "id")])), True
-    return JoinSolver(problem), len(brands) > 0
-
-
-def _train(problem: Problem, stops: Sequence[int], epochs_done: int = 0) -> Iterator[tuple[int, DataFrame]]:
-    """Train, and yield the epoch and the factor table at each of the ascending ``stops``."""
-    solver, has_ratings = _choose_solver(problem)
-    with closing(solver):
-        for stop in stops:
-            for epoch in range(epochs_done + 1, stop + 1) if has_ratings else ():
-                log.debug("epoch %d started from a loss of %.6g", epoch, solver.step().loss)
-            epochs_done = stop
-            yield stop, solver.factors()
+        return BroadcastSolver(problem, brands.sort_by([(name, "ascending") for name in (*problem.by, "id")]))
+    return JoinSolver(problem)
 
 
 def fit(problem: Problem) -> FactorModel:
     """Train a model for use within this application."""
-    [table] = [ScratchTable(factors, **ModelSize.measures()) for _, factors in _train(problem, [problem.params.n_epochs])]
+    with closing(_choose_solver(problem)) as solver:
+        for _ in range(problem.params.n_epochs):
+            if not solver.step().n_ratings:
+                break
+        table = ScratchTable(solver.factors(), **ModelSize.measures())
     return FactorModel(table.rows, problem.params, ModelSize(**table.measures), problem.by)
 
 
@@ -59,18 +50,20 @@ def fit_and_store(problem: Problem, store: ModelStore, save_every: int = 10) ->
     If the store's latest entry belongs to the same problem, training continues from it. A restarted
     job therefore repeats at most ``save_every`` epochs, and none if its model was finished.
     """
-    n_epochs, fingerprint = problem.params.n_epochs, _fingerprint(problem)
-    latest = store.latest()
-    epochs_done = 0
-    if latest and (latest.fingerprint, latest.model.params, latest.model.by) == (fingerprint, problem.params, problem.by):
+    params, fingerprint, epochs_done = problem.params, _fingerprint(problem), 0
+    if (latest := store.latest()) and (latest.fingerprint, latest.model.params) == (fingerprint, params):
+        saved = store.verified(latest.model)
         if latest.is_finished:
-            return latest.model
+            return saved
         log.info("resuming training after epoch %d", latest.epochs_done)
-        problem, epochs_done = replace(problem, start=latest.model.factors), latest.epochs_done
-    stops = [*range(epochs_done + save_every, n_epochs, save_every), n_epochs]
-    with closing(_train(problem, stops, epochs_done)) as progress:
-        saved = [store.save(factors, problem.params, problem.by, epoch, fingerprint) for epoch, factors in progress]
-    return saved[-1]
+        problem, epochs_done = replace(problem, start=saved.factors), latest.epochs_done
+    with closing(_choose_solver(problem)) as solver:
+        for epoch in range(epochs_done + 1, params.n_epochs + 1):
+            if not solver.step().n_ratings:
+                break
+            if epoch % save_every == 0 and epoch < params.n_epochs:
+                store.save(solver.factors(), params, problem.by, epoch, fingerprint)
+        return store.save(solver.factors(), params, problem.by, params.n_epochs, fingerprint)
 
 
 def _fingerprint(problem: Problem) -> str:
@@ -99,8 +92,10 @@ def training_curve(ratings: DataFrame, params: ModelParams = ModelParams()) -> D
 
     Each epoch measures the weights it starts from as a by-product, so the curve costs one extra epoch.
     """
-    solver, has_ratings = _choose_solver(Problem(ratings, params))
-    with closing(solver):
-        fits: list[Fit] = [solver.step() for _ in range(params.n_epochs + 1) if has_ratings]
-    curve = [(epoch, measured.loss, measured.rmse, measured.mean_fit) for epoch, measured in enumerate(fits)]
+    curve = []
+    with closing(_choose_solver(Problem(ratings, params))) as solver:
+        for epoch in range(params.n_epochs + 1):
+            if not (measured := solver.step()).n_ratings:
+                break
+            curve.append((epoch, measured.loss, measured.rmse, measured.mean_fit))
     return inline_rows(ratings.sparkSession, "epoch int, loss double, rmse double, mean_fit double", curve)

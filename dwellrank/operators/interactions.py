@@ -41,13 +41,17 @@ def with_matches(rows: DataFrame, shop: Shop) -> DataFrame:
     return lookup(rows, member_devices(shop).select("userid", "n_matches"), "userid")
 
 
-def interactions(views: DataFrame, shop: Shop, keep: Sequence[str] = ()) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, which must be at least 1."""
+    return rows.withColumn("copy", F.expr(f"explode(sequence(1L, {times}))")).drop("copy")
+
+
+def interactions(views: DataFrame, shop: Shop) -> DataFrame:
     """One row per view, brand of its item and membership match of its device. ``views`` may be a stream.
 
     Prefer ``interaction_totals`` wherever sums are enough.
     """
-    matched = with_matches(with_brand(views, shop.products), shop)
-    return matched.withColumn("copy", F.expr("explode(sequence(1L, n_matches))")).select(*INTERACTION_COLUMNS, *keep)
+    return repeat_rows(with_matches(with_brand(views, shop.products), shop), "n_matches").select(*INTERACTION_COLUMNS)
 
 
 def interaction_totals(

@@ -58,7 +58,7 @@ class Pruning:
         )
         last_round = inline_rows(self.totals.sparkSession, "removed_in long", [(_NEVER,)])
         in_order = Window.orderBy("removed_in")
-        later = in_order.rowsBetween(1, Window.unboundedFollowing)
+        rows_before = F.sum("n_rows").over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
         return (
             removals.join(last_round, "removed_in", "full")
             .select(
@@ -67,7 +67,7 @@ class Pruning:
                 "user_rows_removed",
                 "brands_removed",
                 "brand_rows_removed",
-                F.sum("n_rows").over(later).alias("rows_left"),
+                (rows_before - F.expr("user_rows_removed + brand_rows_removed")).alias("rows_left"),
             )
             .fillna(0)
         )

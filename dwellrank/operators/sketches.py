@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellrank.functions.dates import parse_day
+from dwellrank.functions.dates import day_number
 from dwellrank.functions.dwell import has_finite_dwell
 
 # 2**14 registers give distinct counts a relative standard error of 0.8%.
@@ -51,7 +51,7 @@ def rolling_reach(matched: DataFrame, days: int) -> DataFrame:
         matched.where("brand_cd IS NOT NULL")
         .groupBy("brand_cd", "dt")
         .agg(F.sum("n_matches").alias("n_events"), _distinct_sketch("userid").alias("users"))
-        .withColumn("day_number", F.unix_date(parse_day("dt")))
+        .withColumn("day_number", day_number())
         .select(
             "brand_cd",
             "dt",

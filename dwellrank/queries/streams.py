@@ -25,14 +25,12 @@ def _replay(job: StreamJob, shop: Shop, *tables: str, cuts: Sequence[date] = DEL
 def stream_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving views turned into interactions and appended to a day-partitioned table."""
     shop, workspace = Shop.from_folder(spark, data_dir), Workspace(spark)
-    return _replay(InteractionStream(workspace.folder, workspace.table("interactions"), shop), shop, "item_views")
+    return _replay(InteractionStream(workspace.folder, shop, workspace.table("interactions")), shop, "item_views")
 
 
 def stream_unique_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving view log without its re-sent copies."""
-    shop, workspace = Shop.from_folder(spark, data_dir), Workspace(spark)
-    job = UniqueViewStream(workspace.folder, workspace.table("unique_views"), spark.sparkContext.defaultParallelism)
-    return _replay(job, shop, "item_views")
+    return _replay(UniqueViewStream(Workspace(spark).folder), Shop.from_folder(spark, data_dir), "item_views")
 
 
 def stream_dwell_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +70,8 @@ def stream_recent_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_viewed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving orders matched with the device's recent views of the product, as live feedback on interest."""
-    shop, workspace = Shop.from_folder(spark, data_dir), Workspace(spark)
-    job = ViewedPurchaseStream(workspace.folder, workspace.table("matches"), spark.sparkContext.defaultParallelism)
-    return _replay(job, shop, "item_views", "purchases")
+    shop = Shop.from_folder(spark, data_dir)
+    return _replay(ViewedPurchaseStream(Workspace(spark).folder), shop, "item_views", "purchases")
 
 
 def stream_model_updates(spark: SparkSession, data_dir: str) -> DataFrame:

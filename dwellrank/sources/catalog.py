@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dwellrank.session import configured
 from dwellrank.sources.scratch import write_measured
 
 
@@ -82,12 +81,12 @@ def replace_partitions(frame: DataFrame, table: str, partition: str) -> set[str]
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
-    spark = frame.sparkSession
     written = Observation()
-    rows = frame.select(spark.table(table).columns).hint("rebalance", partition)
-    rows = rows.observe(written, F.collect_set(F.col(partition).cast("string")).alias("values"))
-    with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        rows.write.insertInto(table, overwrite=True)
+    values = F.collect_set(F.col(partition).cast("string")).alias("values")
+    frame.sparkSession.sql(
+        f"INSERT OVERWRITE TABLE {table} WITH ('partitionOverwriteMode' = 'dynamic') BY NAME SELECT * FROM {{rows}}",
+        rows=frame.hint("rebalance", partition).observe(written, values),
+    )
     return set(written.get["values"])
 
 

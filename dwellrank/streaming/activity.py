@@ -7,21 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellrank.functions.dates import arrival_lag, is_valid_day
+from dwellrank.functions.dates import arrival_lag, day_number, is_valid_day
 from dwellrank.functions.dwell import has_positive_dwell
-from dwellrank.operators.interactions import interaction_totals, interactions, with_brand, with_matches
+from dwellrank.operators.interactions import interaction_totals, repeat_rows, with_brand, with_matches
 from dwellrank.operators.ranking import top_k
 from dwellrank.operators.restrictions import restricted_brands
 from dwellrank.operators.skew import flag
 from dwellrank.session import cached
 from dwellrank.settings import TODDLER_CATEGORIES, Minimums
+from dwellrank.sources.distinct_table import DistinctTable, days_of
 from dwellrank.sources.files import Location
 from dwellrank.sources.keyed_table import KeyedTable
 from dwellrank.sources.shop import Shop
-from dwellrank.streaming.job import UpsertJob
+from dwellrank.streaming.job import MergeJob
 
 
-class BrandDayStream(UpsertJob):
+class BrandDayStream(MergeJob):
     """Events, exact users and dwell time per day and brand. A day closes ``grace_days`` after its end.
 
     Lateness is judged by when a view was logged, not by when it is read, so a backlog does not change the
@@ -34,31 +35,25 @@ class BrandDayStream(UpsertJob):
         self.grace_days = grace_days
         totals = "dt string, brand_cd string, n_events long, n_users long, stay double, n_too_late long"
         self.totals = KeyedTable(folder / "totals", totals, ["dt", "brand_cd"])
-        viewers = "dt string, brand_cd string, userid string"
-        self.viewers = KeyedTable(folder / "viewers", viewers, ["dt", "brand_cd", "userid"])
+        self.viewers = DistinctTable(folder / "viewers", "dt string, brand_cd string, userid string")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        late = self._set_aside(batch.where(arrival_lag() > self.grace_days), batch_id)
-        on_time = interaction_totals(batch.where(arrival_lag() <= self.grace_days), self.shop, ["dt"])
-        with cached(on_time.where("brand_cd IS NOT NULL")) as on_time:
-            # Viewers are stored in order of day, so the scan skips those of closed days.
-            first_day = on_time.agg(F.min("dt")).first()[0]
-            known = self.viewers.read(before=batch_id).where(F.col("dt") >= F.lit(first_day))
-            self.viewers.commit(batch_id, on_time.join(known, self.viewers.keys, "left_anti"))
-            new_viewers = self.viewers.written_in(batch_id)
+        # Late views keep their own times as part of the key, so one pass serves the totals and the side output.
+        late_view = F.when(arrival_lag() > self.grace_days, F.struct("staytime", "logged_at"))
+        views = batch.where(is_valid_day()).withColumn("late_view", late_view)
+        totals = interaction_totals(views, self.shop, ["dt", "late_view"]).where("brand_cd IS NOT NULL")
+        with cached(totals.withColumn("day", day_number())) as totals:
+            on_time, late = totals.where("late_view IS NULL"), totals.where("late_view IS NOT NULL")
+            set_aside = repeat_rows(late, "n_events").select("dt", "userid", "brand_cd", "late_view.*")
+            set_aside.write.mode("overwrite").parquet((self.folder / "too_late" / f"batch_id={batch_id}").path)
+            new_viewers = self.viewers.add(batch_id, on_time, days_of(on_time))
             added = (
-                on_time.drop("userid")
+                on_time.select("dt", "brand_cd", "n_events", "stay")
                 .unionByName(new_viewers.selectExpr("dt", "brand_cd", "1L AS n_users"), allowMissingColumns=True)
-                .unionByName(late.selectExpr("dt", "brand_cd", "1L AS n_too_late"), allowMissingColumns=True)
+                .unionByName(late.selectExpr("dt", "brand_cd", "n_events AS n_too_late"), allowMissingColumns=True)
             )
             self.totals.merge(batch_id, self._add_up(added), self._add_up)
 
-    def _set_aside(self, views: DataFrame, batch_id: int) -> DataFrame:
-        late = interactions(views, self.shop, keep=["logged_at"]).where("brand_cd IS NOT NULL")
-        path = (self.folder / "too_late" / f"batch_id={batch_id}").path
-        late.write.mode("overwrite").parquet(path)
-        return self.folder.spark.read.schema(late.schema).parquet(path)
-
     def _add_up(self, parts: DataFrame) -> DataFrame:
         measures = [name for name in self.totals.columns if name not in self.totals.keys]
         return parts.groupBy(self.totals.keys).agg(*(F.sum(name).alias(name) for name in measures)).fillna(0)
@@ -71,7 +66,7 @@ class BrandDayStream(UpsertJob):
         return self.folder.spark.read.parquet((self.folder / "too_late").path)
 
 
-class EligibilityStream(UpsertJob):
+class EligibilityStream(MergeJob):
     """When each user reached the activity minimum, and when they first spent time on a restricted brand.
 
     A user's row keeps their ``min_events`` earliest times, so a view that is read out of order can still

@@ -8,18 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dwellrank.session import configured
 from dwellrank.sources.files import Location
 from dwellrank.sources.shop import declared_schema
 
-# State that is never evicted has to live on disk rather than on the executors' heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def read_arrivals(spark: SparkSession, table: str, path: str, max_files: int = 1000) -> DataFrame:
     """The Parquet files of a source table as they land in a folder, ``max_files`` at most per batch."""
@@ -32,61 +23,34 @@ class StreamJob(ABC):
     def __init__(self, folder: Location) -> None:
         self.folder = folder
 
-    @abstractmethod
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, or by default work off what has arrived and then stop."""
+        writer = self.prepare(*streams).writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
+        return self.write(writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True))
 
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The output as of the last finished batch."""
-
-    def _writer(self, stream: DataFrame, every: str | None) -> DataStreamWriter:
-        writer = stream.writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
-        return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-
-
-class AppendJob(StreamJob):
-    """Appends to a catalog table. Spark's file sink logs each batch's files, so none is read twice.
-
-    ``state_partitions`` fixes for good over how many partitions any state is spread. It defaults to the
-    session's shuffle partitions.
-    """
-
-    partition_by: tuple[str, ...] = ()
-
-    def __init__(self, folder: Location, table: str, state_partitions: int | None = None) -> None:
-        super().__init__(folder)
-        self.table = table
-        self.state_partitions = state_partitions
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The stream to write, made of the job's input streams."""
+        [stream] = streams
+        return stream
 
     @abstractmethod
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        """The rows to append."""
-
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        writer = self._writer(self.transform(*streams), every).option("path", (self.folder / "table").qualified())
-        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with configured(self.folder.spark, _STATE_ON_DISK | partitions):
-            return writer.toTable(self.table, format="parquet", partitionBy=list(self.partition_by) or None)
+    def write(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Attach the sink and start the query."""
 
+    @abstractmethod
     def result(self) -> DataFrame:
-        self.folder.spark.catalog.refreshTable(self.table)
-        return self.folder.spark.table(self.table)
-
+        """The output as of the last finished batch."""
 
-class UpsertJob(StreamJob):
-    """Merges each batch into keyed tables, which are the job's only state.
 
-    The batch's number is the tables' version, so a batch that is replayed after a failure changes nothing.
-    """
+class MergeJob(StreamJob):
+    """Merges each batch into stored tables under the batch's number, so that a replayed batch changes nothing."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        [stream] = streams
-        return self._writer(stream, every).foreachBatch(self.apply).start()
+    def write(self, writer: DataStreamWriter) -> StreamingQuery:
+        return writer.foreachBatch(self.apply).start()
 
 
 def replay(job: StreamJob, sources: Mapping[str, DataFrame], deliveries: Sequence[Column]) -> DataFrame:

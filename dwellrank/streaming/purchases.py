@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellrank.functions.dates import parse_day
+from dwellrank.functions.dates import day_number, day_text
 from dwellrank.functions.scores import comma_list
 from dwellrank.operators.skew import lookup
 from dwellrank.settings import PURCHASE_DAYS
+from dwellrank.sources.distinct_table import DistinctTable, days_of
 from dwellrank.sources.files import Location
 from dwellrank.sources.keyed_table import KeyedTable
-from dwellrank.streaming.job import AppendJob, UpsertJob
+from dwellrank.streaming.job import MergeJob
 
 
-class RecentPurchaseStream(UpsertJob):
+class RecentPurchaseStream(MergeJob):
     """Each device's products ordered on its latest order day or in the ``days`` before.
 
     The row remembers when each listed product was last ordered. The latest day only moves forward, so a
@@ -24,14 +25,14 @@ class RecentPurchaseStream(UpsertJob):
     def __init__(self, folder: Location, days: int = PURCHASE_DAYS) -> None:
         super().__init__(folder)
         self.days = days
-        columns = "userid string, last_day date, orders array<struct<prd_id: long, day: date>>"
+        columns = "userid string, last_day int, orders array<struct<prd_id: long, day: int>>"
         self.devices = KeyedTable(folder / "devices", columns, ["userid"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def combine(devices: DataFrame) -> DataFrame:
             return self._listed(devices.select("userid", F.inline("orders")))
 
-        lines = batch.select("pcid", "prdid", parse_day("dt")).toDF("userid", "prd_id", "day").dropna()
+        lines = batch.select("pcid", "prdid", day_number()).toDF("userid", "prd_id", "day").dropna()
         self.devices.merge(batch_id, self._listed(lines), combine)
 
     def _listed(self, lines: DataFrame) -> DataFrame:
@@ -40,37 +41,58 @@ class RecentPurchaseStream(UpsertJob):
         latest = products.groupBy("userid").agg(F.max("day").alias("last_day"))
         return (
             lookup(products, latest, "userid")
-            .where(F.datediff("last_day", "day") <= self.days)
+            .where(f"last_day - day <= {self.days:d}")
             .groupBy("userid", "last_day")
             .agg(F.sort_array(F.collect_list(F.struct("prd_id", "day"))).alias("orders"))
         )
 
     def result(self) -> DataFrame:
-        last_dt = F.date_format("last_day", "yyyyMMdd").alias("last_dt")
+        last_dt = day_text("last_day").alias("last_dt")
         return self.devices.read().select("userid", last_dt, comma_list(F.col("orders.prd_id")).alias("prdid"))
 
 
-class ViewedPurchaseStream(AppendJob):
-    """Matches order lines with the days, up to two weeks before, on which their device viewed the product.
+class ViewedPurchaseStream(MergeJob):
+    """Matches order lines with the dates, up to ``days`` before, on which their device viewed the product.
 
-    Start it with the view stream and then the purchase stream. Both are deduplicated before they are
-    joined, so however often a product is viewed, an order line meets one row per day.
+    Start it with the view stream and then the purchase stream. A match is emitted by the batch that brings
+    the later of its two sides. Both sides are stored without repeats, so however often a product is viewed,
+    an order line meets one row per date.
     """
 
-    def transform(self, *streams: DataFrame) -> DataFrame:
+    _MATCHES = "ord_no long, pcid string, prdid long, order_dt string, view_dt string, days_before int"
+
+    def __init__(self, folder: Location, days: int = PURCHASE_DAYS) -> None:
+        super().__init__(folder)
+        self.days = days
+        self.views = DistinctTable(folder / "views", "pcid string, prdid long")
+        self.orders = DistinctTable(folder / "orders", "ord_no long, pcid string, prdid long")
+
+    def prepare(self, *streams: DataFrame) -> DataFrame:
         views, purchases = streams
-        viewed = views.select("pcid", "itemid", parse_day("dt")).toDF("pcid", "prdid", "view_day").dropna()
-        ordered = purchases.select("ord_no", "pcid", "prdid", parse_day("dt").alias("order_day")).dropna()
+        events = purchases.select("ord_no", "pcid", "prdid", "dt").unionByName(
+            views.selectExpr("pcid", "itemid AS prdid", "dt"), allowMissingColumns=True
+        )
+        return events.where("pcid IS NOT NULL AND prdid IS NOT NULL")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        days = days_of(batch.select("dt").distinct().withColumn("day", day_number()))
+        events = batch.withColumn("day", day_number()).where("day IS NOT NULL")
+        new_views = self.views.add(batch_id, events.where("ord_no IS NULL"), days)
+        new_orders = self.orders.add(batch_id, events.where("ord_no IS NOT NULL"), days)
+
+        gaps = range(self.days + 1)
+        all_views = self.views.read({day - gap for day in days for gap in gaps}).where(f"batch_id <= {batch_id}")
+        old_orders = self.orders.read({day + gap for day in days for gap in gaps}).where(f"batch_id < {batch_id}")
+        matches = self._match(new_orders, all_views).unionByName(self._match(old_orders, new_views))
+        matches.write.mode("overwrite").parquet((self.folder / "matches" / f"batch_id={batch_id}").path)
+
+    def _match(self, orders: DataFrame, views: DataFrame) -> DataFrame:
         return (
-            ordered.dropDuplicates()
-            .join(viewed.dropDuplicates(), ["pcid", "prdid"])
-            .select(
-                "ord_no",
-                "pcid",
-                "prdid",
-                F.date_format("order_day", "yyyyMMdd").alias("order_dt"),
-                F.date_format("view_day", "yyyyMMdd").alias("view_dt"),
-                F.datediff("order_day", "view_day").alias("days_before"),
-            )
-            .where(F.col("days_before").between(0, PURCHASE_DAYS))
+            orders.join(views.selectExpr("pcid", "prdid", "day AS view_day"), ["pcid", "prdid"])
+            .withColumns({"order_dt": day_text("day"), "view_dt": day_text("view_day")})
+            .selectExpr("ord_no", "pcid", "prdid", "order_dt", "view_dt", "day - view_day AS days_before")
+            .where(f"days_before BETWEEN 0 AND {self.days:d}")
         )
+
+    def result(self) -> DataFrame:
+        return self.folder.spark.read.schema(self._MATCHES).parquet((self.folder / "matches").path).drop("batch_id")

@@ -23,10 +23,10 @@ from dwellrank.settings import JobSettings
 from dwellrank.sources.files import Location
 from dwellrank.sources.keyed_table import KeyedTable
 from dwellrank.sources.shop import Shop
-from dwellrank.streaming.job import UpsertJob
+from dwellrank.streaming.job import MergeJob
 
 
-class RecommendationStream(UpsertJob):
+class RecommendationStream(MergeJob):
     """Refits the features of every user with new views, and emits those of their lists that changed.
 
     Brands keep the features of the trained ``model``. They rest on many users each and move slowly, and

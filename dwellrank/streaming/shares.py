@@ -15,10 +15,10 @@ from dwellrank.settings import DAILY_DECAY, LIST_LENGTH
 from dwellrank.sources.files import Location
 from dwellrank.sources.keyed_table import KeyedTable
 from dwellrank.sources.shop import Shop
-from dwellrank.streaming.job import UpsertJob
+from dwellrank.streaming.job import MergeJob
 
 
-class DwellShareStream(UpsertJob):
+class DwellShareStream(MergeJob):
     """Every user's brand shares over all views so far.
 
     One new view changes the user's total and with it all their shares, so the table is keyed by user.
@@ -63,7 +63,7 @@ class TopBrandStream(DwellShareStream):
         return self.lists.read()
 
 
-class DecayedDwellStream(UpsertJob):
+class DecayedDwellStream(MergeJob):
     """Per user and brand: positive dwell time, decayed by ``rate`` per day up to the pair's latest view.
 
     Sums that are decayed to different days merge by decaying the older one further, so a late view gets

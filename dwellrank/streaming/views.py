@@ -4,37 +4,52 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dwellrank.functions.dates import is_valid_day
 from dwellrank.operators.interactions import INTERACTION_COLUMNS, interactions
+from dwellrank.sources.distinct_table import DistinctTable, days_of
 from dwellrank.sources.files import Location
-from dwellrank.sources.shop import Shop
-from dwellrank.streaming.job import AppendJob
+from dwellrank.sources.shop import COLUMNS, Shop, declared_schema
+from dwellrank.streaming.job import MergeJob, StreamJob
 
 
-class InteractionStream(AppendJob):
-    """Appends the interactions of every view with a valid date to a table partitioned by day."""
+class InteractionStream(StreamJob):
+    """Appends the interactions of every view with a valid date to a catalog table partitioned by day.
 
-    partition_by = ("dt",)
+    Spark's file sink logs the files of each finished batch, and readers see only those.
+    """
 
-    def __init__(self, folder: Location, table: str, shop: Shop) -> None:
-        super().__init__(folder, table)
+    def __init__(self, folder: Location, shop: Shop, table: str) -> None:
+        super().__init__(folder)
         self.shop = shop
+        self.table = table
 
-    def transform(self, *streams: DataFrame) -> DataFrame:
+    def prepare(self, *streams: DataFrame) -> DataFrame:
         [views] = streams
         return interactions(views.where(is_valid_day()), self.shop)
 
+    def write(self, writer: DataStreamWriter) -> StreamingQuery:
+        return writer.toTable(self.table, format="parquet", partitionBy="dt", path=(self.folder / "table").qualified())
+
     def result(self) -> DataFrame:
-        return super().result().select(*INTERACTION_COLUMNS)
+        self.folder.spark.catalog.refreshTable(self.table)
+        return self.folder.spark.table(self.table).select(*INTERACTION_COLUMNS)
 
 
-class UniqueViewStream(AppendJob):
-    """Appends each distinct view once. A copy may come at any time, so the state keeps every view's key."""
+class UniqueViewStream(MergeJob):
+    """Appends each distinct view once, however long after the first its copies are read.
 
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        [views] = streams
-        # State keys are compared as bytes, so the two zeros and all kinds of NaN need one spelling each.
-        dwell_key = F.expr("if(isnan(staytime), double('NaN'), staytime + 0D)")
-        keys = [*views.drop("staytime").columns, "dwell_key"]
-        return views.withColumn("dwell_key", dwell_key).dropDuplicates(keys).drop("dwell_key")
+    A copy carries the ``logged_at`` of its original, so the table is partitioned by that day.
+    """
+
+    def __init__(self, folder: Location) -> None:
+        super().__init__(folder)
+        self.views = DistinctTable(folder / "views", declared_schema("item_views"))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        views = batch.withColumn("day", F.unix_date(F.to_date("logged_at")))
+        self.views.add(batch_id, views, days_of(views))
+
+    def result(self) -> DataFrame:
+        return self.views.read().select(*COLUMNS["item_views"])
