@@ -62,10 +62,11 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
 
 
 def best_columns(scores: np.ndarray, k: int, above: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and value of each row's ``k`` highest scores, unordered, as far as they exceed ``above``."""
+    """Row, column and value of each row's ``k`` highest scores that exceed ``above``; the leftmost on ties."""
     k = min(k, scores.shape[1])
-    column = np.argpartition(scores, -k, axis=1)[:, -k:].ravel()
-    row = np.repeat(np.arange(len(scores)), k)
-    value = scores[row, column]
-    kept = value > above
-    return row[kept], column[kept], value[kept]
+    kth_best = np.partition(scores, -k, axis=1)[:, [-k]]
+    better, tied = scores > kth_best, scores == kth_best
+    places_left = k - better.sum(axis=1, keepdims=True, dtype=np.int32)
+    chosen = better | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= places_left))
+    row, column = np.nonzero(chosen & (scores > above))
+    return row, column, scores[row, column]

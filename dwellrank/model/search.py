@@ -65,7 +65,7 @@ def best_matches(
 
     A seeker gets ``k`` rows per block of candidates; ``top_k`` makes the final cut. Only rows of the same
     ``by`` group meet. ``clip`` limits scores to [0, 1]. ``rounded`` rounds them like ``round_score`` before
-    they are compared, and then ties go to the smallest candidate key.
+    they are compared. Ties go to the smallest candidate key.
     """
     n_seeker_blocks, n_candidate_blocks = _grid(seekers, candidates, exclusions)
     seeker_block = f"pmod(xxhash64(seeker), {n_seeker_blocks}) AS seeker_block"
@@ -126,8 +126,6 @@ def _search_tile(tile: pa.Table, by: Sequence[str], k: int, clip: bool, rounded:
         excluded = _excluded_cells(tile.filter(pc.invert(pc.or_(is_seeker, is_candidate))), seekers, candidates)
         barred_rows, barred_columns = seekers["barred"].to_numpy(), candidates["barred"].to_numpy()
         seeker_matrix, candidate_matrix = to_matrix(seekers["features"]), to_matrix(candidates["features"])
-        # Rounded scores are whole steps, so taking less than half a step off later candidates only breaks ties.
-        handicap = np.arange(len(candidates)) / (4 * len(candidates))
 
         chunk = max(1, _SCORES_PER_CHUNK // len(candidates))
         for first in range(0, len(seekers), chunk):
@@ -135,13 +133,13 @@ def _search_tile(tile: pa.Table, by: Sequence[str], k: int, clip: bool, rounded:
             if clip:
                 np.clip(scores, 0.0, 1.0, out=scores)
             if rounded:
-                scores = np.rint(scores * SCORE_STEPS) - handicap
+                scores = np.rint(scores * SCORE_STEPS) / SCORE_STEPS
             offset = first * len(candidates)
             low, high = np.searchsorted(excluded, [offset, offset + scores.size])
             scores.flat[excluded[low:high] - offset] = -np.inf
             scores[np.ix_(barred_rows[first : first + chunk], barred_columns)] = -np.inf
             row, column, score = best_columns(scores, k, above=-np.inf)
-            found.append((first + row, column, np.rint(score + handicap[column]) / SCORE_STEPS if rounded else score))
+            found.append((first + row, column, score))
 
     row, column, score = map(np.concatenate, zip(*found))
     matches = seekers.select([*by, "seeker"]).take(row)

@@ -83,15 +83,14 @@ def heavy_keys(rows: DataFrame, kinds: Mapping[str, str], min_share: float = 0.0
         F.expr(f"approx_top_k_accumulate(string({column}), {_TRACKED_ITEMS})").alias(kind)
         for kind, column in kinds.items()
     ]
-    merged = [F.expr(f"approx_top_k_combine({kind}, {_TRACKED_ITEMS})").alias(kind) for kind in kinds]
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_ITEMS}), {_TRACKED_ITEMS}) AS frequent"
     return (
         rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.count("*").alias("n_rows"), *sketches)
-        .agg(F.sum("n_rows").alias("n_rows"), *merged)
-        .where("n_rows > 0")
-        .withColumns({kind: F.expr(f"approx_top_k_estimate({kind}, {_TRACKED_ITEMS})") for kind in kinds})
-        .unpivot("n_rows", list(kinds), "kind", "frequent")
+        .unpivot("n_rows", list(kinds), "kind", "sketch")
+        .groupBy("kind")
+        .agg(F.sum("n_rows").alias("n_rows"), F.expr(merged))
         .selectExpr("kind", "n_rows", "inline(frequent) AS (id, n_views)")
         .where(F.isnotnull("id") & (F.col("n_views") / F.col("n_rows") >= min_share))
         .drop("n_rows")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dwellrank.session import inline_rows
 from dwellrank.sources.scratch import write_measured
 
 
@@ -92,11 +93,10 @@ def replace_partitions(frame: DataFrame, table: str, partition: str) -> set[str]
 
 def empty_partitions(spark: SparkSession, table: str, partition: str, values: Iterable[str]) -> None:
     """Make the given partitions exist and hold no rows."""
+    no_rows = inline_rows(spark, spark.table(table).drop(partition).schema.toDDL(), [])
     for value in values:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION ({partition} = {sql_text(value)}) "
-            f"SELECT * EXCEPT ({partition}) FROM {table} LIMIT 0"
-        )
+        target = f"{table} PARTITION ({partition} = {sql_text(value)})"
+        spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {{rows}}", rows=no_rows)
 
 
 def partition_values(spark: SparkSession, table: str) -> set[str]:

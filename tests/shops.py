@@ -17,6 +17,7 @@ from dwellrank.sources.shop import COLUMNS, Shop, declared_schema
 
 RATINGS = "userid string, brand_cd string, staytime_ratio double"
 TOTALS = "userid string, brand_cd string, n_events long, stay double"
+FACTORS = "side string, id string, n_ratings long, features array<double>"
 
 SMALL_WINDOW = DateWindow(date(2024, 1, 10), 2)
 SMALL_SETTINGS = JobSettings(SMALL_WINDOW, Minimums(1, 1), ModelParams(2, 2), restricted_categories=("kids",))
