@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--brand-min", type=int, required=True, help="interactions that a brand needs")
     run.add_argument("--user-min", type=int, required=True, help="interactions that a user needs")
     run.add_argument("--adaptive", action="store_true", help="ask no brand for over 0.1%% of all interactions")
+    run.add_argument("--count-once", action="store_true", help="do not multiply views by repeated memberships")
     run.add_argument("--model", type=path, required=True, help="shared folder for the model and its progress")
     run.add_argument("--output-table", type=table_name, default="brand_lists", help="the ORC table to replace")
 
@@ -95,6 +96,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             model=ModelParams(args.factors, args.epochs, args.penalty, args.seed),
             restricted_categories=tuple(args.restricted_categories),
             list_length=args.list_length,
+            count_once=args.count_once,
             decay_rate=args.decay_rate,
             purchase_days=args.purchase_days,
             refill=args.refill,

@@ -39,7 +39,7 @@ class BroadcastSolver:
         self._brand_weights = to_matrix(brands["features"])
         self._n_ratings = int(brands["n_ratings"].to_numpy().sum())
         self._n_tasks = n_tasks or max(2, task_count(self._spark, self._n_ratings, fewest=25_000, most=2_000_000))
-        self._users = checkpoint(self._user_rows())
+        self._users = self._user_rows()
         self._user_columns = self._users.columns
         self._epoch_schema = self._users.withColumn("sums", F.lit(b"")).schema.toNullable()
         self._n_epochs = 0
@@ -60,10 +60,10 @@ class BroadcastSolver:
 
     def step(self) -> Fit:
         """Run one epoch, and return the fit of the weights that it started from."""
-        self._n_epochs += 1
         previous = self._users
         updated = self._current_users().mapInArrow(partial(_update_users, self._brand_weights), self._epoch_schema)
         self._users = checkpoint(updated) if self._n_epochs % _CHECKPOINT_EVERY == 0 else updated.persist()
+        self._n_epochs += 1
         try:
             sums = self._add_up(self._users.where("id IS NULL").select("sums"))
         finally:

@@ -36,9 +36,13 @@ def with_brand(events: DataFrame, products: DataFrame, item: str = "itemid") ->
     return lookup(events.where("pcid IS NOT NULL").withColumnRenamed("pcid", "userid"), brands, item)
 
 
-def with_matches(rows: DataFrame, shop: Shop) -> DataFrame:
-    """The rows of member devices with their multiplier ``n_matches``. One device may dominate the rows."""
-    return lookup(rows, member_devices(shop).select("userid", "n_matches"), "userid")
+def _multipliers(shop: Shop, count_once: bool) -> DataFrame:
+    return member_devices(shop).selectExpr("userid", "1L AS n_matches" if count_once else "n_matches")
+
+
+def with_matches(rows: DataFrame, shop: Shop, *, count_once: bool = False) -> DataFrame:
+    """The rows of member devices with their multiplier ``n_matches``, which ``count_once`` fixes at 1."""
+    return lookup(rows, _multipliers(shop, count_once), "userid")
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -46,16 +50,23 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return rows.withColumn("copy", F.expr(f"explode(sequence(1L, {times}))")).drop("copy")
 
 
-def interactions(views: DataFrame, shop: Shop) -> DataFrame:
+def interactions(views: DataFrame, shop: Shop, *, count_once: bool = False) -> DataFrame:
     """One row per view, brand of its item and membership match of its device. ``views`` may be a stream.
 
     Prefer ``interaction_totals`` wherever sums are enough.
     """
-    return repeat_rows(with_matches(with_brand(views, shop.products), shop), "n_matches").select(*INTERACTION_COLUMNS)
+    matched = with_matches(with_brand(views, shop.products), shop, count_once=count_once)
+    return repeat_rows(matched, "n_matches").select(*INTERACTION_COLUMNS)
 
 
 def interaction_totals(
-    views: DataFrame, shop: Shop, by: Sequence[str] = (), dwell: Column | None = None, extra: Sequence[Column] = ()
+    views: DataFrame,
+    shop: Shop,
+    by: Sequence[str] = (),
+    *,
+    dwell: Column | None = None,
+    extra: Sequence[Column] = (),
+    count_once: bool = False,
 ) -> DataFrame:
     """``n_events`` and ``stay`` of the interactions per user, brand and the view columns in ``by``.
 
@@ -71,7 +82,7 @@ def interaction_totals(
         .agg(F.count("*").alias("n_events"), F.sum(finite_dwell() if dwell is None else dwell).alias("stay"), *extra)
     )
     return (
-        per_device.join(member_devices(shop).select("userid", "n_matches"), "userid")
+        per_device.join(_multipliers(shop, count_once), "userid")
         .withColumns({"n_events": F.expr("n_events * n_matches"), "stay": F.expr("stay * n_matches")})
         .select(per_device.columns)
     )

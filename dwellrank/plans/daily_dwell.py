@@ -12,23 +12,23 @@ from dwellrank.functions.dates import is_valid_day
 from dwellrank.operators.interactions import add_totals, interaction_totals
 from dwellrank.sources.catalog import create_partitioned, replace_partitions
 from dwellrank.sources.files import Location
-from dwellrank.sources.scratch import ScratchTable
+from dwellrank.sources.scratch import OwnFolder, ScratchTable
 from dwellrank.sources.shop import Shop
 
 log = logging.getLogger(__name__)
 
 _KEYS = ("dt", "userid", "brand_cd")
 _COLUMNS = "dt string, userid string, brand_cd string, n_events long, stay double"
-_DAYS, _STAGED, _APPLIED = "days", "staged.json", "applied.json"
+_STAGED, _APPLIED = "staged.json", "applied.json"
 
 
 @dataclass(frozen=True)
 class DailyDwell:
     """The catalog ``table`` and the ``journal`` folder that records which deliveries it holds.
 
-    Adding to a total cannot be repeated safely, but overwriting a day can. So a delivery first writes the
-    complete new contents of the days that it touches to the journal, and only then copies them over the
-    table's partitions. Wherever it is stopped, the next call finishes it and counts nothing twice.
+    Adding to a total cannot be repeated safely, but overwriting a day can. So a delivery first stages the
+    complete new contents of the days that it touches, notes that in the journal, and only then copies them over
+    the table's partitions. Wherever it is stopped, the next call finishes it and counts nothing twice.
     """
 
     shop: Shop
@@ -44,24 +44,22 @@ class DailyDwell:
         if (entry / _APPLIED).exists():
             log.info("delivery %s is already in %s", delivery, self.table)
             return False
-        self._stage(entry, views)
+        totals = interaction_totals(views.where(is_valid_day()), self.shop, ["dt"])
+        added = ScratchTable(totals, days=F.collect_set("dt"))
+        touched_days = self.read().where(F.col("dt").isin(added.measures["days"]))
+        staged = OwnFolder(self.journal.spark, "staged-days")
+        add_totals(touched_days.unionByName(added.rows), _KEYS).write.parquet(staged.path)
+        (entry / _STAGED).write_json({"path": staged.qualified()})
         self._apply_if_staged(entry)
+        added.discard()
+        staged.remove()
         return True
 
     def read(self) -> DataFrame:
         """``(dt, userid, brand_cd, n_events, stay)``. The null brand has rows too, for the users' totals."""
         return self.journal.spark.table(self.table).select(*_KEYS, "n_events", "stay")
 
-    def _stage(self, entry: Location, views: DataFrame) -> None:
-        totals = interaction_totals(views.where(is_valid_day()), self.shop, ["dt"])
-        added = ScratchTable(totals, days=F.collect_set("dt"))
-        days = sorted(added.measures["days"])
-        merged = add_totals(self.read().where(F.col("dt").isin(days)).unionByName(added.rows), _KEYS)
-        merged.write.mode("overwrite").parquet((entry / _DAYS).path)
-        (entry / _STAGED).write_json({"days": days})
-        added.discard()
-
     def _apply_if_staged(self, entry: Location) -> None:
         if not (entry / _APPLIED).exists() and (entry / _STAGED).exists():
-            replace_partitions(entry.spark.read.schema(_COLUMNS).parquet((entry / _DAYS).path), self.table, "dt")
-            (entry / _APPLIED).write_json({"table": self.table})
+            days = entry.spark.read.schema(_COLUMNS).parquet((entry / _STAGED).read_json()["path"])
+            (entry / _APPLIED).write_json({"days": sorted(replace_partitions(days, self.table, "dt"))})

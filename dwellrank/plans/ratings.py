@@ -59,7 +59,8 @@ def no_interactions(window: DateWindow) -> EmptyInputError:
 def store_interactions(shop: Shop, window: DateWindow, table: str) -> DataFrame:
     """Replace a table with the window's interactions and return its rows. Nothing is written if there are none."""
     rows = interactions(shop.item_views.where(window.covers()), shop)
-    if rows.isEmpty():
+    # Asking runs the joins, so the target day alone is asked first.
+    if rows.where(F.col("dt") == window.target_label).isEmpty() and rows.isEmpty():
         raise no_interactions(window)
     return replace_table(rows, table)
 
@@ -68,8 +69,9 @@ def prepare(shop: Shop, settings: JobSettings) -> Preparation:
     """Sum the window's interactions per user and brand in one pass over its views, and prune the sums."""
     window = settings.window
     dwell = None if settings.decay_rate is None else decayed_dwell(window.target, settings.decay_rate)
+    views = shop.item_views.where(window.covers())
     totals = ScratchTable(
-        interaction_totals(shop.item_views.where(window.covers()), shop, dwell=dwell), n_interactions=F.sum("n_events")
+        interaction_totals(views, shop, dwell=dwell, count_once=settings.count_once), n_interactions=F.sum("n_events")
     )
     n_interactions = totals.measures["n_interactions"] or 0
     pruning = prune(totals.rows, settings.minimums.user, settings.minimums.brand_minimum(n_interactions))

@@ -19,7 +19,7 @@ from dwellrank.plans.ratings import Preparation, prepare
 from dwellrank.settings import PURCHASE_DAYS, DateWindow, JobSettings, Minimums
 from dwellrank.sources.catalog import sql_text
 from dwellrank.sources.files import Location
-from dwellrank.sources.scratch import materialize, new_folder
+from dwellrank.sources.scratch import OwnFolder, materialize
 from dwellrank.sources.shop import Shop, declared_schema
 
 WINDOW = DateWindow(date(2024, 3, 10), 30)
@@ -74,7 +74,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
-        self.folder = new_folder(spark, "workspace")
+        self.folder = OwnFolder(spark, "workspace")
 
     @cached_property
     def database(self) -> str:

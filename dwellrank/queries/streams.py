@@ -77,5 +77,5 @@ def stream_viewed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendation lists that start from the target date's model and follow the views of the days after it."""
     run = StandardRun(spark, data_dir)
-    job = RecommendationStream(Workspace(spark).folder, run.shop, run.model, SETTINGS)
+    job = RecommendationStream(Workspace(spark).folder, run.shop, run.model, SETTINGS, refresh_every=2)
     return _replay(job, run.shop, "item_views", cuts=[WINDOW.shifted(days).target for days in (1, 5)])

@@ -16,8 +16,14 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the call site of every column expression slows down the building of iterative plans.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The rest shortens the many small jobs of the iterative steps. Column expressions do not record their call
+    # sites, generated classes are kept and shared between a session and its streams, and tasks reach their
+    # Python workers without the delays of TCP.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

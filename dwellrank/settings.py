@@ -92,9 +92,10 @@ class ModelParams:
 class JobSettings:
     """Everything that decides the outcome of one recommendation run.
 
-    Three steps are off by default. ``decay_rate`` weights dwell time down per day of age.
-    ``purchase_days`` publishes the products ordered in that many days before the target.
-    ``refill`` applies the restriction before the lists are cut, so that they stay full.
+    Four options are off by default. ``count_once`` keeps repeated membership rows from multiplying a
+    device's views. ``decay_rate`` weights dwell time down per day of age. ``purchase_days`` publishes the
+    products ordered in that many days before the target. ``refill`` applies the restriction before the
+    lists are cut, so that they stay full.
     """
 
     window: DateWindow
@@ -102,6 +103,7 @@ class JobSettings:
     model: ModelParams = ModelParams()
     restricted_categories: tuple[str, ...] = TODDLER_CATEGORIES
     list_length: int = LIST_LENGTH
+    count_once: bool = False
     decay_rate: float | None = None
     purchase_days: int | None = None
     refill: bool = False

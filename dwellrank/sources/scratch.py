@@ -5,7 +5,6 @@ The folder is the session's ``spark.checkpoint.dir``. Only a local session may l
 
 from __future__ import annotations
 
-import copy
 import tempfile
 import uuid
 from typing import Any
@@ -28,9 +27,19 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder)
 
 
-def new_folder(spark: SparkSession, purpose: str) -> Location:
-    """A path in the shared folder that nothing else uses."""
-    return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
+class OwnFolder(Location):
+    """A folder under a fresh name in the shared folder. These are the only ones that the library removes."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        super().__init__(spark, (shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").path)
+
+    def remove(self) -> None:
+        file_system, path = self.hadoop()
+        file_system.delete(path, True)
+
+    def remove_at_exit(self) -> None:
+        file_system, path = self.hadoop()
+        file_system.deleteOnExit(path)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -68,22 +77,20 @@ class ScratchTable:
 
     def replace(self, frame: DataFrame, **measures: Column) -> None:
         """Store the next version, which may be computed from this one. Earlier ``rows`` become unreadable."""
-        superseded = copy.copy(self)
+        superseded = self._folder
         self._write(frame, measures)
-        superseded.discard()
+        superseded.remove()
 
     def discard(self) -> None:
         """Free the table's space now instead of when the application ends."""
-        file_system, own_folder = self._folder.hadoop()
-        file_system.delete(own_folder, True)
+        self._folder.remove()
 
     def _write(self, frame: DataFrame, measures: dict[str, Column]) -> None:
-        folder = new_folder(frame.sparkSession, "scratch")
+        folder = OwnFolder(frame.sparkSession, "scratch")
         self.measures = write_measured(frame, folder.path, measures)
         self.rows = frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
         self._folder = folder
-        file_system, own_folder = folder.hadoop()
-        file_system.deleteOnExit(own_folder)
+        folder.remove_at_exit()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current between nightly runs.
 
-No job drops a row for being read late, so the results do not depend on the order of arrival, on batch
+No job drops a row for being read late, so totals and matches do not depend on the order of arrival, on batch
 boundaries or on restarts. That rules out watermarks, and without them Spark's state store would hold the
 whole history on the executors. The jobs keep their state in Parquet tables on shared storage instead.
 """

@@ -1,4 +1,4 @@
-"""Recommendations that follow each user's views as they arrive, between full trainings."""
+"""A model and its recommendation lists that follow the views as they arrive."""
 
 from __future__ import annotations
 
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from dwellrank.functions.dates import is_valid_day
 from dwellrank.model.factors import BRAND_SIDE, USER_SIDE, FactorModel, ModelSize
 from dwellrank.model.fold_in import fold_in
+from dwellrank.model.store import ModelStore
+from dwellrank.model.training import fit_and_store, warm_start
 from dwellrank.operators.interactions import add_totals, interaction_totals
-from dwellrank.operators.pruning import drop_inactive_users
+from dwellrank.operators.pruning import drop_inactive_users, prune
 from dwellrank.operators.ranking import lists_as_text
 from dwellrank.operators.restrictions import restricted_brands
 from dwellrank.operators.shares import positive_shares
@@ -22,23 +24,35 @@ from dwellrank.session import cached
 from dwellrank.settings import JobSettings
 from dwellrank.sources.files import Location
 from dwellrank.sources.keyed_table import KeyedTable
+from dwellrank.sources.scratch import ScratchTable
 from dwellrank.sources.shop import Shop
 from dwellrank.streaming.job import MergeJob
 
 
 class RecommendationStream(MergeJob):
-    """Refits the features of every user with new views, and emits those of their lists that changed.
+    """Updates a trained model with each batch, and emits the lists that this changed.
 
-    Brands keep the features of the trained ``model``. They rest on many users each and move slowly, and
-    holding them still means that a batch cannot outdate the lists of users who are not in it. Views count
-    from the first day of the settings' window on. A user gets a list on reaching the activity minimum.
+    Users and brands move at different speeds. A batch refits only the users who have new views, against the
+    brand features as they are, so it cannot outdate anyone else's list. After every ``refresh_every`` batches
+    the brands catch up too: the totals are pruned anew, which lets new brands in, training continues for
+    ``refresh_epochs``, and all lists are checked. Views count from the first day of the settings' window on.
     """
 
-    def __init__(self, folder: Location, shop: Shop, model: FactorModel, settings: JobSettings) -> None:
+    def __init__(
+        self,
+        folder: Location,
+        shop: Shop,
+        first_model: FactorModel,
+        settings: JobSettings,
+        refresh_every: int = 100,
+        refresh_epochs: int = 5,
+    ) -> None:
         super().__init__(folder)
         self.shop = shop
-        self.model = model
+        self.first_model = first_model
         self.settings = settings
+        self.refresh_every = refresh_every
+        self.refresh_epochs = refresh_epochs
         self.restricted = restricted_brands(shop.item_categories, settings.restricted_categories)
         self.totals = self._per_user("totals", "brand_cd string, n_events long, stay double")
         self.users = self._per_user("users", "n_shares long, features array<double>")
@@ -51,37 +65,60 @@ class RecommendationStream(MergeJob):
         views = batch.where(is_valid_day() & (F.col("dt") >= self.settings.window.labels[0]))
         per_pair = partial(add_totals, keys=["userid", "brand_cd"])
         self.totals.merge(batch_id, interaction_totals(views, self.shop), per_pair)
-        totals = self.totals.written_in(batch_id)
+        if (batch_id + 1) % self.refresh_every:
+            self._relist(self.totals.written_in(batch_id), self.model_at(batch_id), batch_id)
+        else:
+            totals = self.totals.read(before=batch_id + 1)
+            self._relist(totals, self._refresh(totals, batch_id), batch_id)
+
+    def model_at(self, batch_id: int) -> FactorModel:
+        """The model whose brand features a finished batch used."""
+        return self.first_model if batch_id + 1 < self.refresh_every else self._store(batch_id).load()
+
+    def changes(self, batch_id: int) -> DataFrame:
+        """The lists that a batch changed, for sending downstream. A null ``brand`` withdraws the user's list."""
+        return self.lists.written_in(batch_id)
+
+    def result(self) -> DataFrame:
+        """``(userid, brand, score, batch_id)``: the current lists, and the batch that last changed each."""
+        return self.lists.read()
+
+    def _store(self, batch_id: int) -> ModelStore:
+        n_refreshes = (batch_id + 1) // self.refresh_every
+        return ModelStore(self.folder.spark, (self.folder / "models" / f"refresh-{n_refreshes}").path)
+
+    def _refresh(self, totals: DataFrame, batch_id: int) -> FactorModel:
+        minimums = self.settings.minimums
+        stored = ScratchTable(totals, n_interactions=F.sum("n_events"))
+        pruning = prune(stored.rows, minimums.user, minimums.brand_minimum(stored.measures["n_interactions"] or 0))
+        ratings = ScratchTable(positive_shares(pruning.survivors()))
+        problem = warm_start(ratings.rows, self.model_at(batch_id - 1), self.refresh_epochs)
+        model = fit_and_store(problem, self._store(batch_id))
+        stored.discard()
+        ratings.discard()
+        return model
+
+    def _relist(self, totals: DataFrame, model: FactorModel, batch_id: int) -> None:
+        """Refit the users of ``totals`` and store those of their lists that differ from before."""
         affected = totals.select("userid").distinct()
-        with cached(self._ratings(totals)) as ratings:
-            features = affected.join(fold_in(self.model, ratings), "userid", "left")
+        known = flag(totals, model.brands.select("brand_cd"), "is_known").where("is_known OR brand_cd IS NULL")
+        with cached(positive_shares(drop_inactive_users(known, F.lit(self.settings.minimums.user)))) as ratings:
+            features = affected.join(fold_in(model, ratings), "userid", "left")
             self.users.commit(batch_id, features, delete_where="features IS NULL")
-            lists = lists_as_text(shown_lists(self._model_after(batch_id), ratings, self.restricted, self.settings))
+            refitted = _with_users(model, self.users.written_in(batch_id).where("features IS NOT NULL"))
             before = self.lists.rows_for(affected, before=batch_id).selectExpr("userid", "(brand, score) AS before")
             changed = (
-                lists.join(before, "userid", "full")
+                lists_as_text(shown_lists(refitted, ratings, self.restricted, self.settings))
+                .join(before, "userid", "full")
                 .where("NOT (brand <=> before.brand AND score <=> before.score)")
                 .withColumn("batch_id", F.lit(batch_id).cast("long"))
             )
             self.lists.commit(batch_id, changed, delete_where="brand IS NULL")
 
-    def _ratings(self, totals: DataFrame) -> DataFrame:
-        """Shares as training would see them: without the brands that it pruned, and only of active users."""
-        known = flag(totals, self.model.brands.select("brand_cd"), "is_known").where("is_known OR brand_cd IS NULL")
-        return positive_shares(drop_inactive_users(known, F.lit(self.settings.minimums.user)))
-
-    def _model_after(self, batch_id: int) -> FactorModel:
-        """The trained brands together with the users that a batch refitted."""
-        users = self.users.written_in(batch_id).where("features IS NOT NULL")
-        n_users, n_shares = users.agg(F.count("*"), F.sum("n_shares")).first()
-        users = users.selectExpr(f"'{USER_SIDE}' AS side", "userid AS id", "n_shares AS n_ratings", "features")
-        factors = users.unionByName(self.model.factors.where(F.col("side") == BRAND_SIDE))
-        return replace(self.model, factors=factors, size=ModelSize(n_users, self.model.size.n_brands, n_shares or 0))
-
-    def changes(self, batch_id: int) -> DataFrame:
-        """The lists that a batch changed, for sending downstream. A null ``brand`` withdraws the user's list."""
-        return self.lists.written_in(batch_id)
 
-    def result(self) -> DataFrame:
-        """``(userid, brand, score, batch_id)``: the current lists, and the batch that last changed each."""
-        return self.lists.read()
+def _with_users(model: FactorModel, folded_in: DataFrame) -> FactorModel:
+    """The model's brands together with users from ``fold_in`` instead of its own."""
+    n_users, n_shares = folded_in.agg(F.count("*"), F.sum("n_shares")).first()
+    users = folded_in.selectExpr(f"'{USER_SIDE}' AS side", "userid AS id", "n_shares AS n_ratings", "features")
+    factors = users.unionByName(model.factors.where(F.col("side") == BRAND_SIDE))
+    return replace(model, factors=factors, size=ModelSize(n_users, model.size.n_brands, n_shares or 0))

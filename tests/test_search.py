@@ -99,12 +99,13 @@ def test_overlap_counters_are_complete_when_handed_on_early(monkeypatch):
     assert counted == Counter(pair for basket in baskets for pair in itertools.combinations(sorted(basket), 2))
 
 
-def test_lookalikes_split_a_crowd_of_identical_users(spark):
+@pytest.mark.parametrize("signature_length", [3, 32])
+def test_lookalikes_split_a_crowd_of_identical_users(spark, signature_length):
     rows = ROWS + [(f"twin{number}", "0", 0.7) for number in range(200)] + [("loner", "niche", 1.0)]
     dense = DenseRatings(rows)
     directions = dense.values / np.linalg.norm(dense.values, axis=1, keepdims=True)
     cosines = directions @ directions.T - 2 * np.eye(len(directions))
-    found = lookalike_users(inline_rows(spark, RATINGS, rows), 3, block_size=30).collect()
+    found = lookalike_users(inline_rows(spark, RATINGS, rows), 3, block_size=30, signature_length=signature_length).collect()
     assert Counter(row.userid for row in found) == {user: 3 for user in dense.users if user != "loner"}
     assert all(math.isclose(row.cosine, cosines[dense.row[row.userid], dense.row[row.other_id]]) for row in found)
     assert sum(row.cosine for row in found) >= 0.97 * np.sort(cosines, axis=1)[:, -3:].sum()

@@ -14,6 +14,7 @@ from dwellrank.operators.interactions import interaction_totals, interactions
 from dwellrank.operators.ranking import lists_as_text
 from dwellrank.operators.restrictions import no_affinity_users, restricted_brands
 from dwellrank.operators.shares import decayed_shares, positive_shares
+from dwellrank.plans.ratings import prepare
 from dwellrank.plans.recommend import shown_lists
 from dwellrank.session import inline_rows
 from dwellrank.settings import ModelParams
@@ -57,6 +58,11 @@ def test_interactions(shop, views):
     assert_rows(interactions(views, shop), [*of_d1, ("20240110", "d1", None, 10.0), *of_d2, *of_d2])
 
 
+def test_repeated_memberships_can_be_counted_once(shop, views):
+    assert interactions(views, shop, count_once=True).where("userid = 'd2'").count() == 2
+    assert prepare(shop, replace(SMALL_SETTINGS, count_once=True)).n_interactions == 6
+
+
 def test_every_view_is_accounted_for(shop):
     expected = [
         ("outside_window", 2, 198.0, 0),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dwellrank.model.problem import Problem
 from dwellrank.model.training import fit
 from dwellrank.plans.ratings import prepare
+from dwellrank.session import inline_rows
 from dwellrank.sources.files import Location
 from dwellrank.sources.shop import Shop
 from dwellrank.streaming.activity import BrandDayStream, EligibilityStream
@@ -22,7 +23,7 @@ from dwellrank.streaming.shares import DecayedDwellStream, DwellShareStream, Top
 from dwellrank.streaming.views import InteractionStream, UniqueViewStream
 from tests.compare import assert_matches_sql, assert_rows
 from tests.failures import stop_at
-from tests.shops import SMALL_SETTINGS, awkward_rows, small_shop, source, view, write_shop
+from tests.shops import RATINGS, SMALL_SETTINGS, awkward_rows, small_shop, source, view, write_shop
 
 VIEWS = ["item_views"]
 JOBS = {
@@ -116,3 +117,16 @@ def test_recommendations_emit_only_changed_lists(spark, folder):
     deliver_views(job, view("20240112", "d2", 3, -13))
     assert_rows(job.changes(2), [("d2", None, None, 2)])
     assert_rows(job.result(), [changed])
+
+
+def test_a_refresh_moves_the_brands_and_lets_new_ones_in(spark, folder):
+    model = fit(Problem(inline_rows(spark, RATINGS, [("d1", "A", 1.0)]), SMALL_SETTINGS.model))
+    job = RecommendationStream(folder, small_shop(spark), model, SMALL_SETTINGS, refresh_every=2, refresh_epochs=2)
+    deliver_views(job, view("20240110", "d1", 1, 4), view("20240110", "d2", 2, 4))
+    assert_rows(job.result(), [("d1", "A", "1.0", 0)])
+
+    with stop_at(job.lists, "commit"), pytest.raises(StreamingQueryException):
+        deliver_views(job, view("20240111", "d2", 2, 1))
+    deliver_views(job)
+    assert_rows(job.result().drop("score"), [("d1", "A,B", 1), ("d2", "B,A", 1)])
+    assert job.model_at(2).brands.where("brand_cd = 'A'").first().features != model.brands.first().features
