@@ -7,9 +7,12 @@ whether it will be. For that, who views what matters, so this is an item-based n
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellrank.model.factors import ModelSize
 from dwellrank.model.search import Exclusions, Vectors, best_matches
 from dwellrank.operators.overlap import audience_overlaps, in_both_directions
 from dwellrank.operators.ranking import best_brands, top_k
@@ -28,8 +31,8 @@ def discover_brands(ratings: DataFrame, k: int = LIST_LENGTH, n_neighbors: int =
     audiences. Where that leaves a list short, all other brands follow by popularity, with negative scores.
     """
     rated = ratings.select("userid", "brand_cd")
-    n_ratings, n_users, n_brands = rated.agg(F.count("*"), F.count_distinct("userid"), F.count_distinct("brand_cd")).first()
-    n_tasks = task_count(rated.sparkSession, n_ratings * n_neighbors, fewest=250_000, most=20_000_000)
+    size = ModelSize(*rated.agg(F.count_distinct("userid"), F.count_distinct("brand_cd"), F.count("*")).first())
+    n_tasks = task_count(rated.sparkSession, size.n_ratings * n_neighbors, fewest=250_000, most=20_000_000)
     votes = (
         rated.repartition(n_tasks, "userid")
         .join(_ballots(rated, n_neighbors), "brand_cd")
@@ -39,23 +42,33 @@ def discover_brands(ratings: DataFrame, k: int = LIST_LENGTH, n_neighbors: int =
         .selectExpr("userid", "other_cd AS brand_cd", f"votes / {_VOTE_STEPS} AS score")
     )
     voted = ScratchTable(best_brands(votes, k), n_full=F.expr(f"count_if(list_pos = {k:d})"))
-    lists = voted.rows
-    if n_short := n_users - voted.measures["n_full"]:
-        of_short = rated.join(lists.where(f"list_pos = {k:d}"), "userid", "left_anti")
-        users = of_short.select("userid").distinct().withColumn("features", F.array(F.lit(1.0)))
-        brands = rated.groupBy("brand_cd").agg(F.array(-1 / F.count("*")).alias("features"))
-        popular = best_matches(
-            Vectors(users, "userid", n_short),
-            Vectors(brands, "brand_cd", n_brands),
-            k,
-            Exclusions(of_short, min(n_ratings, n_short * n_brands)),
-            clip=False,
-        )
-        scores = lists.drop("list_pos").unionByName(popular).repartition("userid")
-        lists = best_brands(scores.groupBy("userid", "brand_cd").agg(F.max("score").alias("score")), k)
+    lists, n_short = voted.rows, size.n_users - voted.measures["n_full"]
+    if n_short:
+        full = lists.where(f"list_pos = {k:d}").select("userid")
+        popular = _most_rated_others(rated, rated.join(full, "userid", "left_anti"), replace(size, n_users=n_short), k)
+        scores = lists.join(full, "userid", "left_anti").drop("list_pos").unionByName(popular)
+        filled = best_brands(scores.groupBy("userid", "brand_cd").agg(F.max("score").alias("score")), k)
+        lists = lists.join(full, "userid", "left_semi").unionByName(filled)
     return lists.select("userid", "list_pos", "brand_cd", "score")
 
 
+def _most_rated_others(rated: DataFrame, own: DataFrame, size: ModelSize, k: int) -> DataFrame:
+    """For the users of ``own``, the most rated brands outside their own, scored ``-1 / number of ratings``.
+
+    A user may have rated any number of the leading brands, so no fixed list would do. This is the search for
+    the largest dot products in one dimension.
+    """
+    users = own.select("userid").distinct().withColumn("features", F.array(F.lit(1.0)))
+    brands = rated.groupBy("brand_cd").agg(F.array(-1 / F.count("*")).alias("features"))
+    return best_matches(
+        Vectors(users, "userid", size.n_users),
+        Vectors(brands, "brand_cd", size.n_brands),
+        k,
+        Exclusions(own, size.n_ratings),
+        clip=False,
+    )
+
+
 def _ballots(rated: DataFrame, n_neighbors: int) -> DataFrame:
     """``(brand_cd, other_cd, vote)``. Every brand also names itself, which marks it as rated among the votes."""
     cosine = "n_common / sqrt(double(n_users) * n_other_users)"

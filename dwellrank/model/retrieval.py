@@ -65,7 +65,7 @@ def retrieve_top_brands(
         Vectors(users.join(done, "userid", "left_anti"), "userid", n_open),
         Vectors(model.brands, "brand_cd", size.n_brands),
         k,
-        Exclusions(ratings.join(done, "userid", "left_anti"), min(size.n_ratings, n_open * size.n_brands)),
+        Exclusions(ratings.join(done, "userid", "left_anti"), size.n_ratings),
     )
     return settled.rows.unionByName(best_brands(searched, k)[columns]).withColumnRenamed("score", "estimate")
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellrank.functions.scores import round_score
-from dwellrank.functions.vectors import scaled, with_direction
+from dwellrank.functions.vectors import dot, scaled, with_direction
 from dwellrank.model.factors import BRAND_SIDE, FACTOR_COLUMNS, USER_SIDE, FactorModel
 from dwellrank.model.search import Exclusions, Vectors, best_matches
 from dwellrank.operators.ranking import best_brands, in_list_order, top_k
 from dwellrank.operators.restrictions import EVERYONE, OWN_COHORTS, user_affinity
-from dwellrank.operators.skew import flag
+from dwellrank.operators.skew import flag, lookup
 from dwellrank.settings import LIST_LENGTH
 
 
@@ -60,6 +60,27 @@ def _sides(
     )
 
 
+def explain(model: FactorModel, ranked: DataFrame, ratings: DataFrame) -> DataFrame:
+    """For each shown entry that only the model put on a list, the user's own brand that speaks most for it.
+
+    A rated brand's support is its rating times the dot product of the two brands' features. ``because_of``
+    has the most, and ``support_share`` is its part of the support from all the user's brands.
+    """
+    entries = lookup(ranked.where("NOT observed AND NOT hidden"), model.brands.drop("n_ratings"), "brand_cd")
+    own_brands = lookup(ratings, model.brands, "brand_cd").selectExpr(
+        "userid", "brand_cd AS own_brand", "staytime_ratio", "features AS own_features"
+    )
+    return (
+        entries.join(own_brands, "userid")
+        .withColumn("support", F.col("staytime_ratio") * dot("features", "own_features", model.params.n_factors))
+        .groupBy("userid", "list_pos", "brand_cd", "score")
+        .agg(
+            F.expr("min_by(own_brand, struct(-support, own_brand)) AS because_of"),
+            F.expr("try_divide(max(support), sum(support)) AS support_share"),
+        )
+    )
+
+
 def predict_pairs(model: FactorModel, ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(userid, brand_cd, status, estimate)`` for requested pairs. Unknown ids get no estimate."""
     status = """CASE WHEN NOT known_user THEN 'unknown_user'
@@ -79,7 +100,8 @@ def similar_brands(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
     directions = with_direction(model.brands, model.params.n_factors).where("direction IS NOT NULL")
     directions = directions.selectExpr("brand_cd", "brand_cd AS other_cd", "direction AS features")
     itself = Exclusions(directions.select("brand_cd", "other_cd"), n_brands)
-    matches = best_matches(Vectors(directions, "brand_cd", n_brands), Vectors(directions, "other_cd", n_brands), k, itself)
+    brands, others = Vectors(directions, "brand_cd", n_brands), Vectors(directions, "other_cd", n_brands)
+    matches = best_matches(brands, others, k, itself)
     lists = (
         top_k(matches, ["brand_cd"], [F.desc("score"), "other_cd"], k)
         .groupBy("brand_cd")

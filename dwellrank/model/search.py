@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dwellrank.functions.scores import SCORE_STEPS
 from dwellrank.functions.vectors import best_columns, to_matrix
@@ -45,7 +44,7 @@ class Vectors:
 
 @dataclass(frozen=True)
 class Exclusions:
-    """About ``n_rows`` pairs of keys, named as in the two ``Vectors``, that are never matched."""
+    """Up to ``n_rows`` pairs of keys, named as in the two ``Vectors``, that are never matched."""
 
     rows: DataFrame
     n_rows: int
@@ -109,9 +108,10 @@ def _grid(seekers: Vectors, candidates: Vectors, exclusions: Exclusions | None)
     block_rows = int(spark.conf.get(BLOCK_ROWS_KEY, str(_BLOCK_ROWS)))
     n_seeker_blocks = max(1, math.ceil(seekers.n_rows / block_rows))
     n_candidate_blocks = max(1, math.ceil(candidates.n_rows / block_rows))
-    n_tiles = task_count(spark, seekers.n_rows * candidates.n_rows, fewest=400_000, most=block_rows**2)
+    n_pairs = seekers.n_rows * candidates.n_rows
+    n_tiles = task_count(spark, n_pairs, fewest=400_000, most=block_rows**2)
     if exclusions is not None:
-        n_tiles = max(n_tiles, math.ceil(exclusions.n_rows / _EXCLUSIONS_PER_TILE))
+        n_tiles = max(n_tiles, math.ceil(min(exclusions.n_rows, n_pairs) / _EXCLUSIONS_PER_TILE))
     if seekers.n_rows >= candidates.n_rows:
         return max(n_seeker_blocks, math.ceil(n_tiles / n_candidate_blocks)), n_candidate_blocks
     return n_seeker_blocks, max(n_candidate_blocks, math.ceil(n_tiles / n_seeker_blocks))

@@ -146,7 +146,8 @@ def view_losses(shop: Shop, window: DateWindow) -> DataFrame:
             F.expr("sum(n_views * n_matches * n_brands) AS n_interactions"),
         )
     )
-    outcomes = inline_rows(views.sparkSession, "outcome string", [(name,) for name in ("outside_window", *_LOSSES, "kept")])
+    names = ("outside_window", *_LOSSES, "kept")
+    outcomes = inline_rows(views.sparkSession, "outcome string", [(name,) for name in names])
     return outcomes.join(inside.unionByName(outside, allowMissingColumns=True), "outcome", "left").fillna(0)
 
 

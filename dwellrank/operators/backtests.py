@@ -97,6 +97,33 @@ def brand_exposure(ranked: DataFrame, ratings: DataFrame) -> DataFrame:
     return rated.join(exposure, "brand_cd", "left").fillna(0)
 
 
+def list_diversity(ranked: DataFrame, ratings: DataFrame) -> DataFrame:
+    """How widely the shown entries spread over the rated brands: those ``observed``, ``estimated`` and ``all``.
+
+    ``coverage`` is the part of the rated brands that occur, and ``effective_brands`` the number of equally
+    exposed brands with the same entropy. ``novelty`` is the entries' mean surprise in bits, going by each
+    brand's part of all ratings.
+    """
+    rated = ratings.groupBy("brand_cd").agg(F.count("*").alias("n_ratings"))
+    n_rated_brands, n_all_ratings = (rated.select(total).scalar() for total in (F.count("*"), F.sum("n_ratings")))
+    return (
+        ranked.where("NOT hidden")
+        .withColumn("source", F.expr("explode(array('all', if(observed, 'observed', 'estimated')))"))
+        .groupBy("source", "brand_cd")
+        .agg(F.count("*").alias("n"))
+        .join(rated, "brand_cd")
+        .withColumn("surprise", F.log2(n_all_ratings / F.col("n_ratings")))
+        .groupBy("source")
+        .agg(
+            F.expr("sum(n) AS n_entries"),
+            F.expr("count(*) AS n_brands"),
+            F.expr("sum(n) * exp(-sum(n * ln(n)) / sum(n)) AS effective_brands"),
+            F.expr("sum(n * surprise) / sum(n) AS novelty"),
+        )
+        .withColumn("coverage", F.col("n_brands") / n_rated_brands)
+    )
+
+
 def list_changes(lists: DataFrame, version: str, old: str, new: str) -> DataFrame:
     """How each user's ``brands`` differ between the rows whose ``version`` column is ``old`` and ``new``."""
     status = """CASE WHEN old IS NULL THEN 'added'

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellrank.functions.dates import day_number
 from dwellrank.functions.scores import comma_list
 from dwellrank.operators.interactions import interaction_totals, with_brand
-from dwellrank.operators.members import device_grades
+from dwellrank.operators.members import device_grades, member_devices
 from dwellrank.operators.ranking import in_list_order, most_popular, top_k
 from dwellrank.operators.skew import flag, lookup
-from dwellrank.settings import LIST_LENGTH
+from dwellrank.settings import LIST_LENGTH, DateWindow
 from dwellrank.sources.shop import Shop
 
 
@@ -91,3 +92,30 @@ def cold_start_lists(
             F.size("own").alias("n_own"),
         )
     )
+
+
+def brand_funnel(shop: Shop, window: DateWindow) -> DataFrame:
+    """Per brand: the member devices that viewed it, that ordered it, and that did so in that order, and how fast.
+
+    A device converts if its first order of the brand in the window is not before its first view there.
+    """
+
+    def dated(events: DataFrame, item: str, name: str) -> DataFrame:
+        branded = with_brand(events.where(window.covers()), shop.products, item).where("brand_cd IS NOT NULL")
+        return branded.select("userid", "brand_cd", day_number().alias(name))
+
+    views, orders = dated(shop.item_views, "itemid", "viewed"), dated(shop.purchases, "prdid", "ordered")
+    return (
+        views.unionByName(orders, allowMissingColumns=True)
+        .groupBy("userid", "brand_cd")
+        .agg(F.min("viewed").alias("viewed"), F.min("ordered").alias("ordered"))
+        .join(member_devices(shop), "userid")
+        .groupBy("brand_cd")
+        .agg(
+            F.count("viewed").alias("n_viewers"),
+            F.count("ordered").alias("n_buyers"),
+            F.expr("count_if(viewed <= ordered) AS n_converted"),
+            F.expr("avg(if(viewed <= ordered, ordered - viewed, NULL)) AS mean_days_to_order"),
+        )
+        .withColumn("conversion_rate", F.try_divide("n_converted", "n_viewers"))
+    )

@@ -41,16 +41,7 @@ def audience_overlaps(pairs: DataFrame, min_common: int = 1, min_users: int = 1,
     ``pairs`` is a stored table of distinct ``(userid, brand_cd)``. A pair of brands is returned if both
     have ``min_users`` users and ``min_common`` of them in common.
     """
-    sizes = pairs.groupBy("brand_cd").agg(F.count("*").alias("n_users")).where(F.col("n_users") >= max(min_users, min_common))
-    n_brands, n_pairs = sizes.agg(F.count("*"), F.coalesce(F.sum("n_users"), F.lit(0))).first()
-    n_blocks = max(1, math.ceil(n_brands / block_size))
-    place = F.row_number().over(Window.partitionBy("block").orderBy("brand_cd"))
-    brands = materialize(
-        sizes.withColumn("block", F.pmod(F.xxhash64("brand_cd"), F.lit(n_blocks))).withColumn(
-            "number", (place * n_blocks + F.col("block")).cast("int")
-        )
-    )
-
+    brands, n_pairs = _numbered_brands(pairs, max(min_users, min_common), block_size)
     baskets = (
         lookup(pairs.select("userid", "brand_cd"), brands, "brand_cd")
         .repartition("userid")
@@ -68,9 +59,20 @@ def audience_overlaps(pairs: DataFrame, min_common: int = 1, min_users: int = 1,
         .groupBy("stripe")
         .applyInArrow(_stripe_summer(min_common), "number int, other_number int, n_common long")
     )
-    named = brands.select("number", "brand_cd", "n_users")
-    both_named = lookup(lookup(counts, named, "number"), named.toDF("other_number", "other_cd", "n_other_users"), "other_number")
-    return both_named.select("brand_cd", "other_cd", "n_common", "n_users", "n_other_users")
+    one = brands.select("number", "brand_cd", "n_users")
+    other = one.toDF("other_number", "other_cd", "n_other_users")
+    named = lookup(lookup(counts, one, "number"), other, "other_number")
+    return named.select("brand_cd", "other_cd", "n_common", "n_users", "n_other_users")
+
+
+def _numbered_brands(pairs: DataFrame, min_users: int, block_size: int) -> tuple[DataFrame, int]:
+    """``(brand_cd, n_users, block, number)`` of the large enough brands, and how many rows of ``pairs`` they have."""
+    sizes = pairs.groupBy("brand_cd").agg(F.count("*").alias("n_users")).where(F.col("n_users") >= min_users)
+    n_brands, n_pairs = sizes.agg(F.count("*"), F.sum("n_users")).first()
+    n_blocks = max(1, math.ceil(n_brands / block_size))
+    in_blocks = sizes.withColumn("block", F.pmod(F.xxhash64("brand_cd"), F.lit(n_blocks)))
+    number = F.row_number().over(Window.partitionBy("block").orderBy("brand_cd")) * n_blocks + F.col("block")
+    return materialize(in_blocks.withColumn("number", number.cast("int"))), n_pairs or 0
 
 
 def in_both_directions(overlaps: DataFrame) -> DataFrame:

@@ -142,5 +142,6 @@ def sweep_minimums(totals: DataFrame, user_mins: Sequence[int], brand_mins: Sequ
             F.count("brand_cd").alias("n_pairs"),
         )
     )
-    grid = inline_rows(totals.sparkSession, "user_min int, brand_min int", list(itertools.product(user_mins, brand_mins)))
+    combinations = list(itertools.product(user_mins, brand_mins))
+    grid = inline_rows(totals.sparkSession, "user_min int, brand_min int", combinations)
     return grid.join(sizes, list(setting), "left").fillna(0)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellrank.operators.skew import flag
+from dwellrank.operators.skew import flag, lookup
 from dwellrank.settings import TODDLER_CATEGORIES
 
 EVERYONE = "all"
@@ -44,3 +44,28 @@ def split_cohorts(ratings: DataFrame, restricted: DataFrame) -> DataFrame:
         .withColumn("has_affinity", F.bool_or("restricted").over(Window.partitionBy("userid")))
         .select(F.explode(F.array(F.lit(EVERYONE), own_cohort)).alias("cohort"), *ratings.columns)
     )
+
+
+def restriction_audit(
+    ratings: DataFrame, item_categories: DataFrame, categories: Sequence[str] = TODDLER_CATEGORIES
+) -> DataFrame:
+    """Per restricted brand: how many of its listings make it so, and how many users owe their affinity to it alone.
+
+    One stray listing restricts a general brand and shows toddler brands to everyone who views it. Such a
+    brand has few ``n_restricted_listings`` among its ``n_listings`` and many users in ``n_sole_affinity``.
+    """
+    listings = (
+        item_categories.groupBy(F.col("brd_id").alias("brand_cd"))
+        .agg(
+            F.count("cate1").alias("n_listings"),
+            F.count_if(F.col("cate1").isin(list(categories))).alias("n_restricted_listings"),
+        )
+        .where("brand_cd IS NOT NULL AND n_restricted_listings > 0")
+    )
+    raters = (
+        lookup(ratings, listings.select("brand_cd"), "brand_cd", "left_semi")
+        .withColumn("is_sole", F.count("*").over(Window.partitionBy("userid")) == 1)
+        .groupBy("brand_cd")
+        .agg(F.count("*").alias("n_ratings"), F.count_if("is_sole").alias("n_sole_affinity"))
+    )
+    return listings.join(raters, "brand_cd", "left").fillna(0)

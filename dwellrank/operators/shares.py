@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellrank.functions.dates import age_days
@@ -70,6 +70,31 @@ def customer_shares(views: DataFrame, shop: Shop) -> DataFrame:
     return brand_shares(totals, ["cust_no"]).drop("tot_stay")
 
 
+def household_shares(views: DataFrame, shop: Shop, households: DataFrame) -> DataFrame:
+    """Shares per ``household`` of ``device_households``. Every view of a member device counts once."""
+    devices = households.selectExpr("pcid AS userid", "household")
+    totals = (
+        interaction_totals(views, shop, count_once=True)
+        .join(devices, "userid")
+        .groupBy("household", "brand_cd")
+        .agg(F.count("*").alias("n_devices"), F.sum("stay").alias("stay"))
+    )
+    return brand_shares(totals, ["household"]).drop("tot_stay")
+
+
+def idle_tab_effect(views: DataFrame, shop: Shop, max_dwell: float) -> DataFrame:
+    """What counting no view for longer than ``max_dwell`` would do to each user who has such a view.
+
+    ``idle_stay`` is the time cut off. The other columns are those of ``preference_drift``, from the real
+    shares to the capped ones.
+    """
+    views = views.where(has_positive_dwell())
+    capped = F.sum(F.least("staytime", F.lit(float(max_dwell)))).alias("stay_after")
+    totals = interaction_totals(views, shop, extra=[capped], count_once=True).withColumnRenamed("stay", "stay_before")
+    idle_stay = F.expr("sum(stay_before - stay_after) AS idle_stay")
+    return _compare_shares(totals.where("brand_cd IS NOT NULL"), idle_stay).where("idle_stay > 0")
+
+
 def main_categories(item_categories: DataFrame) -> DataFrame:
     """``(brand_cd, cate1)``: the category in which each brand is listed most often, the smallest on ties."""
     listings = item_categories.dropna().groupBy(F.col("brd_id").alias("brand_cd"), "cate1").count()
@@ -92,19 +117,26 @@ def preference_drift(shop: Shop, before: DateWindow, after: DateWindow) -> DataF
     ``drift`` is the total variation distance: 0 if nothing changed, 1 if no brand is in common.
     """
     views = shop.item_views.where((before.covers() | after.covers()) & has_positive_dwell())
-    user = Window.partitionBy("userid")
-    periods = ("before", "after")
-    return (
+    totals = (
         interaction_totals(views.withColumn("is_after", after.covers()), shop, by=["is_after"])
         .where("brand_cd IS NOT NULL")
         .groupBy("userid", "brand_cd")
         .agg(F.expr("sum(if(is_after, 0, stay)) AS stay_before"), F.expr("sum(if(is_after, stay, 0)) AS stay_after"))
-        .withColumns({f"total_{period}": F.sum(f"stay_{period}").over(user) for period in periods})
+    )
+    return _compare_shares(totals, F.expr("count_if(stay_before > 0 AND stay_after > 0) AS n_common"))
+
+
+def _compare_shares(totals: DataFrame, *extra: Column) -> DataFrame:
+    """Per user with time on both sides: the ``drift`` from ``stay_before`` to ``stay_after``, and both top brands."""
+    sides = ("before", "after")
+    user = Window.partitionBy("userid")
+    return (
+        totals.withColumns({f"total_{side}": F.sum(f"stay_{side}").over(user) for side in sides})
         .where("total_before > 0 AND total_after > 0")
         .groupBy("userid")
         .agg(
             F.expr("least(sum(abs(stay_before / total_before - stay_after / total_after)) / 2, 1D) AS drift"),
-            *(F.expr(f"min_by(brand_cd, struct(-stay_{period}, brand_cd)) AS top_{period}") for period in periods),
-            F.expr("count_if(stay_before > 0 AND stay_after > 0) AS n_common"),
+            *(F.expr(f"min_by(brand_cd, struct(-stay_{side}, brand_cd)) AS top_{side}") for side in sides),
+            *extra,
         )
     )

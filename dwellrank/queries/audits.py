@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellrank.operators import audits
-from dwellrank.queries.standard import WINDOW
+from dwellrank.operators import audits, restrictions
+from dwellrank.queries.standard import WINDOW, StandardRun
 from dwellrank.settings import DateWindow
 from dwellrank.sources.shop import Shop
 
@@ -28,3 +28,9 @@ def view_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_view_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's traffic arrives after midnight and is missed by that night's run."""
     return audits.late_views(Shop.from_folder(spark, data_dir).item_views)
+
+
+def restriction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence behind each restricted brand and its effect, to find brands restricted by a stray listing."""
+    run = StandardRun(spark, data_dir)
+    return restrictions.restriction_audit(run.prepared.ratings(), run.shop.item_categories)

@@ -8,7 +8,7 @@ from dwellrank.operators import backtests, brand_reports, overlap, purchases
 from dwellrank.operators.members import member_devices
 from dwellrank.operators.ranking import observed_top_brands
 from dwellrank.operators.shares import brand_shares, positive_shares
-from dwellrank.queries.standard import NEXT_WEEK, ORDER_WINDOW, StandardRun
+from dwellrank.queries.standard import NEXT_WEEK, ORDER_WINDOW, WINDOW, StandardRun
 from dwellrank.sources.scratch import materialize
 
 
@@ -58,3 +58,8 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StandardRun(spark, data_dir)
     shares = materialize(positive_shares(run.totals))
     return backtests.baseline_backtest(shares, purchases.bought_brands(run.shop, NEXT_WEEK))
+
+
+def brand_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each brand's viewers order it and how soon, to tell attention that sells from mere browsing."""
+    return brand_reports.brand_funnel(StandardRun(spark, data_dir).shop, WINDOW)

@@ -106,3 +106,15 @@ def list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = materialize(ratings_by_target(run.shop, [old, new], SETTINGS.minimums))
     lists = shown_lists(fit(Problem(ratings, SETTINGS.model, (TARGET,))), ratings, run.restricted, SETTINGS)
     return backtests.list_changes(lists, TARGET, old.target_label, new.target_label)
+
+
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A "because you viewed" brand for every listed brand that the user has not spent time on."""
+    run = StandardRun(spark, data_dir)
+    return scoring.explain(run.model, scoring.rank_brands(run.model, run.ratings, run.restricted), run.ratings)
+
+
+def list_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the model spreads its suggestions over the catalog or gives everyone the same few brands."""
+    run = StandardRun(spark, data_dir)
+    return backtests.list_diversity(scoring.rank_brands(run.model, run.ratings, run.restricted), run.ratings)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellrank.operators import ranking, shares
+from dwellrank.operators import households, ranking, shares
 from dwellrank.queries.standard import WINDOW, StandardRun
 from dwellrank.settings import DateWindow
 from dwellrank.sources.shop import Shop
@@ -48,3 +48,15 @@ def preference_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far shares moved between the last two fortnights, which tells how fast lists go stale."""
     fortnight = DateWindow(WINDOW.target, 13)
     return shares.preference_drift(Shop.from_folder(spark, data_dir), fortnight.shifted(-14), fortnight)
+
+
+def household_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand shares per household, for offers that reach a home rather than a device."""
+    run = StandardRun(spark, data_dir)
+    return shares.household_shares(run.views, run.shop, households.device_households(run.shop.device_map))
+
+
+def idle_tab_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much pages left open for over half an hour distort each affected user's shares and favorite brand."""
+    run = StandardRun(spark, data_dir)
+    return shares.idle_tab_effect(run.views, run.shop, max_dwell=1800)

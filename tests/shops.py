@@ -93,9 +93,9 @@ def write_shop(sample_dir: str, target: Path, added: dict[str, list[tuple]], kee
 def awkward_rows() -> dict[str, list[tuple]]:
     """Random combinations of values that tend to break joins, sums, dates and sorting."""
     draw = random.Random(7)
-    devices = ["", " ", "odd", "ODD", "odd ", "é", "é", "￿", "😀", "a,b", "it's", "x" * 2000, None]
+    devices = ["", " ", "odd", "ODD", "odd ", "é", "e\u0301", "\uffff", "😀", "a,b", "it's", "x" * 2000, None]
     customers = ["", "k1", "k2", "k3", "odd", "0k1", None]
-    brands = ["", " 12", "12", "12.0", "100", "99", "a,b", "￿", "😀", "null", None]
+    brands = ["", " 12", "12", "12.0", "100", "99", "a,b", "\uffff", "😀", "null", None]
     items = [-5, 0, 7, 8, 9, 10, 11, 12, 13, 100, 2**62, None]
     dwells = [0.0, -0.0, 0.5, 1.0, 3.0, 40.0, 250.0, -1.0, -30.0, math.nan, math.inf, -math.inf, None]
     broken_days = [None, "", "20240230", "20230229", "2024-03-01", "20240301\n", "+2024031", "２０２４０３０１"]
@@ -110,15 +110,17 @@ def awkward_rows() -> dict[str, list[tuple]]:
         return rows + draw.sample(rows, len(rows) // 10)
 
     pick = draw.choice
-    views = [(dt, pick(devices), pick(items), pick(dwells), at) for dt, at in (day_and_arrival() for _ in range(500))]
-    orders = [(pick([1, 2, 3]), dt, pick(devices), pick(items), at) for dt, at in (day_and_arrival() for _ in range(150))]
+    moments = [day_and_arrival() for _ in range(650)]
+    views = with_copies([(dt, pick(devices), pick(items), pick(dwells), at) for dt, at in moments[:500]])
+    orders = with_copies([(pick([1, 2, 3]), dt, pick(devices), pick(items), at) for dt, at in moments[500:]])
+    links = with_copies([(device, pick(customers)) for device in devices * 2])
     # One device whose time cancels out, and one whose negative time pushes another share above 1.
     views += [view("20240301", "even", 7, 6), view("20240308", "even", 8, -6)] * 3
     views += [view("20240301", "over", 7, 9), view("20240308", "over", 8, -6)] * 3
     return {
-        "item_views": with_copies(views[:500]) + views[500:],
-        "purchases": with_copies(orders),
-        "device_map": with_copies([(device, pick(customers)) for device in devices * 2]) + [("even", "k1"), ("over", "k1")],
+        "item_views": views,
+        "purchases": orders,
+        "device_map": [*links, ("even", "k1"), ("over", "k1")],
         "member_grades": [("k1", "G1"), *((customer, pick(["G2", "g1", "", None])) for customer in customers * 2)],
         "products": [(item, brand, "N", None) for item, brand in zip(items, brands)]
         + with_copies([(item, pick(brands), pick(["N", "N", "Y", "n", "N ", None]), "item") for item in items]),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 from dwellrank.operators.households import device_households
@@ -13,7 +14,8 @@ def test_long_chains_hubs_and_lookalike_names(spark):
     ordered = [f"a{number:03d}" for number in range(40)]
     shuffled = random.Random(5).sample([f"b{number:03d}" for number in range(60)], 60)
     guests = [f"c{number:03d}" for number in range(300)]
-    links = [(device, f"between-{chain[i]}") for chain in (ordered, shuffled) for i in range(len(chain) - 1) for device in chain[i : i + 2]]
+    neighbors = [*itertools.pairwise(ordered), *itertools.pairwise(shuffled)]
+    links = [(device, "+".join(pair)) for pair in neighbors for device in pair]
     links += [(device, "guest") for device in guests * 2]
     links += [("x", "y"), ("y", "x"), ("", "x"), ("unlinked", None), (None, "guest")]
     expected = [

@@ -197,7 +197,8 @@ def test_tune_brand_model(runner):
             params = replace(ModelParams(), n_factors=n_factors, penalty=penalty)
             model = DenseRatings((row[:3] for row in split if not row.held_out), params)
             n_test = sum(row.held_out and row.estimate is not None for row in split)
-            expected.append((n_factors, penalty, len(split), n_test, rmse(model, split, False), rmse(model, split, True)))
+            errors = rmse(model, split, held_out=False), rmse(model, split, held_out=True)
+            expected.append((n_factors, penalty, len(split), n_test, *errors))
     lowest = min(row[-1] for row in expected)
     assert_rows(runner.rows("tune_brand_model"), [(*row, row[-1] == lowest) for row in expected])
 
@@ -259,7 +260,7 @@ def test_approx_top_brands(runner, dense):
     lists = ranked_lists(runner.rows("approx_top_brands"))
     assert_unrated_lists(lists, dense)
     tenth_best = np.sort(np.where(dense.rated, -1, dense.estimates), axis=1)[:, -10]
-    cells = [(dense.row[user], dense.column[brand], value) for user, entries in lists.items() for brand, value in entries]
+    cells = [(dense.row[user], dense.column[brand], value) for user in lists for brand, value in lists[user]]
     assert all(math.isclose(value, dense.estimates[row, column], abs_tol=1e-12) for row, column, value in cells)
     assert np.mean([value >= tenth_best[row] - 1e-6 for row, _, value in cells]) >= 0.97
 

@@ -68,8 +68,9 @@ def test_sliding_totals_equal_a_fresh_computation(spark, folder):
     shop = small_shop(spark, item_views=SMALL_TABLES["item_views"] + late)
     totals = SlidingTotals(shop, 2, folder)
     for day in (9, 10, 10, 13):
-        changes = totals.move_to(date(2024, 1, day))
-        known = shop.item_views.where(DateWindow(date(2024, 1, day), 2).covers() & logged_before(date(2024, 1, day + 1)))
+        window = DateWindow(date(2024, 1, day), 2)
+        changes = totals.move_to(window.target)
+        known = shop.item_views.where(window.covers() & logged_before(window.shifted(1).target))
         assert_rows(totals.read(), interaction_totals(known, shop))
     assert ("d1", None, "delete", 1, 10.0, None, None) in changes.collect()
     with pytest.raises(ValueError, match="already past"):

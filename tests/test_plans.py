@@ -49,7 +49,8 @@ class TestHotKeysAreSplit:
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_lookup_between_two_groupings_by_its_key(self, spark, skewed, how):
         table = spark.range(N_ROWS).groupBy(F.col("id").alias("hot")).count()
-        assert "skew=true" in final_plan(lookup(skewed, table.where("hot != 1"), "hot", how).groupBy("hot").sum("noise"))
+        joined = lookup(skewed, table.where("hot != 1"), "hot", how)
+        assert "skew=true" in final_plan(joined.groupBy("hot").sum("noise"))
 
     def test_hot_device_and_hot_item(self, spark, skewed):
         ids = spark.range(N_ROWS)
@@ -71,7 +72,8 @@ class TestHotKeysAreSplit:
 
     def test_hot_brand(self, spark, skewed):
         restricted = spark.range(N_ROWS).selectExpr("id % 999 AS brand_cd").distinct()
-        assert "skew=true" in final_plan(user_affinity(skewed.selectExpr("name AS userid", "hot AS brand_cd"), restricted))
+        ratings = skewed.selectExpr("name AS userid", "hot AS brand_cd")
+        assert "skew=true" in final_plan(user_affinity(ratings, restricted))
 
 
 def test_the_window_prunes_partitions_and_unused_columns_are_not_read(spark, set_conf, table):

@@ -42,7 +42,7 @@ def test_best_matches_with_ties_exclusions_and_bars(spark, set_conf, block_rows)
     draw = random.Random(1)
     left, right = (
         [(key, [draw.choice([0.0, 0.25, 0.2501, 1.0]) for _ in range(2)], draw.random() < 0.3) for key in keys]
-        for keys in (list(map(str, range(40))), ["", "é", "￿", "😀", *map(str, range(90, 115))])
+        for keys in (list(map(str, range(40))), ["", "é", "\uffff", "😀", *map(str, range(90, 115))])
     )
     excluded = {(one[0], other[0]) for one in left for other in right if one[0] == "0" or draw.random() < 0.2}
     expected = []
@@ -105,7 +105,8 @@ def test_lookalikes_split_a_crowd_of_identical_users(spark, signature_length):
     dense = DenseRatings(rows)
     directions = dense.values / np.linalg.norm(dense.values, axis=1, keepdims=True)
     cosines = directions @ directions.T - 2 * np.eye(len(directions))
-    found = lookalike_users(inline_rows(spark, RATINGS, rows), 3, block_size=30, signature_length=signature_length).collect()
+    ratings = inline_rows(spark, RATINGS, rows)
+    found = lookalike_users(ratings, 3, block_size=30, signature_length=signature_length).collect()
     assert Counter(row.userid for row in found) == {user: 3 for user in dense.users if user != "loner"}
     assert all(math.isclose(row.cosine, cosines[dense.row[row.userid], dense.row[row.other_id]]) for row in found)
     assert sum(row.cosine for row in found) >= 0.97 * np.sort(cosines, axis=1)[:, -3:].sum()
@@ -131,7 +132,13 @@ def test_equal_users_share_a_segment(spark):
 def test_picks_do_not_depend_on_the_shelf_size(spark, shelf_size):
     items = [(1, "A", 9), (3, "A", 5), (2, "A", 5), (4, "A", 0), (1, "B", 9)]
     ordered = [("some", 1), ("most", 1), ("most", 2), ("most", 3), ("gap", 1), ("gap", 3), ("other", 2)]
-    expected = [("none", "A", 1, 9), ("some", "A", 2, 5), ("some", "B", None, None), ("most", "A", 4, 0), ("gap", "A", 2, 5)]
+    expected = [
+        ("none", "A", 1, 9),
+        ("some", "A", 2, 5),
+        ("some", "B", None, None),
+        ("most", "A", 4, 0),
+        ("gap", "A", 2, 5),
+    ]
     picks = pick_products(
         inline_rows(spark, "userid string, brand_cd string", [row[:2] for row in expected]),
         inline_rows(spark, "prd_id long, brand_cd string, n_views long", items),

@@ -88,8 +88,8 @@ def test_time_without_a_brand_stays_in_the_total(shop, views):
 
 def test_decay_rounds_each_view(shop, views):
     shares = decayed_shares(views, shop, SMALL_WINDOW.target).select("userid", "brand_cd", "stay", "min_age_days")
-    expected = [("d1", "A", 27.0, 2), ("d1", "B", 10.0, 0), ("d1", "T", 0.0, 0), ("d2", "A", 10.0, 1), ("d2", "T", 28.0, 0)]
-    assert_rows(shares, expected)
+    of_d1 = [("d1", "A", 27.0, 2), ("d1", "B", 10.0, 0), ("d1", "T", 0.0, 0)]
+    assert_rows(shares, [*of_d1, ("d2", "A", 10.0, 1), ("d2", "T", 28.0, 0)])
 
 
 def test_affinity_needs_a_rating(ratings, restricted):
@@ -141,14 +141,13 @@ def test_unknown_ids_get_no_estimate(spark, model, ratings):
 def test_a_vanished_brand_has_no_neighbors(spark):
     factors = inline_rows(spark, FACTORS, [("b", "A", 1, [3, 4]), ("b", "B", 1, [2, 0]), ("b", "Z", 1, [0, 0])])
     lists = similar_brands(FactorModel(factors, ModelParams(n_factors=2), ModelSize(0, 3, 3)))
-    assert_rows(lists.select("brand_cd", "neighbors", "cosines"), [("A", ["B"], [0.6]), ("B", ["A"], [0.6]), ("Z", [], [])])
+    assert_rows(lists.drop("n_ratings", "features"), [("A", ["B"], [0.6]), ("B", ["A"], [0.6]), ("Z", [], [])])
 
 
 def test_sources_may_store_ids_and_dates_in_other_types(spark):
+    views = [(20240110, 7, "1", "4"), (20240110, 7, "not a number", "4")]
     shop = Shop.from_frames(
-        item_views=inline_rows(
-            spark, "dt int, pcid long, itemid string, staytime string", [(20240110, 7, item, "4") for item in ("1", "x")]
-        ),
+        item_views=inline_rows(spark, "dt int, pcid long, itemid string, staytime string", views),
         device_map=inline_rows(spark, "pcid int, userid int", [(7, 5)]),
         member_grades=inline_rows(spark, "cust_no long, ec_cust_grd_cd int", [(5, 1)]),
         products=inline_rows(spark, "prd_id int, brd_id int, deal_flag string", [(1, 12, "N")]),

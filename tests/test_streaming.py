@@ -94,7 +94,8 @@ def test_a_stop_between_two_tables_and_lists_that_vanish_and_return(spark, folde
 
 def test_views_logged_after_their_day_closed_are_set_aside(spark, folder):
     job = BrandDayStream(folder, small_shop(spark))
-    just_in_time, too_late = view("20240101", "d1", 1, 3, "2024-01-03T23:59"), view("20240101", "d2", 1, 4, "2024-01-04")
+    just_in_time = view("20240101", "d1", 1, 3, "2024-01-03T23:59")
+    too_late = view("20240101", "d2", 1, 4, "2024-01-04")
     deliver_views(job, just_in_time, too_late, view("20240101", "d1", 2, None, "2024-01-04"))
     assert_rows(job.result(), [("20240101", "A", 1, 1, 3.0, 2), ("20240101", "B", 0, 0, 0.0, 1)])
     set_aside = job.too_late().select("userid", "brand_cd", "staytime")
