@@ -3,6 +3,9 @@
 Ratings are partitioned by user once. In an epoch each task updates its own users and adds up what its
 ratings contribute to every brand. Only those sums, whose size does not depend on the number of users or
 ratings, leave the task. A popular brand is spread over all tasks like its users.
+
+Between epochs each batch of users stays packed in one binary value. Spark then caches and moves it as a
+block of bytes, which costs a fraction of converting every user to a row and back.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from dwellrank.functions.vectors import flat_values, from_matrix, list_lengths, to_matrix
 from dwellrank.model.factors import BRAND_SIDE, USER_SIDE
@@ -28,9 +32,12 @@ _CHECKPOINT_EVERY = 10
 # The tasks' sums are added up in a tree in which no node receives more than this many.
 _FAN_IN = 16
 
+_RATING_COLUMNS = ("slots", "ratios")
+_EPOCH_OUTPUT = StructType().add("users", BinaryType()).add("sums", BinaryType())
+
 
 class BroadcastSolver:
-    """Epochs over one row per user. ``brands`` is the brand side at its start, already checked for size."""
+    """Epochs over cached batches of users. ``brands`` is the brand side at its start, already checked for size."""
 
     def __init__(self, problem: Problem, brands: pa.Table, n_tasks: int | None = None) -> None:
         self._problem = problem
@@ -38,10 +45,10 @@ class BroadcastSolver:
         self._brands = brands
         self._brand_weights = to_matrix(brands["features"])
         self._n_ratings = int(brands["n_ratings"].to_numpy().sum())
-        self._n_tasks = n_tasks or max(2, task_count(self._spark, self._n_ratings, fewest=25_000, most=2_000_000))
-        self._users = self._user_rows()
-        self._user_columns = self._users.columns
-        self._epoch_schema = self._users.withColumn("sums", F.lit(b"")).schema.toNullable()
+        self._n_tasks = n_tasks or max(2, task_count(self._spark, self._n_ratings, fewest=25_000, most=1_000_000))
+        users = self._user_rows()
+        self._user_schema = users.drop(*_RATING_COLUMNS).schema
+        self._state = users.mapInArrow(_pack_users, "users binary")
         self._n_epochs = 0
 
     def _user_rows(self) -> DataFrame:
@@ -60,12 +67,12 @@ class BroadcastSolver:
 
     def step(self) -> Fit:
         """Run one epoch, and return the fit of the weights that it started from."""
-        previous = self._users
-        updated = self._current_users().mapInArrow(partial(_update_users, self._brand_weights), self._epoch_schema)
-        self._users = checkpoint(updated) if self._n_epochs % _CHECKPOINT_EVERY == 0 else updated.persist()
+        previous = self._state
+        updated = previous.mapInArrow(partial(_epoch, self._brand_weights), _EPOCH_OUTPUT)
+        self._state = checkpoint(updated) if self._n_epochs % _CHECKPOINT_EVERY == 0 else updated.persist()
         self._n_epochs += 1
         try:
-            sums = self._add_up(self._users.where("id IS NULL").select("sums"))
+            sums = self._add_up(self._state.selectExpr("sums").where("sums IS NOT NULL"))
         finally:
             previous.unpersist()
 
@@ -77,16 +84,14 @@ class BroadcastSolver:
 
     def factors(self) -> DataFrame:
         """The current factor table. It must be stored before the next ``step`` or ``close``."""
+        users = self._state.mapInArrow(_unpack_users, self._user_schema)
         brands = self._brands.drop_columns("features").append_column("features", from_matrix(self._brand_weights))
-        sides = {USER_SIDE: self._current_users(), BRAND_SIDE: self._spark.createDataFrame(brands).coalesce(1)}
-        users, brands = (self._problem.as_factors(rows.withColumn("side", F.lit(side))) for side, rows in sides.items())
-        return users.unionByName(brands)
+        brands = self._spark.createDataFrame(brands).coalesce(1)
+        both = users.withColumn("side", F.lit(USER_SIDE)).unionByName(brands.withColumn("side", F.lit(BRAND_SIDE)))
+        return self._problem.as_factors(both)
 
     def close(self) -> None:
-        self._users.unpersist()
-
-    def _current_users(self) -> DataFrame:
-        return self._users.where("id IS NOT NULL").selectExpr(self._user_columns)
+        self._state.unpersist()
 
     def _add_up(self, sums: DataFrame) -> np.ndarray:
         n_rows = self._n_tasks
@@ -108,38 +113,59 @@ def _split_sums(sums: np.ndarray, brand_shape: tuple[int, int]) -> tuple[np.ndar
     return sums[:3], sums[3:].reshape(2, n_factors, n_brands)
 
 
-def _update_users(brand_weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's part of an epoch: its users with new features, then one row without an id that holds the sums."""
+def _epoch(brand_weights: np.ndarray, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's part of an epoch: its packed users with their new features, and then one row with its sums."""
+    sums = np.zeros(3 + 2 * brand_weights.size)
+    nothing = pa.nulls(1, pa.binary())
+    for users in _unpacked(rows):
+        yield pa.record_batch({"users": _packed(_update_users(users, brand_weights, sums)), "sums": nothing})
+    yield pa.record_batch({"users": nothing, "sums": [sums.tobytes()]})
+
+
+def _update_users(batch: pa.RecordBatch, brand_weights: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    """The users with their next features. What their ratings contribute to the brands is added to ``sums``."""
     n_brands, n_factors = brand_weights.shape
-    brands = np.ascontiguousarray(brand_weights.T)
-    sums = np.zeros(3 + 2 * brands.size)
     fit_sums, (brand_wanted, brand_reached) = _split_sums(sums, brand_weights.shape)
-    schema = None
-    for batch in batches:
-        users = np.ascontiguousarray(to_matrix(batch["features"]).T)
-        shrinkage = batch["shrinkage"].to_numpy()
-        counts = list_lengths(batch["slots"])
-        user = np.repeat(np.arange(len(batch)), counts)
-        brand = flat_values(batch["slots"]).to_numpy().astype(np.intp)
-        rating = flat_values(batch["ratios"]).to_numpy()
-
-        fit = sum(users[factor][user] * brands[factor][brand] for factor in range(n_factors))
-        fit_sums += fit.sum(), np.square(rating - fit).sum(), shrinkage @ np.square(users).sum(axis=0)
-        user_wanted, user_reached = np.empty((2, *users.shape))
-        for factor in range(n_factors):
-            user_weight, brand_weight = users[factor][user], brands[factor][brand]
-            user_wanted[factor] = np.bincount(user, brand_weight * rating)
-            user_reached[factor] = np.bincount(user, brand_weight * fit)
-            brand_wanted[factor] += np.bincount(brand, user_weight * rating, n_brands)
-            brand_reached[factor] += np.bincount(brand, user_weight * fit, n_brands)
-
-        features = from_matrix(_updated(users, user_wanted, user_reached, shrinkage).T)
-        batch = batch.set_column(batch.schema.get_field_index("features"), "features", features)
-        batch = batch.append_column("sums", pa.nulls(len(batch), pa.binary()))
-        schema = pa.schema([field.with_nullable(True) for field in batch.schema])
-        yield batch.cast(schema)
-    if schema is not None:
-        yield pa.RecordBatch.from_pylist([{"sums": sums.tobytes()}], schema)
+    users, brands = np.ascontiguousarray(to_matrix(batch["features"]).T), np.ascontiguousarray(brand_weights.T)
+    shrinkage = batch["shrinkage"].to_numpy()
+    user = np.repeat(np.arange(len(batch)), list_lengths(batch["slots"]))
+    brand = flat_values(batch["slots"]).to_numpy().astype(np.intp)
+    rating = flat_values(batch["ratios"]).to_numpy()
+
+    fit = sum(users[factor][user] * brands[factor][brand] for factor in range(n_factors))
+    fit_sums += fit.sum(), np.square(rating - fit).sum(), shrinkage @ np.square(users).sum(axis=0)
+    user_wanted, user_reached = np.empty((2, *users.shape))
+    for factor in range(n_factors):
+        user_weight, brand_weight = users[factor][user], brands[factor][brand]
+        user_wanted[factor] = np.bincount(user, brand_weight * rating)
+        user_reached[factor] = np.bincount(user, brand_weight * fit)
+        brand_wanted[factor] += np.bincount(brand, user_weight * rating, n_brands)
+        brand_reached[factor] += np.bincount(brand, user_weight * fit, n_brands)
+
+    features = from_matrix(_updated(users, user_wanted, user_reached, shrinkage).T)
+    return batch.set_column(batch.schema.get_field_index("features"), "features", features)
+
+
+def _packed(users: pa.RecordBatch) -> pa.Array:
+    stream = pa.BufferOutputStream()
+    with pa.ipc.new_stream(stream, users.schema) as writer:
+        writer.write_batch(users)
+    return pa.array([stream.getvalue().to_pybytes()])
+
+
+def _unpacked(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in rows:
+        for packed in batch["users"]:
+            if packed.is_valid:
+                yield from pa.ipc.open_stream(packed.as_buffer())
+
+
+def _pack_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"users": _packed(users)}) for users in batches if len(users))
+
+
+def _unpack_users(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (users.drop_columns(list(_RATING_COLUMNS)) for users in _unpacked(rows))
 
 
 def _add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

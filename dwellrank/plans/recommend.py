@@ -45,7 +45,7 @@ class StagedRun:
 
     def publish(self) -> DataFrame:
         rows = self.release.publish()
-        log.info("published %d lists to %s", self.release.n_rows, self.release.table)
+        log.info("published %d lists to %s at %s", self.release.n_rows, self.release.table, self.release.path)
         return rows
 
 

@@ -34,7 +34,10 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for the length of a block. It keeps its lineage, so lost blocks are recomputed."""
+    """Cache a frame for the length of a ``with`` block. It keeps its lineage, so lost parts are recomputed.
+
+    Spark does not split hot keys in the last stage of a cached plan, so the frame should end in a grouping.
+    """
     frame.persist()
     try:
         yield frame

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -19,6 +20,11 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _unique_stamp() -> str:
+    """A name part that sorts by time."""
+    return f"{time.strftime('%Y%m%d_%H%M%S', time.gmtime())}_{uuid.uuid4().hex[:8]}"
+
+
 @dataclass(frozen=True)
 class Release:
     """The complete next contents of a table, written but not yet visible under its name."""
@@ -34,19 +40,19 @@ class Release:
         """Point the table at this release and return its rows.
 
         That is one catalog update, so readers see the old rows or the new ones and never a mixture.
-        Only a table of another layout or format has to be dropped and declared anew.
+        A table of another layout or format is kept under a new name instead, and a new one is declared.
         """
-        if self._fits_existing_table():
+        exists = self.spark.catalog.tableExists(self.table)
+        if exists and self._fits_existing_table():
             self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION {sql_text(self.path)}")
         else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+            if exists:
+                self.spark.sql(f"ALTER TABLE {self.table} RENAME TO {self.table}_until_{_unique_stamp()}")
             self.spark.catalog.createTable(self.table, self.path, self.file_format, self.schema)
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table)
 
     def _fits_existing_table(self) -> bool:
-        if not self.spark.catalog.tableExists(self.table):
-            return False
         details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.table}").collect()}
         return (
             details.get("Provider", "").lower() == self.file_format
@@ -63,7 +69,7 @@ def stage_release(frame: DataFrame, table: str, file_format: str) -> Release:
     spark = frame.sparkSession
     database, _, name = table.rpartition(".")
     database_folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    path = f"{database_folder}/{name}_releases/{uuid.uuid4().hex}"
+    path = f"{database_folder}/{name}_releases/{_unique_stamp()}"
     measures = write_measured(frame, path, {"n_rows": F.count("*")}, file_format)
     return Release(spark, table, path, file_format, frame.schema, measures["n_rows"])
 

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellrank.functions.dates import arrival_lag, day_number, is_valid_day
-from dwellrank.functions.dwell import has_positive_dwell
+from dwellrank.functions.dwell import finite_dwell, has_positive_dwell
 from dwellrank.operators.interactions import interaction_totals, repeat_rows, with_brand, with_matches
+from dwellrank.operators.members import member_devices
 from dwellrank.operators.ranking import top_k
 from dwellrank.operators.restrictions import restricted_brands
 from dwellrank.operators.skew import flag
-from dwellrank.session import cached
 from dwellrank.settings import TODDLER_CATEGORIES, Minimums
 from dwellrank.sources.distinct_table import DistinctTable, days_of
 from dwellrank.sources.files import Location
 from dwellrank.sources.keyed_table import KeyedTable
+from dwellrank.sources.scratch import ScratchTable
 from dwellrank.sources.shop import Shop
 from dwellrank.streaming.job import MergeJob
 
@@ -40,19 +41,24 @@ class BrandDayStream(MergeJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Late views keep their own times as part of the key, so one pass serves the totals and the side output.
         late_view = F.when(arrival_lag() > self.grace_days, F.struct("staytime", "logged_at"))
-        views = batch.where(is_valid_day()).withColumn("late_view", late_view)
-        totals = interaction_totals(views, self.shop, ["dt", "late_view"]).where("brand_cd IS NOT NULL")
-        with cached(totals.withColumn("day", day_number())) as totals:
-            on_time, late = totals.where("late_view IS NULL"), totals.where("late_view IS NOT NULL")
-            set_aside = repeat_rows(late, "n_events").select("dt", "userid", "brand_cd", "late_view.*")
-            set_aside.write.mode("overwrite").parquet((self.folder / "too_late" / f"batch_id={batch_id}").path)
-            new_viewers = self.viewers.add(batch_id, on_time, days_of(on_time))
-            added = (
-                on_time.select("dt", "brand_cd", "n_events", "stay")
-                .unionByName(new_viewers.selectExpr("dt", "brand_cd", "1L AS n_users"), allowMissingColumns=True)
-                .unionByName(late.selectExpr("dt", "brand_cd", "n_events AS n_too_late"), allowMissingColumns=True)
-            )
-            self.totals.merge(batch_id, self._add_up(added), self._add_up)
+        sums = ScratchTable(
+            with_matches(with_brand(batch, self.shop.products).where("brand_cd IS NOT NULL"), self.shop)
+            .groupBy("dt", "userid", "brand_cd", day_number().alias("day"), late_view.alias("late_view"))
+            .agg(F.sum("n_matches").alias("n_events"), F.sum(finite_dwell() * F.col("n_matches")).alias("stay"))
+            .where("day IS NOT NULL"),
+            open_days=F.expr("collect_set(if(late_view IS NULL, day, NULL))"),
+        )
+        on_time, late = sums.rows.where("late_view IS NULL"), sums.rows.where("late_view IS NOT NULL")
+        set_aside = repeat_rows(late, "n_events").select("dt", "userid", "brand_cd", "late_view.*")
+        set_aside.write.mode("overwrite").parquet((self.folder / "too_late" / f"batch_id={batch_id}").path)
+        new_viewers = self.viewers.add(batch_id, on_time, sums.measures["open_days"])
+        added = (
+            on_time.select("dt", "brand_cd", "n_events", "stay")
+            .unionByName(new_viewers.selectExpr("dt", "brand_cd", "1L AS n_users"), allowMissingColumns=True)
+            .unionByName(late.selectExpr("dt", "brand_cd", "n_events AS n_too_late"), allowMissingColumns=True)
+        )
+        self.totals.merge(batch_id, self._add_up(added), self._add_up)
+        sums.discard()
 
     def _add_up(self, parts: DataFrame) -> DataFrame:
         measures = [name for name in self.totals.columns if name not in self.totals.keys]
@@ -89,21 +95,31 @@ class EligibilityStream(MergeJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         views = with_brand(batch.where(is_valid_day()), self.shop.products).where("brand_cd IS NOT NULL")
-        shows_affinity = (F.col("restricted") & has_positive_dwell()).alias("shows_affinity")
-        with cached(flag(views, self.restricted, "restricted").select("userid", "logged_at", shows_affinity)) as views:
-            counts = views.groupBy("userid").agg(
-                F.count("*").alias("n_views"), F.expr("min(if(shows_affinity, logged_at, NULL)) AS affinity_at")
-            )
-            earliest = top_k(views, ["userid"], ["logged_at"], self.min_events)
-            earliest = earliest.groupBy("userid").agg(F.collect_list("logged_at").alias("times"))
-            repeats = f"int(least(n_matches, {self.min_events:d}))"
-            updates = with_matches(counts.join(earliest, "userid"), self.shop).selectExpr(
+        per_brand = views.groupBy("userid", "brand_cd").agg(
+            F.count("*").alias("n_views"), F.min(F.when(has_positive_dwell(), F.col("logged_at"))).alias("dwelt_at")
+        )
+        counts = (
+            flag(per_brand, self.restricted, "restricted")
+            .groupBy("userid")
+            .agg(F.sum("n_views").alias("n_views"), F.expr("min(if(restricted, dwelt_at, NULL)) AS affinity_at"))
+        )
+        earliest = (
+            top_k(views, ["userid"], ["logged_at"], self.min_events)
+            .groupBy("userid")
+            .agg(F.collect_list("logged_at").alias("times"))
+        )
+        repeats = f"int(least(n_matches, {self.min_events:d}))"
+        updates = (
+            counts.join(earliest, "userid")
+            .join(member_devices(self.shop), "userid")
+            .selectExpr(
                 "userid",
                 "n_views * n_matches AS n_events",
                 f"flatten(transform(times, moment -> array_repeat(moment, {repeats}))) AS first_times",
                 "affinity_at",
             )
-            self.users.merge(batch_id, updates, self._combine)
+        )
+        self.users.merge(batch_id, updates, self._combine)
 
     def _combine(self, parts: DataFrame) -> DataFrame:
         return parts.groupBy("userid").agg(

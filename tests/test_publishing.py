@@ -71,10 +71,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert_rows(spark.table(table), [(0,), (1,)])
 
 
-def test_a_table_of_another_layout_or_format_is_declared_anew(spark, table):
+def test_a_table_of_another_layout_or_format_is_set_aside(spark, table):
     spark.range(2).write.saveAsTable(table)
     assert_rows(replace_table(spark.range(1), table, "orc"), [(0,)])
-    assert_rows(replace_table(spark.range(1).selectExpr("'x' AS name", "id"), table, "orc"), [("x", 0)])
+    assert_rows(replace_table(spark.range(1).selectExpr("'x' AS name", "id"), f"default.{table}", "orc"), [("x", 0)])
+    set_aside = spark.catalog.listTables(pattern=f"{table}_until_*")
+    assert sorted(spark.table(old.name).count() for old in set_aside) == [1, 2]
 
 
 def test_command_line_reads_the_catalog_and_reports(spark, folder, table, caplog):
