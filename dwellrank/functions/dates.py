@@ -9,16 +9,22 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The Gregorian calendar as a pattern. Matching it is several times cheaper than trying to parse every row.
+_MONTH_AND_DAY = "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
+_MULTIPLE_OF_FOUR = "(?:[02468][048]|[13579][26])"
+_LEAP_YEAR = f"[0-9]{{2}}(?!00){_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+_VALID_DAY = rf"\A(?:[0-9]{{4}}(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})0229)\z"
 
-def parse_day(text: Column | str) -> Column:
-    """The date that exactly eight ASCII digits spell, or null. Nothing is trimmed or repaired."""
-    iso = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
-    return F.when(F.regexp_like(text, F.lit(r"\A[0-9]{8}\z")), iso.try_cast("date"))
 
+def is_valid_day(text: str = "dt") -> Column:
+    """Whether the text is exactly eight ASCII digits that form a date. Never null; nothing is trimmed or repaired."""
+    return F.isnotnull(text) & F.col(text).rlike(_VALID_DAY)
 
-def is_valid_day(text: Column | str = "dt") -> Column:
-    """Whether some date window could select this text. Never null."""
-    return parse_day(text).isNotNull()
+
+def parse_day(text: str) -> Column:
+    """The date of a valid day, and null for any other text."""
+    number = f"int({text})"
+    return F.when(is_valid_day(text), F.expr(f"make_date({number} div 10000, {number} div 100 % 100, {number} % 100)"))
 
 
 def day_number(text: str = "dt") -> Column:
@@ -31,7 +37,7 @@ def day_text(number: str) -> Column:
     return F.replace(F.date_from_unix_date(number).cast("string"), F.lit("-"))
 
 
-def days_between(earlier: Column | str, later: Column | str) -> Column:
+def days_between(earlier: str, later: str) -> Column:
     """The number of days from one recorded day to another."""
     return F.datediff(parse_day(later), parse_day(earlier))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dwellrank.functions.dates import arrival_lag, is_valid_day
 from dwellrank.functions.dwell import finite_dwell, has_finite_dwell
-from dwellrank.operators.interactions import IS_REGULAR_PRODUCT, with_brand
+from dwellrank.operators.interactions import IS_REGULAR_PRODUCT, Lookups, with_brand
 from dwellrank.operators.members import member_devices
 from dwellrank.operators.skew import lookup
 from dwellrank.session import inline_rows
@@ -65,7 +65,7 @@ def window_calendar(shop: Shop, window: DateWindow) -> DataFrame:
     views = shop.item_views.where(window.covers())
     traffic = views.groupBy("dt").agg(F.count("*").alias("n_views"), F.count_distinct("pcid").alias("n_devices"))
     member_traffic = (
-        with_brand(views, shop.products)
+        with_brand(views, Lookups(shop))
         .groupBy("dt", "userid")
         .agg(F.count("*").alias("n_events"))
         .join(member_devices(shop), "userid")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dwellrank.functions.dates import day_number
 from dwellrank.functions.scores import comma_list
-from dwellrank.operators.interactions import interaction_totals, with_brand
+from dwellrank.operators.interactions import Lookups, interaction_totals, with_brand
 from dwellrank.operators.members import device_grades, member_devices
 from dwellrank.operators.ranking import in_list_order, most_popular, top_k
 from dwellrank.operators.skew import flag, lookup
@@ -15,12 +15,12 @@ from dwellrank.settings import LIST_LENGTH, DateWindow
 from dwellrank.sources.shop import Shop
 
 
-def brand_scorecard(views: DataFrame, shop: Shop, restricted: DataFrame) -> DataFrame:
+def brand_scorecard(views: DataFrame, lookups: Lookups, restricted: DataFrame) -> DataFrame:
     """Per brand: interactions, users, users seen on several dates, dwell time and users who like it best."""
     returned = F.expr("min(int(dt)) < max(int(dt)) AS returned")
     place = F.row_number().over(Window.partitionBy("userid").orderBy(F.desc("stay"), "brand_cd"))
     scorecard = (
-        interaction_totals(views, shop, extra=[returned])
+        interaction_totals(views, lookups, extra=[returned])
         .where("brand_cd IS NOT NULL")
         .withColumn("place", place)
         .groupBy("brand_cd")
@@ -42,7 +42,7 @@ def grade_top_brands(views: DataFrame, shop: Shop, k: int = LIST_LENGTH) -> Data
     counts_user = F.row_number().over(Window.partitionBy("userid").orderBy("brand_cd")) == 1
     overall_reach = F.max(F.when(F.isnull("grade"), F.col("reach"))).over(Window.partitionBy("brand_cd"))
     reach = (
-        with_brand(views, shop.products)
+        with_brand(views, Lookups(shop))
         .where("brand_cd IS NOT NULL")
         .select("userid", "brand_cd")
         .distinct()
@@ -101,7 +101,7 @@ def brand_funnel(shop: Shop, window: DateWindow) -> DataFrame:
     """
 
     def dated(events: DataFrame, item: str, name: str) -> DataFrame:
-        branded = with_brand(events.where(window.covers()), shop.products, item).where("brand_cd IS NOT NULL")
+        branded = with_brand(events.where(window.covers()), Lookups(shop), item).where("brand_cd IS NOT NULL")
         return branded.select("userid", "brand_cd", day_number().alias(name))
 
     views, orders = dated(shop.item_views, "itemid", "viewed"), dated(shop.purchases, "prdid", "ordered")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from dwellrank.functions.dwell import finite_dwell
 from dwellrank.operators.members import member_devices
 from dwellrank.operators.skew import lookup
+from dwellrank.sources.scratch import materialize
 from dwellrank.sources.shop import Shop
 
 IS_REGULAR_PRODUCT = "deal_flag = 'N'"
@@ -28,21 +30,44 @@ def item_brand_counts(products: DataFrame) -> DataFrame:
     return lookup(pairs, pairs.groupBy("prd_id").agg(F.count("*").alias("n_brands")), "prd_id")
 
 
-def with_brand(events: DataFrame, products: DataFrame, item: str = "itemid") -> DataFrame:
+class Lookups:
+    """The two tables that turn views into interactions, each derived from the shop on first use.
+
+    ``count_once`` keeps repeated memberships from multiplying views. ``stored`` computes the tables once, for
+    jobs that join them again and again, and lets Spark see their true size before it shuffles any view.
+    """
+
+    def __init__(self, shop: Shop, *, count_once: bool = False, stored: bool = False) -> None:
+        self._shop = shop
+        self._count_once = count_once
+        self._stored = stored
+
+    @cached_property
+    def brands(self) -> DataFrame:
+        """``(prd_id, brand_cd)``"""
+        return self._kept(item_brands(self._shop.products))
+
+    @cached_property
+    def devices(self) -> DataFrame:
+        """``(userid, n_matches)``"""
+        multiplier = "1L AS n_matches" if self._count_once else "n_matches"
+        return self._kept(member_devices(self._shop).selectExpr("userid", multiplier))
+
+    def _kept(self, table: DataFrame) -> DataFrame:
+        return materialize(table) if self._stored else table
+
+
+def with_brand(events: DataFrame, lookups: Lookups, item: str = "itemid") -> DataFrame:
     """Views or order lines of regular products, once per ``brand_cd``, with the device as ``userid``."""
-    brands = item_brands(products).withColumnRenamed("prd_id", item)
+    brands = lookups.brands.withColumnRenamed("prd_id", item)
     if events.schema[item].dataType != brands.schema[item].dataType:
         events, brands = (side.withColumn(item, F.col(item).cast("string")) for side in (events, brands))
     return lookup(events.where("pcid IS NOT NULL").withColumnRenamed("pcid", "userid"), brands, item)
 
 
-def _multipliers(shop: Shop, count_once: bool) -> DataFrame:
-    return member_devices(shop).selectExpr("userid", "1L AS n_matches" if count_once else "n_matches")
-
-
-def with_matches(rows: DataFrame, shop: Shop, *, count_once: bool = False) -> DataFrame:
-    """The rows of member devices with their multiplier ``n_matches``, which ``count_once`` fixes at 1."""
-    return lookup(rows, _multipliers(shop, count_once), "userid")
+def member_views(views: DataFrame, lookups: Lookups) -> DataFrame:
+    """The branded views of member devices, each with ``n_matches``, the number of interactions it stands for."""
+    return lookup(with_brand(views, lookups), lookups.devices, "userid")
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -50,39 +75,37 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return rows.withColumn("copy", F.expr(f"explode(sequence(1L, {times}))")).drop("copy")
 
 
-def interactions(views: DataFrame, shop: Shop, *, count_once: bool = False) -> DataFrame:
+def interactions(views: DataFrame, lookups: Lookups) -> DataFrame:
     """One row per view, brand of its item and membership match of its device. ``views`` may be a stream.
 
     Prefer ``interaction_totals`` wherever sums are enough.
     """
-    matched = with_matches(with_brand(views, shop.products), shop, count_once=count_once)
-    return repeat_rows(matched, "n_matches").select(*INTERACTION_COLUMNS)
+    return repeat_rows(member_views(views, lookups), "n_matches").select(*INTERACTION_COLUMNS)
 
 
 def interaction_totals(
     views: DataFrame,
-    shop: Shop,
+    lookups: Lookups,
     by: Sequence[str] = (),
     *,
     dwell: Column | None = None,
     extra: Sequence[Column] = (),
-    count_once: bool = False,
 ) -> DataFrame:
     """``n_events`` and ``stay`` of the interactions per user, brand and the view columns in ``by``.
 
     The null brand is a group of its own. ``dwell`` replaces the plain dwell time in the sum, and
-    ``extra`` adds aggregates that repetition does not affect, such as a minimum.
+    ``extra`` adds aggregates in which each view counts once.
 
     Views are summed before they meet the membership tables, and the sums are multiplied instead of the
     rows. However many views a device has, it enters that join with one row per brand and group.
     """
     per_device = (
-        with_brand(views, shop.products)
+        with_brand(views, lookups)
         .groupBy(*by, "userid", "brand_cd")
         .agg(F.count("*").alias("n_events"), F.sum(finite_dwell() if dwell is None else dwell).alias("stay"), *extra)
     )
     return (
-        per_device.join(_multipliers(shop, count_once), "userid")
+        per_device.join(lookups.devices, "userid")
         .withColumns({"n_events": F.expr("n_events * n_matches"), "stay": F.expr("stay * n_matches")})
         .select(per_device.columns)
     )

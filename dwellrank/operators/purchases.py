@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellrank.functions.scores import comma_list
-from dwellrank.operators.interactions import item_brands, with_brand
+from dwellrank.operators.interactions import Lookups, item_brands, with_brand
 from dwellrank.operators.ranking import top_k
 from dwellrank.operators.skew import lookup
 from dwellrank.settings import DateWindow
@@ -35,7 +35,7 @@ def purchase_lists(purchases: DataFrame, window: DateWindow) -> DataFrame:
 
 def bought_brands(shop: Shop, window: DateWindow) -> DataFrame:
     """Distinct ``(userid, brand_cd)`` of the regular products ordered in the window."""
-    lines = with_brand(shop.purchases.where(window.covers()), shop.products, item="prdid")
+    lines = with_brand(shop.purchases.where(window.covers()), Lookups(shop), item="prdid")
     return lines.where("brand_cd IS NOT NULL").select("userid", "brand_cd").distinct()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dwellrank.functions.dates import age_days
 from dwellrank.functions.dwell import decayed_dwell, finite_dwell, has_positive_dwell, share_of
-from dwellrank.operators.interactions import interaction_totals, with_brand
+from dwellrank.operators.interactions import Lookups, interaction_totals, with_brand
 from dwellrank.operators.members import graded_links, member_devices
 from dwellrank.operators.ranking import top_k
 from dwellrank.operators.skew import lookup
@@ -38,10 +38,10 @@ def positive_shares(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return shares.where("staytime_ratio > 0").select(*by, "userid", "brand_cd", "staytime_ratio")
 
 
-def decayed_shares(views: DataFrame, shop: Shop, target: date, rate: float = DAILY_DECAY) -> DataFrame:
+def decayed_shares(views: DataFrame, lookups: Lookups, target: date, rate: float = DAILY_DECAY) -> DataFrame:
     """Shares of recency-weighted time, with the age of each pair's latest view."""
     latest = F.min(age_days(target)).alias("min_age_days")
-    totals = interaction_totals(views, shop, dwell=decayed_dwell(target, rate), extra=[latest])
+    totals = interaction_totals(views, lookups, dwell=decayed_dwell(target, rate), extra=[latest])
     return brand_shares(totals).select("userid", "brand_cd", "stay", "tot_stay", "staytime_ratio", "min_age_days")
 
 
@@ -49,7 +49,7 @@ def deduplicated_shares(views: DataFrame, shop: Shop) -> DataFrame:
     """Shares with re-sent views and repeated memberships counted once, beside the usual ``n_raw_events``."""
     distinct_views = views.groupBy(views.columns).agg(F.count("*").alias("n_sent"))
     totals = (
-        with_brand(distinct_views, shop.products)
+        with_brand(distinct_views, Lookups(shop))
         .groupBy("userid", "brand_cd")
         .agg(F.count("*").alias("n_events"), F.sum("n_sent").alias("n_sent"), F.sum(finite_dwell()).alias("stay"))
         .join(member_devices(shop), "userid")
@@ -60,7 +60,7 @@ def deduplicated_shares(views: DataFrame, shop: Shop) -> DataFrame:
 
 def customer_shares(views: DataFrame, shop: Shop) -> DataFrame:
     """Shares per graded customer over all their devices. A shared device counts fully for each customer."""
-    per_device = with_brand(views, shop.products).groupBy("userid", "brand_cd").agg(F.sum(finite_dwell()).alias("stay"))
+    per_device = with_brand(views, Lookups(shop)).groupBy("userid", "brand_cd").agg(F.sum(finite_dwell()).alias("stay"))
     owners = graded_links(shop).select("userid", "cust_no").distinct()
     totals = (
         lookup(owners, per_device, "userid")
@@ -74,7 +74,7 @@ def household_shares(views: DataFrame, shop: Shop, households: DataFrame) -> Dat
     """Shares per ``household`` of ``device_households``. Every view of a member device counts once."""
     devices = households.selectExpr("pcid AS userid", "household")
     totals = (
-        interaction_totals(views, shop, count_once=True)
+        interaction_totals(views, Lookups(shop, count_once=True))
         .join(devices, "userid")
         .groupBy("household", "brand_cd")
         .agg(F.count("*").alias("n_devices"), F.sum("stay").alias("stay"))
@@ -90,9 +90,9 @@ def idle_tab_effect(views: DataFrame, shop: Shop, max_dwell: float) -> DataFrame
     """
     views = views.where(has_positive_dwell())
     capped = F.sum(F.least("staytime", F.lit(float(max_dwell)))).alias("stay_after")
-    totals = interaction_totals(views, shop, extra=[capped], count_once=True).withColumnRenamed("stay", "stay_before")
-    idle_stay = F.expr("sum(stay_before - stay_after) AS idle_stay")
-    return _compare_shares(totals.where("brand_cd IS NOT NULL"), idle_stay).where("idle_stay > 0")
+    totals = interaction_totals(views, Lookups(shop, count_once=True), extra=[capped])
+    both = totals.where("brand_cd IS NOT NULL").withColumnRenamed("stay", "stay_before")
+    return _compare_shares(both, F.expr("sum(stay_before - stay_after) AS idle_stay")).where("idle_stay > 0")
 
 
 def main_categories(item_categories: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def preference_drift(shop: Shop, before: DateWindow, after: DateWindow) -> DataF
     """
     views = shop.item_views.where((before.covers() | after.covers()) & has_positive_dwell())
     totals = (
-        interaction_totals(views.withColumn("is_after", after.covers()), shop, by=["is_after"])
+        interaction_totals(views.withColumn("is_after", after.covers()), Lookups(shop), by=["is_after"])
         .where("brand_cd IS NOT NULL")
         .groupBy("userid", "brand_cd")
         .agg(F.expr("sum(if(is_after, 0, stay)) AS stay_before"), F.expr("sum(if(is_after, stay, 0)) AS stay_after"))

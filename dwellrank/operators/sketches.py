@@ -26,17 +26,16 @@ def _distinct_sketch(*columns: str) -> Column:
     return F.hll_sketch_agg(F.when(all_present, F.xxhash64(*columns)), _HLL_BITS)
 
 
-def daily_profile(matched: DataFrame) -> DataFrame:
+def daily_profile(member_views: DataFrame) -> DataFrame:
     """Exact ``n_rows`` and estimated distinct users, brands and pairs per ``dt``, and for ``dt = 'all'``.
 
-    ``matched`` holds branded views with their multiplier ``n_matches``. The overall row merges the
-    daily sketches, so the views are read once.
+    The overall row merges the daily sketches, so the views are read once.
     """
     distinct = {"n_users": ["userid"], "n_brands": ["brand_cd"], "n_pairs": ["userid", "brand_cd"]}
     sketches = [_distinct_sketch(*columns).alias(name) for name, columns in distinct.items()]
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in distinct]
     return (
-        matched.groupBy("dt")
+        member_views.groupBy("dt")
         .agg(F.sum("n_matches").alias("n_rows"), *sketches)
         .withColumn("dt", F.explode(F.array("dt", F.lit("all"))))
         .groupBy("dt")
@@ -44,11 +43,11 @@ def daily_profile(matched: DataFrame) -> DataFrame:
     )
 
 
-def rolling_reach(matched: DataFrame, days: int) -> DataFrame:
+def rolling_reach(member_views: DataFrame, days: int) -> DataFrame:
     """Per brand and day with views: exact events and estimated users of that day and the ``days`` before."""
     trailing = Window.partitionBy("brand_cd").orderBy("day_number").rangeBetween(-days, 0)
     return (
-        matched.where("brand_cd IS NOT NULL")
+        member_views.where("brand_cd IS NOT NULL")
         .groupBy("brand_cd", "dt")
         .agg(F.sum("n_matches").alias("n_events"), _distinct_sketch("userid").alias("users"))
         .withColumn("day_number", day_number())

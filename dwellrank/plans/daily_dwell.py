@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellrank.functions.dates import is_valid_day
-from dwellrank.operators.interactions import add_totals, interaction_totals
+from dwellrank.operators.interactions import Lookups, add_totals, interaction_totals
 from dwellrank.sources.catalog import create_partitioned, replace_partitions
 from dwellrank.sources.files import Location
 from dwellrank.sources.scratch import OwnFolder, ScratchTable
-from dwellrank.sources.shop import Shop
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +30,7 @@ class DailyDwell:
     the table's partitions. Wherever it is stopped, the next call finishes it and counts nothing twice.
     """
 
-    shop: Shop
+    lookups: Lookups
     table: str
     journal: Location
 
@@ -44,7 +43,7 @@ class DailyDwell:
         if (entry / _APPLIED).exists():
             log.info("delivery %s is already in %s", delivery, self.table)
             return False
-        totals = interaction_totals(views.where(is_valid_day()), self.shop, ["dt"])
+        totals = interaction_totals(views.where(is_valid_day()), self.lookups, ["dt"])
         added = ScratchTable(totals, days=F.collect_set("dt"))
         touched_days = self.read().where(F.col("dt").isin(added.measures["days"]))
         staged = OwnFolder(self.journal.spark, "staged-days")

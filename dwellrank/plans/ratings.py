@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dwellrank.errors import EmptyInputError
 from dwellrank.functions.dwell import decayed_dwell
 from dwellrank.operators.audits import profile_stages
-from dwellrank.operators.interactions import add_totals, interaction_totals, interactions
+from dwellrank.operators.interactions import Lookups, add_totals, interaction_totals, interactions
 from dwellrank.operators.pruning import Pruning, prune
 from dwellrank.operators.shares import positive_shares
 from dwellrank.settings import DateWindow, JobSettings, Minimums
@@ -58,7 +58,7 @@ def no_interactions(window: DateWindow) -> EmptyInputError:
 
 def store_interactions(shop: Shop, window: DateWindow, table: str) -> DataFrame:
     """Replace a table with the window's interactions and return its rows. Nothing is written if there are none."""
-    rows = interactions(shop.item_views.where(window.covers()), shop)
+    rows = interactions(shop.item_views.where(window.covers()), Lookups(shop, stored=True))
     # Asking runs the joins, so the target day alone is asked first.
     if rows.where(F.col("dt") == window.target_label).isEmpty() and rows.isEmpty():
         raise no_interactions(window)
@@ -69,10 +69,8 @@ def prepare(shop: Shop, settings: JobSettings) -> Preparation:
     """Sum the window's interactions per user and brand in one pass over its views, and prune the sums."""
     window = settings.window
     dwell = None if settings.decay_rate is None else decayed_dwell(window.target, settings.decay_rate)
-    views = shop.item_views.where(window.covers())
-    totals = ScratchTable(
-        interaction_totals(views, shop, dwell=dwell, count_once=settings.count_once), n_interactions=F.sum("n_events")
-    )
+    views, lookups = shop.item_views.where(window.covers()), Lookups(shop, count_once=settings.count_once)
+    totals = ScratchTable(interaction_totals(views, lookups, dwell=dwell), n_interactions=F.sum("n_events"))
     n_interactions = totals.measures["n_interactions"] or 0
     pruning = prune(totals.rows, settings.minimums.user, settings.minimums.brand_minimum(n_interactions))
     return Preparation(pruning, n_interactions)
@@ -99,7 +97,11 @@ def ratings_by_target(shop: Shop, windows: Sequence[DateWindow], minimums: Minim
     entries = ", ".join(f"'{day}', '{','.join(targets)}'" for day, targets in targets_of_day.items())
     views = shop.item_views.where(F.col("dt").isin(list(targets_of_day)))
     views = views.withColumn("targets", F.expr(f"cast(map({entries}) AS map<string, string>)[dt]"))
-    per_target = interaction_totals(views, shop, by=["targets"]).withColumn(TARGET, F.explode(F.split("targets", ",")))
+    per_target = (
+        interaction_totals(views, Lookups(shop), by=["targets"])
+        .repartition("userid")
+        .withColumn(TARGET, F.explode(F.split("targets", ",")))
+    )
 
     targets = [window.target_label for window in windows]
     sizes = {target: F.expr(f"sum(if({TARGET} = '{target}', n_events, 0))") for target in targets}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellrank.functions.dates import logged_before
-from dwellrank.operators.interactions import interaction_totals
+from dwellrank.operators.interactions import Lookups, interaction_totals
 from dwellrank.operators.skew import lookup
 from dwellrank.settings import DateWindow, day_label
 from dwellrank.sources.files import Location
@@ -28,6 +28,7 @@ class SlidingTotals:
 
     def __init__(self, shop: Shop, days: int, folder: Location) -> None:
         self.shop = shop
+        self.lookups = Lookups(shop)
         self.days = days
         self._table = KeyedTable(folder, _COLUMNS, _KEYS)
 
@@ -65,7 +66,7 @@ class SlidingTotals:
         before, after = self._counts_at(current), self._counts_at(target)
         views = self.shop.item_views.where((after & ~before) | (before & ~after))
         difference = (
-            interaction_totals(views.withColumn("sign", F.when(after, 1).otherwise(-1)), self.shop, ["sign"])
+            interaction_totals(views.withColumn("sign", F.when(after, 1).otherwise(-1)), self.lookups, ["sign"])
             .groupBy(*_KEYS)
             .agg(F.expr("sum(sign * n_events) AS more_events"), F.expr("sum(sign * stay) AS more_stay"))
             .where("more_events <> 0 OR more_stay <> 0")

@@ -15,7 +15,7 @@ from dwellrank.sources.scratch import materialize
 def brand_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's reach, attention and loyal following among members."""
     run = StandardRun(spark, data_dir)
-    return brand_reports.brand_scorecard(run.views, run.shop, run.restricted)
+    return brand_reports.brand_scorecard(run.views, run.lookups, run.restricted)
 
 
 def grade_top_brands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellrank.operators import households, members
-from dwellrank.operators.interactions import interactions, item_brand_counts
+from dwellrank.operators.interactions import item_brand_counts
 from dwellrank.operators.purchases import purchase_lists
 from dwellrank.plans.ratings import store_interactions
 from dwellrank.queries.standard import ORDER_WINDOW, WINDOW, StandardRun, Workspace
@@ -23,8 +23,7 @@ def extract_interactions(spark: SparkSession, data_dir: str, window: DateWindow
 
 def sample_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any 10,000 of the window's interactions, for trying out later stages quickly."""
-    run = StandardRun(spark, data_dir)
-    return interactions(run.views, run.shop).drop("dt").limit(SAMPLE_ROWS)
+    return StandardRun(spark, data_dir).interactions.drop("dt").limit(SAMPLE_ROWS)
 
 
 def member_devices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellrank.functions.dates import arrival_periods
+from dwellrank.operators.interactions import Lookups
 from dwellrank.plans import backfill
 from dwellrank.plans.daily_dwell import DailyDwell
 from dwellrank.plans.sliding_window import SlidingTotals
@@ -25,7 +26,7 @@ def load_view_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_daily_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily user-brand totals merged from three deliveries of the log, the second of which comes twice."""
     shop, workspace = Shop.from_folder(spark, data_dir), Workspace(spark)
-    daily = DailyDwell(shop, workspace.table("daily_dwell"), workspace.folder / "journal")
+    daily = DailyDwell(Lookups(shop, stored=True), workspace.table("daily_dwell"), workspace.folder / "journal")
     deliveries = arrival_periods(DELIVERY_CUTS)
     for number in (0, 1, 1, 2):
         daily.merge(f"delivery-{number}", shop.item_views.where(deliveries[number]))

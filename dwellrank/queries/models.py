@@ -53,7 +53,7 @@ def warm_start_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the user-brand pairs viewed in the next week, marking those that the model cannot know."""
     run = StandardRun(spark, data_dir)
-    viewed = interaction_totals(run.shop.item_views.where(NEXT_WEEK.covers()), run.shop)
+    viewed = interaction_totals(run.shop.item_views.where(NEXT_WEEK.covers()), run.lookups)
     return scoring.predict_pairs(run.model, run.ratings, viewed.where("brand_cd IS NOT NULL"))
 
 

@@ -23,7 +23,7 @@ def observed_top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 def decayed_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand shares in which recent views weigh more than old ones."""
     run = StandardRun(spark, data_dir)
-    return shares.decayed_shares(run.views, run.shop, WINDOW.target)
+    return shares.decayed_shares(run.views, run.lookups, WINDOW.target)
 
 
 def deduplicated_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from dwellrank.model.factors import FactorModel
 from dwellrank.model.problem import Problem
 from dwellrank.model.store import ModelStore
 from dwellrank.model.training import fit
-from dwellrank.operators.interactions import interaction_totals, with_brand, with_matches
+from dwellrank.operators.interactions import Lookups, interaction_totals, interactions, member_views
 from dwellrank.operators.restrictions import restricted_brands
 from dwellrank.plans.ratings import Preparation, prepare
 from dwellrank.settings import PURCHASE_DAYS, DateWindow, JobSettings, Minimums
@@ -36,6 +36,7 @@ class StandardRun:
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.shop = Shop.from_folder(spark, data_dir)
+        self.lookups = Lookups(self.shop)
 
     @cached_property
     def views(self) -> DataFrame:
@@ -43,14 +44,19 @@ class StandardRun:
         return self.shop.item_views.where(WINDOW.covers())
 
     @cached_property
-    def matched_views(self) -> DataFrame:
+    def interactions(self) -> DataFrame:
+        """The single interactions of the window."""
+        return interactions(self.views, Lookups(self.shop, stored=True))
+
+    @cached_property
+    def all_member_views(self) -> DataFrame:
         """Members' views of all valid dates, with their brand and their multiplier."""
-        return with_matches(with_brand(self.shop.item_views.where(is_valid_day()), self.shop.products), self.shop)
+        return member_views(self.shop.item_views.where(is_valid_day()), Lookups(self.shop, stored=True))
 
     @cached_property
     def totals(self) -> DataFrame:
         """The window's user-brand totals, neither pruned nor stored."""
-        return interaction_totals(self.views, self.shop)
+        return interaction_totals(self.views, self.lookups)
 
     @cached_property
     def restricted(self) -> DataFrame:

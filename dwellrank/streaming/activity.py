@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellrank.functions.dates import arrival_lag, day_number, is_valid_day
-from dwellrank.functions.dwell import finite_dwell, has_positive_dwell
-from dwellrank.operators.interactions import interaction_totals, repeat_rows, with_brand, with_matches
-from dwellrank.operators.members import member_devices
+from dwellrank.functions.dwell import has_positive_dwell
+from dwellrank.operators.interactions import Lookups, interaction_totals, repeat_rows, with_brand
 from dwellrank.operators.ranking import top_k
 from dwellrank.operators.restrictions import restricted_brands
 from dwellrank.operators.skew import flag
 from dwellrank.settings import TODDLER_CATEGORIES, Minimums
-from dwellrank.sources.distinct_table import DistinctTable, days_of
+from dwellrank.sources.distinct_table import DistinctTable
 from dwellrank.sources.files import Location
 from dwellrank.sources.keyed_table import KeyedTable
 from dwellrank.sources.scratch import ScratchTable
@@ -32,7 +31,7 @@ class BrandDayStream(MergeJob):
 
     def __init__(self, folder: Location, shop: Shop, grace_days: int = 2) -> None:
         super().__init__(folder)
-        self.shop = shop
+        self.lookups = Lookups(shop, stored=True)
         self.grace_days = grace_days
         totals = "dt string, brand_cd string, n_events long, n_users long, stay double, n_too_late long"
         self.totals = KeyedTable(folder / "totals", totals, ["dt", "brand_cd"])
@@ -41,11 +40,10 @@ class BrandDayStream(MergeJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Late views keep their own times as part of the key, so one pass serves the totals and the side output.
         late_view = F.when(arrival_lag() > self.grace_days, F.struct("staytime", "logged_at"))
+        views = batch.where(is_valid_day()).withColumn("late_view", late_view)
+        totals = interaction_totals(views, self.lookups, ["dt", "late_view"])
         sums = ScratchTable(
-            with_matches(with_brand(batch, self.shop.products).where("brand_cd IS NOT NULL"), self.shop)
-            .groupBy("dt", "userid", "brand_cd", day_number().alias("day"), late_view.alias("late_view"))
-            .agg(F.sum("n_matches").alias("n_events"), F.sum(finite_dwell() * F.col("n_matches")).alias("stay"))
-            .where("day IS NOT NULL"),
+            totals.where("brand_cd IS NOT NULL").withColumn("day", day_number()),
             open_days=F.expr("collect_set(if(late_view IS NULL, day, NULL))"),
         )
         on_time, late = sums.rows.where("late_view IS NULL"), sums.rows.where("late_view IS NOT NULL")
@@ -87,14 +85,14 @@ class EligibilityStream(MergeJob):
         restricted_categories: Sequence[str] = TODDLER_CATEGORIES,
     ) -> None:
         super().__init__(folder)
-        self.shop = shop
+        self.lookups = Lookups(shop, stored=True)
         self.min_events = min_events
         self.restricted = restricted_brands(shop.item_categories, restricted_categories)
         columns = "userid string, n_events long, first_times array<timestamp_ntz>, affinity_at timestamp_ntz"
         self.users = KeyedTable(folder / "users", columns, ["userid"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        views = with_brand(batch.where(is_valid_day()), self.shop.products).where("brand_cd IS NOT NULL")
+        views = with_brand(batch.where(is_valid_day()), self.lookups).where("brand_cd IS NOT NULL")
         per_brand = views.groupBy("userid", "brand_cd").agg(
             F.count("*").alias("n_views"), F.min(F.when(has_positive_dwell(), F.col("logged_at"))).alias("dwelt_at")
         )
@@ -111,7 +109,7 @@ class EligibilityStream(MergeJob):
         repeats = f"int(least(n_matches, {self.min_events:d}))"
         updates = (
             counts.join(earliest, "userid")
-            .join(member_devices(self.shop), "userid")
+            .join(self.lookups.devices, "userid")
             .selectExpr(
                 "userid",
                 "n_views * n_matches AS n_events",

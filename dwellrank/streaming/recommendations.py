@@ -13,7 +13,7 @@ from dwellrank.model.factors import BRAND_SIDE, USER_SIDE, FactorModel, ModelSiz
 from dwellrank.model.fold_in import fold_in
 from dwellrank.model.store import ModelStore
 from dwellrank.model.training import fit_and_store, warm_start
-from dwellrank.operators.interactions import add_totals, interaction_totals
+from dwellrank.operators.interactions import Lookups, add_totals, interaction_totals
 from dwellrank.operators.pruning import drop_inactive_users, prune
 from dwellrank.operators.ranking import lists_as_text
 from dwellrank.operators.restrictions import restricted_brands
@@ -48,7 +48,7 @@ class RecommendationStream(MergeJob):
         refresh_epochs: int = 5,
     ) -> None:
         super().__init__(folder)
-        self.shop = shop
+        self.lookups = Lookups(shop, stored=True)
         self.first_model = first_model
         self.settings = settings
         self.refresh_every = refresh_every
@@ -64,7 +64,7 @@ class RecommendationStream(MergeJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         views = batch.where(is_valid_day() & (F.col("dt") >= self.settings.window.labels[0]))
         per_pair = partial(add_totals, keys=["userid", "brand_cd"])
-        self.totals.merge(batch_id, interaction_totals(views, self.shop), per_pair)
+        self.totals.merge(batch_id, interaction_totals(views, self.lookups), per_pair)
         if (batch_id + 1) % self.refresh_every:
             self._relist(self.totals.written_in(batch_id), self.model_at(batch_id), batch_id)
         else:

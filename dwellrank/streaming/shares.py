@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dwellrank.functions.dates import days_between, is_valid_day
 from dwellrank.functions.dwell import has_positive_dwell
 from dwellrank.functions.scores import round_score
-from dwellrank.operators.interactions import add_totals, interaction_totals
+from dwellrank.operators.interactions import Lookups, add_totals, interaction_totals
 from dwellrank.operators.ranking import best_brands, collect_lists, lists_as_text
 from dwellrank.operators.shares import with_share
 from dwellrank.settings import DAILY_DECAY, LIST_LENGTH
@@ -26,7 +26,7 @@ class DwellShareStream(MergeJob):
 
     def __init__(self, folder: Location, shop: Shop) -> None:
         super().__init__(folder)
-        self.shop = shop
+        self.lookups = Lookups(shop, stored=True)
         columns = "userid string, brand_cd string, n_events long, stay double, tot_stay double, staytime_ratio double"
         self.shares = KeyedTable(folder / "shares", columns, ["userid"])
 
@@ -34,7 +34,7 @@ class DwellShareStream(MergeJob):
         def combine(totals: DataFrame) -> DataFrame:
             return with_share(add_totals(totals.repartition("userid"), ["userid", "brand_cd"]))
 
-        self.shares.merge(batch_id, interaction_totals(batch.where(is_valid_day()), self.shop), combine)
+        self.shares.merge(batch_id, interaction_totals(batch.where(is_valid_day()), self.lookups), combine)
 
     def result(self) -> DataFrame:
         return self.shares.read().where("brand_cd IS NOT NULL")
@@ -72,14 +72,14 @@ class DecayedDwellStream(MergeJob):
 
     def __init__(self, folder: Location, shop: Shop, rate: float = DAILY_DECAY) -> None:
         super().__init__(folder)
-        self.shop = shop
+        self.lookups = Lookups(shop, stored=True)
         self.rate = rate
         columns = "userid string, brand_cd string, last_dt string, decayed_stay double, n_events long"
         self.interest = KeyedTable(folder / "interest", columns, ["userid", "brand_cd"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         per_day = (
-            interaction_totals(batch.where(is_valid_day() & has_positive_dwell()), self.shop, ["dt"])
+            interaction_totals(batch.where(is_valid_day() & has_positive_dwell()), self.lookups, ["dt"])
             .where("brand_cd IS NOT NULL")
             .withColumns({"last_dt": F.col("dt"), "decayed_stay": F.col("stay") * self.rate})
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dwellrank.functions.dates import is_valid_day
-from dwellrank.operators.interactions import INTERACTION_COLUMNS, interactions
+from dwellrank.operators.interactions import INTERACTION_COLUMNS, Lookups, interactions
 from dwellrank.sources.distinct_table import DistinctTable, days_of
 from dwellrank.sources.files import Location
 from dwellrank.sources.shop import COLUMNS, Shop, declared_schema
@@ -22,12 +22,12 @@ class InteractionStream(StreamJob):
 
     def __init__(self, folder: Location, shop: Shop, table: str) -> None:
         super().__init__(folder)
-        self.shop = shop
+        self.lookups = Lookups(shop, stored=True)
         self.table = table
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         [views] = streams
-        return interactions(views.where(is_valid_day()), self.shop)
+        return interactions(views.where(is_valid_day()), self.lookups)
 
     def write(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.toTable(self.table, format="parquet", partitionBy="dt", path=(self.folder / "table").qualified())

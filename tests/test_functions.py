@@ -56,6 +56,13 @@ def test_only_eight_digits_that_form_a_date_are_valid(spark):
     assert_rows(round_trip, [(text, True, text) for text in valid] + [(text, False, None) for text in invalid])
 
 
+def test_valid_days_are_those_of_the_calendar(spark):
+    texts = spark.range(1890_00_00, 2111_00_00).selectExpr("string(id) AS dt")
+    found = texts.where(is_valid_day()).select(day_number()).toArrow().column(0).to_pylist()
+    first, end = ((date(year, 1, 1) - date(1970, 1, 1)).days for year in (1890, 2111))
+    assert found == list(range(first, end))
+
+
 def test_unusable_dwell_counts_as_zero(spark):
     dwell = inline_rows(spark, "staytime double", [(None,), (math.nan,), (math.inf,), (-math.inf,), (-3.0,), (2.5,)])
     assert [row[0] for row in dwell.select(finite_dwell()).collect()] == [0, 0, 0, 0, -3, 2.5]

@@ -8,7 +8,7 @@ import pytest
 
 from dwellrank.errors import MissingColumnsError
 from dwellrank.functions.dates import logged_before
-from dwellrank.operators.interactions import interaction_totals
+from dwellrank.operators.interactions import Lookups, interaction_totals
 from dwellrank.plans import backfill, daily_dwell
 from dwellrank.plans.daily_dwell import DailyDwell
 from dwellrank.plans.sliding_window import SlidingTotals
@@ -52,7 +52,7 @@ def test_a_log_without_a_required_column_is_rejected(spark, folder, table):
     ids=["while staging", "before the table changes", "after the table changed"],
 )
 def test_a_stopped_delivery_is_counted_once(spark, folder, table, failure):
-    daily = DailyDwell(small_shop(spark), table, folder)
+    daily = DailyDwell(Lookups(small_shop(spark)), table, folder)
     first, second, third = (source(spark, "item_views", [view("20240101", "d1", 5, stay)]) for stay in (1, 10, 100))
     assert daily.merge("first", first.union(source(spark, "item_views", [view("20240102", "d2", 1, 4)])))
     with stop_at(*failure), pytest.raises(Stopped):
@@ -71,7 +71,7 @@ def test_sliding_totals_equal_a_fresh_computation(spark, folder):
         window = DateWindow(date(2024, 1, day), 2)
         changes = totals.move_to(window.target)
         known = shop.item_views.where(window.covers() & logged_before(window.shifted(1).target))
-        assert_rows(totals.read(), interaction_totals(known, shop))
+        assert_rows(totals.read(), interaction_totals(known, Lookups(shop)))
     assert ("d1", None, "delete", 1, 10.0, None, None) in changes.collect()
     with pytest.raises(ValueError, match="already past"):
         totals.move_to(date(2024, 1, 11))

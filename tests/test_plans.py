@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dwellrank.model.problem import Problem
 from dwellrank.model.scoring import rank_brands
 from dwellrank.model.training import fit
-from dwellrank.operators.interactions import interaction_totals, interactions
+from dwellrank.operators.interactions import Lookups, interaction_totals, interactions
 from dwellrank.operators.members import member_devices
 from dwellrank.operators.ranking import observed_top_brands
 from dwellrank.operators.restrictions import user_affinity
@@ -60,8 +60,8 @@ class TestHotKeysAreSplit:
             member_grades=ids.selectExpr("id AS cust_no", "'G' AS ec_cust_grd_cd"),
             products=ids.selectExpr("id AS prd_id", "id % 50 AS brd_id", "'N' AS deal_flag"),
         )
-        assert final_plan(interactions(shop.item_views, shop)).count("skew=true") == 2
-        assert final_plan(interaction_totals(shop.item_views, shop)).count("skew=true") == 1
+        assert final_plan(interactions(shop.item_views, Lookups(shop))).count("skew=true") == 2
+        assert final_plan(interaction_totals(shop.item_views, Lookups(shop))).count("skew=true") == 1
 
     def test_hot_customer(self, spark, skewed):
         shop = Shop.from_frames(
@@ -81,7 +81,7 @@ def test_the_window_prunes_partitions_and_unused_columns_are_not_read(spark, set
     shop = small_shop(spark)
     shop.item_views.write.partitionBy("dt").saveAsTable(table)
     views = Shop.from_catalog(spark, names={"item_views": table}).item_views.where(SMALL_WINDOW.covers())
-    plan = final_plan(observed_top_brands(positive_shares(interaction_totals(views, shop))))
+    plan = final_plan(observed_top_brands(positive_shares(interaction_totals(views, Lookups(shop)))))
     [scan] = [line for line in plan.splitlines() if "FileScan" in line]
     assert "IN (20240108,20240109,20240110)" in scan.partition("PartitionFilters")[2]
     assert "logged_at" not in scan

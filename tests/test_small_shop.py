@@ -10,7 +10,7 @@ from dwellrank.errors import MissingColumnsError
 from dwellrank.model.factors import FactorModel, ModelSize
 from dwellrank.model.scoring import brand_audiences, predict_pairs, rank_brands, similar_brands
 from dwellrank.operators.audits import profile_stages, view_losses
-from dwellrank.operators.interactions import interaction_totals, interactions
+from dwellrank.operators.interactions import Lookups, interaction_totals, interactions
 from dwellrank.operators.ranking import lists_as_text
 from dwellrank.operators.restrictions import no_affinity_users, restricted_brands
 from dwellrank.operators.shares import decayed_shares, positive_shares
@@ -55,11 +55,11 @@ def model(spark):
 def test_interactions(shop, views):
     of_d1 = [("20240108", "d1", "A", 30.0), ("20240110", "d1", "B", 10.0), ("20240110", "d1", "T", 0.0)]
     of_d2 = [("20240109", "d2", "A", 5.0), ("20240110", "d2", "T", 15.0)]
-    assert_rows(interactions(views, shop), [*of_d1, ("20240110", "d1", None, 10.0), *of_d2, *of_d2])
+    assert_rows(interactions(views, Lookups(shop)), [*of_d1, ("20240110", "d1", None, 10.0), *of_d2, *of_d2])
 
 
 def test_repeated_memberships_can_be_counted_once(shop, views):
-    assert interactions(views, shop, count_once=True).where("userid = 'd2'").count() == 2
+    assert interactions(views, Lookups(shop, count_once=True)).where("userid = 'd2'").count() == 2
     assert prepare(shop, replace(SMALL_SETTINGS, count_once=True)).n_interactions == 6
 
 
@@ -77,17 +77,17 @@ def test_every_view_is_accounted_for(shop):
 
 
 def test_profile_counts_the_null_brand(shop, views):
-    totals = interaction_totals(views, shop)
+    totals = interaction_totals(views, Lookups(shop))
     profile = profile_stages({"all": totals, "none": totals.where("userid = 'nobody'")})
     assert_rows(profile, [("all", 2, 4, 8, 100.0), ("none", 0, 0, 0, None)])
 
 
 def test_time_without_a_brand_stays_in_the_total(shop, views):
-    assert_rows(positive_shares(interaction_totals(views, shop)), SHARES)
+    assert_rows(positive_shares(interaction_totals(views, Lookups(shop))), SHARES)
 
 
 def test_decay_rounds_each_view(shop, views):
-    shares = decayed_shares(views, shop, SMALL_WINDOW.target).select("userid", "brand_cd", "stay", "min_age_days")
+    shares = decayed_shares(views, Lookups(shop), SMALL_WINDOW.target).drop("tot_stay", "staytime_ratio")
     of_d1 = [("d1", "A", 27.0, 2), ("d1", "B", 10.0, 0), ("d1", "T", 0.0, 0)]
     assert_rows(shares, [*of_d1, ("d2", "A", 10.0, 1), ("d2", "T", 28.0, 0)])
 
@@ -152,7 +152,8 @@ def test_sources_may_store_ids_and_dates_in_other_types(spark):
         member_grades=inline_rows(spark, "cust_no long, ec_cust_grd_cd int", [(5, 1)]),
         products=inline_rows(spark, "prd_id int, brd_id int, deal_flag string", [(1, 12, "N")]),
     )
-    assert_rows(interactions(shop.item_views.where(SMALL_WINDOW.covers()), shop), [("20240110", "7", "12", 4.0)])
+    in_window = shop.item_views.where(SMALL_WINDOW.covers())
+    assert_rows(interactions(in_window, Lookups(shop)), [("20240110", "7", "12", 4.0)])
 
 
 def test_a_source_without_a_needed_column_is_rejected(shop):
