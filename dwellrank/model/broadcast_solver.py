@@ -29,7 +29,7 @@ from dwellrank.sources.scratch import checkpoint
 # A lost executor costs at most this many epochs of recomputation for its users.
 _CHECKPOINT_EVERY = 10
 
-# The tasks' sums are added up in a tree in which no node receives more than this many.
+# The tasks' sums are added up in a tree in which each node receives about this many.
 _FAN_IN = 16
 
 _RATING_COLUMNS = ("slots", "ratios")

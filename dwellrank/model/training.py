@@ -26,6 +26,7 @@ _MAX_BROADCAST_WEIGHTS = 1_000_000
 
 
 def _choose_solver(problem: Problem) -> BroadcastSolver | JoinSolver:
+    """Fetch at most one brand more than may be broadcast. If that one exists, train by joins instead."""
     limit = int(problem.ratings.sparkSession.conf.get(MAX_BROADCAST_WEIGHTS_KEY, str(_MAX_BROADCAST_WEIGHTS)))
     max_brands = limit // problem.params.n_factors
     brands = problem.at_start(problem.vocabulary(BRAND_SIDE), BRAND_SIDE).limit(max_brands + 1).toArrow()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dwellrank.plans.ratings import TARGET, ratings_by_target
 from dwellrank.settings import DateWindow, Minimums
-from dwellrank.sources.catalog import create_partitioned, empty_partitions, partition_values, replace_partitions
+from dwellrank.sources.catalog import create_partitioned, partition_values, replace_partitions
 from dwellrank.sources.shop import Shop
 
 log = logging.getLogger(__name__)
@@ -38,9 +38,8 @@ def backfill_ratings(
     missing = [window for window in windows if window.target_label not in done]
     for first in range(0, len(missing), windows_per_pass):
         group = missing[first : first + windows_per_pass]
-        targets = {window.target_label for window in group}
-        written = replace_partitions(ratings_by_target(shop, group, minimums), table, TARGET)
-        empty_partitions(spark, table, TARGET, targets - written)
-        log.info("backfilled %s", ", ".join(sorted(targets)))
+        targets = [window.target_label for window in group]
+        replace_partitions(ratings_by_target(shop, group, minimums), table, TARGET, expected=targets)
+        log.info("backfilled %s", ", ".join(targets))
     wanted = F.col(TARGET).isin([window.target_label for window in windows])
     return spark.table(table).where(wanted).select(TARGET, "userid", "brand_cd", "staytime_ratio")

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellrank.errors import EmptyInputError
@@ -25,6 +25,16 @@ log = logging.getLogger(__name__)
 TARGET = "target_dt"
 
 
+@dataclass(frozen=True)
+class StageSize:
+    """One row of ``profile_stages``."""
+
+    n_users: int
+    n_brands: int
+    n_rows: int
+    density_pct: float | None
+
+
 @dataclass(frozen=True)
 class Preparation:
     """A window's stored user-brand totals and their pruning. The view log is not read again after this."""
@@ -44,12 +54,12 @@ class Preparation:
     def stages(self) -> dict[str, DataFrame]:
         return {"extracted": self.totals, "pruned": self.pruning.survivors()}
 
-    def report(self) -> dict[str, Row]:
+    def report(self) -> dict[str, StageSize]:
         """Log and return the size and density of the data before and after pruning."""
-        profile = {row.stage: row for row in profile_stages(self.stages()).collect()}
-        for row in profile.values():
-            log.info("%s: %d users, %d brands, %d rows, density %s%%", *row)
-        return profile
+        rows = profile_stages(self.stages()).collect()
+        for stage, n_users, n_brands, n_rows, density in rows:
+            log.info("%s: %d users, %d brands, %d rows, density %.3f%%", stage, n_users, n_brands, n_rows, density or 0)
+        return {stage: StageSize(*sizes) for stage, *sizes in rows}
 
 
 def no_interactions(window: DateWindow) -> EmptyInputError:

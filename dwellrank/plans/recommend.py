@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellrank.errors import EmptyInputError
@@ -17,7 +17,7 @@ from dwellrank.model.training import fit_and_store
 from dwellrank.operators.purchases import purchase_lists
 from dwellrank.operators.ranking import collect_lists, lists_as_text
 from dwellrank.operators.restrictions import EVERYONE, restricted_brands, split_cohorts
-from dwellrank.plans.ratings import no_interactions, prepare
+from dwellrank.plans.ratings import StageSize, no_interactions, prepare
 from dwellrank.settings import DateWindow, JobSettings
 from dwellrank.sources.catalog import Release, stage_release
 from dwellrank.sources.scratch import ScratchTable, materialize
@@ -32,7 +32,17 @@ class TrainingData:
 
     ratings: DataFrame
     restricted: DataFrame
-    profile: dict[str, Row]
+    profile: dict[str, StageSize]
+
+
+@dataclass(frozen=True)
+class RunReport:
+    """The sizes of a run's stages. It is logged, and kept as ``_report.json`` beside the files of its lists."""
+
+    target_dt: str
+    profile: dict[str, StageSize]
+    trained_on: ModelSize
+    n_lists: int
 
 
 @dataclass(frozen=True)
@@ -40,12 +50,11 @@ class StagedRun:
     """A run that has done everything but switch the table over to its lists."""
 
     release: Release
-    profile: dict[str, Row]
-    model_size: ModelSize
+    report: RunReport
 
     def publish(self) -> DataFrame:
         rows = self.release.publish()
-        log.info("published %d lists to %s at %s", self.release.n_rows, self.release.table, self.release.path)
+        log.info("published %d lists to %s at %s", self.release.n_rows, self.release.table, self.release.folder.path)
         return rows
 
 
@@ -84,7 +93,10 @@ def stage_run(shop: Shop, settings: JobSettings, store: ModelStore, table: str)
     lists = shown_lists(model, data.ratings, data.restricted, settings).withColumn("n_listed", F.size("brands"))
     rows = _with_purchases(lists_as_text(lists), shop, settings)
     columns = ["userid", "brand", "score", "prdid", *(["n_listed"] if settings.refill else [])]
-    return StagedRun(stage_release(rows.select(columns), table, "orc"), data.profile, size)
+    release = stage_release(rows.select(columns), table, "orc")
+    report = RunReport(settings.window.target_label, data.profile, size, release.n_rows)
+    (release.folder / "_report.json").write_json(asdict(report))
+    return StagedRun(release, report)
 
 
 def recommend(shop: Shop, settings: JobSettings, store: ModelStore, table: str) -> DataFrame:
@@ -109,12 +121,10 @@ class CohortModels:
     settings: JobSettings
 
     @classmethod
-    def train(cls, shop: Shop, settings: JobSettings, store: ModelStore) -> CohortModels:
-        """Train the three models side by side, and save each in its own folder of the store."""
-        data = training_data(shop, settings)
-        ratings = materialize(split_cohorts(data.ratings, data.restricted))
-        model = fit_and_store(Problem(ratings, settings.model, ("cohort",)), store)
-        return cls(model, ratings, data.restricted, settings)
+    def train(cls, ratings: DataFrame, restricted: DataFrame, settings: JobSettings, store: ModelStore) -> CohortModels:
+        """Train the models of all cohorts that have users side by side, and save each in its own folder."""
+        cohorts = materialize(split_cohorts(ratings, restricted))
+        return cls(fit_and_store(Problem(cohorts, settings.model, ("cohort",)), store), cohorts, restricted, settings)
 
     def separate_lists(self) -> DataFrame:
         """``(cohort, userid, n_ratings, brand, score)``, each list drawn from its cohort's own brands."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from dwellrank.functions.dates import is_valid_day
 from dwellrank.functions.dwell import finite_dwell
 from dwellrank.sources.catalog import create_partitioned, replace_partitions
+from dwellrank.sources.files import Location
 from dwellrank.sources.shop import declared_schema, read_checked
 
 
@@ -17,8 +19,8 @@ from dwellrank.sources.shop import declared_schema, read_checked
 class ViewLog:
     """The view table, and a quarantine for rows whose ``dt`` no date window could ever select.
 
-    The quarantine is partitioned by day of arrival. A broken ``dt`` makes a poor folder name, and Spark
-    would not tell an empty one from null.
+    Such rows belong to no day, so the quarantine is partitioned by the source that they came from. Loading a
+    source again replaces its own rejects and never those of another.
     """
 
     spark: SparkSession
@@ -30,17 +32,19 @@ class ViewLog:
         views = read_checked(self.spark, "item_views", path)
         columns = declared_schema("item_views")
         create_partitioned(self.spark, self.table, columns, "dt")
-        create_partitioned(self.spark, self.quarantine, f"{columns}, arrived_on date", "arrived_on")
+        create_partitioned(self.spark, self.quarantine, f"{columns}, source string, source_id string", "source_id")
         replace_partitions(views.where(is_valid_day()), self.table, "dt")
-        rejected = views.where(~is_valid_day()).withColumn("arrived_on", F.to_date("logged_at"))
-        replace_partitions(rejected, self.quarantine, "arrived_on")
+        source = Location(self.spark, path).qualified()
+        source_id = hashlib.sha256(source.encode()).hexdigest()
+        rejected = views.where(~is_valid_day()).withColumns({"source": F.lit(source), "source_id": F.lit(source_id)})
+        replace_partitions(rejected, self.quarantine, "source_id", expected=[source_id])
 
     def summary(self) -> DataFrame:
         """``(dt, outcome, n_rows, n_devices, stay)`` of what the two tables hold."""
         stored = self.spark.table(self.table).withColumn("outcome", F.lit("stored"))
-        quarantined = self.spark.table(self.quarantine).drop("arrived_on").withColumn("outcome", F.lit("quarantined"))
+        quarantined = self.spark.table(self.quarantine).withColumn("outcome", F.lit("quarantined"))
         return (
-            stored.unionByName(quarantined)
+            stored.unionByName(quarantined, allowMissingColumns=True)
             .groupBy("dt", "outcome")
             .agg(
                 F.count("*").alias("n_rows"),

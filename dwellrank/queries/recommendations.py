@@ -14,7 +14,7 @@ from dwellrank.model.training import fit, fit_and_store
 from dwellrank.operators import backtests
 from dwellrank.operators.purchases import bought_brands
 from dwellrank.plans.ratings import TARGET, ratings_by_target
-from dwellrank.plans.recommend import CohortModels, recommend, shown_lists, stage_run
+from dwellrank.plans.recommend import CohortModels, recommend, shown_lists, stage_run, training_data
 from dwellrank.queries.standard import NEXT_WEEK, SETTINGS, WINDOW, StandardRun, Workspace
 from dwellrank.settings import DAILY_DECAY, PURCHASE_DAYS, DateWindow, JobSettings
 from dwellrank.sources.catalog import replace_table
@@ -27,7 +27,10 @@ _OUTPUT = "brand_lists"
 
 
 def recommend_brands(spark: SparkSession, data_dir: str, settings: JobSettings = SETTINGS) -> DataFrame:
-    """The whole job: publish each member device's ten preferred brands as an ORC table."""
+    """The whole job: publish each member device's ten preferred brands as an ORC table.
+
+    ``dwellrank.cli`` runs the same job for any target date, window, minimums, model path and table.
+    """
     workspace = Workspace(spark)
     return recommend(workspace.catalog_shop(data_dir), settings, workspace.model_store(), workspace.table(_OUTPUT))
 
@@ -49,14 +52,14 @@ def recommend_with_refill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate models and lists for all users and for those with and without affinity to restricted brands."""
-    shop, store = Shop.from_folder(spark, data_dir), Workspace(spark).model_store()
-    return CohortModels.train(shop, SETTINGS, store).separate_lists()
+    run, store = StandardRun(spark, data_dir), Workspace(spark).model_store()
+    return CohortModels.train(run.prepared.ratings(), run.restricted, SETTINGS, store).separate_lists()
 
 
 def merge_cohort_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """One published list per user, whose estimates average the all-user model and the user's cohort model."""
-    workspace = Workspace(spark)
-    models = CohortModels.train(Shop.from_folder(spark, data_dir), SETTINGS, workspace.model_store())
+    data, workspace = training_data(Shop.from_folder(spark, data_dir), SETTINGS), Workspace(spark)
+    models = CohortModels.train(data.ratings, data.restricted, SETTINGS, workspace.model_store())
     return replace_table(models.blended_lists(), workspace.table(_OUTPUT), "orc")
 
 

@@ -29,6 +29,10 @@ class DateWindow:
     target: date
     days: int
 
+    def __post_init__(self) -> None:
+        if type(self.target) is not date or not isinstance(self.days, int):
+            raise ValueError("a window needs a date without a time, and a whole number of days")
+
     @property
     def target_label(self) -> str:
         return day_label(self.target)

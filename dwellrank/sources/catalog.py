@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dwellrank.session import inline_rows
+from dwellrank.sources.files import Location
 from dwellrank.sources.scratch import write_measured
 
 
@@ -29,9 +30,8 @@ def _unique_stamp() -> str:
 class Release:
     """The complete next contents of a table, written but not yet visible under its name."""
 
-    spark: SparkSession
     table: str
-    path: str
+    folder: Location
     file_format: str
     schema: StructType
     n_rows: int
@@ -42,22 +42,23 @@ class Release:
         That is one catalog update, so readers see the old rows or the new ones and never a mixture.
         A table of another layout or format is kept under a new name instead, and a new one is declared.
         """
-        exists = self.spark.catalog.tableExists(self.table)
-        if exists and self._fits_existing_table():
-            self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION {sql_text(self.path)}")
+        spark = self.folder.spark
+        exists = spark.catalog.tableExists(self.table)
+        if exists and self._fits_existing_table(spark):
+            spark.sql(f"ALTER TABLE {self.table} SET LOCATION {sql_text(self.folder.path)}")
         else:
             if exists:
-                self.spark.sql(f"ALTER TABLE {self.table} RENAME TO {self.table}_until_{_unique_stamp()}")
-            self.spark.catalog.createTable(self.table, self.path, self.file_format, self.schema)
-        self.spark.catalog.refreshTable(self.table)
-        return self.spark.table(self.table)
+                spark.sql(f"ALTER TABLE {self.table} RENAME TO {self.table}_until_{_unique_stamp()}")
+            spark.catalog.createTable(self.table, self.folder.path, self.file_format, self.schema)
+        spark.catalog.refreshTable(self.table)
+        return spark.table(self.table)
 
-    def _fits_existing_table(self) -> bool:
-        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.table}").collect()}
+    def _fits_existing_table(self, spark: SparkSession) -> bool:
+        details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {self.table}").collect()}
         return (
             details.get("Provider", "").lower() == self.file_format
             and not {"# Partition Information", "Num Buckets"} & details.keys()
-            and self.spark.table(self.table).schema.simpleString() == self.schema.simpleString()
+            and spark.table(self.table).schema.simpleString() == self.schema.simpleString()
         )
 
 
@@ -71,7 +72,7 @@ def stage_release(frame: DataFrame, table: str, file_format: str) -> Release:
     database_folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
     path = f"{database_folder}/{name}_releases/{_unique_stamp()}"
     measures = write_measured(frame, path, {"n_rows": F.count("*")}, file_format)
-    return Release(spark, table, path, file_format, frame.schema, measures["n_rows"])
+    return Release(table, Location(spark, path), file_format, frame.schema, measures["n_rows"])
 
 
 def replace_table(frame: DataFrame, table: str, file_format: str = "parquet") -> DataFrame:
@@ -83,10 +84,11 @@ def create_partitioned(spark: SparkSession, table: str, columns: str, partition:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY ({partition})")
 
 
-def replace_partitions(frame: DataFrame, table: str, partition: str) -> set[str]:
-    """Replace the partitions for which the frame has rows, leave all others alone, and return their values.
+def replace_partitions(frame: DataFrame, table: str, partition: str, expected: Iterable[str] = ()) -> set[str]:
+    """Replace the partitions for which the frame has rows, and return their values.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    ``expected`` partitions for which it has none are emptied, and all others are left alone. Rebalancing
+    gives a small partition one file and spreads a large one over many tasks.
     """
     written = Observation()
     values = F.collect_set(F.col(partition).cast("string")).alias("values")
@@ -94,11 +96,12 @@ def replace_partitions(frame: DataFrame, table: str, partition: str) -> set[str]
         f"INSERT OVERWRITE TABLE {table} WITH ('partitionOverwriteMode' = 'dynamic') BY NAME SELECT * FROM {{rows}}",
         rows=frame.hint("rebalance", partition).observe(written, values),
     )
-    return set(written.get["values"])
+    filled = set(written.get["values"])
+    _empty_partitions(frame.sparkSession, table, partition, set(expected) - filled)
+    return filled
 
 
-def empty_partitions(spark: SparkSession, table: str, partition: str, values: Iterable[str]) -> None:
-    """Make the given partitions exist and hold no rows."""
+def _empty_partitions(spark: SparkSession, table: str, partition: str, values: Iterable[str]) -> None:
     no_rows = inline_rows(spark, spark.table(table).drop(partition).schema.toDDL(), [])
     for value in values:
         target = f"{table} PARTITION ({partition} = {sql_text(value)})"

@@ -36,6 +36,7 @@ class OwnFolder(Location):
     def remove(self) -> None:
         file_system, path = self.hadoop()
         file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
 
     def remove_at_exit(self) -> None:
         file_system, path = self.hadoop()

@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 
-import dwellrank.queries
+from dwellrank.queries.cli import find_queries
 
-QUERIES = {
-    name: function
-    for module in pkgutil.iter_modules(dwellrank.queries.__path__, "dwellrank.queries.")
-    for name, function in vars(importlib.import_module(module.name)).items()
-    if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+QUERIES = find_queries()
 
 
 class QueryRunner(ThreadPoolExecutor):

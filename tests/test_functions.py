@@ -34,6 +34,8 @@ def test_adaptive_brand_minimum(n_interactions, expected):
 @pytest.mark.parametrize(
     "build",
     [
+        lambda: DateWindow("2024-03-10", 30),
+        lambda: DateWindow(date(2024, 3, 10), None),
         lambda: Minimums(user=-1),
         lambda: ModelParams(n_factors=0),
         lambda: ModelParams(penalty=math.nan),

@@ -25,7 +25,7 @@ def test_loading_a_day_again_replaces_only_that_day(spark, folder, table):
     view_log = ViewLog(spark, table, f"{table}_quarantine")
     loads = {
         "first": [view("20240101", "d1", 1, 1), view("20240102", "d1", 1, 2), view(None, "d1", 1, 3, "2024-01-01")],
-        "second": [view("20240102", "d2", 1, 5), view("20240102", "d2", 1, 5), view("", None, 1, 7, "2024-01-02")],
+        "second": [view("20240102", "d2", 1, 5), view("20240102", "d2", 1, 5), view("", None, 1, 7, "2024-01-01")],
     }
     for name, rows in loads.items():
         source(spark, "item_views", rows).write.parquet((folder / name).path)
@@ -38,6 +38,10 @@ def test_loading_a_day_again_replaces_only_that_day(spark, folder, table):
     ]
     assert_rows(view_log.summary(), expected)
 
+    source(spark, "item_views", loads["second"][:2]).write.mode("overwrite").parquet((folder / "second").path)
+    view_log.load((folder / "second").path)
+    assert_rows(view_log.summary(), expected[:3])
+
 
 def test_a_log_without_a_required_column_is_rejected(spark, folder, table):
     small_shop(spark).item_views.drop("staytime").write.parquet((folder / "log").path)

@@ -35,7 +35,8 @@ def test_a_run_shows_only_once_it_is_published(spark, folder, table):
     assert all(file.endswith(".orc") for file in first.inputFiles())
 
     staged = stage_run(shop, replace(SMALL_SETTINGS, window=DateWindow(date(2024, 1, 8), 0)), store, table)
-    assert (staged.model_size, staged.release.n_rows, staged.profile["pruned"].n_rows) == (ModelSize(1, 1, 1), 1, 1)
+    assert (staged.report.trained_on, staged.report.n_lists) == (ModelSize(1, 1, 1), 1)
+    assert (staged.release.folder / "_report.json").read_json()["profile"]["pruned"]["density_pct"] == 100
     assert_rows(spark.table(table), first_rows)
     staged.publish()
     assert_rows(spark.table(table), [("d1", "A", "1.0", "")])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dwellrank.queries import sql
+from dwellrank.queries import cli, sql
 from tests.compare import assert_matches_sql
 from tests.query_runner import QUERIES, QueryRunner
 from tests.shops import awkward_rows, write_shop
@@ -22,6 +22,13 @@ def test_query_matches_its_sql(runner, name):
     assert_matches_sql(runner.frame(name), name, runner.data_dir)
 
 
-@pytest.mark.parametrize("query", QUERIES.values(), ids=QUERIES)
-def test_query_says_what_it_is_for(query):
-    assert query.__doc__
+def test_every_query_says_what_it_is_for():
+    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+
+
+def test_command_line_lists_the_queries_and_runs_one(spark, runner, tmp_path, capsys):
+    assert cli.main([]) == 0
+    assert "member_devices: The devices of graded customers" in capsys.readouterr().out
+    output = str(tmp_path / "devices")
+    assert cli.main(["member_devices", "--data-dir", runner.data_dir, "--output", output]) == 0
+    assert_matches_sql(spark.read.parquet(output), "member_devices", runner.data_dir)
