@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
@@ -67,14 +68,15 @@ class BroadcastSolver:
 
     def step(self) -> Fit:
         """Run one epoch, and return the fit of the weights that it started from."""
-        previous = self._state
-        updated = previous.mapInArrow(partial(_epoch, self._brand_weights), _EPOCH_OUTPUT)
+        previous, shared_weights = self._state, self._spark.sparkContext.broadcast(self._brand_weights)
+        updated = previous.mapInArrow(partial(_epoch, shared_weights), _EPOCH_OUTPUT)
         self._state = checkpoint(updated) if self._n_epochs % _CHECKPOINT_EVERY == 0 else updated.persist()
         self._n_epochs += 1
         try:
             sums = self._add_up(self._state.selectExpr("sums").where("sums IS NOT NULL"))
         finally:
             previous.unpersist()
+            shared_weights.unpersist()
 
         (total_fit, squared_error, user_cost), (wanted, reached) = _split_sums(sums, self._brand_weights.shape)
         shrinkage = self._brands["shrinkage"].to_numpy()
@@ -113,8 +115,9 @@ def _split_sums(sums: np.ndarray, brand_shape: tuple[int, int]) -> tuple[np.ndar
     return sums[:3], sums[3:].reshape(2, n_factors, n_brands)
 
 
-def _epoch(brand_weights: np.ndarray, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _epoch(shared_weights: Broadcast, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's part of an epoch: its packed users with their new features, and then one row with its sums."""
+    brand_weights = shared_weights.value
     sums = np.zeros(3 + 2 * brand_weights.size)
     nothing = pa.nulls(1, pa.binary())
     for users in _unpacked(rows):

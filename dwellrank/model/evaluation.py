@@ -49,6 +49,7 @@ def grid_errors(estimates: DataFrame, factor_counts: Sequence[int], penalties: S
         F.expr(f"sqrt(avg(if(held_out, {squared_error}, NULL))) AS test_rmse"),
     )
     settings = list(itertools.product(factor_counts, map(float, penalties)))
+    # This window holds one row per setting.
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("test_rmse"), "n_factors", F.desc("penalty")))
     return (
         inline_rows(estimates.sparkSession, "n_factors int, penalty double", settings)

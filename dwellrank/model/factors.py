@@ -68,6 +68,7 @@ class FactorModel:
 
 
 def one_side(factors: DataFrame, side: str) -> DataFrame:
+    """The users or the brands of a factor table, with ``id`` named as in the ratings."""
     return factors.where(f"side = '{side}'").drop("side").withColumnRenamed("id", ID_COLUMNS[side])
 
 

@@ -22,10 +22,15 @@ from dwellrank.functions.vectors import best_columns, to_matrix
 from dwellrank.session import task_count
 
 BLOCK_ROWS_KEY = "spark.dwellrank.searchBlockRows"
+
+# What one tile may hold. More rows or exclusions make more tiles, never fewer results.
 _BLOCK_ROWS = 50_000
 _EXCLUSIONS_PER_TILE = 2_000_000
-_COPIES_PER_TASK = 2_000_000
+
+# A tile's scores are computed in chunks that stay in the processor's cache.
 _SCORES_PER_CHUNK = 100_000
+
+_COPIES_PER_TASK = 2_000_000
 _MAX_TASKS = 200_000
 
 

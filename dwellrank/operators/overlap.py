@@ -26,7 +26,11 @@ from dwellrank.sources.scratch import materialize
 
 # A cell of the count matrix is one integer: the smaller brand number in the high half, the larger in the low.
 _HALF_BITS = 32
+
+# A stripe is 2**5 consecutive rows of the matrix.
 _STRIPE_BITS = 5
+
+# These bound a task's memory. Reaching them makes it work in more pieces and loses no count.
 _CELLS_PER_CHUNK = 4_000_000
 _MAX_COUNTERS = 16_000_000
 

@@ -19,6 +19,8 @@ from dwellrank.session import cached, inline_rows
 from dwellrank.sources.scratch import ScratchTable
 
 _BRANDED_EVENTS = "if(brand_cd IS NULL, 0, n_events)"
+
+# The pruning round of users and brands that are never removed.
 _NEVER = 2**62
 
 
@@ -57,6 +59,7 @@ class Pruning:
             )
         )
         last_round = inline_rows(self.totals.sparkSession, "removed_in long", [(_NEVER,)])
+        # The survivors form the last round. This window holds one row per pruning round.
         in_order = Window.orderBy("removed_in")
         rows_before = F.sum("n_rows").over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
         return (

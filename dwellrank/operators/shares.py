@@ -85,8 +85,8 @@ def household_shares(views: DataFrame, shop: Shop, households: DataFrame) -> Dat
 def idle_tab_effect(views: DataFrame, shop: Shop, max_dwell: float) -> DataFrame:
     """What counting no view for longer than ``max_dwell`` would do to each user who has such a view.
 
-    ``idle_stay`` is the time cut off. The other columns are those of ``preference_drift``, from the real
-    shares to the capped ones.
+    ``drift`` and the two top brands compare the real shares with the capped ones, as in ``preference_drift``,
+    and ``idle_stay`` is the time cut off. Only positive time on known brands counts, and each view once.
     """
     views = views.where(has_positive_dwell())
     capped = F.sum(F.least("staytime", F.lit(float(max_dwell)))).alias("stay_after")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dwellrank.session import inline_rows
 from dwellrank.sources.files import Location
 
 
@@ -46,9 +47,10 @@ class DistinctTable:
         """All rows, or those of some days, each with its ``batch_id``. Other days' folders are not even listed."""
         stored = {name for name in self.folder.names() if name.startswith("day=")}
         wanted = stored if days is None else stored & {f"day={day}" for day in days}
-        reader = self.folder.spark.read.schema(f"{self.schema}, batch_id long")
-        if wanted:
-            reader = reader.option("basePath", self.folder.path)
+        spark, schema = self.folder.spark, f"{self.schema}, batch_id long"
+        if not wanted:
+            return inline_rows(spark, schema, [])
+        reader = spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*((self.folder / name).path for name in sorted(wanted)))
 
 

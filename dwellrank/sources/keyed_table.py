@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dwellrank.operators.skew import lookup
-from dwellrank.session import cached
+from dwellrank.session import cached, inline_rows
 from dwellrank.sources.files import Location
 
 _COMMITTED = "_committed.json"
@@ -90,8 +90,10 @@ class KeyedTable:
         return live
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
-        reader = self.folder.spark.read.schema(f"{self.schema}, _version long, _deleted boolean")
-        return reader.parquet(*((self.folder / name).path for name in names))
+        spark, schema = self.folder.spark, f"{self.schema}, _version long, _deleted boolean"
+        if not names:
+            return inline_rows(spark, schema, [])
+        return spark.read.schema(schema).parquet(*((self.folder / name).path for name in names))
 
     def _newest(self, history: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(self.keys).orderBy(F.desc("_version")))
