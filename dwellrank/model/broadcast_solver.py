@@ -46,7 +46,7 @@ class BroadcastSolver:
         self._brands = brands
         self._brand_weights = to_matrix(brands["features"])
         self._n_ratings = int(brands["n_ratings"].to_numpy().sum())
-        self._n_tasks = n_tasks or max(2, task_count(self._spark, self._n_ratings, fewest=25_000, most=1_000_000))
+        self._n_tasks = n_tasks or task_count(self._spark, self._n_ratings, fewest=25_000, most=1_000_000)
         users = self._user_rows()
         self._user_schema = users.drop(*_RATING_COLUMNS).schema
         self._state = users.mapInArrow(_pack_users, "users binary")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellrank.session import cached
+from dwellrank.session import cached_by
 from dwellrank.sources.scratch import ScratchTable
 
 # The share of their time that makes a user a brand's fan when the first segments are formed.
@@ -22,7 +22,7 @@ def taste_segments(ratings: DataFrame, n_segments: int, tolerance: float = 0.02)
     Iteration ends when at most ``tolerance`` of the users are nearer to another segment's mean. The
     segments returned are the ones so checked, and nothing is drawn at random.
     """
-    with cached(ratings.repartition("userid")) as by_user:
+    with cached_by(ratings, "userid") as by_user:
         users = _measure(_first_segments(by_user, n_segments), n_segments)
         while users.measures["n_moving"] > tolerance * users.measures["n_users"]:
             moved = by_user.join(users.rows.selectExpr("userid", "nearest AS segment", "n_ratings"), "userid")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellrank.operators.skew import lookup
-from dwellrank.session import cached, inline_rows
+from dwellrank.session import cached_by, inline_rows
 from dwellrank.sources.scratch import ScratchTable
 
 _BRANDED_EVENTS = "if(brand_cd IS NULL, 0, n_events)"
@@ -117,7 +117,7 @@ def prune(totals: DataFrame, user_min: Column | int, brand_min: Column | int, by
         return rare_brands(active, brand_min, by).withColumn("round_no", F.lit(round_no))
 
     counts = totals.where("brand_cd IS NOT NULL").select(*by, "userid", "brand_cd", "n_events")
-    with cached(counts.repartition("userid").sortWithinPartitions("userid", *by)) as counts:
+    with cached_by(counts, "userid", *by) as counts:
         removed = ScratchTable(removed_in(1, counts), last_round=F.max("round_no"))
         for round_no in itertools.count(2):
             if removed.measures["last_round"] != round_no - 1:

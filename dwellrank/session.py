@@ -33,26 +33,28 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for the length of a ``with`` block. It keeps its lineage, so lost parts are recomputed.
+def cached_by(frame: DataFrame, key: str, *then_sorted_by: str) -> Iterator[DataFrame]:
+    """Cache a stored table partitioned and sorted by a key, for a loop that groups by that key again and again.
 
-    Spark does not split hot keys in the last stage of a cached plan, so the frame should end in a grouping.
+    The cache keeps its lineage, so lost parts are recomputed. Spark does not adapt the partitions of a cached
+    plan, so their number is chosen from the table's size.
     """
-    frame.persist()
+    n_partitions = task_count(frame.sparkSession, frame.count(), fewest=25_000, most=5_000_000)
+    partitioned = frame.repartition(n_partitions, key).sortWithinPartitions(key, *then_sorted_by).persist()
     try:
-        yield frame
+        yield partitioned
     finally:
-        frame.unpersist()
+        partitioned.unpersist()
 
 
 def task_count(spark: SparkSession, n_rows: int, *, fewest: int, most: int) -> int:
     """How many tasks should share ``n_rows`` of compute-heavy work.
 
     No task gets more than about ``most`` rows. Idle cores are put to use as long as that leaves
-    each of them about ``fewest`` rows.
+    each of them about ``fewest`` rows. There are always at least two, so that small data is planned like large.
     """
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / fewest))
-    return max(1, worthwhile, math.ceil(n_rows / most))
+    return max(2, worthwhile, math.ceil(n_rows / most))
 
 
 def inline_rows(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Upserts and deletes on plain Parquet, at a cost that follows the size of the change."""
+"""Upserts and deletes on plain Parquet that write only the keys they change."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dwellrank.operators.skew import lookup
-from dwellrank.session import cached, inline_rows
+from dwellrank.session import inline_rows
 from dwellrank.sources.files import Location
+from dwellrank.sources.scratch import ScratchTable
 
 _COMMITTED = "_committed.json"
 
@@ -66,9 +67,11 @@ class KeyedTable:
         if self.latest_version() is None:
             self.commit(version, combine(updates))
             return
-        with cached(updates):
-            stored = self.rows_for(updates).select(updates.columns)
-            self.commit(version, combine(stored.unionByName(updates)))
+        # Knowing the size of the updates, Spark can look a small batch up without shuffling the table.
+        staged = ScratchTable(updates)
+        stored = self.rows_for(staged.rows).select(updates.columns)
+        self.commit(version, combine(stored.unionByName(staged.rows)))
+        staged.discard()
 
     def _compact_if_due(self) -> None:
         if len(self._live_folders()) > self.compact_every:

@@ -20,7 +20,6 @@ from dwellrank.operators.restrictions import restricted_brands
 from dwellrank.operators.shares import positive_shares
 from dwellrank.operators.skew import flag
 from dwellrank.plans.recommend import shown_lists
-from dwellrank.session import cached
 from dwellrank.settings import JobSettings
 from dwellrank.sources.files import Location
 from dwellrank.sources.keyed_table import KeyedTable
@@ -102,18 +101,20 @@ class RecommendationStream(MergeJob):
         """Refit the users of ``totals`` and store those of their lists that differ from before."""
         affected = totals.select("userid").distinct()
         known = flag(totals, model.brands.select("brand_cd"), "is_known").where("is_known OR brand_cd IS NULL")
-        with cached(positive_shares(drop_inactive_users(known, F.lit(self.settings.minimums.user)))) as ratings:
-            features = affected.join(fold_in(model, ratings), "userid", "left")
-            self.users.commit(batch_id, features, delete_where="features IS NULL")
-            refitted = _with_users(model, self.users.written_in(batch_id).where("features IS NOT NULL"))
-            before = self.lists.rows_for(affected, before=batch_id).selectExpr("userid", "(brand, score) AS before")
-            changed = (
-                lists_as_text(shown_lists(refitted, ratings, self.restricted, self.settings))
-                .join(before, "userid", "full")
-                .where("NOT (brand <=> before.brand AND score <=> before.score)")
-                .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            )
-            self.lists.commit(batch_id, changed, delete_where="brand IS NULL")
+        ratings = ScratchTable(positive_shares(drop_inactive_users(known, F.lit(self.settings.minimums.user))))
+        features = affected.join(fold_in(model, ratings.rows), "userid", "left")
+        self.users.commit(batch_id, features, delete_where="features IS NULL")
+
+        refitted = _with_users(model, self.users.written_in(batch_id).where("features IS NOT NULL"))
+        before = self.lists.rows_for(affected, before=batch_id).selectExpr("userid", "(brand, score) AS before")
+        changed = (
+            lists_as_text(shown_lists(refitted, ratings.rows, self.restricted, self.settings))
+            .join(before, "userid", "full")
+            .where("NOT (brand <=> before.brand AND score <=> before.score)")
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        )
+        self.lists.commit(batch_id, changed, delete_where="brand IS NULL")
+        ratings.discard()
 
 
 def _with_users(model: FactorModel, folded_in: DataFrame) -> FactorModel:
