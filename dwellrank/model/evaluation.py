@@ -1,4 +1,4 @@
-"""Measuring the model on ratings that it was not trained on."""
+"""Measuring the model: on ratings that it was not trained on, and against another solver."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellrank.functions.vectors import dot
+from dwellrank.model.als import fit_als
+from dwellrank.model.factors import FactorModel, with_features
 from dwellrank.model.problem import Problem
 from dwellrank.model.training import fit
 from dwellrank.session import inline_rows
@@ -57,3 +60,26 @@ def grid_errors(estimates: DataFrame, factor_counts: Sequence[int], penalties: S
         .fillna(0, ["n_ratings", "n_test"])
         .withColumn("best", place == 1)
     )
+
+
+def training_error(model: FactorModel, ratings: DataFrame) -> DataFrame:
+    """One row with the ``loss`` and the unclipped ``rmse`` of a model on its own ratings."""
+    width, user, brand = model.params.n_factors, "user_features", "brand_features"
+    squared_error = (F.col("staytime_ratio") - dot(user, brand, width)) ** 2
+    penalty_cost = model.params.penalty * (dot(user, user, width) + dot(brand, brand, width))
+    terms = with_features(ratings, model.factors).select(squared_error.alias("error"), penalty_cost.alias("cost"))
+    return terms.selectExpr("sum(error + cost) AS loss", "sqrt(avg(error)) AS rmse")
+
+
+def compare_solvers(ratings: DataFrame, params: ModelParams, n_alternations: int = 15) -> DataFrame:
+    """``(solver, n_epochs, loss, rmse)`` of the usual training and of MLlib's; no rows without ratings."""
+    results = inline_rows(ratings.sparkSession, "solver string, n_epochs int, loss double, rmse double", [])
+    if ratings.isEmpty():
+        return results
+    models = {
+        "multiplicative": fit(Problem(ratings, params)),
+        "als": fit_als(ratings, replace(params, n_epochs=n_alternations)),
+    }
+    for name, model in models.items():
+        results = results.union(training_error(model, ratings).select(F.lit(name), F.lit(model.params.n_epochs), "*"))
+    return results

@@ -14,11 +14,11 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellrank.functions.vectors import flat_values, list_lengths
-from dwellrank.operators.ranking import top_k
+from dwellrank.operators.ranking import top_k, with_numbers
 from dwellrank.operators.skew import lookup
 from dwellrank.session import task_count
 from dwellrank.settings import LIST_LENGTH
@@ -74,9 +74,7 @@ def _numbered_brands(pairs: DataFrame, min_users: int, block_size: int) -> tuple
     sizes = pairs.groupBy("brand_cd").agg(F.count("*").alias("n_users")).where(F.col("n_users") >= min_users)
     n_brands, n_pairs = sizes.agg(F.count("*"), F.sum("n_users")).first()
     n_blocks = max(1, math.ceil(n_brands / block_size))
-    in_blocks = sizes.withColumn("block", F.pmod(F.xxhash64("brand_cd"), F.lit(n_blocks)))
-    number = F.row_number().over(Window.partitionBy("block").orderBy("brand_cd")) * n_blocks + F.col("block")
-    return materialize(in_blocks.withColumn("number", number.cast("int"))), n_pairs or 0
+    return materialize(with_numbers(sizes, "brand_cd", n_blocks)), n_pairs or 0
 
 
 def in_both_directions(overlaps: DataFrame) -> DataFrame:

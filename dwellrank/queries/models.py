@@ -36,6 +36,11 @@ def training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.training_curve(StandardRun(spark, data_dir).ratings, SETTINGS.model)
 
 
+def solver_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training loss beside that of alternating least squares, to see how much the cheaper updates leave."""
+    return evaluation.compare_solvers(StandardRun(spark, data_dir).ratings, SETTINGS.model)
+
+
 def warm_start_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The previous day's stored model refreshed on the target date's ratings in ten epochs."""
     workspace, windows = Workspace(spark), [WINDOW.shifted(-1), WINDOW]

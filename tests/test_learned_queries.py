@@ -82,6 +82,12 @@ def test_train_brand_model(runner, dense):
     assert dense.estimates[~dense.rated].std() > 0.01
 
 
+def test_solver_comparison(runner, dense):
+    rows = {row.solver: row for row in runner.rows("solver_comparison")}
+    assert rows["multiplicative"].loss == pytest.approx(dense.loss(*dense.weights), rel=1e-9)
+    assert rows["als"].loss == pytest.approx(rows["multiplicative"].loss, rel=0.02)
+
+
 def test_recommend_with_decay(runner, select, restricted):
     stay = "sum(round_even(dwell * pow(0.96, age + 1), 0))"
     ratings = select(

@@ -10,7 +10,9 @@ import numpy as np
 import pytest
 
 from dwellrank.errors import UnusableModelError
+from dwellrank.model.als import fit_als
 from dwellrank.model.broadcast_solver import BroadcastSolver
+from dwellrank.model.evaluation import training_error
 from dwellrank.model.factors import BRAND_SIDE, ModelSize
 from dwellrank.model.fold_in import fold_in
 from dwellrank.model.problem import Problem
@@ -74,6 +76,19 @@ class TestEitherSolver:
         assert_rows(training_curve(ratings, replace(PARAMS, n_epochs=2)), expected)
 
 
+def test_alternating_least_squares_lowers_the_same_loss(ratings):
+    params = replace(PARAMS, n_epochs=5)
+    dense, model = DenseRatings(ROWS, params), fit_als(ratings, params)
+    features = {(row.side, row.id): row.features for row in model.factors.collect()}
+    p = np.array([features["u", user] for user in dense.users])
+    q = np.array([features["b", brand] for brand in dense.brands])
+    for row, own in enumerate(dense.rated):
+        best = least_loss_features(q[own], dense.values[row, own], params.penalty)
+        np.testing.assert_allclose(p[row], best, atol=1e-4)
+    rmse = np.sqrt(np.mean(np.square(dense.values - p @ q.T)[dense.rated]))
+    assert_rows(training_error(model, ratings), [(dense.loss(p, q), float(rmse))])
+
+
 def test_seeded_start_value(spark):
     model = fit(Problem(inline_rows(spark, RATINGS, [("7", "A", 1.0)]), ModelParams(n_epochs=0)))
     assert model.users.first().features[0] == 0.5801566016161814
