@@ -19,6 +19,25 @@ _KEYS = ("userid", "brand_cd")
 _COLUMNS = "userid string, brand_cd string, n_events long, stay double, old_events long, old_stay double"
 
 
+def view_changes(views: DataFrame, old: DateWindow | None, new: DateWindow) -> DataFrame:
+    """The views that enter (``sign`` 1) or leave (-1) as a window, known up to the end of its target day, moves on.
+
+    The three kinds are scanned apart. One combined filter would mix the day with the time of arrival, and
+    then the scan could not skip what was logged earlier.
+    """
+
+    def known_to(window: DateWindow) -> Column:
+        return logged_before(window.target + timedelta(1))
+
+    in_new = views.where(new.covers() & known_to(new)).withColumn("sign", F.lit(1))
+    if old is None:
+        return in_new
+    of_new_days = in_new.where(~old.covers())
+    arrived_late = in_new.where(old.covers() & ~known_to(old))
+    expired = views.where(old.covers() & ~new.covers() & known_to(old)).withColumn("sign", F.lit(-1))
+    return of_new_days.unionByName(arrived_late).unionByName(expired)
+
+
 class SlidingTotals:
     """The stored totals of the window that ends at a target date, as known at the end of that day.
 
@@ -57,16 +76,11 @@ class SlidingTotals:
         """``(userid, brand_cd, n_events, stay)`` at the latest target."""
         return self._table.read().select(*_KEYS, "n_events", "stay")
 
-    def _counts_at(self, target: date | None) -> Column:
-        if target is None:
-            return F.lit(False)
-        return DateWindow(target, self.days).covers() & logged_before(target + timedelta(1))
-
     def _moved(self, current: date | None, target: date) -> DataFrame:
-        before, after = self._counts_at(current), self._counts_at(target)
-        views = self.shop.item_views.where((after & ~before) | (before & ~after))
+        old = None if current is None else DateWindow(current, self.days)
+        views = view_changes(self.shop.item_views, old, DateWindow(target, self.days))
         difference = (
-            interaction_totals(views.withColumn("sign", F.when(after, 1).otherwise(-1)), self.lookups, ["sign"])
+            interaction_totals(views, self.lookups, ["sign"])
             .groupBy(*_KEYS)
             .agg(F.expr("sum(sign * n_events) AS more_events"), F.expr("sum(sign * stay) AS more_stay"))
             .where("more_events <> 0 OR more_stay <> 0")

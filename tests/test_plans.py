@@ -15,6 +15,7 @@ from dwellrank.operators.ranking import observed_top_brands
 from dwellrank.operators.restrictions import user_affinity
 from dwellrank.operators.shares import positive_shares
 from dwellrank.operators.skew import lookup
+from dwellrank.plans.sliding_window import view_changes
 from dwellrank.session import inline_rows
 from dwellrank.settings import ModelParams
 from dwellrank.sources.shop import Shop
@@ -88,6 +89,17 @@ def test_the_window_prunes_partitions_and_unused_columns_are_not_read(spark, set
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_a_sliding_window_reads_its_old_days_only_for_new_arrivals(spark, set_conf, table):
+    set_conf("spark.sql.maxMetadataStringLength", 1000)
+    small_shop(spark).item_views.write.partitionBy("dt").saveAsTable(table)
+    plan = final_plan(view_changes(spark.table(table), SMALL_WINDOW.shifted(-1), SMALL_WINDOW))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert len(scans) == 3
+    for scan in scans:
+        partition_filters, _, pushed_filters = scan.partition("PartitionFilters")[2].partition("PushedFilters")
+        assert "NOT dt" in partition_filters or "GreaterThanOrEqual(logged_at,2024-01-10" in pushed_filters
+
+
 def test_scoring_has_no_product_and_cuts_lists_before_the_shuffle(spark):
     ratings = inline_rows(spark, RATINGS, random_ratings(20, 15, 2))
     model = fit(Problem(ratings, ModelParams(n_epochs=0)))
