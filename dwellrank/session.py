@@ -26,12 +26,39 @@ _DEFAULTS = {
     "spark.python.unix.domain.socket.enabled": "true",
 }
 
+# Streaming state on the executors' disks instead of their heaps. A batch uploads only the keys it changed.
+DISK_BACKED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs run best under. Any session with Spark's defaults works too."""
     return SparkSession.builder.appName("dwellrank").config(map={**_DEFAULTS, **(options or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the jobs and streams started inside, then put the former values back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def cached_by(frame: DataFrame, key: str, *then_sorted_by: str) -> Iterator[DataFrame]:
     """Cache a stored table partitioned and sorted by a key, for a loop that groups by that key again and again.

@@ -34,6 +34,10 @@ class Location:
         file_system, path = self.hadoop()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self.hadoop()
+        return file_system.isFile(path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         file_system, path = self.hadoop()
@@ -50,12 +54,15 @@ class Location:
             stream.close()
 
     def write_json(self, content: Any) -> None:
+        self.write_bytes(json.dumps(content, indent=2).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file under another name and rename it, so that readers see all of it or nothing."""
         file_system, path = self.hadoop()
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = file_system.create(draft)
         try:
-            stream.write(json.dumps(content, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not file_system.rename(draft, path):

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +17,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from dwellrank.errors import NoSharedFolderError
 from dwellrank.sources.files import Location
 
+# The tables of each open ``scratch_scope``, outermost first.
+_SCOPES: ContextVar[tuple[list[ScratchTable], ...]] = ContextVar("scratch_scopes", default=())
+
 
 def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
@@ -67,7 +73,7 @@ class ScratchTable:
 
     Reading it back from Parquet cuts the lineage and tells the planner its true size, so Spark
     broadcasts it only if it really is small. Every version goes to a new folder of this table's own,
-    which is removed once it is superseded or the application ends.
+    which is removed once it is superseded, its ``scratch_scope`` closes or the application ends.
     """
 
     rows: DataFrame
@@ -75,6 +81,16 @@ class ScratchTable:
 
     def __init__(self, frame: DataFrame, **measures: Column) -> None:
         self._write(frame, measures)
+        if scopes := _SCOPES.get():
+            scopes[-1].append(self)
+
+    def as_result(self) -> DataFrame:
+        """The rows, for use after the current scope. The table passes to the scope around it, if there is one."""
+        *outer, current = _SCOPES.get()
+        current.remove(self)
+        if outer:
+            outer[-1].append(self)
+        return self.rows
 
     def replace(self, frame: DataFrame, **measures: Column) -> None:
         """Store the next version, which may be computed from this one. Earlier ``rows`` become unreadable."""
@@ -94,6 +110,19 @@ class ScratchTable:
         folder.remove_at_exit()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch tables that a job makes as soon as the job ends or fails. Also works as a decorator."""
+    tables: list[ScratchTable] = []
+    token = _SCOPES.set((*_SCOPES.get(), tables))
+    try:
+        yield
+    finally:
+        _SCOPES.reset(token)
+        for table in tables:
+            table.discard()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, for a plan that reads it several times."""
     return ScratchTable(frame).rows
