@@ -84,6 +84,10 @@ class ScratchTable:
         if scopes := _SCOPES.get():
             scopes[-1].append(self)
 
+    @property
+    def path(self) -> str:
+        return self._folder.path
+
     def as_result(self) -> DataFrame:
         """The rows, for use after the current scope. The table passes to the scope around it, if there is one."""
         *outer, current = _SCOPES.get()
