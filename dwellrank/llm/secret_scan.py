@@ -13,6 +13,7 @@ every candidate is reported as a secret; if all are, none is.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from dwellrank.llm.corpus import row_key, staged, whole_text
 from dwellrank.llm.forest import Forest
 
-_KEY_CHARACTER = "[A-Za-z0-9_+/-]"
+# Java tests a class of listed characters with one lookup, which is many times faster than a union of ranges.
+_KEY_CHARACTER = f"[{string.ascii_letters}{string.digits}_+/-]"
 _PLAIN_WORD = f"(?:[A-Z]?+[a-z]++|[A-Z]++)(?!{_KEY_CHARACTER})"
 _LONG_RUN = f"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{16}})(?!{_PLAIN_WORD}){_KEY_CHARACTER}++={{0,2}}"
 _ASSIGNED_VALUE = r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])"""
