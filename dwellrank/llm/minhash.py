@@ -45,13 +45,14 @@ class Similarity:
 
     def shingles(self) -> Column:
         """The distinct shingles of ``text``, as sorted 64-bit hashes."""
-        return over_text(lambda part: as_lists(*self._sets(part)), "array<long>")
+        return over_text(lambda part: as_lists(*self.sets_of(part)), "array<long>")
 
     def sketch(self) -> Column:
         """A struct of the set's ``size``, a 128-bit ``digest`` of the whole set, and its ``halves``."""
         return over_text(self._sketches, "size long, digest binary, halves array<long>")
 
-    def _sets(self, part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def sets_of(self, part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Inside a task: the sorted, distinct shingle hashes of some texts, and the offset of each text."""
         words = Words.split(pc.ascii_lower(part))
         hashes, lengths = hash_strings(words.vocabulary)[words.codes], np.diff(words.offsets)
         # Zeros after each text turn one of too few words into a single shingle, and keep shingles inside their text.
@@ -70,7 +71,7 @@ class Similarity:
         return np.delete(shingles, repeated), offsets - np.searchsorted(repeated, offsets)
 
     def _sketches(self, part: pa.Array) -> pa.Array:
-        shingles, offsets = self._sets(part)
+        shingles, offsets = self.sets_of(part)
         sizes, n_halves = np.diff(offsets), self.n_halves
         starts, short = offsets[:-1][sizes > 0], shingles.astype(np.uint32)
         # The shingles are already random, so an odd multiplier is enough to put them into a new order.
