@@ -57,16 +57,22 @@ def staged(frame: DataFrame, **measures: Column) -> ScratchTable:
         return ScratchTable(frame, **measures)
 
 
+def broadcast_if_few(stored: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored table of short keys for broadcast if its count allows, so that a join need not shuffle texts."""
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
+
+
 def keep_one_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents with these keys. A key that ``keys`` repeats names several rows, any one of which stays."""
     wanted = staged(keys.groupBy("key").count(), repeated=F.count_if(F.col("count") > 1))
-    kept = lookup(_keyed(docs), wanted.rows.select("key"), "key", "left_semi")
+    kept = lookup(_keyed(docs), broadcast_if_few(wanted.rows.select("key")), "key", "left_semi")
     return (kept.dropDuplicates(["key"]) if wanted.measures["repeated"] else kept).select("row.*")
 
 
 def drop_all(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents that have none of these keys."""
-    return lookup(_keyed(docs), staged(keys.select("key").distinct()).rows, "key", "left_anti").select("row.*")
+    unwanted = broadcast_if_few(staged(keys.select("key").distinct()).rows)
+    return lookup(_keyed(docs), unwanted, "key", "left_anti").select("row.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

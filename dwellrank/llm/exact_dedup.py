@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dwellrank.llm.corpus import keep_one_each, row_key, staged, texts, whole_text
+from dwellrank.llm.corpus import broadcast_if_few, keep_one_each, row_key, staged, texts, whole_text
 from dwellrank.operators.skew import flag, lookup
 from dwellrank.session import DISK_BACKED_STATE, configured, inline_rows
 from dwellrank.sources.files import Location
@@ -108,7 +108,7 @@ class ExactDeduplicator:
         if not files:
             return located.withColumn("text", F.lit(""))
         contents = self._spark.read.schema(_DOCUMENTS).parquet(*files).select(F.expr(_LOCATOR), whole_text())
-        return contents.join(located, "locator")
+        return contents.join(broadcast_if_few(located, most_rows=250_000), "locator")
 
     def _read(self, name: str, schema: str) -> DataFrame:
         table = self._folder / name
