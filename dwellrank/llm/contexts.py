@@ -90,7 +90,8 @@ def frequent_contexts(docs: DataFrame, max_depth: int, min_share: float, min_cou
                 example[codes] = np.arange(len(codes))
                 frequent = counts >= min_share / 2 * len(tokens.codes)
                 at = example[frequent]
-                yield pa.record_batch([keys[at], parents[at], words[at], np.full_like(at, depth), counts[frequent]], names)
+                report = [keys[at], parents[at], words[at], np.full_like(at, depth), counts[frequent]]
+                yield pa.record_batch(report, names)
                 positions, keys = positions[frequent[codes]], keys[frequent[codes]]
 
     reports = texts(docs).mapInArrow(locally_frequent, "key long, parent long, word long, depth long, n long")

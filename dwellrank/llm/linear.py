@@ -71,7 +71,8 @@ def collect_examples(
 
     features = over_text(as_struct, "columns array<int>, values array<float>").alias("features")
     lot = (F.xxhash64("doc_id", "text", "label") / 2.0**64 + 0.5).alias("lot")
-    stored = staged(examples.select(lot, "label", features), rows=F.count("*"), entries=F.sum(F.size("features.values")))
+    n_entries = F.sum(F.size("features.values"))
+    stored = staged(examples.select(lot, "label", features), rows=F.count("*"), entries=n_entries)
     excess = max(1, stored.measures["rows"] / bounds.documents, (stored.measures["entries"] or 0) / bounds.entries)
     sample = stored.rows.where(F.col("lot") <= 1 / excess).dropDuplicates(["lot"])
     table = sample.select("lot", "label", "features.*").toArrow().sort_by("lot")

@@ -25,7 +25,7 @@ from dwellrank.llm.words import Words, hash_strings, over_text
 class Similarity:
     """Documents are linked if the Jaccard similarity of their shingle sets is ``percent`` or more.
 
-    ``miss_rate`` bounds the chance that a pair right at that threshold shares no table. For closer pairs it is far less.
+    ``miss_rate`` bounds the chance that a pair right at that threshold shares no table. Closer pairs fare better.
     """
 
     percent: int = 80

@@ -50,7 +50,7 @@ _GENERATED_PATHS = r"\.(lock|map|sum|svg)\b|-lock\.|\.min\.|node_modules|vendor"
 
 
 def find_candidates(docs: DataFrame, path_column: str | None = None) -> DataFrame:
-    """``(doc_id, path, start, value, before, after)``, with ``start`` in characters from 0. Review these for training."""
+    """``(doc_id, path, start, value, before, after)``, with ``start`` in characters from 0."""
     path = F.col(path_column) if path_column else F.lit(None)
     rows = docs.select(row_key(), path.cast("string").alias("path"), whole_text())
     parts = rows.where(F.col("text").rlike(_CANDIDATE)).select(

@@ -28,7 +28,7 @@ from dwellrank.session import task_count
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """A context must precede ``min_count`` tokens and ``min_share`` of all, and gain ``min_divergence`` nats a token."""
+    """A context must precede ``min_count`` tokens and ``min_share`` of all, and gain ``min_divergence`` nats each."""
 
     max_depth: int = 4
     min_share: float = 1e-5
