@@ -24,13 +24,20 @@ def places(offsets: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
 
 
+def taken(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of some rows, which may repeat."""
+    return flattened(as_lists(values, offsets).take(rows))
+
+
 def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
 def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a list column without nulls."""
-    return np.asarray(pc.list_flatten(lists)), offsets_of(np.asarray(pc.list_value_length(lists)))
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    return np.asarray(lists.flatten()), offsets - offsets[0]
 
 
 def positions_in(table: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -19,8 +19,8 @@ from dwellrank.llm.near_dedup import near_duplicates
 from dwellrank.llm.packing import cut_pieces, pack_pieces
 from dwellrank.llm.quality import fit_quality
 from dwellrank.llm.suffix_tree import fit_suffix_tree
-from dwellrank.llm.token_store import read_tokens, write_tokens
-from dwellrank.llm.tokenizing import TextEncoder, checksums
+from dwellrank.llm.token_store import checksum_tokens, write_tokens
+from dwellrank.llm.tokenizing import TextEncoder
 from dwellrank.llm.toxicity import ToxicityModel, fit_toxicity
 from dwellrank.llm.tree_scoring import score_documents
 from dwellrank.llm.url_filter import UrlFilter
@@ -67,8 +67,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = OwnFolder(spark, "tokens")
     write_tokens(read_table(spark, data_dir, "documents"), folder.path, standard_encoder(spark))
     folder.remove_at_exit()
-    checksum = F.arrow_udf(checksums, "long", F.ArrowUDFType.SCALAR)
-    return read_tokens(spark, folder.path).select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    return checksum_tokens(spark, folder.path)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

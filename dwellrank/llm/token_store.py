@@ -18,13 +18,24 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from dwellrank.llm.arrays import as_lists
 from dwellrank.llm.corpus import texts
-from dwellrank.llm.tokenizing import TextEncoder
-from dwellrank.session import inline_rows
+from dwellrank.llm.tokenizing import TextEncoder, checksums
+from dwellrank.session import inline_rows, task_count
+
+# Ids are declared never to be null, which spares the writer a definition level for each.
+_ENCODED = StructType(
+    [
+        *(StructField(name, LongType()) for name in ("doc_id", "offset", "n_tokens")),
+        StructField("ids", ArrayType(IntegerType(), containsNull=False)),
+    ]
+)
+_DOCUMENTS_PER_READ = 512
 
 
 @dataclass(frozen=True)
@@ -35,6 +46,7 @@ class Layout:
     """
 
     encoding: Literal["dictionary", "delta"] = "dictionary"
+    shard_text_bytes: int = 64 << 20
     row_group_bytes: int = 16 << 20
     row_group_documents: int = 20_000
     page_bytes: int = 512 << 10
@@ -67,20 +79,42 @@ def write_tokens(docs: DataFrame, path: str, encoder: TextEncoder, layout: Layou
             yield pa.record_batch(columns, ["doc_id", "offset", "n_tokens", "ids"])
             written += len(ids)
 
+    [text_bytes] = texts(docs).agg(F.sum(F.octet_length("text") + 1)).first()
+    most = layout.shard_text_bytes
+    n_shards = task_count(docs.sparkSession, text_bytes or 0, fewest=most // 16 + 1, most=most)
     order = ("doc_id", F.xxhash64("text"))
-    shards = texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    encoded = shards.mapInArrow(encode_shard, "doc_id long, offset long, n_tokens long, ids array<int>")
-    encoded.withColumn("shard", F.spark_partition_id()).write.options(**layout.writer_options()).parquet(path)
+    shards = texts(docs).repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
+    encoded = shards.mapInArrow(encode_shard, _ENCODED).withColumn("shard", F.spark_partition_id())
+    encoded.write.options(**layout.writer_options()).parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """``(doc_id, start, n_tokens, ids)``, where ``start`` counts the ids of all earlier documents.
 
-    Filters on ``doc_id`` and the choice of columns reach the files. The shards' starts are summed from ``n_tokens``
-    alone and broadcast: one number for each task that wrote the folder.
+    Filters on ``doc_id`` and the choice of columns reach the files.
     """
-    stored = spark.read.parquet(path)
-    sizes = sorted(stored.groupBy("shard").sum("n_tokens").collect())
+    return _with_start(spark.read.parquet(path), path).select("doc_id", "start", "n_tokens", "ids")
+
+
+def checksum_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """``(doc_id, start, n_tokens, ids_crc32)`` as a training job would find them: each shard is decoded by Arrow."""
+
+    def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in (content for batch in batches for content in batch["content"]):
+            for rows in pq.ParquetFile(content.as_buffer()).iter_batches(_DOCUMENTS_PER_READ, use_threads=False):
+                ids = rows["ids"]
+                digests = {"n_tokens": ids.value_lengths().cast(pa.int64()), "ids_crc32": checksums(ids)}
+                yield pa.record_batch({name: rows[name] for name in ("doc_id", "shard", "offset")} | digests)
+
+    files = spark.read.format("binaryFile").load(path).select("content")
+    digested = files.mapInArrow(read_shards, "doc_id long, shard int, offset long, n_tokens long, ids_crc32 long")
+    return _with_start(digested, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def _with_start(rows: DataFrame, path: str) -> DataFrame:
+    """The shards' starts are summed from ``n_tokens`` alone and broadcast: one number for each file."""
+    spark = rows.sparkSession
+    sizes = sorted(spark.read.parquet(path).groupBy("shard").sum("n_tokens").collect())
     starts = zip((shard for shard, _ in sizes), accumulate((size for _, size in sizes), initial=0), strict=False)
     shards = F.broadcast(inline_rows(spark, "shard int, shard_start long", list(starts)))
-    return stored.join(shards, "shard").selectExpr("doc_id", "shard_start + `offset` AS start", "n_tokens", "ids")
+    return rows.join(shards, "shard").withColumn("start", F.col("shard_start") + F.col("offset"))

@@ -1,16 +1,16 @@
 """Turning texts into token ids with a ready-made vocabulary of the ``tokenizers`` library.
 
-Most words of a corpus are repeats. If a tokenizer drops white space and never looks across it, each worker encodes
-a distinct word once, remembers the ids in a bounded table, and assembles documents by copying. The ids are those of
-encoding the whole text, which is what happens with any other tokenizer. Special tokens that are spelled out in a
-text get their own ids, as they do by default in the library.
+Most words of a corpus are repeats. If a tokenizer works word by word, blind to case and white space, each worker
+encodes a distinct word once, remembers the ids in a bounded table, and assembles documents by copying. The ids are
+those of encoding the whole text, which is what happens with any other tokenizer. Special tokens that are spelled out
+in a text get their own ids, as they do by default in the library.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
-from itertools import chain, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,18 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from dwellrank.llm.arrays import as_lists, flattened, offsets_of
+from dwellrank.llm.arrays import as_lists, flattened, offsets_of, taken
 from dwellrank.llm.words import Words, slices
 
-_PROBE = " It's  a test ,\tof 1 23 words .\r\n\n( Grüße )\x0b'\x0cs "
-_SEPARATOR = "`"
+_PROBE = " It's  A Test,\tof 1 23 WORDS...\r\n\n( Grüße)\x0b'\x0cs "
+_CLOSING_MARKS = '!"#$%&)*,.:;?]'
 _WORDS_PER_CALL = 256
 
 
 class TextEncoder:
     """Encodes documents and ends each with ``end_id``. Only the submitting machine needs the tokenizer's file."""
 
-    def __init__(self, spark: SparkSession, path: str, end_id: int, remembered_words: int = 1_500_000) -> None:
+    def __init__(self, spark: SparkSession, path: str, end_id: int, remembered_words: int = 1_000_000) -> None:
         # A worker keeps a broadcast value from one task to the next, and with it the words that it has seen.
         self._worker_state = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
         self._end_id = end_id
@@ -59,46 +59,62 @@ class _Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._capacity = capacity
-        self._separator = self._ids(_SEPARATOR)
-        word_by_word = list(chain.from_iterable(map(self._ids, _PROBE.split())))
-        self._ignores_spacing = len(self._separator) == 1 and self._ids(_PROBE) == word_by_word
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.int32()))
+        self._known = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
+
+        suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._is_word_wise = bool(suffix) and self._by_word(pa.array([_PROBE]))[0].tolist() == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._ignores_spacing:
-            return flattened(self._one_by_one(texts.to_pylist()))
+        return self._by_word(texts) if self._is_word_wise else flattened(self._one_by_one(texts.to_pylist()))
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.split(texts)
-        ids, word_offsets = flattened(self._recall(words.vocabulary).take(words.codes))
-        return ids, word_offsets[words.offsets]
-
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. A full table keeps its older half, where the frequent words are."""
-        if len(self._words) > self._capacity:
-            self._words, self._word_ids = self._words[: self._capacity // 2], self._word_ids[: self._capacity // 2]
-        wanted = pc.index_in(self._words, words)
-        rows = np.full(len(words), -1)
+        halves = _letters_and_marks(words.vocabulary).dictionary_encode()
+        rows = self._recall(halves.dictionary)[halves.indices.to_numpy()]
+        ids, offsets = flattened(self._known_ids.take(rows))
+        ids, offsets = taken(ids, offsets[::2], words.codes)
+        return ids, offsets[words.offsets]
+
+    def _recall(self, pieces: pa.Array) -> np.ndarray:
+        """The table's rows for distinct pieces. A full table keeps its older half, where the frequent ones are."""
+        if len(self._known) > self._capacity:
+            self._known, self._known_ids = self._known[: self._capacity // 2], self._known_ids[: self._capacity // 2]
+        wanted = pc.index_in(self._known, pieces)
+        rows = np.full(len(pieces), -1)
         rows[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
-        unseen = np.flatnonzero(rows < 0)
-        rows[unseen] = len(self._words) + np.arange(len(unseen))
 
-        new_words = words.take(unseen)
-        strings = new_words.to_numpy(zero_copy_only=False).tolist()
-        new_ids = [self._together(strings[at : at + _WORDS_PER_CALL]) for at in range(0, len(strings), _WORDS_PER_CALL)]
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
-        return self._word_ids.take(rows)
+        unseen = np.flatnonzero(rows < 0)
+        is_letters = np.asarray(pc.utf8_is_alpha(pieces.take(unseen)))
+        letters, others = pieces.take(unseen[is_letters]), pieces.take(unseen[~is_letters])
+        rows[np.append(unseen[is_letters], unseen[~is_letters])] = len(self._known) + np.arange(len(unseen))
+        new_ids = [self._together(np.asarray(letters).tolist()), self._one_by_one(np.asarray(others).tolist())]
+        self._known = pa.concat_arrays([self._known, letters, others])
+        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        return rows
 
     def _together(self, words: list[str]) -> pa.Array:
-        """Encode many words in one call, with a separator between them, unless a word holds that token itself."""
-        ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""])), np.int32)
-        ends = np.flatnonzero(ids == self._separator[0])
-        if len(ends) != len(words):
-            return self._one_by_one(words)
-        return as_lists(np.delete(ids, ends), offsets_of(np.diff(ends, prepend=-1) - 1))
-
-    def _one_by_one(self, texts: list[str]) -> pa.Array:
+        """Encode many words in one call and cut the ids at the tokens that end a word, if each word has just one."""
+        lines = (" ".join(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL))
+        ids, _ = flattened(self._one_by_one(lines))
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return as_lists(ids, np.append(0, ends)) if len(ends) == len(words) else self._one_by_one(words)
+
+    def _one_by_one(self, texts: Iterable[str]) -> pa.Array:
         return pa.array([self._ids(text) for text in texts], pa.list_(pa.int32()))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _letters_and_marks(words: pa.Array) -> pa.Array:
+    """Two pieces for each word, so that "Word," shares its entry with "word". Other words stay whole."""
+    stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+    is_plain = pc.utf8_is_alpha(stems)
+    words = pc.if_else(is_plain, pc.ascii_lower(words), words)
+    lengths = pc.binary_length(words).to_numpy()
+    firsts = np.where(is_plain, pc.binary_length(stems), lengths)
+    offsets = offsets_of(np.column_stack([firsts, lengths - firsts]).ravel()).astype(np.int32)
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), words.buffers()[2])

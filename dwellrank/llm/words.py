@@ -33,7 +33,7 @@ class Words:
         """Cut texts, none of them null, at ASCII white space."""
         fields = pc.ascii_split_whitespace(texts)
         words = fields.flatten()
-        offsets = offsets_of(pc.list_value_length(fields).to_numpy())
+        offsets = fields.offsets.to_numpy().astype(np.int64)
         is_word = pc.binary_length(words).to_numpy() > 0
         if not is_word.all():
             words, offsets = words.filter(is_word), offsets - np.searchsorted(np.flatnonzero(~is_word), offsets)
@@ -62,4 +62,4 @@ def over_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: C
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part["text"]) for part in slices([pa.record_batch({"text": texts})])])
 
-    return F.arrow_udf(by_slice, result_type, F.ArrowUDFType.SCALAR)(F.coalesce(text, F.lit("")))
+    return F.arrow_udf(by_slice, result_type)(F.coalesce(text, F.lit("")))
