@@ -18,8 +18,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -71,8 +70,12 @@ class UrlFilter:
         return pages.where(self._decision(*_host_and_path(url_column))["verdict"] == "allow")
 
     def _decision(self, host: Column, path: Column) -> Column:
-        decide = partial(_decide, self.files, self.longest_key, self.default)
-        return F.arrow_udf(decide, "rule string, verdict string", F.ArrowUDFType.SCALAR)(host, path)
+        settings = astuple(self)
+
+        def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+            return _decide(*settings, hosts, paths)
+
+        return F.arrow_udf(decide, "rule string, verdict string")(host, path)
 
 
 class DigestArray:
