@@ -18,17 +18,17 @@ and items without words are ignored. Items may repeat or share an id. One withou
 from __future__ import annotations
 
 import math
+import string
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellrank.llm.corpus import ascii_lower, drop_all, row_key, staged, whole_text
+from dwellrank.llm.corpus import drop_all, row_key, staged, whole_text
 from dwellrank.operators.skew import lookup
 
-# A word before lower-casing: digits, ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     found = evidence.groupBy("key").agg(
         F.count("word").alias("n_hit"), F.array_sort(F.collect_list("item_id")).alias("item_ids")
     )
-    sizes = docs.select(row_key(), F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("n_words"))
+    sizes = docs.select(row_key(), F.size(_words()).cast("long").alias("n_words"))
     return lookup(sizes, found, "key", "left").selectExpr(
         "key.doc_id",
         "n_words",
@@ -82,7 +82,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(whole_text()), F.lit(_WORD), 0).alias("words")
+    """One translation and a split at spaces take a fraction of the time of a regular expression."""
+    lowered = string.ascii_lowercase + " " * len(_SEPARATORS)
+    spaced = F.translate(whole_text(), string.ascii_uppercase + _SEPARATORS, lowered)
+    return F.array_remove(F.split(spaced, " "), "").alias("words")
 
 
 def _windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
