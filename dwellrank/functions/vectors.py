@@ -61,6 +61,21 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def sparse_products(row: np.ndarray, column: np.ndarray, value: np.ndarray, chunk: int = 1024) -> np.ndarray:
+    """The dot products between all rows of a sparse matrix. Only ``chunk`` of its columns are dense at a time."""
+    n_rows = row.max() + 1
+    is_shared = np.bincount(column)[column] > 1
+    products = np.diag(np.bincount(row, np.where(is_shared, 0.0, value * value)))
+    order = np.flatnonzero(is_shared)[np.argsort(column[is_shared], kind="stable")]
+    shared, place = np.unique(column[order], return_inverse=True)
+    for first in range(0, len(shared), chunk):
+        entries = slice(*np.searchsorted(place, [first, first + chunk]))
+        dense = np.zeros((n_rows, min(chunk, len(shared) - first)))
+        dense[row[order[entries]], place[entries] - first] = value[order[entries]]
+        products += dense @ dense.T
+    return products
+
+
 def best_columns(scores: np.ndarray, k: int, above: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and value of each row's ``k`` highest scores that exceed ``above``; the leftmost on ties."""
     k = min(k, scores.shape[1])

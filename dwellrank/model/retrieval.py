@@ -1,4 +1,4 @@
-"""Nearly the best unrated brands per user, without scoring every user against every brand.
+"""The best unrated brands per user, without scoring every user against every brand.
 
 Users are grouped into cells by their two strongest factors, and each cell shortlists the brands that
 score highest along its mean direction. A user is scored against that shortlist only. No brand outside it
@@ -7,8 +7,8 @@ can beat
     (user's length along the cell's direction) * (lowest shortlisted score)
         + (user's length across that direction) * (length of the longest brand vector),
 
-so a user whose last listed brand falls short of this bound is searched again against all brands. The second
-term is a worst case that is rarely approached, and ``caution`` scales it: 1 gives exact results.
+so a user whose last listed brand falls short of this bound is searched again against all brands. The result is
+therefore exact, and the length of the shortlists only decides how many users need that second search.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from dwellrank.sources.scratch import ScratchTable, materialize
 
 
 def retrieve_top_brands(
-    model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH, caution: float = 0.2, shortlist: int | None = None
+    model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH, shortlist: int | None = None
 ) -> DataFrame:
     """``(userid, list_pos, brand_cd, estimate)`` with ``k`` unrated brands per user and their true estimates.
 
@@ -46,7 +46,7 @@ def retrieve_top_brands(
     )
     longest_brand = model.brands.select(F.sqrt(F.max(dot("features", "features", width)))).scalar()
     across = F.sqrt(F.greatest(dot("features", "features", width) - F.col("along") ** 2, F.lit(0.0)))
-    bound = F.least(F.col("along") * F.col("lowest") + caution * across * longest_brand, F.lit(1.0))
+    bound = F.least(F.col("along") * F.col("lowest") + across * longest_brand, F.lit(1.0))
     bounds = (
         lookup(users, cells, "cell")
         .withColumn("along", dot("features", "direction", width))

@@ -1,51 +1,77 @@
 """k-means over the users' sparse share vectors.
 
 The segments' sums are a table with one row per brand, so neither the users nor the brands have to fit in
-one place, and an iteration touches only the ratings that exist.
+one place, and an iteration touches only the ratings that exist. A bounded sample of users suggests the first
+means; from then on every user takes part.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellrank.session import cached_by
+from dwellrank.functions.vectors import sparse_products
+from dwellrank.session import cached_by, inline_rows
 from dwellrank.sources.scratch import ScratchTable
 
-# The share of their time that makes a user a brand's fan when the first segments are formed.
-_FAN_SHARE = 0.3
+# A user nearer than this to their segment's mean is at the mean, up to rounding.
+_AT_MEAN = 1e-9
 
 
-def taste_segments(ratings: DataFrame, n_segments: int, tolerance: float = 0.02) -> DataFrame:
+def taste_segments(ratings: DataFrame, n_segments: int, tolerance: float = 0.02, n_sampled: int = 1500) -> DataFrame:
     """``(userid, segment, n_ratings, sq_distance)``, the last being the squared distance to the segment's mean.
 
-    Iteration ends when at most ``tolerance`` of the users are nearer to another segment's mean. The
-    segments returned are the ones so checked, and nothing is drawn at random.
+    Iteration ends when at most ``tolerance`` of the users are nearer to another segment's mean, and no segment
+    that could be filled is empty. The segments returned are the ones so checked, and nothing is drawn at random.
     """
     with cached_by(ratings, "userid") as by_user:
-        users = _measure(_first_segments(by_user, n_segments), n_segments)
-        while users.measures["n_moving"] > tolerance * users.measures["n_users"]:
-            moved = by_user.join(users.rows.selectExpr("userid", "nearest AS segment", "n_ratings"), "userid")
-            previous, users = users, _measure(moved, n_segments)
+        counted = by_user.withColumn("n_ratings", F.count("*").over(Window.partitionBy("userid")))
+        sampled = counted.join(F.broadcast(_segmented_sample(by_user, n_segments, n_sampled)), "userid")
+        users, next_segment = _measure(counted.withColumn("segment", F.lit(0)), sampled, n_segments), F.col("nearest")
+        while next_segment is not None:
+            members = by_user.join(users.rows.select("userid", next_segment.alias("segment"), "n_ratings"), "userid")
+            previous, users = users, _measure(members, members, n_segments)
             previous.discard()
+            unsettled = users.measures["n_moving"] > tolerance * users.measures["n_users"]
+            next_segment = F.col("nearest") if unsettled else _refilled(users, n_segments)
     return users.rows.select("userid", "segment", "n_ratings", "sq_distance")
 
 
-def _first_segments(ratings: DataFrame, n_segments: int) -> DataFrame:
-    """Start a segment from the fans of each of the brands that spread users most. The rest share segment 0."""
-    spread = ratings.groupBy("brand_cd").agg(F.expr("sum(staytime_ratio * staytime_ratio) AS spread"))
-    leaders = [row.brand_cd for row in spread.orderBy(F.desc("spread"), "brand_cd").take(n_segments - 1)]
-    user = Window.partitionBy("userid")
-    strongest = F.max(F.expr(f"if(place > 0 AND staytime_ratio >= {_FAN_SHARE}, struct(staytime_ratio, place), NULL)"))
-    return (
-        ratings.withColumn("place", F.array_position(F.lit(leaders).cast("array<string>"), F.col("brand_cd")))
-        .withColumn("segment", F.coalesce(strongest.over(user)["place"].cast("int"), F.lit(0)))
-        .withColumn("n_ratings", F.count("*").over(user))
-    )
+def _segmented_sample(ratings: DataFrame, n_segments: int, n_sampled: int) -> DataFrame:
+    """``(userid, segment)`` of a sample. Each segment forms around the user who most lowers the distances so far."""
+    drawn = ratings.select("userid").distinct().orderBy(F.xxhash64("userid")).limit(n_sampled)
+    sample = ratings.join(F.broadcast(drawn), "userid").toArrow()
+    sample = sample.sort_by([("userid", "ascending"), ("brand_cd", "ascending")])
+    rows = []
+    if len(sample):
+        users, brands = (sample[name].combine_chunks().dictionary_encode() for name in ("userid", "brand_cd"))
+        products = sparse_products(*map(np.asarray, (users.indices, brands.indices, sample["staytime_ratio"])))
+        distances = products.diagonal()[:, None] + products.diagonal() - 2 * products
+        founders, nearest = [], np.full(len(distances), np.inf)
+        for _ in range(n_segments):
+            founders.append(np.minimum(distances, nearest).sum(axis=1).argmin())
+            nearest = np.minimum(nearest, distances[founders[-1]])
+        rows = list(zip(users.dictionary.to_pylist(), distances[founders].argmin(axis=0).tolist(), strict=True))
+    return inline_rows(ratings.sparkSession, "userid string, segment int", rows)
+
+
+def _refilled(users: ScratchTable, n_segments: int) -> Column | None:
+    """The segments after the worst-fitting tastes have each been given an empty one; None if that changes nothing."""
+    empty = sorted(set(range(n_segments)) - set(users.measures["filled"]))
+    misfits = users.rows.where(F.col("sq_distance") > _AT_MEAN).groupBy("taste")
+    worst = misfits.agg(F.expr("float(max(sq_distance)) AS misfit")).orderBy(F.desc("misfit"), "taste").take(len(empty))
+    segment = F.col("segment")
+    for row, vacant in zip(worst, empty, strict=False):
+        segment = F.when(F.col("taste") == row.taste, vacant).otherwise(segment)
+    return segment if worst else None
 
 
-def _measure(members: DataFrame, n_segments: int) -> ScratchTable:
-    """From ratings with their user's ``segment``: each user's ``sq_distance`` and ``nearest`` segment."""
+def _measure(ratings: DataFrame, members: DataFrame, n_segments: int) -> ScratchTable:
+    """Each user's ``sq_distance`` and ``nearest`` segment, by the means of ``members``.
+
+    Both are ratings with their user's ``segment`` and ``n_ratings``. Users with equal vectors have the same ``taste``.
+    """
     segments = range(n_segments)
     # A user's ratings add 1 / n_ratings each, which counts the users in the same pass as the sums.
     sums = ScratchTable(
@@ -61,19 +87,24 @@ def _measure(members: DataFrame, n_segments: int) -> ScratchTable:
         size, square = sums.measures[f"size_{segment}"], sums.measures[f"square_{segment}"]
         if not size:
             return "double('infinity')"
-        cross_terms = f"sum(staytime_ratio * (staytime_ratio - 2 * sum_{segment} / {size!r}D))"
+        cross_terms = f"sum(staytime_ratio * (staytime_ratio - 2 * coalesce(sum_{segment}, 0) / {size!r}D))"
         return f"greatest({cross_terms} + {square / size**2!r}D, 0D)"
 
     # Comparing at single precision keeps the order of summation from deciding between equally near means.
     nearest = "if(coarse[segment] = array_min(coarse), segment, int(array_position(coarse, array_min(coarse))) - 1)"
     users = ScratchTable(
-        members.join(sums.rows, "brand_cd")
+        ratings.join(sums.rows, "brand_cd", "left")
         .groupBy("userid", "segment", "n_ratings")
-        .agg(F.expr(f"array({', '.join(map(distance_to, segments))}) AS distances"))
+        .agg(
+            F.expr(f"array({', '.join(map(distance_to, segments))}) AS distances"),
+            F.bit_xor(F.xxhash64("brand_cd", "staytime_ratio")).alias("taste"),
+        )
         .withColumn("coarse", F.col("distances").cast("array<float>"))
-        .selectExpr("userid", "segment", "n_ratings", "distances[segment] AS sq_distance", f"{nearest} AS nearest"),
+        .withColumns({"sq_distance": F.expr("distances[segment]"), "nearest": F.expr(nearest)})
+        .drop("distances", "coarse"),
         n_users=F.count("*"),
         n_moving=F.expr("count_if(nearest <> segment)"),
+        filled=F.collect_set("segment"),
     )
     sums.discard()
     return users
