@@ -17,5 +17,17 @@ class UnusableModelError(DwellrankError):
     """A model path holds no finished model, or one whose files are incomplete."""
 
 
+class NotConvergedError(DwellrankError):
+    """A solver gave up before its result was optimal."""
+
+
+class TableLayoutError(DwellrankError):
+    """An existing table cannot be switched over to rows of another layout or format in one step."""
+
+
+class IncompletePublicationError(DwellrankError):
+    """A path holds no published lists, or some of their files are missing."""
+
+
 class NoSharedFolderError(DwellrankError):
     """A cluster session names no shared folder for intermediate tables."""

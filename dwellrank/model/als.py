@@ -1,45 +1,37 @@
-"""The same model fitted by MLlib's alternating least squares, as a second opinion on the training.
+"""The same model fitted by alternating least squares, as a second opinion on the training.
 
-MLlib scales its penalty by each id's number of ratings, so it lowers the same loss. It needs fewer passes,
-but shuffles in each, works in single precision and fails beyond 2**31 users or brands.
+Each half-step solves one side exactly against the other, so it needs fewer passes than the multiplicative updates,
+but it shuffles the ratings in each. The normal equations of a popular brand are summed in parts by many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dwellrank.model.factors import BRAND_SIDE, USER_SIDE, FactorModel, ModelSize
+from dwellrank.model.fold_in import least_squares
 from dwellrank.model.problem import Problem
-from dwellrank.operators.ranking import with_numbers
-from dwellrank.session import task_count
+from dwellrank.model.search import Vectors
 from dwellrank.settings import ModelParams
-from dwellrank.sources.scratch import ScratchTable, materialize
+from dwellrank.sources.scratch import ScratchTable, scratch_scope
 
 
+@scratch_scope()
 def fit_als(ratings: DataFrame, params: ModelParams) -> FactorModel:
-    """Fit non-negative factors to a stored, non-empty table of ratings with ``params.n_epochs`` alternations."""
-    n_blocks = task_count(ratings.sparkSession, ratings.count(), fewest=25_000, most=20_000_000)
-    users, brands = (
-        materialize(with_numbers(Problem(ratings).vocabulary(side), "id", n_blocks)) for side in (USER_SIDE, BRAND_SIDE)
-    )
-    numbered = ratings.join(users.selectExpr("id AS userid", "number AS user"), "userid")
-    numbered = numbered.join(brands.selectExpr("id AS brand_cd", "number AS item"), "brand_cd")
-    fitted = ALS(
-        rank=params.n_factors,
-        maxIter=params.n_epochs,
-        regParam=params.penalty,
-        seed=params.seed,
-        nonnegative=True,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        ratingCol="staytime_ratio",
-    ).fit(numbered)
-
-    def named(side: str, ids: DataFrame, weights: DataFrame) -> DataFrame:
-        joined = ids.join(weights.withColumnRenamed("id", "number"), "number")
-        return joined.selectExpr(f"'{side}' AS side", "id", "n_ratings", "cast(features AS array<double>)")
-
-    factors = named(USER_SIDE, users, fitted.userFactors).unionByName(named(BRAND_SIDE, brands, fitted.itemFactors))
-    table = ScratchTable(factors, **ModelSize.measures())
-    return FactorModel(table.rows, params, ModelSize(**table.measures))
+    """Fit non-negative factors to a stored table of ratings with ``params.n_epochs`` alternations."""
+
+    def solved(key: str, partners: ScratchTable, partner_key: str) -> DataFrame:
+        return least_squares(ratings, key, Vectors(partners.rows, partner_key, partners.measures["n"]), params.penalty)
+
+    problem = Problem(ratings, params)
+    start = problem.at_start(problem.vocabulary(BRAND_SIDE), BRAND_SIDE)
+    brands = ScratchTable(start.selectExpr("id AS brand_cd", "n_ratings AS n_shares", "features"), n=F.count("*"))
+    users = ScratchTable(solved("userid", brands, "brand_cd"), n=F.count("*"))
+    for _ in range(params.n_epochs):
+        brands.replace(solved("brand_cd", users, "userid"), n=F.count("*"))
+        users.replace(solved("userid", brands, "brand_cd"), n=F.count("*"))
+
+    factors = users.rows.select(F.lit(USER_SIDE), "*").union(brands.rows.select(F.lit(BRAND_SIDE), "*"))
+    table = ScratchTable(factors.toDF("side", "id", "n_ratings", "features"), **ModelSize.measures())
+    return FactorModel(table.as_result(), params, ModelSize(**table.measures))

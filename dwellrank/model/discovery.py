@@ -1,78 +1,80 @@
 """Which brands a user is likely to view for the first time.
 
-The factor model learns only from rated pairs. It says how much time a brand would get once viewed, not
-whether it will be. For that, who views what matters, so this is an item-based neighborhood model
-(Deshpande and Karypis, "Item-Based Top-N Recommendation Algorithms", 2004).
+The factor model learns only from rated pairs. It says how much time a brand would get once viewed, not whether it
+will be. For that, who views what matters: each of a user's brands votes for all others by how much their audiences
+overlap. The brand-by-brand table of those votes is never formed. Its strongest directions are found by subspace
+iteration over all ratings (Halko, Martinsson and Tropp, "Finding Structure with Randomness", 2011), after which a
+user's votes for a brand are one short dot product.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellrank.model.factors import ModelSize
+from dwellrank.functions.vectors import from_matrix, to_matrix, vector_sum
 from dwellrank.model.search import Exclusions, Vectors, best_matches
-from dwellrank.operators.overlap import audience_overlaps, in_both_directions
-from dwellrank.operators.ranking import best_brands, top_k
-from dwellrank.session import task_count
+from dwellrank.operators.ranking import best_brands
+from dwellrank.operators.skew import lookup
 from dwellrank.settings import LIST_LENGTH
-from dwellrank.sources.scratch import ScratchTable, materialize
-
-# Votes are whole multiples of one over this number, so their sums do not depend on the order of addition.
-_VOTE_STEPS = 2**30
+from dwellrank.sources.scratch import ScratchTable
 
+# Popularity counts just enough to order the brands that get no votes.
+_POPULARITY_WEIGHT = 1e-9
 
-def discover_brands(ratings: DataFrame, k: int = LIST_LENGTH, n_neighbors: int = 30) -> DataFrame:
-    """``(userid, list_pos, brand_cd, score)``: each rated user's ``k`` likeliest brands without a rating.
 
-    Each of a user's brands votes for its ``n_neighbors`` most similar ones with the cosine of their
-    audiences. Where that leaves a list short, all other brands follow by popularity, with negative scores.
-    """
+def discover_brands(ratings: DataFrame, k: int = LIST_LENGTH, n_factors: int = 24, n_passes: int = 4) -> DataFrame:
+    """``(userid, list_pos, brand_cd, score)``: each rated user's ``k`` likeliest brands without a rating."""
     rated = ratings.select("userid", "brand_cd")
-    size = ModelSize(*rated.agg(F.count_distinct("userid"), F.count_distinct("brand_cd"), F.count("*")).first())
-    n_tasks = task_count(rated.sparkSession, size.n_ratings * n_neighbors, fewest=250_000, most=20_000_000)
-    votes = (
-        rated.repartition(n_tasks, "userid")
-        .join(_ballots(rated, n_neighbors), "brand_cd")
-        .groupBy("userid", "other_cd")
-        .agg(F.sum("vote").alias("votes"), F.expr("bool_or(brand_cd = other_cd) AS is_rated"))
-        .where("NOT is_rated")
-        .selectExpr("userid", "other_cd AS brand_cd", f"votes / {_VOTE_STEPS} AS score")
+    start = F.expr(f"transform(sequence(1, {n_factors:d}), factor -> xxhash64(brand_cd, factor) / {2.0**63}D)")
+    brands = ScratchTable(
+        rated.groupBy("brand_cd").agg(F.count("*").alias("n_users")).withColumn("features", start),
+        n_brands=F.count("*"),
+        n_ratings=F.expr("coalesce(sum(n_users), 0)"),
     )
-    voted = ScratchTable(best_brands(votes, k), n_full=F.expr(f"count_if(list_pos = {k:d})"))
-    lists, n_short = voted.rows, size.n_users - voted.measures["n_full"]
-    if n_short:
-        full = lists.where(f"list_pos = {k:d}").select("userid")
-        popular = _most_rated_others(rated, rated.join(full, "userid", "left_anti"), replace(size, n_users=n_short), k)
-        scores = lists.join(full, "userid", "left_anti").drop("list_pos").unionByName(popular)
-        filled = best_brands(scores.groupBy("userid", "brand_cd").agg(F.max("score").alias("score")), k)
-        lists = lists.join(full, "userid", "left_semi").unionByName(filled)
-    return lists.select("userid", "list_pos", "brand_cd", "score")
-
+    n_brands, n_ratings = brands.measures["n_brands"], brands.measures["n_ratings"]
+    users = None
+    for _ in range(n_passes):
+        basis = brands.rows.withColumn("features", _orthonormal(brands.rows, n_factors))
+        # A shared viewer counts less for a brand with a large audience, and the more brands they have viewed.
+        profiles = lookup(rated, basis, "brand_cd").groupBy("userid").agg(
+            F.count("*").alias("n_brands"),
+            vector_sum("features", n_factors).alias("features"),
+            vector_sum("features", n_factors, "1 / sqrt(n_users)").alias("damped"),
+        )
+        earlier, users = users, ScratchTable(profiles, n_users=F.count("*"))
+        votes = rated.join(users.rows, "userid").groupBy("brand_cd").agg(
+            F.count("*").alias("n_users"), vector_sum("damped", n_factors, "1 / n_brands").alias("features")
+        )
+        brands.replace(votes.withColumn("features", F.expr("transform(features, vote -> vote / sqrt(n_users))")))
+        if earlier:
+            earlier.discard()
 
-def _most_rated_others(rated: DataFrame, own: DataFrame, size: ModelSize, k: int) -> DataFrame:
-    """For the users of ``own``, the most rated brands outside their own, scored ``-1 / number of ratings``.
-
-    A user may have rated any number of the leading brands, so no fixed list would do. This is the search for
-    the largest dot products in one dimension.
-    """
-    users = own.select("userid").distinct().withColumn("features", F.array(F.lit(1.0)))
-    brands = rated.groupBy("brand_cd").agg(F.array(-1 / F.count("*")).alias("features"))
-    return best_matches(
-        Vectors(users, "userid", size.n_users),
-        Vectors(brands, "brand_cd", size.n_brands),
+    seekers = users.rows.withColumn("features", F.array_append("features", _POPULARITY_WEIGHT))
+    candidates = brands.rows.withColumn("features", F.array_append("features", F.log("n_users")))
+    scores = best_matches(
+        Vectors(seekers, "userid", users.measures["n_users"]),
+        Vectors(candidates, "brand_cd", n_brands),
         k,
-        Exclusions(own, size.n_ratings),
+        Exclusions(rated, n_ratings),
         clip=False,
     )
+    return best_brands(scores, k).select("userid", "list_pos", "brand_cd", "score")
+
+
+def _orthonormal(brands: DataFrame, width: int) -> Column:
+    """The ``features`` in an orthonormal basis of the same space. Only their width-by-width products are collected."""
+    entries = brands.select("features", F.posexplode("features").alias("factor", "weight"))
+    products = np.zeros((width, width))
+    for factor, sums in entries.groupBy("factor").agg(vector_sum("features", width, "weight")).collect():
+        products[factor] = sums
+    strengths, axes = np.linalg.eigh(products)
+    # With fewer brands than factors, some directions are mere rounding noise. Those become zero.
+    change = axes / np.sqrt(np.where(strengths > 1e-12 * strengths.max(), strengths, np.inf))
 
+    def in_basis(features: pa.Array) -> pa.Array:
+        return from_matrix(to_matrix(features) @ change)
 
-def _ballots(rated: DataFrame, n_neighbors: int) -> DataFrame:
-    """``(brand_cd, other_cd, vote)``. Every brand also names itself, which marks it as rated among the votes."""
-    cosine = "n_common / sqrt(double(n_users) * n_other_users)"
-    similar = in_both_directions(audience_overlaps(rated)).withColumn("vote", F.expr(f"ceil({cosine} * {_VOTE_STEPS})"))
-    neighbors = top_k(similar, ["brand_cd"], [F.desc("vote"), "other_cd"], n_neighbors)
-    itself = rated.select("brand_cd").distinct().selectExpr("brand_cd", "brand_cd AS other_cd", "0L AS vote")
-    return materialize(neighbors.select(itself.columns).unionByName(itself))
+    return F.arrow_udf(in_basis, "array<double>")("features")

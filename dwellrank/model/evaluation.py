@@ -71,8 +71,8 @@ def training_error(model: FactorModel, ratings: DataFrame) -> DataFrame:
     return terms.selectExpr("sum(error + cost) AS loss", "sqrt(avg(error)) AS rmse")
 
 
-def compare_solvers(ratings: DataFrame, params: ModelParams, n_alternations: int = 15) -> DataFrame:
-    """``(solver, n_epochs, loss, rmse)`` of the usual training and of MLlib's; no rows without ratings."""
+def compare_solvers(ratings: DataFrame, params: ModelParams, n_alternations: int = 8) -> DataFrame:
+    """``(solver, n_epochs, loss, rmse)`` of the usual training and of least squares; no rows without ratings."""
     results = inline_rows(ratings.sparkSession, "solver string, n_epochs int, loss double, rmse double", [])
     if ratings.isEmpty():
         return results

@@ -1,4 +1,4 @@
-"""Features for users outside the training set, solved against fixed brand features."""
+"""Solving one side's features against fixed features of the other, as for users outside the training set."""
 
 from __future__ import annotations
 
@@ -9,38 +9,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellrank.errors import NotConvergedError
 from dwellrank.functions.vectors import flat_values, from_matrix, list_lengths, to_matrix
 from dwellrank.model.factors import FactorModel
+from dwellrank.model.search import Vectors
 from dwellrank.operators.skew import lookup
 
+# A solution is optimal if no weight at zero has a slope above this part of the steepest slope at the start.
 _TOLERANCE = 1e-9
-_MAX_SWEEPS = 500
+# Keeps the equations solvable without any penalty, as a part of their trace.
+_LEAST_SHRINKAGE = 1e-12
+# The method takes about one step for each factor.
+_STEPS_PER_FACTOR = 50
+_FAN_IN = 256
 
 
 def fold_in(model: FactorModel, shares: DataFrame, brands_per_group: int = 8192) -> DataFrame:
     """``(userid, n_shares, features)``: the non-negative features with the least training loss on ``shares``.
 
-    Shares in brands that the model does not know are ignored. With the brands fixed each user is a
-    small least-squares problem whose normal equations are sums over the user's shares. They are summed
-    over about ``brands_per_group`` brands at a time, which bounds what a task holds for any one user.
+    Shares in brands that the model does not know are ignored.
     """
-    n_groups = math.ceil(max(1, model.size.n_brands) / brands_per_group)
+    brands = Vectors(model.brands, "brand_cd", model.size.n_brands)
+    return least_squares(shares, "userid", brands, model.params.penalty, brands_per_group)
+
+
+def least_squares(shares: DataFrame, key: str, partners: Vectors, penalty: float, per_group: int = 8192) -> DataFrame:
+    """``(key, n_shares, features)`` with the least loss, given the features of the other side of the shares.
+
+    Each key is a small least-squares problem whose normal equations are sums over its shares. They are summed over
+    about ``per_group`` partners at a time and then in a tree, which bounds what a task holds for any one key.
+    """
+    n_groups = math.ceil(max(1, partners.n_rows) / per_group)
     equations_of, solution_of = (F.arrow_udf(function, "array<double>") for function in (_normal_equations, _solve))
-    users = (
-        lookup(shares, model.brands, "brand_cd")
-        .groupBy("userid", F.pmod(F.xxhash64("brand_cd"), F.lit(n_groups)))
+    sums = (
+        lookup(shares, partners.rows.select(partners.key, "features"), partners.key)
+        .groupBy(key, F.pmod(F.xxhash64(partners.key), F.lit(n_groups)).alias("part"))
         .agg(F.count("*").alias("n_shares"), F.expr("collect_list(array_append(features, staytime_ratio)) AS terms"))
-        .select("userid", "n_shares", equations_of("terms").alias("equations"))
+        .select(key, "part", "n_shares", equations_of("terms").alias("equations"))
     )
-    if n_groups > 1:
-        added = "reduce(parts, array_repeat(0D, size(parts[0])), (sum, part) -> zip_with(sum, part, (a, b) -> a + b))"
-        users = (
-            users.groupBy("userid")
+    added = "reduce(parts, array_repeat(0D, size(parts[0])), (sum, one) -> zip_with(sum, one, (a, b) -> a + b))"
+    while n_groups > 1:
+        n_groups = math.ceil(n_groups / _FAN_IN)
+        sums = (
+            sums.groupBy(key, (F.col("part") % n_groups).alias("part"))
             .agg(F.sum("n_shares").alias("n_shares"), F.collect_list("equations").alias("parts"))
             .withColumn("equations", F.expr(added))
         )
-    shrinkage = F.col("n_shares") * float(model.params.penalty)
-    return users.select("userid", "n_shares", solution_of("equations", shrinkage).alias("features"))
+    shrinkage = F.col("n_shares") * float(penalty)
+    return sums.select(key, "n_shares", solution_of("equations", shrinkage).alias("features"))
 
 
 def _normal_equations(terms: pa.Array) -> pa.Array:
@@ -57,18 +73,32 @@ def _normal_equations(terms: pa.Array) -> pa.Array:
 
 
 def _solve(equations: pa.Array, shrinkage: pa.Array) -> pa.Array:
-    """Non-negative ridge solutions by coordinate descent, for all users of a batch at once."""
+    """Non-negative ridge solutions by the active-set method of Lawson and Hanson, for a whole batch at once."""
     flat = to_matrix(equations)
     width = math.isqrt(flat.shape[1])
-    system = flat.T.reshape(width, width + 1, -1).copy()
-    gram, target = system[:, :-1], system[:, -1]
-    gram[np.arange(width), np.arange(width)] += shrinkage.to_numpy() + np.finfo(float).tiny
-    weights = np.zeros_like(target)
-    for _ in range(_MAX_SWEEPS):
-        before = weights.copy()
-        for factor in range(width):
-            shortfall = target[factor] - np.einsum("fu,fu->u", gram[factor], weights)
-            weights[factor] = np.maximum(weights[factor] + shortfall / gram[factor, factor], 0.0)
-        if np.allclose(weights, before, rtol=_TOLERANCE, atol=_TOLERANCE):
-            break
-    return from_matrix(weights.T)
+    system, identity = flat.reshape(-1, width, width + 1), np.eye(width)
+    ridge = np.maximum(shrinkage.to_numpy(), _LEAST_SHRINKAGE * np.trace(system, axis1=1, axis2=2))
+    gram, target = system[:, :, :-1] + ridge[:, None, None] * identity, system[:, :, -1]
+
+    solutions, waiting = np.zeros_like(target), np.arange(len(target))
+    weights, free = np.zeros_like(target), np.zeros(target.shape, bool)
+    for _ in range(_STEPS_PER_FACTOR * width):
+        # Move towards the best free weights until the first of them reaches zero, where it is held.
+        among_free = np.where(free[:, :, None] & free[:, None, :], gram, identity)
+        best = np.linalg.solve(among_free, (target * free)[:, :, None])[:, :, 0]
+        room = np.divide(weights, weights - best, out=np.ones_like(best), where=best < 0)
+        step = room.min(axis=1, keepdims=True)
+        free &= (best >= 0) | (room > step)
+        weights = np.maximum(weights + step * (best - weights), 0.0) * free
+        # Where that is reached, release the held weight that lowers the loss fastest.
+        reached = (best >= 0).all(axis=1)
+        slopes = np.where(free, 0.0, target - np.einsum("uij,uj->ui", gram, weights))
+        improvable = slopes.max(axis=1) > _TOLERANCE * np.abs(target).max(axis=1)
+        free[np.arange(len(free)), slopes.argmax(axis=1)] |= reached & improvable
+
+        solutions[waiting] = weights
+        unsolved = improvable | ~reached
+        if not unsolved.any():
+            return from_matrix(solutions)
+        waiting, gram, target, weights, free = (part[unsolved] for part in (waiting, gram, target, weights, free))
+    raise NotConvergedError(f"{len(waiting)} least-squares problems did not reach their optimum")
