@@ -7,7 +7,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellrank.functions.scores import round_score
 from dwellrank.functions.vectors import dot, scaled, with_direction
 from dwellrank.model.factors import BRAND_SIDE, FACTOR_COLUMNS, USER_SIDE, FactorModel
 from dwellrank.model.search import Exclusions, Vectors, best_matches
@@ -29,9 +28,8 @@ def rank_brands(
     by = model.by
     affinity = user_affinity(ratings, restricted, by).drop("n_ratings")
     users, brands = _sides(model, affinity, restricted) if refill else _sides(model)
-    estimated = best_matches(users, brands, k, Exclusions(ratings, model.size.n_ratings), by, rounded=True)
-    observed = ratings.select(*by, "userid", "brand_cd", round_score("staytime_ratio").alias("score"))
-    scores = observed.withColumn("observed", F.lit(True)).unionByName(estimated.withColumn("observed", F.lit(False)))
+    own = Exclusions(ratings, model.size.n_ratings, score="staytime_ratio")
+    scores = best_matches(users, brands, k, own, by, rounded=True)
     ranked = flag(best_brands(scores, k, by).join(affinity, ["userid", *by]), restricted, "restricted")
     hidden = "restricted AND NOT has_affinity AS hidden"
     return ranked.selectExpr(*by, "userid", "list_pos", "brand_cd", "score", "observed", hidden)

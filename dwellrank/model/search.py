@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from dwellrank.functions.scores import SCORE_STEPS
-from dwellrank.functions.vectors import best_columns, to_matrix
+from dwellrank.functions.vectors import best_columns, flat_values, list_lengths, to_matrix
 from dwellrank.session import task_count
 
 BLOCK_ROWS_KEY = "spark.dwellrank.searchBlockRows"
@@ -49,10 +49,14 @@ class Vectors:
 
 @dataclass(frozen=True)
 class Exclusions:
-    """Up to ``n_rows`` pairs of keys, named as in the two ``Vectors``, that are never matched."""
+    """Up to ``n_rows`` pairs of keys, named as in the two ``Vectors``, that are never matched.
+
+    With a ``score`` column, the pairs compete with that score instead of their dot product.
+    """
 
     rows: DataFrame
     n_rows: int
+    score: str = ""
 
 
 def best_matches(
@@ -69,7 +73,8 @@ def best_matches(
 
     A seeker gets ``k`` rows per block of candidates; ``top_k`` makes the final cut. Only rows of the same
     ``by`` group meet. ``clip`` limits scores to [0, 1]. ``rounded`` rounds them like ``round_score`` before
-    they are compared. Ties go to the smallest candidate key.
+    they are compared. Ties go to the smallest candidate key. If the exclusions bring scores, a further column
+    ``observed`` marks them.
     """
     n_seeker_blocks, n_candidate_blocks = _grid(seekers, candidates, exclusions)
     seeker_block = f"pmod(xxhash64(seeker), {n_seeker_blocks}) AS seeker_block"
@@ -79,9 +84,9 @@ def best_matches(
         _copies(candidates, by, "candidate", n_seeker_blocks, "seeker_block").selectExpr("*", candidate_block),
     ]
     if exclusions is not None:
-        pairs = exclusions.rows.selectExpr(*by, f"{seekers.key} AS seeker", f"{candidates.key} AS candidate")
-        # Empty rather than null features, because long runs of null arrays are slow to convert to Arrow.
-        parts.append(pairs.selectExpr("*", seeker_block, candidate_block, "array() AS features"))
+        keys = (f"{seekers.key} AS seeker", f"{candidates.key} AS candidate")
+        pairs = exclusions.rows.selectExpr(*by, *keys, f"array({exclusions.score}) AS features")
+        parts.append(pairs.selectExpr("*", seeker_block, candidate_block))
     rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
     def search(tile: pa.Table) -> pa.Table:
@@ -89,14 +94,15 @@ def best_matches(
 
     n_tiles = n_seeker_blocks * n_candidate_blocks
     tile_number = f"int(seeker_block * {n_candidate_blocks} + candidate_block) AS tile"
-    schema = rows.selectExpr(*by, "seeker", "candidate", "0D AS score").schema.toNullable()
-    return (
+    schema = rows.selectExpr(*by, "seeker", "candidate", "0D AS score", "false AS observed").schema.toNullable()
+    matches = (
         rows.selectExpr(tile_number, *by, "seeker", "candidate", "features", "barred")
         .repartitionById(min(n_tiles, _MAX_TASKS), "tile")
         .groupBy("tile", *by)
         .applyInArrow(search, schema)
-        .toDF(*by, seekers.key, candidates.key, "score")
+        .toDF(*by, seekers.key, candidates.key, "score", "observed")
     )
+    return matches if exclusions and exclusions.score else matches.drop("observed")
 
 
 def _copies(side: Vectors, by: Sequence[str], role: str, n_copies: int, numbered_in: str) -> DataFrame:
@@ -123,12 +129,12 @@ def _grid(seekers: Vectors, candidates: Vectors, exclusions: Exclusions | None)
 
 
 def _search_tile(tile: pa.Table, by: Sequence[str], k: int, clip: bool, rounded: bool) -> pa.Table:
-    """A tile's rows name a seeker or a candidate with its features, or both to exclude that pair."""
+    """A tile's rows name a seeker or a candidate with its features, or both to exclude or score that pair."""
     is_seeker, is_candidate = pc.is_null(tile["candidate"]), pc.is_null(tile["seeker"])
     seekers, candidates = tile.filter(is_seeker), tile.filter(is_candidate).sort_by("candidate")
-    found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
+    found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0), np.empty(0, bool))]
     if len(seekers) and len(candidates):
-        excluded = _excluded_cells(tile.filter(pc.invert(pc.or_(is_seeker, is_candidate))), seekers, candidates)
+        cells, given = _given_scores(tile.filter(pc.invert(pc.or_(is_seeker, is_candidate))), seekers, candidates)
         barred_rows, barred_columns = seekers["barred"].to_numpy(), candidates["barred"].to_numpy()
         seeker_matrix, candidate_matrix = to_matrix(seekers["features"]), to_matrix(candidates["features"])
 
@@ -137,22 +143,28 @@ def _search_tile(tile: pa.Table, by: Sequence[str], k: int, clip: bool, rounded:
             scores = seeker_matrix[first : first + chunk] @ candidate_matrix.T
             if clip:
                 np.clip(scores, 0.0, 1.0, out=scores)
+            offset = first * len(candidates)
+            low, high = np.searchsorted(cells, [offset, offset + scores.size])
+            scores.flat[cells[low:high] - offset] = given[low:high]
             if rounded:
                 scores = np.rint(scores * SCORE_STEPS) / SCORE_STEPS
-            offset = first * len(candidates)
-            low, high = np.searchsorted(excluded, [offset, offset + scores.size])
-            scores.flat[excluded[low:high] - offset] = -np.inf
             scores[np.ix_(barred_rows[first : first + chunk], barred_columns)] = -np.inf
             row, column, score = best_columns(scores, k, above=-np.inf)
-            found.append((first + row, column, score))
+            observed = np.isin(offset + row * len(candidates) + column, cells[low:high], kind="table")
+            found.append((first + row, column, score, observed))
 
-    row, column, score = map(np.concatenate, zip(*found))
-    matches = seekers.select([*by, "seeker"]).take(row)
-    return matches.append_column("candidate", candidates["candidate"].take(column)).append_column("score", [score])
+    row, column, score, observed = map(np.concatenate, zip(*found))
+    matches = seekers.select([*by, "seeker"]).take(row).append_column("candidate", candidates["candidate"].take(column))
+    return matches.append_column("score", [score]).append_column("observed", [observed])
 
 
-def _excluded_cells(pairs: pa.Table, seekers: pa.Table, candidates: pa.Table) -> np.ndarray:
-    """The sorted positions of the pairs in the tile's flattened score matrix."""
+def _given_scores(pairs: pa.Table, seekers: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted positions of the pairs in the tile's flattened score matrix, and the scores that they bring."""
     row = pc.index_in(pairs["seeker"], seekers["seeker"]).fill_null(-1).to_numpy().astype(np.int64)
     column = pc.index_in(pairs["candidate"], candidates["candidate"]).fill_null(-1).to_numpy()
-    return np.sort((row * len(candidates) + column)[(row >= 0) & (column >= 0)])
+    scores = np.full(len(pairs), -np.inf)
+    scores[list_lengths(pairs["features"]) > 0] = flat_values(pairs["features"]).to_numpy()
+    in_tile = (row >= 0) & (column >= 0)
+    cells = (row * len(candidates) + column)[in_tile]
+    order = np.argsort(cells)
+    return cells[order], scores[in_tile][order]

@@ -2,15 +2,17 @@
 
 Joining the user-brand table with itself would emit a row for every pair of brands of every user, and
 millions for one shared device. Here brands are numbered in blocks, and the count matrix is cut into one
-tile per pair of blocks. A task adds its users into sparse counters for each tile, the counters of all
-tasks are summed stripe by stripe, and only pairs of brands that overlap enough ever become rows. A user
-who has seen every brand is spread over all tiles, and a popular brand over all tasks.
+tile per pair of blocks. A task adds its users into sparse counters for each tile, and the counters of all
+tasks are summed in stripes of whole matrix rows. Thresholds and rankings apply inside the stripe, so only the
+pairs that are returned ever become rows. A user who has seen every brand is spread over all tiles, and a
+popular brand over all tasks.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellrank.functions.vectors import flat_values, list_lengths
-from dwellrank.operators.ranking import top_k, with_numbers
 from dwellrank.operators.skew import lookup
-from dwellrank.session import task_count
+from dwellrank.session import inline_rows, task_count
 from dwellrank.settings import LIST_LENGTH
-from dwellrank.sources.scratch import materialize
+from dwellrank.sources.scratch import ScratchTable
 
-# A cell of the count matrix is one integer: the smaller brand number in the high half, the larger in the low.
+# A cell of the count matrix is one integer: the number of its row in the high half, that of its column in the low.
 _HALF_BITS = 32
 
 # A stripe is 2**5 consecutive rows of the matrix.
@@ -32,97 +33,121 @@ _STRIPE_BITS = 5
 
 # These bound a task's memory. Reaching them makes it work in more pieces and loses no count.
 _CELLS_PER_CHUNK = 4_000_000
-_MAX_COUNTERS = 16_000_000
+_MAX_COUNTERS = 8_000_000
 
-_JACCARD = "n_common / (n_users + n_other_users - n_common)"
+_STRIPE_PARTS = "stripe long, cells array<long>, counts array<long>, numbers array<long>, sizes array<long>"
+_OVERLAPS = "number long, other_number long, n_common long, jaccard double, list_pos int"
 
 _Counters = tuple[np.ndarray, np.ndarray]
 
 
-def audience_overlaps(pairs: DataFrame, min_common: int = 1, min_users: int = 1, block_size: int = 1024) -> DataFrame:
-    """``(brand_cd, other_cd, n_common, n_users, n_other_users)``, once per unordered pair of brands.
+def audience_overlaps(
+    pairs: DataFrame,
+    min_common: int = 1,
+    min_users: int = 1,
+    block_size: int = 1024,
+    *,
+    min_jaccard: float = 0.0,
+    k: int | None = None,
+) -> DataFrame:
+    """``(brand_cd, other_cd, n_users, n_other_users, n_common, jaccard, list_pos)``, seen from either brand.
 
-    ``pairs`` is a stored table of distinct ``(userid, brand_cd)``. A pair of brands is returned if both
-    have ``min_users`` users and ``min_common`` of them in common.
+    ``pairs`` is a stored table of distinct ``(userid, brand_cd)``. Both brands must have ``min_users`` users and reach
+    the other minimums together. ``list_pos`` ranks a brand's partners by ``jaccard``, and ``k`` keeps only the best.
     """
     brands, n_pairs = _numbered_brands(pairs, max(min_users, min_common), block_size)
     baskets = (
         lookup(pairs.select("userid", "brand_cd"), brands, "brand_cd")
         .repartition("userid")
         .groupBy("userid", "block")
-        .agg(F.collect_list("number").alias("numbers"))
+        .agg(F.collect_list(F.struct("number", "n_users")).alias("brands"))
+        .selectExpr("userid", "block", "brands.number AS numbers", "brands.n_users AS sizes")
     )
-    others = baskets.toDF("userid", "other_block", "other_numbers")
+    others = baskets.toDF("userid", "other_block", "other_numbers", "other_sizes")
     n_tasks = task_count(pairs.sparkSession, n_pairs, fewest=25_000, most=5_000_000)
     counts = (
         baskets.join(others, "userid")
         .where("block <= other_block")
         .repartition(n_tasks, "userid", "block", "other_block")
-        .selectExpr("numbers", "other_numbers", "block = other_block AS same_block")
-        .mapInArrow(_count_in_task, "stripe long, cells array<long>, counts array<long>")
+        .selectExpr("numbers", "sizes", "other_numbers", "other_sizes", "block = other_block AS same_block")
+        .mapInArrow(_count_in_task, _STRIPE_PARTS)
         .groupBy("stripe")
-        .applyInArrow(_stripe_summer(min_common), "number int, other_number int, n_common long")
+        .applyInArrow(_stripe_summer(min_common, min_jaccard, k or math.inf), _OVERLAPS)
     )
     one = brands.select("number", "brand_cd", "n_users")
     other = one.toDF("other_number", "other_cd", "n_other_users")
     named = lookup(lookup(counts, one, "number"), other, "other_number")
-    return named.select("brand_cd", "other_cd", "n_common", "n_users", "n_other_users")
+    return named.select("brand_cd", "other_cd", "n_users", "n_other_users", "n_common", "jaccard", "list_pos")
 
 
 def _numbered_brands(pairs: DataFrame, min_users: int, block_size: int) -> tuple[DataFrame, int]:
-    """``(brand_cd, n_users, block, number)`` of the large enough brands, and how many rows of ``pairs`` they have."""
+    """``(brand_cd, n_users, number, block)`` of the large enough brands, and how many rows of ``pairs`` they have."""
     sizes = pairs.groupBy("brand_cd").agg(F.count("*").alias("n_users")).where(F.col("n_users") >= min_users)
-    n_brands, n_pairs = sizes.agg(F.count("*"), F.sum("n_users")).first()
-    n_blocks = max(1, math.ceil(n_brands / block_size))
-    return materialize(with_numbers(sizes, "brand_cd", n_blocks)), n_pairs or 0
-
-
-def in_both_directions(overlaps: DataFrame) -> DataFrame:
-    """Each row of ``audience_overlaps`` as seen from either of its brands."""
-    return overlaps.selectExpr(
-        """stack(2, brand_cd, other_cd, n_users, n_other_users, other_cd, brand_cd, n_other_users, n_users)
-           AS (brand_cd, other_cd, n_users, n_other_users)""",
-        "n_common",
-    )
+    # In a sorted frame these ids are the partition's number in the high bits and the row's place in the low 33.
+    in_order = sizes.orderBy("brand_cd").withColumn("id", F.monotonically_increasing_id())
+    stored = ScratchTable(in_order.withColumn("part", F.shiftright("id", 33)), n_pairs=F.sum("n_users"))
+    parts = sorted(stored.rows.groupBy("part").count().collect())
+    firsts = zip((part for part, _ in parts), accumulate((size for _, size in parts), initial=0), strict=False)
+    numbered = stored.rows.join(inline_rows(pairs.sparkSession, "part long, first long", list(firsts)), "part")
+    numbered = numbered.selectExpr("brand_cd", "n_users", "first + id - shiftleft(part, 33) AS number")
+    return numbered.withColumn("block", F.expr(f"number div {block_size:d}")), stored.measures["n_pairs"] or 0
 
 
 def coviewed_brands(pairs: DataFrame, k: int = LIST_LENGTH, min_common: int = 2) -> DataFrame:
     """Each brand's ``k`` other brands with the highest Jaccard overlap of audiences."""
-    overlaps = in_both_directions(audience_overlaps(pairs, min_common)).withColumn("jaccard", F.expr(_JACCARD))
-    ranked = top_k(overlaps, ["brand_cd"], [F.desc("jaccard"), "other_cd"], k)
-    return ranked.select("brand_cd", "list_pos", "other_cd", "n_common", "jaccard")
+    return audience_overlaps(pairs, min_common, k=k).select("brand_cd", "list_pos", "other_cd", "n_common", "jaccard")
 
 
 def strong_overlaps(pairs: DataFrame, min_jaccard: float, min_users: int) -> DataFrame:
     """``(brand_a, brand_b, users_a, users_b, jaccard)`` of all brands of some size that overlap that much."""
-    fewest_common = max(1, math.floor(2 * min_users * min_jaccard / (1 + min_jaccard)))
-    overlaps = audience_overlaps(pairs, fewest_common, min_users).where(F.expr(_JACCARD) >= min_jaccard)
-    return in_both_directions(overlaps).where("brand_cd < other_cd").selectExpr(
-        "brand_cd AS brand_a",
-        "other_cd AS brand_b",
-        "n_users AS users_a",
-        "n_other_users AS users_b",
-        f"{_JACCARD} AS jaccard",
+    overlaps = audience_overlaps(pairs, min_users=min_users, min_jaccard=min_jaccard).where("brand_cd < other_cd")
+    return overlaps.selectExpr(
+        "brand_cd AS brand_a", "other_cd AS brand_b", "n_users AS users_a", "n_other_users AS users_b", "jaccard"
     )
 
 
+class _Sizes:
+    """The audience sizes of the brands that a task has come across, by their numbers."""
+
+    def __init__(self) -> None:
+        self.of = np.zeros(0, np.int64)
+
+    def note(self, batch: pa.RecordBatch, prefix: str = "") -> pa.RecordBatch:
+        numbers, sizes = (flat_values(batch[prefix + name]).to_numpy() for name in ("numbers", "sizes"))
+        self.of = np.pad(self.of, (0, max(0, numbers.max(initial=0) + 1 - len(self.of))))
+        self.of[numbers] = sizes
+        return batch
+
+
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the cells of a task's baskets, and hand the counters on with one row per stripe of the matrix."""
-    chunks = (np.unique(cells, return_counts=True) for batch in batches for cells in _cells(batch))
-    for cells, counts in _accumulate(chunks, _MAX_COUNTERS):
+    """Count the cells of a task's baskets, and hand both halves of the matrix on with one row per stripe."""
+    sizes = _Sizes()
+    noted = (sizes.note(sizes.note(batch), "other_") for batch in batches)
+    chunks = (np.unique(cells, return_counts=True) for batch in noted for cells in _cells(batch))
+    for upper, counts in _accumulate(chunks, _MAX_COUNTERS):
+        cells, counts = _merged([(upper, counts), (upper << _HALF_BITS | upper >> _HALF_BITS, counts)])
         stripes, starts = np.unique(cells >> (_HALF_BITS + _STRIPE_BITS), return_index=True)
-        offsets = np.append(starts, len(cells)).astype(np.int32)
-        lists = {"cells": pa.ListArray.from_arrays(offsets, cells), "counts": pa.ListArray.from_arrays(offsets, counts)}
-        yield pa.record_batch({"stripe": stripes, **lists})
+        by_stripe = np.split(cells, starts[1:])
+        named = [pa.array(np.concatenate(np.divmod(own, 2**_HALF_BITS))).unique().to_numpy() for own in by_stripe]
+        if len(stripes):
+            counters = {"stripe": stripes, "cells": by_stripe, "counts": np.split(counts, starts[1:])}
+            yield pa.record_batch(counters | {"numbers": named, "sizes": [sizes.of[numbers] for numbers in named]})
 
 
-def _stripe_summer(min_common: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _stripe_summer(min_common: int, min_jaccard: float, k: float) -> Callable[..., Iterator[pa.RecordBatch]]:
     def sum_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = ((flat_values(batch["cells"]).to_numpy(), flat_values(batch["counts"]).to_numpy()) for batch in batches)
+        sizes = _Sizes()
+        noted = map(sizes.note, batches)
+        parts = ((flat_values(batch["cells"]).to_numpy(), flat_values(batch["counts"]).to_numpy()) for batch in noted)
         for cells, counts in _accumulate(parts, math.inf):
-            number, other_number = np.divmod(cells[counts >= min_common], 2**_HALF_BITS)
-            numbers = {"number": number.astype(np.int32), "other_number": other_number.astype(np.int32)}
-            yield pa.record_batch({**numbers, "n_common": counts[counts >= min_common]})
+            number, other = np.divmod(cells, 2**_HALF_BITS)
+            jaccard = counts / (sizes.of[number] + sizes.of[other] - counts)
+            kept = np.flatnonzero((counts >= min_common) & (jaccard >= min_jaccard))
+            # The cells are in order and brands are numbered by name, so a stable sort breaks ties by name.
+            kept = kept[np.lexsort((-jaccard[kept], number[kept]))]
+            places = (np.arange(len(kept)) - np.searchsorted(number[kept], number[kept]) + 1).astype(np.int32)
+            found = pa.record_batch({"number": number, "other_number": other, "n_common": counts, "jaccard": jaccard})
+            yield found.take(kept[places <= k]).append_column("list_pos", pa.array(places[places <= k]))
 
     return sum_stripe
 

@@ -21,13 +21,6 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str],
     return rows.withColumn("list_pos", position).where(f"list_pos <= {k:d}")
 
 
-def with_numbers(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
-    """Give each distinct key a hashed ``block`` and a small unique ``number``, without sorting all keys in one task."""
-    in_blocks = rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(n_blocks)))
-    number = F.row_number().over(Window.partitionBy("block").orderBy(key)) * n_blocks + F.col("block")
-    return in_blocks.withColumn("number", number.cast("int"))
-
-
 def best_brands(scores: DataFrame, k: int = LIST_LENGTH, by: Sequence[str] = ()) -> DataFrame:
     """Each user's ``k`` highest ``score`` rows, ties to the smallest brand id."""
     return top_k(scores, ["userid", *by], [F.desc("score"), "brand_cd"], k)

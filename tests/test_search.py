@@ -62,7 +62,7 @@ def test_best_matches_with_ties_exclusions_and_bars(spark, set_conf, block_rows)
 
 
 @pytest.mark.parametrize("shortlist", [2, 12])
-def test_retrieval_with_full_caution_is_exact(ratings, shortlist):
+def test_retrieval_is_exact_with_any_shortlist(ratings, shortlist):
     params = ModelParams(n_factors=4, n_epochs=4)
     dense = DenseRatings(ROWS, params)
     expected = [
@@ -70,7 +70,7 @@ def test_retrieval_with_full_caution_is_exact(ratings, shortlist):
         for user, row in dense.row.items()
         for place, column in zip((1, 2, 3), (c for c in np.argsort(-dense.estimates[row]) if not dense.rated[row, c]))
     ]
-    assert_rows(retrieve_top_brands(fit(Problem(ratings, params)), ratings, 3, 1.0, shortlist), expected)
+    assert_rows(retrieve_top_brands(fit(Problem(ratings, params)), ratings, 3, shortlist), expected)
 
 
 @pytest.mark.parametrize(("block_size", "min_common", "min_users"), [(4, 1, 1), (7, 2, 15), (1000, 3, 1)])
@@ -83,7 +83,16 @@ def test_audience_overlaps(ratings, block_size, min_common, min_users):
         if common[a, b] >= min_common and min(common[a, a], common[b, b]) >= min_users
     ]
     found = overlap.audience_overlaps(ratings, min_common, min_users, block_size)
-    assert_rows(overlap.in_both_directions(found), expected)
+    assert_rows(found.drop("jaccard", "list_pos"), expected)
+
+    by_overlap = sorted((one, -n / (size + other_size - n), other) for one, other, size, other_size, n in expected)
+    best = [
+        (one, other, -loss, place)
+        for _, partners in itertools.groupby(by_overlap, key=lambda row: row[0])
+        for place, (one, loss, other) in zip((1, 2, 3), partners)
+    ]
+    cut = overlap.audience_overlaps(ratings, min_common, min_users, block_size, k=3)
+    assert_rows(cut.select("brand_cd", "other_cd", "jaccard", "list_pos"), best)
 
 
 def test_overlap_counters_are_complete_when_handed_on_early(monkeypatch):
@@ -91,33 +100,33 @@ def test_overlap_counters_are_complete_when_handed_on_early(monkeypatch):
     monkeypatch.setattr(overlap, "_MAX_COUNTERS", 50)
     draw = random.Random(2)
     baskets = [draw.sample(range(70), draw.randint(1, 9)) for _ in range(60)]
-    batch = pa.record_batch({"numbers": baskets, "other_numbers": baskets, "same_block": [True] * len(baskets)})
+    batch = pa.record_batch(dict.fromkeys(["numbers", "sizes", "other_numbers", "other_sizes"], baskets))
+    batch = batch.append_column("same_block", pa.array([True] * len(baskets)))
     outputs, counted = list(overlap._count_in_task(iter([batch[:25], batch[25:]]))), Counter()
     for row in pa.Table.from_batches(outputs).to_pylist():
         counted.update({divmod(cell, 2**32): count for cell, count in zip(row["cells"], row["counts"])})
     assert len(outputs) > 1
-    assert counted == Counter(pair for basket in baskets for pair in itertools.combinations(sorted(basket), 2))
+    assert counted == Counter(pair for basket in baskets for pair in itertools.permutations(basket, 2))
 
 
-@pytest.mark.parametrize("signature_length", [3, 32])
-def test_lookalikes_split_a_crowd_of_identical_users(spark, signature_length):
+def test_lookalikes_split_a_crowd_of_identical_users(spark):
     rows = ROWS + [(f"twin{number}", "0", 0.7) for number in range(200)] + [("loner", "niche", 1.0)]
     dense = DenseRatings(rows)
     directions = dense.values / np.linalg.norm(dense.values, axis=1, keepdims=True)
     cosines = directions @ directions.T - 2 * np.eye(len(directions))
     ratings = inline_rows(spark, RATINGS, rows)
-    found = lookalike_users(ratings, 3, block_size=30, signature_length=signature_length).collect()
+    found = lookalike_users(ratings, 3, block_size=30).collect()
     assert Counter(row.userid for row in found) == {user: 3 for user in dense.users if user != "loner"}
     assert all(math.isclose(row.cosine, cosines[dense.row[row.userid], dense.row[row.other_id]]) for row in found)
     assert sum(row.cosine for row in found) >= 0.97 * np.sort(cosines, axis=1)[:, -3:].sum()
 
 
 def test_discovery_falls_back_on_popularity(spark):
-    viewed = {"u1": "AB", "u2": "A", "u3": "C", "u4": "D", "u5": "D", "u6": "D"}
+    viewed = {"u1": "AB", "u2": "A", "u3": "C", "u4": "AB", **dict.fromkeys(["u5", "u6", "u7", "u8"], "D")}
     ratings = inline_rows(spark, RATINGS, [(user, brand, 0.5) for user, brands in viewed.items() for brand in brands])
     rows = sorted(discover_brands(ratings, 2).collect())
     lists = {user: "".join(row.brand_cd for row in rows if row.userid == user) for user in viewed}
-    assert lists == {"u1": "DC", "u2": "BD", "u3": "DA", "u4": "AB", "u5": "AB", "u6": "AB"}
+    assert lists == {"u1": "DC", "u2": "BD", "u3": "DA", "u4": "DC", **dict.fromkeys(["u5", "u6", "u7", "u8"], "AB")}
 
 
 def test_equal_users_share_a_segment(spark):
