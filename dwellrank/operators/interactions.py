@@ -33,28 +33,26 @@ def item_brand_counts(products: DataFrame) -> DataFrame:
 class Lookups:
     """The two tables that turn views into interactions, each derived from the shop on first use.
 
-    ``count_once`` keeps repeated memberships from multiplying views. ``stored`` computes the tables once, for
-    jobs that join them again and again, and lets Spark see their true size before it shuffles any view.
+    ``count_once`` keeps repeated memberships from multiplying views. ``stored`` computes the tables right away and
+    once, for jobs that join them again and again, and lets Spark see their true size before it shuffles any view.
     """
 
     def __init__(self, shop: Shop, *, count_once: bool = False, stored: bool = False) -> None:
         self._shop = shop
         self._count_once = count_once
-        self._stored = stored
+        if stored:
+            self.brands, self.devices = materialize(self.brands), materialize(self.devices)
 
     @cached_property
     def brands(self) -> DataFrame:
         """``(prd_id, brand_cd)``"""
-        return self._kept(item_brands(self._shop.products))
+        return item_brands(self._shop.products)
 
     @cached_property
     def devices(self) -> DataFrame:
         """``(userid, n_matches)``"""
         multiplier = "1L AS n_matches" if self._count_once else "n_matches"
-        return self._kept(member_devices(self._shop).selectExpr("userid", multiplier))
-
-    def _kept(self, table: DataFrame) -> DataFrame:
-        return materialize(table) if self._stored else table
+        return member_devices(self._shop).selectExpr("userid", multiplier)
 
 
 def with_brand(events: DataFrame, lookups: Lookups, item: str = "itemid") -> DataFrame:

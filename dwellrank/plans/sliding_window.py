@@ -13,6 +13,8 @@ from dwellrank.operators.skew import lookup
 from dwellrank.settings import DateWindow, day_label
 from dwellrank.sources.files import Location
 from dwellrank.sources.keyed_table import KeyedTable
+from dwellrank.sources.probing import Probe
+from dwellrank.sources.scratch import scratch_scope
 from dwellrank.sources.shop import Shop
 
 _KEYS = ("userid", "brand_cd")
@@ -51,6 +53,7 @@ class SlidingTotals:
         self.days = days
         self._table = KeyedTable(folder, _COLUMNS, _KEYS)
 
+    @scratch_scope()
     def move_to(self, target: date) -> DataFrame:
         """Bring the table to a target and return what that changed. A target reached before is not applied again.
 
@@ -85,8 +88,9 @@ class SlidingTotals:
             .agg(F.expr("sum(sign * n_events) AS more_events"), F.expr("sum(sign * stay) AS more_stay"))
             .where("more_events <> 0 OR more_stay <> 0")
         )
-        stored = self.read().toDF(*_KEYS, "old_events", "old_stay")
-        return lookup(difference, stored, _KEYS, "left", match_nulls=True).withColumns(
+        probe = Probe(difference, _KEYS)
+        stored = self._table.rows_for(probe).selectExpr(*_KEYS, "n_events AS old_events", "stay AS old_stay")
+        return lookup(probe.rows, stored, _KEYS, "left", match_nulls=True).withColumns(
             {
                 "n_events": F.expr("coalesce(old_events, 0) + more_events"),
                 "stay": F.expr("coalesce(old_stay, 0) + more_stay"),

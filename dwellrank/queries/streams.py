@@ -8,7 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellrank.functions.dates import arrival_periods
-from dwellrank.queries.standard import DELIVERY_CUTS, SETTINGS, WINDOW, StandardRun, Workspace
+from dwellrank.model.problem import Problem
+from dwellrank.model.training import fit
+from dwellrank.plans.ratings import prepare
+from dwellrank.queries.standard import DELIVERY_CUTS, SETTINGS, WINDOW, Workspace
+from dwellrank.sources.scratch import materialize
 from dwellrank.sources.shop import Shop
 from dwellrank.streaming.activity import BrandDayStream, EligibilityStream
 from dwellrank.streaming.job import StreamJob, replay
@@ -75,7 +79,9 @@ def stream_viewed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommendation lists that start from the target date's model and follow the views of the days after it."""
-    run = StandardRun(spark, data_dir)
-    job = RecommendationStream(Workspace(spark).folder, run.shop, run.model, SETTINGS, refresh_every=2)
-    return _replay(job, run.shop, "item_views", cuts=[WINDOW.shifted(days).target for days in (1, 5)])
+    """Recommendation lists that start from a model of the first delivery and follow the views of the days after it."""
+    shop, cuts = Shop.from_folder(spark, data_dir), [WINDOW.shifted(days).target for days in (1, 5)]
+    first_ratings = materialize(prepare(shop.as_of(cuts[0]), SETTINGS).ratings())
+    first_model = fit(Problem(first_ratings, SETTINGS.model))
+    job = RecommendationStream(Workspace(spark).folder, shop, first_model, SETTINGS, refresh_every=3)
+    return _replay(job, shop, "item_views", cuts=cuts)

@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dwellrank.operators.skew import lookup
 from dwellrank.session import inline_rows
 from dwellrank.sources.files import Location
+from dwellrank.sources.probing import KEY_HASH, WRITER_OPTIONS, Probe, with_key_hash
 
 
 class DistinctTable:
     """Parquet partitioned by ``day``, a row's date as days since 1970, and by the batch that added the row.
 
-    Equal rows have the same day, so a batch is compared with its own days only. That recognizes a copy after
-    any length of time, while the cost of a batch does not grow with the table. ``columns`` declares the
-    columns other than ``day``.
+    Equal rows have the same day, so a batch probes its own days only, and only the stored rows with its ``keys`` are
+    shuffled. That recognizes a copy after any length of time. ``columns`` declares the columns other than ``day``.
+
+    Once a day has gathered ``compact_every`` batches, they are copied into one folder under the number of the last,
+    which readers take instead. No row is copied twice.
     """
 
-    def __init__(self, folder: Location, columns: str) -> None:
-        self.folder = folder
+    def __init__(self, folder: Location, columns: str, keys: Sequence[str] = (), compact_every: int = 30) -> None:
         self.schema = f"{columns}, day int"
         self.columns = StructType.fromDDL(self.schema).names
+        self.keys = list(keys or self.columns)
+        self.compact_every = compact_every
+        self._loose, self._compacted = folder / "batches", folder / "compacted"
 
     def add(self, batch_id: int, rows: DataFrame, days: Iterable[int]) -> DataFrame:
         """Append the rows that no earlier batch had, and return them. ``days`` must list all the rows' days.
@@ -32,28 +38,55 @@ class DistinctTable:
         shuffle, so a row that is sent endlessly does not pile up in one task.
         """
         days = list(days)
-        earlier = self.read(days).where(f"batch_id < {batch_id:d}")
-        first_seen = (
-            earlier.unionByName(rows.selectExpr(*self.columns, f"{batch_id:d}L AS batch_id"))
-            .groupBy(self.columns)
-            .agg(F.min("batch_id").alias("batch_id"))
-            .where(f"batch_id = {batch_id:d}")
-        )
-        writer = first_seen.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path, mode="overwrite", partitionBy=["day", "batch_id"])
-        return self.read(days).where(f"batch_id = {batch_id:d}")
+        for day in days if batch_id >= self.compact_every else ():
+            self._compact_if_due(day, before=batch_id)
+        probe = Probe(rows.select(self.columns).distinct(), self.keys)
+        known = self.rows_for(probe, days).where(f"batch_id < {batch_id:d}")
+        unseen = lookup(probe.rows, known.select(self.columns), self.columns, "left_anti", match_nulls=True)
+        self._write(with_key_hash(unseen, self.keys), self._loose, batch_id)
+        return self._scan(days, lambda number: number == batch_id).drop(KEY_HASH)
 
     def read(self, days: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of some days, each with its ``batch_id``. Other days' folders are not even listed."""
-        stored = {name for name in self.folder.names() if name.startswith("day=")}
-        wanted = stored if days is None else stored & {f"day={day}" for day in days}
-        spark, schema = self.folder.spark, f"{self.schema}, batch_id long"
-        if not wanted:
-            return inline_rows(spark, schema, [])
-        reader = spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*((self.folder / name).path for name in sorted(wanted)))
+        return self._scan(days).drop(KEY_HASH)
+
+    def rows_for(self, probe: Probe, days: Iterable[int]) -> DataFrame:
+        """Like ``read``, for the keys that occur in a batch."""
+        return probe.find_in(self._scan(days)).drop(KEY_HASH)
+
+    def _compact_if_due(self, day: int, before: int) -> None:
+        done = max(_numbers(self._compacted / f"day={day}"), default=-1)
+        due = [number for number in _numbers(self._loose / f"day={day}") if done < number < before]
+        if len(due) >= self.compact_every:
+            self._write(self._scan([day], due.__contains__), self._compacted, max(due))
+
+    def _scan(self, days: Iterable[int] | None, wanted: Callable[[int], bool] = lambda _: True) -> DataFrame:
+        spark, schema = self._loose.spark, f"{self.schema}, {KEY_HASH} long, batch_id long"
+        stored_days, compacted_days = set(_numbers(self._loose)), set(_numbers(self._compacted))
+        paths: dict[str, list[str]] = {}
+        for day in sorted(stored_days if days is None else stored_days.intersection(days)):
+            compacted = _numbers(self._compacted / f"day={day}") if day in compacted_days else []
+            loose = [number for number in _numbers(self._loose / f"day={day}") if number > max(compacted, default=-1)]
+            for root, numbers in ((self._compacted, compacted), (self._loose, loose)):
+                for number in filter(wanted, numbers):
+                    paths.setdefault(root.path, []).append((root / f"day={day}" / f"batch_id={number}").path)
+        rows = inline_rows(spark, schema, [])
+        for root, folders in paths.items():
+            rows = rows.unionByName(spark.read.schema(schema).option("basePath", root).parquet(*folders))
+        return rows
+
+    def _write(self, rows: DataFrame, root: Location, batch_id: int) -> None:
+        """Each partition is renamed into place when it is complete. Rebalancing gives a small one a single file."""
+        by_day = rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "day")
+        writer = by_day.write.options(partitionOverwriteMode="dynamic", **WRITER_OPTIONS)
+        writer.parquet(root.path, mode="overwrite", partitionBy=["day", "batch_id"])
 
 
 def days_of(rows: DataFrame) -> list[int]:
     """The distinct values of ``day``, of which there are no more than the calendar has dates."""
     return sorted(rows.agg(F.collect_set("day")).first()[0])
+
+
+def _numbers(folder: Location) -> list[int]:
+    """The values of a folder's partitions."""
+    return [int(name.partition("=")[2]) for name in folder.names() if "=" in name]

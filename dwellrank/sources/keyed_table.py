@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dwellrank.operators.skew import lookup
 from dwellrank.session import inline_rows
 from dwellrank.sources.files import Location
-from dwellrank.sources.scratch import ScratchTable
+from dwellrank.sources.probing import KEY_HASH, WRITER_OPTIONS, Probe, with_key_hash
+from dwellrank.sources.scratch import scratch_scope
 
 _COMMITTED = "_committed.json"
 
@@ -43,11 +43,9 @@ class KeyedTable:
         """The current rows, or those that were current just before a version."""
         return self._newest(self._scan(self._live_folders(before)))
 
-    def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Like ``read``, for the keys that occur in ``wanted``. Other keys are never sorted by version."""
-        history = self._scan(self._live_folders(before))
-        wanted_keys = wanted.select(self.keys).distinct()
-        return self._newest(lookup(history, wanted_keys, self.keys, "left_semi", match_nulls=True))
+    def rows_for(self, probe: Probe, before: int | None = None) -> DataFrame:
+        """Like ``read``, for the keys that occur in a batch. The rows of other keys never leave the scan."""
+        return self._newest(probe.find_in(self._scan(self._live_folders(before))))
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that were committed as a version, including those that deleted their key."""
@@ -67,11 +65,9 @@ class KeyedTable:
         if self.latest_version() is None:
             self.commit(version, combine(updates))
             return
-        # Knowing the size of the updates, Spark can look a small batch up without shuffling the table.
-        staged = ScratchTable(updates)
-        stored = self.rows_for(staged.rows).select(updates.columns)
-        self.commit(version, combine(stored.unionByName(staged.rows)))
-        staged.discard()
+        with scratch_scope():
+            probe = Probe(updates, self.keys)
+            self.commit(version, combine(self.rows_for(probe).select(updates.columns).unionByName(probe.rows)))
 
     def _compact_if_due(self) -> None:
         if len(self._live_folders()) > self.compact_every:
@@ -93,7 +89,7 @@ class KeyedTable:
         return live
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
-        spark, schema = self.folder.spark, f"{self.schema}, _version long, _deleted boolean"
+        spark, schema = self.folder.spark, f"{self.schema}, _version long, _deleted boolean, {KEY_HASH} long"
         if not names:
             return inline_rows(spark, schema, [])
         return spark.read.schema(schema).parquet(*((self.folder / name).path for name in names))
@@ -103,7 +99,8 @@ class KeyedTable:
         return history.withColumn("_age", age).where("_age = 1 AND NOT _deleted").select(self.columns)
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        rows.sortWithinPartitions(self.keys).write.mode("overwrite").parquet(folder.path)
+        by_key = with_key_hash(rows, self.keys).sortWithinPartitions(self.keys)
+        by_key.write.options(**WRITER_OPTIONS).mode("overwrite").parquet(folder.path)
         (folder / _COMMITTED).write_json({"keys": self.keys})
 
     def _folder(self, kind: str, version: int) -> Location:

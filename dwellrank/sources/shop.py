@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellrank.errors import MissingColumnsError
+from dwellrank.functions.dates import logged_before
 
 COLUMNS = {
     "item_views": {
@@ -91,6 +93,14 @@ class Shop:
     def from_frames(cls, **frames: DataFrame) -> Shop:
         return cls(lambda table: conform(frames[table], table))
 
+    def as_of(self, day: date) -> Shop:
+        """The shop with only those views and orders that were logged before a day began."""
+
+        def open_table(name: str) -> DataFrame:
+            return self.table(name).where(logged_before(day)) if "logged_at" in COLUMNS[name] else self.table(name)
+
+        return Shop(open_table)
+
     @cached_property
     def item_views(self) -> DataFrame:
         return self.table("item_views")

@@ -2,7 +2,8 @@
 
 No job drops a row for being read late, so totals and matches do not depend on the order of arrival, on batch
 boundaries or on restarts. That rules out watermarks, and without them Spark's state store would hold the
-whole history on the executors. The jobs keep their state in Parquet tables on shared storage instead.
+whole history on the executors. The jobs keep their state in Parquet tables on shared storage instead, where a
+batch probes for its own keys and never shuffles the rest.
 
 Membership and catalog are read once per job object. To pick up changes to them, stop the job and create it again.
 """

@@ -56,7 +56,6 @@ class BrandDayStream(MergeJob):
             .unionByName(late.selectExpr("dt", "brand_cd", "n_events AS n_too_late"), allowMissingColumns=True)
         )
         self.totals.merge(batch_id, self._add_up(added), self._add_up)
-        sums.discard()
 
     def _add_up(self, parts: DataFrame) -> DataFrame:
         measures = [name for name in self.totals.columns if name not in self.totals.keys]

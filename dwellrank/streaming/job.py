@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dwellrank.sources.files import Location
+from dwellrank.sources.scratch import scratch_scope
 from dwellrank.sources.shop import declared_schema
 
 
@@ -47,10 +48,10 @@ class MergeJob(StreamJob):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch."""
+        """Merge one batch. Its scratch tables are freed afterwards."""
 
     def write(self, writer: DataStreamWriter) -> StreamingQuery:
-        return writer.foreachBatch(self.apply).start()
+        return writer.foreachBatch(scratch_scope()(self.apply)).start()
 
 
 def replay(job: StreamJob, sources: Mapping[str, DataFrame], deliveries: Sequence[Column]) -> DataFrame:

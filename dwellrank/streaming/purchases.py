@@ -12,6 +12,7 @@ from dwellrank.settings import PURCHASE_DAYS
 from dwellrank.sources.distinct_table import DistinctTable, days_of
 from dwellrank.sources.files import Location
 from dwellrank.sources.keyed_table import KeyedTable
+from dwellrank.sources.probing import Probe
 from dwellrank.streaming.job import MergeJob
 
 
@@ -59,13 +60,14 @@ class ViewedPurchaseStream(MergeJob):
     an order line meets one row per date.
     """
 
+    _KEYS = ("pcid", "prdid")
     _MATCHES = "ord_no long, pcid string, prdid long, order_dt string, view_dt string, days_before int"
 
     def __init__(self, folder: Location, days: int = PURCHASE_DAYS) -> None:
         super().__init__(folder)
         self.days = days
-        self.views = DistinctTable(folder / "views", "pcid string, prdid long")
-        self.orders = DistinctTable(folder / "orders", "ord_no long, pcid string, prdid long")
+        self.views = DistinctTable(folder / "views", "pcid string, prdid long", self._KEYS)
+        self.orders = DistinctTable(folder / "orders", "ord_no long, pcid string, prdid long", self._KEYS)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         views, purchases = streams
@@ -77,13 +79,14 @@ class ViewedPurchaseStream(MergeJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = days_of(batch.select("dt").distinct().withColumn("day", day_number()))
         events = batch.withColumn("day", day_number()).where("day IS NOT NULL")
-        new_views = self.views.add(batch_id, events.where("ord_no IS NULL"), days)
-        new_orders = self.orders.add(batch_id, events.where("ord_no IS NOT NULL"), days)
+        new_views = Probe(self.views.add(batch_id, events.where("ord_no IS NULL"), days), self._KEYS)
+        new_orders = Probe(self.orders.add(batch_id, events.where("ord_no IS NOT NULL"), days), self._KEYS)
 
         gaps = range(self.days + 1)
-        all_views = self.views.read({day - gap for day in days for gap in gaps}).where(f"batch_id <= {batch_id}")
-        old_orders = self.orders.read({day + gap for day in days for gap in gaps}).where(f"batch_id < {batch_id}")
-        matches = self._match(new_orders, all_views).unionByName(self._match(old_orders, new_views))
+        views = self.views.rows_for(new_orders, {day - gap for day in days for gap in gaps})
+        orders = self.orders.rows_for(new_views, {day + gap for day in days for gap in gaps})
+        of_new_orders = self._match(new_orders.rows, views.where(f"batch_id <= {batch_id}"))
+        matches = of_new_orders.unionByName(self._match(orders.where(f"batch_id < {batch_id}"), new_views.rows))
         matches.write.mode("overwrite").parquet((self.folder / "matches" / f"batch_id={batch_id}").path)
 
     def _match(self, orders: DataFrame, views: DataFrame) -> DataFrame:

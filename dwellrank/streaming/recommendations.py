@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,10 @@ from dwellrank.operators.restrictions import restricted_brands
 from dwellrank.operators.shares import positive_shares
 from dwellrank.operators.skew import flag
 from dwellrank.plans.recommend import shown_lists
-from dwellrank.settings import JobSettings
+from dwellrank.settings import DateWindow, JobSettings
 from dwellrank.sources.files import Location
 from dwellrank.sources.keyed_table import KeyedTable
+from dwellrank.sources.probing import Probe
 from dwellrank.sources.scratch import ScratchTable
 from dwellrank.sources.shop import Shop
 from dwellrank.streaming.job import MergeJob
@@ -34,7 +35,10 @@ class RecommendationStream(MergeJob):
     Users and brands move at different speeds. A batch refits only the users who have new views, against the
     brand features as they are, so it cannot outdate anyone else's list. After every ``refresh_every`` batches
     the brands catch up too: the totals are pruned anew, which lets new brands in, training continues for
-    ``refresh_epochs``, and all lists are checked. Views count from the first day of the settings' window on.
+    ``refresh_epochs``, and all lists are checked.
+
+    The lists rest on a window like the nightly one. It starts as that of the settings and moves on to the latest day
+    on which a view was logged. A view's own date never moves it, and one dated ahead waits until the window gets there.
     """
 
     def __init__(
@@ -44,7 +48,7 @@ class RecommendationStream(MergeJob):
         first_model: FactorModel,
         settings: JobSettings,
         refresh_every: int = 100,
-        refresh_epochs: int = 5,
+        refresh_epochs: int = 20,
     ) -> None:
         super().__init__(folder)
         self.lookups = Lookups(shop, stored=True)
@@ -53,7 +57,7 @@ class RecommendationStream(MergeJob):
         self.refresh_every = refresh_every
         self.refresh_epochs = refresh_epochs
         self.restricted = restricted_brands(shop.item_categories, settings.restricted_categories)
-        self.totals = self._per_user("totals", "brand_cd string, n_events long, stay double")
+        self.totals = self._per_user("totals", "dt string, brand_cd string, n_events long, stay double")
         self.users = self._per_user("users", "n_shares long, features array<double>")
         self.lists = self._per_user("lists", "brand string, score string, batch_id long")
 
@@ -61,14 +65,21 @@ class RecommendationStream(MergeJob):
         return KeyedTable(self.folder / name, f"userid string, {columns}", ["userid"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        views = batch.where(is_valid_day() & (F.col("dt") >= self.settings.window.labels[0]))
-        per_pair = partial(add_totals, keys=["userid", "brand_cd"])
-        self.totals.merge(batch_id, interaction_totals(views, self.lookups), per_pair)
-        if (batch_id + 1) % self.refresh_every:
-            self._relist(self.totals.written_in(batch_id), self.model_at(batch_id), batch_id)
-        else:
-            totals = self.totals.read(before=batch_id + 1)
-            self._relist(totals, self._refresh(totals, batch_id), batch_id)
+        window = self._move_window(batch, batch_id)
+        if not self.totals.has(batch_id):
+            self._add_and_expire(batch, batch_id, self.window_at(batch_id - 1), window)
+        is_refresh = (batch_id + 1) % self.refresh_every == 0
+        days = self.totals.read(before=batch_id + 1) if is_refresh else self.totals.written_in(batch_id)
+        affected = days.select("userid").union(self.totals.written_in(batch_id).select("userid")).distinct()
+        totals = add_totals(days.where(window.covers()), ["userid", "brand_cd"])
+        model = self._refresh(totals, batch_id) if is_refresh else self.model_at(batch_id)
+        self._relist(Probe(affected, ["userid"]), totals, model, batch_id)
+
+    def window_at(self, batch_id: int) -> DateWindow:
+        """The window that a finished batch used."""
+        if batch_id < 0:
+            return self.settings.window
+        return replace(self.settings.window, target=date.fromisoformat(self._target_file(batch_id).read_json()))
 
     def model_at(self, batch_id: int) -> FactorModel:
         """The model whose brand features a finished batch used."""
@@ -82,6 +93,30 @@ class RecommendationStream(MergeJob):
         """``(userid, brand, score, batch_id)``: the current lists, and the batch that last changed each."""
         return self.lists.read()
 
+    def _target_file(self, batch_id: int) -> Location:
+        return self.folder / "targets" / f"{batch_id}.json"
+
+    def _move_window(self, batch: DataFrame, batch_id: int) -> DateWindow:
+        if not self._target_file(batch_id).exists():
+            [latest] = batch.agg(F.to_date(F.max("logged_at"))).first()
+            target = max(self.window_at(batch_id - 1).target, latest or date.min)
+            self._target_file(batch_id).write_json(target.isoformat())
+        return self.window_at(batch_id)
+
+    def _add_and_expire(self, batch: DataFrame, batch_id: int, before: DateWindow, window: DateWindow) -> None:
+        """Rewrite the daily totals of the users who have new views, or days that the window has left or reached."""
+        unexpired = F.col("dt") >= window.labels[0]
+        touched = interaction_totals(batch.where(is_valid_day() & unexpired), self.lookups, ["dt"])
+        if window != before:
+            passed = self.totals.read().where(before.covers() != window.covers()).select("userid").distinct()
+            touched = touched.unionByName(passed, allowMissingColumns=True)
+        probe = Probe(touched, ["userid"])
+        days = self.totals.rows_for(probe).unionByName(probe.rows).where(unexpired)
+        # A row without a day removes what its user had before, in case nothing is left.
+        users = probe.rows.select("userid").distinct()
+        rows = users.join(add_totals(days, ["userid", "dt", "brand_cd"]), "userid", "left")
+        self.totals.commit(batch_id, rows, delete_where="dt IS NULL")
+
     def _store(self, batch_id: int) -> ModelStore:
         n_refreshes = (batch_id + 1) // self.refresh_every
         return ModelStore(self.folder.spark, (self.folder / "models" / f"refresh-{n_refreshes}").path)
@@ -92,17 +127,13 @@ class RecommendationStream(MergeJob):
         pruning = prune(stored.rows, minimums.user, minimums.brand_minimum(stored.measures["n_interactions"] or 0))
         ratings = ScratchTable(positive_shares(pruning.survivors()))
         problem = warm_start(ratings.rows, self.model_at(batch_id - 1), self.refresh_epochs)
-        model = fit_and_store(problem, self._store(batch_id))
-        stored.discard()
-        ratings.discard()
-        return model
-
-    def _relist(self, totals: DataFrame, model: FactorModel, batch_id: int) -> None:
-        """Refit the users of ``totals`` and store those of their lists that differ from before."""
-        affected = totals.select("userid").distinct()
+        return fit_and_store(problem, self._store(batch_id))
+
+    def _relist(self, affected: Probe, totals: DataFrame, model: FactorModel, batch_id: int) -> None:
+        """Refit the affected users to their ``totals`` and store those of their lists that differ from before."""
         known = flag(totals, model.brands.select("brand_cd"), "is_known").where("is_known OR brand_cd IS NULL")
         ratings = ScratchTable(positive_shares(drop_inactive_users(known, F.lit(self.settings.minimums.user))))
-        features = affected.join(fold_in(model, ratings.rows), "userid", "left")
+        features = affected.rows.join(fold_in(model, ratings.rows), "userid", "left")
         self.users.commit(batch_id, features, delete_where="features IS NULL")
 
         refitted = _with_users(model, self.users.written_in(batch_id).where("features IS NOT NULL"))
@@ -114,7 +145,6 @@ class RecommendationStream(MergeJob):
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
         self.lists.commit(batch_id, changed, delete_where="brand IS NULL")
-        ratings.discard()
 
 
 def _with_users(model: FactorModel, folded_in: DataFrame) -> FactorModel:

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from dwellrank.errors import NoSharedFolderError
 from dwellrank.session import inline_rows
+from dwellrank.sources import probing
 from dwellrank.sources.distinct_table import DistinctTable, days_of
 from dwellrank.sources.files import Location
 from dwellrank.sources.keyed_table import KeyedTable
-from dwellrank.sources.scratch import ScratchTable, shared_folder
+from dwellrank.sources.probing import Probe
+from dwellrank.sources.scratch import ScratchTable, scratch_scope, shared_folder
 from tests.compare import assert_rows
 from tests.failures import Stopped, stop_at
 
@@ -55,7 +57,8 @@ def test_versions_replace_and_delete_whole_keys_across_compactions(spark, folder
         assert_rows(table.read(), expected)
     assert all("snapshot" in file for file in table.read().inputFiles())
     assert_rows(table.read(before=2), versions[1][1])
-    assert_rows(table.rows_for(inline_rows(spark, "key string", [(None,), (None,), ("z",)])), [(None, 7)])
+    wanted = inline_rows(spark, "key string", [(None,), (None,), ("z",)])
+    assert_rows(table.rows_for(Probe(wanted, ["key"])), [(None, 7)])
 
 
 def test_an_unfinished_version_is_invisible_and_a_finished_one_is_final(spark, folder):
@@ -68,16 +71,54 @@ def test_an_unfinished_version_is_invisible_and_a_finished_one_is_final(spark, f
     assert_rows(table.read(), [("a", 2)])
 
 
-def test_distinct_table_knows_copies_from_any_earlier_batch(spark, folder):
-    table = DistinctTable(folder, "value double")
+@pytest.mark.parametrize("compact_every", [2, 30])
+def test_distinct_table_knows_copies_from_any_earlier_batch(spark, folder, compact_every):
+    table = DistinctTable(folder, "value double", compact_every=compact_every)
     batches = [
         (0, [(0.0, 1), (math.nan, 1), (None, 1), (None, 1)], [(0.0, 1), (math.nan, 1), (None, 1)]),
         (1, [(0.0, -2)], [(0.0, -2)]),
         (1, [(0.0, -2)], [(0.0, -2)]),
         (2, [(-0.0, 1), (-math.nan, 1), (None, 1), (5.0, 1)], [(5.0, 1)]),
         (3, [], []),
+        (4, [(None, 1), (5.0, 1), (6.0, 1)], [(6.0, 1)]),
+        (4, [(None, 1), (5.0, 1), (6.0, 1)], [(6.0, 1)]),
     ]
     for batch_id, rows, expected in batches:
         batch = inline_rows(spark, table.schema, rows)
         assert_rows(table.add(batch_id, batch, days_of(batch)).drop("batch_id"), expected)
-    assert table.read().count() == 5
+    assert table.read().count() == 6
+    assert len(table.read().inputFiles()) == (3 if compact_every == 2 else 4)
+
+
+def metric_sum(plan, node_name, metric):
+    """The total of one metric over the matching nodes of an executed plan."""
+    own = plan.metrics().apply(metric).value() if plan.nodeName().startswith(node_name) else 0
+    return own + sum(metric_sum(plan.children().apply(n), node_name, metric) for n in range(plan.children().size()))
+
+
+def test_a_batch_never_shuffles_the_stored_rows_and_a_small_one_skips_most(spark, folder, set_conf, monkeypatch):
+    history = spark.range(400_000).selectExpr("string(id) AS key", "int(id) AS value", "1 AS day")
+    keyed, distinct = KeyedTable(folder / "keyed", ENTRIES, ["key"]), DistinctTable(folder / "days", ENTRIES, ["key"])
+    keyed.commit(0, history)
+    distinct.add(0, history, [1])
+    set_conf("spark.sql.adaptive.enabled", False)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(probing, "_MAX_BROADCAST_HASHES", 6000)
+
+    for n_keys, most_scanned in ((3, 3 * 16_384), (8000, 800_000)):
+        probe = Probe(history.where(F.col("value") < n_keys), ["key"])
+        for found in (keyed.rows_for(probe), distinct.rows_for(probe, [1])):
+            assert sorted(row.value for row in found.collect()) == list(range(n_keys))
+            plan = found._jdf.queryExecution().executedPlan()
+            assert metric_sum(plan, "Scan parquet", "numOutputRows") <= most_scanned + 3 * n_keys
+            assert metric_sum(plan, "Exchange", "shuffleRecordsWritten") <= 4 * n_keys
+
+
+def test_a_scope_frees_all_its_tables_but_the_result(spark):
+    with scratch_scope():
+        with scratch_scope():
+            step = ScratchTable(spark.range(3))
+            final = ScratchTable(step.rows.where("id > 0"))
+            result = final.as_result()
+        assert result.count() == 2 and not Location(spark, step.path).exists()
+    assert not Location(spark, final.path).exists()

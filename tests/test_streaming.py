@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from dwellrank.model.problem import Problem
 from dwellrank.model.training import fit
 from dwellrank.plans.ratings import prepare
+from dwellrank.plans.recommend import shown_lists, training_data
+from dwellrank.queries import streams
+from dwellrank.queries.standard import SETTINGS
 from dwellrank.session import inline_rows
 from dwellrank.sources.files import Location
 from dwellrank.sources.shop import Shop
@@ -131,3 +135,36 @@ def test_a_refresh_moves_the_brands_and_lets_new_ones_in(spark, folder):
     deliver_views(job)
     assert_rows(job.result().drop("score"), [("d1", "A,B", 1), ("d2", "B,A", 1)])
     assert job.model_at(2).brands.where("brand_cd = 'A'").first().features != model.brands.first().features
+
+
+def test_the_window_follows_arrival_and_lets_views_expire(spark, folder):
+    shop = small_shop(spark)
+    model = fit(Problem(prepare(shop, SMALL_SETTINGS).ratings(), SMALL_SETTINGS.model))
+    job = RecommendationStream(folder, shop, model, SMALL_SETTINGS)
+    deliver_views(job, view("20240108", "d1", 3, 9), view("20240110", "d1", 1, 1), view("20240108", "d2", 1, 4))
+    assert {row.userid: "T" in row.brand for row in job.result().collect()} == {"d1": True, "d2": False}
+
+    deliver_views(job, view("20991231", "d2", 3, 500, "2024-01-10"))
+    assert_rows(job.changes(1), [])
+
+    # A stranger's view is enough to show that a day has passed. d1 loses its affinity, and d2 has nothing left.
+    deliver_views(job, view("20240111", "d4", 1, 1))
+    assert job.window_at(2) == SMALL_SETTINGS.window.shifted(1)
+    assert_rows(job.result().drop("score"), [("d1", "A,B", 2)])
+    assert_rows(job.totals.read().select("userid", "dt"), [("d1", "20240110"), ("d2", "20991231")])
+
+
+def test_the_streamed_lists_end_up_near_those_of_a_batch_run(spark, data_root, monkeypatch):
+    data_dir, trained_on = f"{data_root}/sf0.01", []
+    shop = Shop.from_folder(spark, data_dir)
+    monkeypatch.setattr(streams, "fit", lambda problem: trained_on.append(problem.ratings) or fit(problem))
+    streamed = {row.userid: row.brand.split(",") for row in streams.stream_model_updates(spark, data_dir).collect()}
+    first_delivery = Shop(lambda name: shop.table(name).where("logged_at < '2024-03-11'" if name in VIEWS else "true"))
+    assert_rows(trained_on[0], prepare(first_delivery, SETTINGS).ratings())
+
+    [last_day] = shop.item_views.agg(F.to_date(F.max("logged_at"))).first()
+    data = training_data(shop, replace(SETTINGS, window=replace(SETTINGS.window, target=last_day)))
+    nightly = shown_lists(fit(Problem(data.ratings, SETTINGS.model)), data.ratings, data.restricted, SETTINGS).collect()
+    assert set(streamed) == {row.userid for row in nightly}
+    shared_entries = sum(len({*row.brands} & {*streamed[row.userid]}) for row in nightly)
+    assert shared_entries > 0.9 * sum(len(row.brands) for row in nightly)
