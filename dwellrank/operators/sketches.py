@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dwellrank.functions.dates import day_number
 from dwellrank.functions.dwell import has_finite_dwell
+from dwellrank.session import inline_rows
 
 # 2**14 registers give distinct counts a relative standard error of 0.8%.
 _HLL_BITS = 14
@@ -33,11 +34,13 @@ def daily_profile(member_views: DataFrame) -> DataFrame:
     """
     distinct = {"n_users": ["userid"], "n_brands": ["brand_cd"], "n_pairs": ["userid", "brand_cd"]}
     sketches = [_distinct_sketch(*columns).alias(name) for name, columns in distinct.items()]
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in distinct]
+    estimates = [F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(name)), F.lit(0)).alias(name) for name in distinct]
+    always_present = inline_rows(member_views.sparkSession, "dt string, n_rows long", [("all", 0)])
     return (
         member_views.groupBy("dt")
         .agg(F.sum("n_matches").alias("n_rows"), *sketches)
         .withColumn("dt", F.explode(F.array("dt", F.lit("all"))))
+        .unionByName(always_present, allowMissingColumns=True)
         .groupBy("dt")
         .agg(F.sum("n_rows").alias("n_rows"), *estimates)
     )

@@ -26,7 +26,7 @@ class DailyDwell:
     """The catalog ``table`` and the ``journal`` folder that records which deliveries it holds.
 
     Adding to a total cannot be repeated safely, but overwriting a day can. So a delivery first stages the
-    complete new contents of the days that it touches, notes that in the journal, and only then copies them over
+    complete new contents of the days that it touches inside the journal, notes that, and only then copies them over
     the table's partitions. Wherever it is stopped, the next call finishes it and counts nothing twice.
     """
 
@@ -46,7 +46,7 @@ class DailyDwell:
         totals = interaction_totals(views.where(is_valid_day()), self.lookups, ["dt"])
         added = ScratchTable(totals, days=F.collect_set("dt"))
         touched_days = self.read().where(F.col("dt").isin(added.measures["days"]))
-        staged = OwnFolder(self.journal.spark, "staged-days")
+        staged = OwnFolder(self.journal.spark, "staged-days", parent=entry)
         add_totals(touched_days.unionByName(added.rows), _KEYS).write.parquet(staged.path)
         (entry / _STAGED).write_json({"path": staged.qualified()})
         self._apply_if_staged(entry)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from dwellrank.operators.pruning import Pruning, prune
 from dwellrank.operators.shares import positive_shares
 from dwellrank.settings import DateWindow, JobSettings, Minimums
 from dwellrank.sources.catalog import replace_table
-from dwellrank.sources.scratch import ScratchTable
+from dwellrank.sources.scratch import ScratchTable, materialize, scratch_scope
 from dwellrank.sources.shop import Shop
 
 log = logging.getLogger(__name__)
@@ -47,12 +48,17 @@ class Preparation:
         """``(userid, brand_cd, n_events, stay)`` before pruning."""
         return self.pruning.totals
 
+    @cached_property
+    def survivors(self) -> DataFrame:
+        """The totals that pruning left, stored for the ratings and the report to share."""
+        return materialize(self.pruning.survivors())
+
     def ratings(self) -> DataFrame:
         """``(userid, brand_cd, staytime_ratio)``: the positive shares within what pruning left."""
-        return positive_shares(self.pruning.survivors())
+        return positive_shares(self.survivors)
 
     def stages(self) -> dict[str, DataFrame]:
-        return {"extracted": self.totals, "pruned": self.pruning.survivors()}
+        return {"extracted": self.totals, "pruned": self.survivors}
 
     def report(self) -> dict[str, StageSize]:
         """Log and return the size and density of the data before and after pruning."""
@@ -66,6 +72,7 @@ def no_interactions(window: DateWindow) -> EmptyInputError:
     return EmptyInputError(f"there are no interactions in the window of {window.days} days before {window.target}")
 
 
+@scratch_scope()
 def store_interactions(shop: Shop, window: DateWindow, table: str) -> DataFrame:
     """Replace a table with the window's interactions and return its rows. Nothing is written if there are none."""
     rows = interactions(shop.item_views.where(window.covers()), Lookups(shop, stored=True))
@@ -75,17 +82,18 @@ def store_interactions(shop: Shop, window: DateWindow, table: str) -> DataFrame:
     return replace_table(rows, table)
 
 
-def prepare(shop: Shop, settings: JobSettings) -> Preparation:
+def prepare(shop: Shop, settings: JobSettings, lookups: Lookups | None = None) -> Preparation:
     """Sum the window's interactions per user and brand in one pass over its views, and prune the sums."""
     window = settings.window
     dwell = None if settings.decay_rate is None else decayed_dwell(window.target, settings.decay_rate)
-    views, lookups = shop.item_views.where(window.covers()), Lookups(shop, count_once=settings.count_once)
+    views, lookups = shop.item_views.where(window.covers()), lookups or Lookups(shop, count_once=settings.count_once)
     totals = ScratchTable(interaction_totals(views, lookups, dwell=dwell), n_interactions=F.sum("n_events"))
     n_interactions = totals.measures["n_interactions"] or 0
     pruning = prune(totals.rows, settings.minimums.user, settings.minimums.brand_minimum(n_interactions))
     return Preparation(pruning, n_interactions)
 
 
+@scratch_scope()
 def store_ratings(shop: Shop, settings: JobSettings, table: str) -> DataFrame:
     """Replace a table with the window's ratings and return its rows."""
     prepared = prepare(shop, settings)

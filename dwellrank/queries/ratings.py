@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dwellrank.operators import restrictions
 from dwellrank.operators.audits import profile_stages
 from dwellrank.operators.pruning import sweep_minimums
-from dwellrank.plans.ratings import store_ratings
+from dwellrank.plans.ratings import prepare, store_ratings
 from dwellrank.queries.standard import SETTINGS, StandardRun, Workspace
 from dwellrank.sources.scratch import materialize
 from dwellrank.sources.shop import Shop
@@ -22,7 +22,7 @@ def prepare_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interactions that remain once every user and brand meets its activity minimum."""
     run = StandardRun(spark, data_dir)
-    return run.prepared.pruning.keep(run.interactions)
+    return prepare(run.shop, SETTINGS, run.stored_lookups).pruning.keep(run.interactions)
 
 
 def prune_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

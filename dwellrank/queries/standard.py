@@ -38,6 +38,11 @@ class StandardRun:
         self.shop = Shop.from_folder(spark, data_dir)
         self.lookups = Lookups(self.shop)
 
+    @cached_property
+    def stored_lookups(self) -> Lookups:
+        """For joins with single views, which should not be shuffled if the lookups turn out to be small."""
+        return Lookups(self.shop, stored=True)
+
     @cached_property
     def views(self) -> DataFrame:
         """The views of the window."""
@@ -46,12 +51,12 @@ class StandardRun:
     @cached_property
     def interactions(self) -> DataFrame:
         """The single interactions of the window."""
-        return interactions(self.views, Lookups(self.shop, stored=True))
+        return interactions(self.views, self.stored_lookups)
 
     @cached_property
     def all_member_views(self) -> DataFrame:
         """Members' views of all valid dates, with their brand and their multiplier."""
-        return member_views(self.shop.item_views.where(is_valid_day()), Lookups(self.shop, stored=True))
+        return member_views(self.shop.item_views.where(is_valid_day()), self.stored_lookups)
 
     @cached_property
     def totals(self) -> DataFrame:

@@ -34,10 +34,10 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 class OwnFolder(Location):
-    """A folder under a fresh name in the shared folder. These are the only ones that the library removes."""
+    """A folder under a fresh name, by default in the shared folder. The library removes no others."""
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
-        super().__init__(spark, (shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").path)
+    def __init__(self, spark: SparkSession, purpose: str, parent: Location | None = None) -> None:
+        super().__init__(spark, ((parent or shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}").path)
 
     def remove(self) -> None:
         file_system, path = self.hadoop()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -14,6 +16,7 @@ from dwellrank.plans.daily_dwell import DailyDwell
 from dwellrank.plans.sliding_window import SlidingTotals
 from dwellrank.plans.view_log import ViewLog
 from dwellrank.settings import DateWindow, Minimums
+from dwellrank.sources import scratch
 from dwellrank.sources.catalog import partition_values
 from dwellrank.sources.files import Location
 from tests.compare import assert_rows
@@ -67,6 +70,16 @@ def test_a_stopped_delivery_is_counted_once(spark, folder, table, failure):
     assert_rows(daily.read(), [("20240101", "d1", None, 3, 111.0), ("20240102", "d2", "A", 2, 8.0)])
 
 
+def test_a_stopped_delivery_recovers_without_the_scratch_folder(spark, folder, table):
+    daily = DailyDwell(Lookups(small_shop(spark)), table, folder)
+    views = source(spark, "item_views", [view("20240101", "d1", 1, 4)])
+    with tempfile.TemporaryDirectory() as expiring, stop_at(daily_dwell, "replace_partitions"), pytest.raises(Stopped):
+        with mock.patch.object(scratch, "shared_folder", lambda _: Location(spark, expiring)):
+            daily.merge("first", views)
+    assert not daily.merge("first", views)
+    assert_rows(daily.read(), [("20240101", "d1", "A", 1, 4.0)])
+
+
 def test_sliding_totals_equal_a_fresh_computation(spark, folder):
     late = [view("20240108", "d1", 2, 3, "2024-01-10"), view("20240106", "d1", 2, 9, "2024-01-10")]
     shop = small_shop(spark, item_views=SMALL_TABLES["item_views"] + late)
