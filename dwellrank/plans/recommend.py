@@ -17,10 +17,11 @@ from dwellrank.model.training import fit_and_store
 from dwellrank.operators.purchases import purchase_lists
 from dwellrank.operators.ranking import collect_lists, lists_as_text
 from dwellrank.operators.restrictions import EVERYONE, restricted_brands, split_cohorts
+from dwellrank.plans.publication import Publication
 from dwellrank.plans.ratings import StageSize, no_interactions, prepare
 from dwellrank.settings import DateWindow, JobSettings
 from dwellrank.sources.catalog import Release, stage_release
-from dwellrank.sources.scratch import ScratchTable, materialize
+from dwellrank.sources.scratch import ScratchTable, materialize, scratch_scope
 from dwellrank.sources.shop import Shop
 
 log = logging.getLogger(__name__)
@@ -54,7 +55,10 @@ class StagedRun:
 
     def publish(self) -> DataFrame:
         rows = self.release.publish()
+        Publication.record(self.release, self.report.target_dt)
         log.info("published %d lists to %s at %s", self.release.n_rows, self.release.table, self.release.folder.path)
+        if rows.sparkSession.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            log.warning("the catalog forgets %s when this process ends; Publication can restore it", self.release.table)
         return rows
 
 
@@ -79,6 +83,7 @@ def shown_lists(model: FactorModel, ratings: DataFrame, restricted: DataFrame, s
     return collect_lists(ranked, model.by, where="NOT hidden")
 
 
+@scratch_scope()
 def stage_run(shop: Shop, settings: JobSettings, store: ModelStore, table: str) -> StagedRun:
     """Train, score and write the ORC files of ``table``'s next contents, leaving the table as it is.
 

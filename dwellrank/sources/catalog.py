@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dwellrank.errors import TableLayoutError
 from dwellrank.session import inline_rows
 from dwellrank.sources.files import Location
 from dwellrank.sources.scratch import write_measured
@@ -23,7 +24,7 @@ def sql_text(value: str) -> str:
 
 def _unique_stamp() -> str:
     """A name part that sorts by time."""
-    return f"{time.strftime('%Y%m%d_%H%M%S', time.gmtime())}_{uuid.uuid4().hex[:8]}"
+    return f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S_%f}_{uuid.uuid4().hex[:8]}"
 
 
 @dataclass(frozen=True)
@@ -40,26 +41,37 @@ class Release:
         """Point the table at this release and return its rows.
 
         That is one catalog update, so readers see the old rows or the new ones and never a mixture.
-        A table of another layout or format is kept under a new name instead, and a new one is declared.
+        The table never loses its name. Columns that the release has beyond the table's are added to it first,
+        and any other difference in layout or format raises ``TableLayoutError`` before anything is changed.
         """
         spark = self.folder.spark
-        exists = spark.catalog.tableExists(self.table)
-        if exists and self._fits_existing_table(spark):
+        if spark.catalog.tableExists(self.table):
+            if added := self._added_columns(spark):
+                spark.sql(f"ALTER TABLE {self.table} ADD COLUMNS ({added.toNullable().toDDL()})")
             spark.sql(f"ALTER TABLE {self.table} SET LOCATION {sql_text(self.folder.path)}")
         else:
-            if exists:
-                spark.sql(f"ALTER TABLE {self.table} RENAME TO {self.table}_until_{_unique_stamp()}")
             spark.catalog.createTable(self.table, self.folder.path, self.file_format, self.schema)
         spark.catalog.refreshTable(self.table)
         return spark.table(self.table)
 
-    def _fits_existing_table(self, spark: SparkSession) -> bool:
+    def _added_columns(self, spark: SparkSession) -> StructType:
         details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {self.table}").collect()}
-        return (
-            details.get("Provider", "").lower() == self.file_format
-            and not {"# Partition Information", "Num Buckets"} & details.keys()
-            and spark.table(self.table).schema.simpleString() == self.schema.simpleString()
-        )
+        declared = spark.table(self.table).schema
+        if (
+            details.get("Provider", "").lower() != self.file_format
+            or {"# Partition Information", "Num Buckets"} & details.keys()
+            or declared.simpleString() != self.schema[: len(declared)].simpleString()
+        ):
+            wanted = f"an unpartitioned {self.file_format} table of {self.schema.simpleString()}"
+            raise TableLayoutError(f"{self.table} is not {wanted}; rename it or publish under another name")
+        return self.schema[len(declared) :]
+
+
+def releases_of(spark: SparkSession, table: str) -> Location:
+    """The folder in a table's database that holds all of its releases."""
+    database, _, name = table.rpartition(".")
+    database_folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return Location(spark, f"{database_folder}/{name}_releases")
 
 
 def stage_release(frame: DataFrame, table: str, file_format: str) -> Release:
@@ -67,12 +79,9 @@ def stage_release(frame: DataFrame, table: str, file_format: str) -> Release:
 
     Earlier releases stay in ``<table>_releases`` for running readers and for rolling back.
     """
-    spark = frame.sparkSession
-    database, _, name = table.rpartition(".")
-    database_folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    path = f"{database_folder}/{name}_releases/{_unique_stamp()}"
-    measures = write_measured(frame, path, {"n_rows": F.count("*")}, file_format)
-    return Release(table, Location(spark, path), file_format, frame.schema, measures["n_rows"])
+    folder = releases_of(frame.sparkSession, table) / _unique_stamp()
+    measures = write_measured(frame, folder.path, {"n_rows": F.count("*")}, file_format)
+    return Release(table, folder, file_format, frame.schema, measures["n_rows"])
 
 
 def replace_table(frame: DataFrame, table: str, file_format: str = "parquet") -> DataFrame:

@@ -45,6 +45,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def sizes(self) -> dict[str, int]:
+        """The length in bytes of each entry of this folder."""
+        file_system, path = self.hadoop()
+        return {status.getPath().getName(): status.getLen() for status in file_system.listStatus(path)}
+
     def read_json(self) -> Any:
         file_system, path = self.hadoop()
         stream = file_system.open(path)

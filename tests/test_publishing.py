@@ -5,19 +5,26 @@ from __future__ import annotations
 import logging
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from dwellrank.cli import main
-from dwellrank.errors import EmptyInputError
+from dwellrank.errors import EmptyInputError, IncompletePublicationError, TableLayoutError
 from dwellrank.model.factors import ModelSize
 from dwellrank.model.store import ModelStore
+from dwellrank.plans.publication import Publication, list_entries
 from dwellrank.plans.ratings import store_interactions
 from dwellrank.plans.recommend import recommend, stage_run
+from dwellrank.session import inline_rows
 from dwellrank.settings import DateWindow, Minimums
-from dwellrank.sources.catalog import replace_table
+from dwellrank.sources import catalog
+from dwellrank.sources.catalog import releases_of, replace_table
+from dwellrank.sources.scratch import shared_folder
 from tests.compare import assert_rows
+from tests.failures import Stopped, stop_at
 from tests.shops import SMALL_SETTINGS, SMALL_TABLES, SMALL_WINDOW, small_shop, source
 
 ARGUMENTS = {"--target-date": "2024-01-10", "--days": "2", "--brand-min": "1", "--user-min": "1", "--model": "model"}
@@ -72,12 +79,53 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert_rows(spark.table(table), [(0,), (1,)])
 
 
-def test_a_table_of_another_layout_or_format_is_set_aside(spark, table):
+def test_a_table_of_another_layout_or_format_is_left_alone(spark, table):
     spark.range(2).write.saveAsTable(table)
-    assert_rows(replace_table(spark.range(1), table, "orc"), [(0,)])
-    assert_rows(replace_table(spark.range(1).selectExpr("'x' AS name", "id"), f"default.{table}", "orc"), [("x", 0)])
-    set_aside = spark.catalog.listTables(pattern=f"{table}_until_*")
-    assert sorted(spark.table(old.name).count() for old in set_aside) == [1, 2]
+    for rows, file_format in ((spark.range(1), "orc"), (spark.range(1).selectExpr("'x' AS name", "id"), "parquet")):
+        with pytest.raises(TableLayoutError):
+            replace_table(rows, f"default.{table}", file_format)
+        assert_rows(spark.table(table), [(0,), (1,)])
+
+
+def test_a_stop_while_columns_are_added_leaves_a_readable_table(spark, table):
+    replace_table(spark.range(1), table, "orc")
+    wider = spark.range(5, 6).selectExpr("id", "3 AS n_listed")
+    with stop_at(catalog, "sql_text"), pytest.raises(Stopped):
+        replace_table(wider, table, "orc")
+    assert_rows(spark.table(table), [(0, None)])
+    assert_rows(replace_table(wider, table, "orc"), [(5, 3)])
+
+
+def test_published_lists_outlive_their_catalog_entry_and_free_their_scratch_tables(spark, folder, table, caplog):
+    releases, shared = releases_of(spark, table), shared_folder(spark)
+    before = set(shared.names())
+    staged = stage_run(small_shop(spark), SMALL_SETTINGS, ModelStore(spark, folder.path), table)
+    assert set(shared.names()) == before
+    with pytest.raises(IncompletePublicationError, match="nothing"):
+        Publication.latest(releases)
+
+    published = staged.publish().collect()
+    assert "forgets" in caplog.text
+    spark.sql(f"DROP TABLE {table}")
+    publication = Publication.latest(releases)
+    assert publication.target_dt == "20240110"
+    assert_rows(publication.restore(table), published)
+
+    next(Path(urlparse(publication.folder.path).path).glob("*.orc")).unlink()
+    with pytest.raises(IncompletePublicationError, match="missing"):
+        Publication.latest(releases)
+
+
+def test_entries_of_empty_and_misaligned_lists(spark):
+    lists = [("u", ", 7", "1.0,0.5"), ("v", "", ""), ("w", "a,b", "0.5"), ("x", "", "0.25")]
+    expected = [
+        ("u", 1, "", 1.0, "listed"),
+        ("u", 2, " 7", 0.5, "listed"),
+        ("v", 0, None, None, "empty"),
+        ("w", 0, None, None, "misaligned"),
+        ("x", 1, "", 0.25, "listed"),
+    ]
+    assert_rows(list_entries(inline_rows(spark, "userid string, brand string, score string", lists)), expected)
 
 
 def test_command_line_reads_the_catalog_and_reports(spark, folder, table, caplog):
