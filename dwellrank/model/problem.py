@@ -26,7 +26,7 @@ from dwellrank.settings import ModelParams
 class Problem:
     """Ratings ``(*by, userid, brand_cd, staytime_ratio)`` and where their training starts.
 
-    Each ``by`` group gets a model of its own. A ``by`` column named ``penalty`` or ``n_factors`` sets that
+    Each ``by`` group gets a model of its own. A ``by`` column named ``penalty``, ``seed`` or ``n_factors`` sets that
     parameter for its group; ``params.n_factors`` must then be the largest. Ids found in the factor table
     ``start`` begin there, and the others at their seeded values times ``seed_scale``.
     """
@@ -47,7 +47,7 @@ class Problem:
         A seeded weight comes from the MD5 of ``seed|side|id|factor``, so it is the same on any cluster
         and under any partitioning. Groups with fewer factors are padded with zeros, which stay zero.
         """
-        digest = f"md5(concat_ws('|', '{self.params.seed:d}', '{side}', id, string(factor)))"
+        digest = f"md5(concat_ws('|', string({self._parameter('seed')}), '{side}', id, string(factor)))"
         uniform = f"(bigint(conv(left({digest}, 8), 16, 10)) + 0.5D) / {2**32}"
         weight = f"if(factor < {self._parameter('n_factors')}, {uniform} * double({self.seed_scale!r}), 0D)"
         features = f"transform(sequence(0, {self.params.n_factors - 1}), factor -> {weight})"

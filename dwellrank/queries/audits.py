@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellrank.operators import audits, restrictions
+from dwellrank.operators import audits, catalog_gaps, restrictions
+from dwellrank.operators.shares import positive_shares
 from dwellrank.queries.standard import WINDOW, StandardRun
 from dwellrank.settings import DateWindow
 from dwellrank.sources.shop import Shop
@@ -34,3 +35,15 @@ def restriction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence behind each restricted brand and its effect, to find brands restricted by a stray listing."""
     run = StandardRun(spark, data_dir)
     return restrictions.restriction_audit(run.prepared.ratings(), run.shop.item_categories)
+
+
+def restriction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrestricted brands whose viewers behave like those of toddler brands, and which may just lack a listing."""
+    run = StandardRun(spark, data_dir)
+    return catalog_gaps.restriction_gaps(positive_shares(run.totals), run.restricted, run.shop.item_categories)
+
+
+def infer_missing_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A likely brand for every regular item that lacks one, going by what is viewed on the same device and day."""
+    shop = Shop.from_folder(spark, data_dir)
+    return catalog_gaps.infer_missing_brands(shop.item_views, shop.products)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellrank.model import evaluation, scoring, segments, training
+from dwellrank.model import evaluation, propensity, scoring, segments, training
 from dwellrank.model.discovery import discover_brands
 from dwellrank.model.fold_in import fold_in
 from dwellrank.model.problem import Problem
 from dwellrank.operators.interactions import interaction_totals
+from dwellrank.operators.purchases import bought_brands
 from dwellrank.operators.shares import positive_shares
 from dwellrank.operators.skew import flag
 from dwellrank.plans.ratings import TARGET, ratings_by_target
@@ -95,3 +96,9 @@ def discover_new_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve segments of users with similar brand shares, as learned cohorts for campaigns."""
     return segments.taste_segments(StandardRun(spark, data_dir).ratings, 12)
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learned chance that a member device orders a brand it has viewed within a week, and whether it did."""
+    shop = Shop.from_folder(spark, data_dir)
+    return flag(propensity.purchase_propensity(shop, WINDOW), bought_brands(shop, NEXT_WEEK), "converted")

@@ -6,18 +6,20 @@ import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dwellrank.errors import EmptyInputError
-from dwellrank.model import scoring
+from dwellrank.model import scoring, stability
 from dwellrank.model.problem import Problem
 from dwellrank.model.training import fit, fit_and_store
 from dwellrank.operators import backtests
 from dwellrank.operators.purchases import bought_brands
+from dwellrank.plans.publication import Publication, list_entries
 from dwellrank.plans.ratings import TARGET, ratings_by_target
 from dwellrank.plans.recommend import CohortModels, recommend, shown_lists, stage_run, training_data
 from dwellrank.queries.standard import NEXT_WEEK, SETTINGS, WINDOW, StandardRun, Workspace
 from dwellrank.settings import DAILY_DECAY, PURCHASE_DAYS, DateWindow, JobSettings
-from dwellrank.sources.catalog import replace_table
+from dwellrank.sources.catalog import releases_of, replace_table
 from dwellrank.sources.scratch import materialize
 from dwellrank.sources.shop import Shop
 
@@ -121,3 +123,19 @@ def list_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the model spreads its suggestions over the catalog or gives everyone the same few brands."""
     run = StandardRun(spark, data_dir)
     return backtests.list_diversity(scoring.rank_brands(run.model, run.ratings, run.restricted), run.ratings)
+
+
+def read_published_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the lists, open them again from their path alone, and unpack them entry by entry."""
+    workspace = Workspace(spark)
+    recommend(Shop.from_folder(spark, data_dir), SETTINGS, workspace.model_store(), workspace.table(_OUTPUT))
+    publication = Publication.latest(releases_of(spark, workspace.table(_OUTPUT)))
+    entries = list_entries(publication.restore(Workspace(spark).table(_OUTPUT)))
+    return entries.select(F.lit(publication.target_dt).alias("target_dt"), "*")
+
+
+def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists from five different random starts, to tell well-founded recommendations from chance ones."""
+    run = StandardRun(spark, data_dir)
+    seeds = range(SETTINGS.model.seed, SETTINGS.model.seed + 5)
+    return stability.seed_stability(run.ratings, run.restricted, SETTINGS.model, seeds)

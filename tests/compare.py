@@ -21,9 +21,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_rows(name: str, data_dir: str) -> list[tuple]:
+def sql_rows(name: str, data_dir: str, columns: str = "*", rest: str = "") -> list[tuple]:
     with connect(data_dir) as connection:
-        return connection.execute(sql.statement(name)).fetchall()
+        return connection.execute(f"SELECT {columns} FROM ({sql.statement(name)}) {rest}").fetchall()
 
 
 def _sort_key(row: Sequence) -> tuple:

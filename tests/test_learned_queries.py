@@ -10,7 +10,6 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from dwellrank.queries import sql
 from dwellrank.settings import ModelParams
 from tests.brute_force import DenseRatings, as_text, least_loss_features
 from tests.compare import assert_rows, connect, sql_rows
@@ -30,8 +29,7 @@ def select(runner):
     """Selects from the result of one of the SQL statements."""
 
     def rows(columns: str, name: str, rest: str = "") -> list[tuple]:
-        with connect(runner.data_dir) as connection:
-            return connection.execute(f"SELECT {columns} FROM ({sql.statement(name)}) {rest}").fetchall()
+        return sql_rows(name, runner.data_dir, columns, rest)
 
     return rows
 
@@ -320,3 +318,26 @@ def test_sample_interactions(runner, select):
     sample = Counter(repr(tuple(row)) for row in runner.rows("sample_interactions"))
     assert sample.total() == 10_000
     assert sample <= Counter(map(repr, select("userid, brand_cd, staytime", "extract_interactions")))
+
+
+def test_read_published_lists(runner, dense, restricted):
+    expected = []
+    for user, entries in dense.lists(restricted).items():
+        if not entries or any("," in brand for brand, _ in entries):
+            expected.append(("20240310", user, 0, None, None, "misaligned" if entries else "empty"))
+        else:
+            expected += [("20240310", user, place, *entry, "listed") for place, entry in enumerate(entries, 1)]
+    assert_rows(runner.rows("read_published_lists"), expected)
+
+
+def test_seed_stability(runner, dense, restricted):
+    ratings, listings = sql_rows("prepare_ratings", runner.data_dir), defaultdict(list)
+    for seed in range(42, 47):
+        for user, entries in DenseRatings(ratings, ModelParams(seed=seed)).lists(restricted).items():
+            for place, (brand, score) in enumerate(entries, 1):
+                listings[user, brand, bool(dense.rated[dense.row[user], dense.column[brand]])].append((place, score))
+    expected = []
+    for pair, found in listings.items():
+        places, scores = zip(*found)
+        expected.append((*pair, len(found), min(places), max(places), min(scores), max(scores)))
+    assert_rows(runner.rows("seed_stability"), expected)
