@@ -4,8 +4,11 @@ Crowds come from thousands of near copies of one text, and from short texts that
 With all shingles in order of rarity, two similar sets must share one among the first few of each, their *prefixes*
 (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). That dismisses the boilerplate, which
 comes last in the order. Near copies do share prefixes, so each is first compared only with one *hub* for each
-shingle. After that, only pairs that are not yet connected are left to compare. No link is lost, and a group of n near
-copies costs about n comparisons. Only a group whose members all just miss the threshold needs its pairs checked.
+shingle. After that, only pairs that are not yet connected are left. No link is lost, and a group of n near copies
+costs about n comparisons.
+
+The members of a group that all just miss the threshold stay unconnected. They are told apart inside the join by a
+bitmap of each set: every bit in which two bitmaps differ proves a shingle that only one of the sets has.
 """
 
 from __future__ import annotations
@@ -16,6 +19,9 @@ from pyspark.sql import functions as F
 from dwellrank.llm.corpus import staged
 from dwellrank.operators.skew import lookup
 
+_BITMAP_WORDS = 8
+_TRAITS = ("size", "n_shared", "rest", "bitmap")
+
 
 class Crowd:
     """The prefixes of ``(node, shingles)`` sets for a Jaccard similarity of ``percent``."""
@@ -24,20 +30,26 @@ class Crowd:
         self._percent = percent
         postings = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
         shared = postings.groupBy("shingle").count().where("count > 1")
-        # How many shingles are left from this one on: the largest overlap if it is the first that two sets share.
-        rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle")))
-        ordered = lookup(postings, shared, "shingle").withColumn("rest", rest.cast("long")).drop("count")
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))
+        whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        flips = "bit_xor(if(pmod(shingle >> 6, {}) = {}, shiftleft(1L, int(shingle & 63)), 0L))"
+        traits = {
+            # The shingles left from this one on: the largest overlap, if it is the first that two sets share.
+            "rest": F.row_number().over(commonest_first).cast("long"),
+            "n_shared": F.count("*").over(whole_set),
+            "bitmap": F.array([F.expr(flips.format(_BITMAP_WORDS, n)).over(whole_set) for n in range(_BITMAP_WORDS)]),
+        }
+        ordered = lookup(postings, shared, "shingle").withColumns(traits).drop("count")
         self._prefixes = staged(ordered.where(f"100 * rest >= {percent} * size")).rows
         # The smaller set of a pair must share one from a shorter prefix still.
         self._short_prefixes = self._prefixes.where(f"{100 + percent} * rest >= {2 * percent} * size").selectExpr(
-            "shingle", "node AS other", "size AS other_size", "rest AS other_rest"
+            "shingle", "node AS other", *(f"{trait} AS other_{trait}" for trait in _TRAITS)
         )
 
     def hub_pairs(self) -> DataFrame:
         """``(node, other)`` for each prefix shingle, whose hub is the set that has the fewest rarer shingles."""
-        rarer = F.col("other_size") - F.col("other_rest")
-        hub = F.min(F.struct(rarer, "other", "other_size", "other_rest")).alias("hub")
-        hubs = self._short_prefixes.groupBy("shingle").agg(hub).select("shingle", "hub.*")
+        offer = F.struct(F.col("other_size") - F.col("other_rest"), *self._short_prefixes.drop("shingle").columns)
+        hubs = self._short_prefixes.groupBy("shingle").agg(F.min(offer).alias("hub")).select("shingle", "hub.*")
         return lookup(self._prefixes, hubs, "shingle").where(self._within_reach()).select("node", "other")
 
     def pairs_across(self, roots: DataFrame) -> DataFrame:
@@ -46,13 +58,19 @@ class Crowd:
         other_roots = roots.selectExpr("node AS other", "parent AS component")
         others = lookup(self._short_prefixes, other_roots, "other", "left")
         others = others.withColumn("component", F.coalesce("component", "other"))
-        # A set first meets whole components, so the members of one component never meet each other.
+        # A set first meets whole components, at their most promising, so the members of one never meet each other.
         components = others.groupBy("shingle", "component").agg(
-            F.min("other_size").alias("other_size"), F.max("other_rest").alias("other_rest")
+            F.min("other_size").alias("other_size"),
+            F.max("other_n_shared").alias("other_n_shared"),
+            F.max("other_rest").alias("other_rest"),
+            F.when(F.count("*") == 1, F.first("other_bitmap")).alias("other_bitmap"),
         )
         met = lookup(probes, components, "shingle").where(F.expr("parent <> component") & self._within_reach())
-        pairs = lookup(met.drop("other_size", "other_rest"), others, ["shingle", "component"])
+        pairs = lookup(met.drop(*(f"other_{trait}" for trait in _TRAITS)), others, ["shingle", "component"])
         return pairs.where(self._within_reach()).select("node", "other")
 
     def _within_reach(self) -> Column:
-        return F.expr(f"{100 + self._percent} * least(rest, other_rest) >= {self._percent} * (size + other_size)")
+        """Whether an upper bound of the overlap is enough for a link."""
+        differences = " + ".join(f"bit_count(bitmap[{n}] ^ other_bitmap[{n}])" for n in range(_BITMAP_WORDS))
+        overlap = f"least(rest, other_rest, (n_shared + other_n_shared - coalesce({differences}, 0)) div 2)"
+        return F.expr(f"{100 + self._percent} * {overlap} >= {self._percent} * (size + other_size)")

@@ -68,6 +68,13 @@ def test_a_crowd_of_near_copies_costs_one_comparison_each(spark):
     assert crowd.pairs_across(inline_rows(spark, "node long, parent long", stars)).count() == 0
 
 
+def test_a_crowd_that_just_misses_the_threshold_yields_no_pairs(spark):
+    draw = random.Random(3)
+    sets = [(n, [*draw.sample(range(146), 136), *range(1000 + 10 * n, 1010 + 10 * n)]) for n in range(1000)]
+    crowd = Crowd(inline_rows(spark, "node long, shingles array<long>", sets), 85)
+    assert crowd.pairs_across(inline_rows(spark, "node long, parent long", [])).count() == 0
+
+
 def test_few_hashes_give_many_tables():
     similarity = Similarity(85)
     assert similarity.n_halves * similarity.hashes_per_half == 57
