@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from dwellrank.model.problem import Problem
 from dwellrank.model.training import fit
 from dwellrank.plans.ratings import prepare
-from dwellrank.plans.recommend import shown_lists, training_data
+from dwellrank.plans.recommend import training_data
 from dwellrank.queries import streams
 from dwellrank.queries.standard import SETTINGS
 from dwellrank.session import inline_rows
+from dwellrank.settings import ModelParams
 from dwellrank.sources.files import Location
 from dwellrank.sources.shop import Shop
 from dwellrank.streaming.activity import BrandDayStream, EligibilityStream
@@ -25,6 +26,7 @@ from dwellrank.streaming.purchases import RecentPurchaseStream, ViewedPurchaseSt
 from dwellrank.streaming.recommendations import RecommendationStream
 from dwellrank.streaming.shares import DecayedDwellStream, DwellShareStream, TopBrandStream
 from dwellrank.streaming.views import InteractionStream, UniqueViewStream
+from tests.brute_force import DenseRatings
 from tests.compare import assert_matches_sql, assert_rows
 from tests.failures import stop_at
 from tests.shops import RATINGS, SMALL_SETTINGS, awkward_rows, small_shop, source, view, write_shop
@@ -158,13 +160,23 @@ def test_the_streamed_lists_end_up_near_those_of_a_batch_run(spark, data_root, m
     data_dir, trained_on = f"{data_root}/sf0.01", []
     shop = Shop.from_folder(spark, data_dir)
     monkeypatch.setattr(streams, "fit", lambda problem: trained_on.append(problem.ratings) or fit(problem))
-    streamed = {row.userid: row.brand.split(",") for row in streams.stream_model_updates(spark, data_dir).collect()}
+    streamed = {
+        row.userid: dict(zip(row.brand.split(","), map(float, row.score.split(",")))) if row.score else {}
+        for row in streams.stream_model_updates(spark, data_dir).collect()
+    }
     first_delivery = Shop(lambda name: shop.table(name).where("logged_at < '2024-03-11'" if name in VIEWS else "true"))
     assert_rows(trained_on[0], prepare(first_delivery, SETTINGS).ratings())
 
     [last_day] = shop.item_views.agg(F.to_date(F.max("logged_at"))).first()
     data = training_data(shop, replace(SETTINGS, window=replace(SETTINGS.window, target=last_day)))
-    nightly = shown_lists(fit(Problem(data.ratings, SETTINGS.model)), data.ratings, data.restricted, SETTINGS).collect()
-    assert set(streamed) == {row.userid for row in nightly}
-    shared_entries = sum(len({*row.brands} & {*streamed[row.userid]}) for row in nightly)
-    assert shared_entries > 0.9 * sum(len(row.brands) for row in nightly)
+    ratings, restricted = data.ratings.collect(), {row.brand_cd for row in data.restricted.collect()}
+    nightly, reseeded = (DenseRatings(ratings, ModelParams(seed=seed)).lists(restricted) for seed in (42, 43))
+    assert set(streamed) == set(nightly)
+    listed = [(streamed[user][brand], share) for user, brand, share in ratings if brand in streamed[user]]
+    assert len(listed) > len(ratings) / 2 and all(score == round(share * 1000) / 1000 for score, share in listed)
+
+    def agreement(lists):
+        return sum(len(dict(lists[user]).keys() & dict(entries).keys()) for user, entries in nightly.items())
+
+    # Many estimates are nearly tied, so the yardstick is how well two nightly runs agree with each other.
+    assert agreement(streamed) > agreement(reseeded)
