@@ -5,10 +5,29 @@ Rows of varying length are held as one array of values and ``offsets``, the star
 
 from __future__ import annotations
 
+import ctypes
+import platform
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Parameters of the GNU C library's mallopt.
+_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
+
+
+def reuse_freed_memory() -> None:
+    """Have this worker keep up to 256 MB of freed memory for its next arrays.
+
+    By default every large temporary array goes back to the system and is faulted in anew, which on a virtual machine
+    can cost more than the arithmetic on it.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        libc = ctypes.CDLL(None)
+        libc.mallopt(_M_MMAP_THRESHOLD, 32 << 20)
+        libc.mallopt(_M_TRIM_THRESHOLD, 256 << 20)
+        pa.set_memory_pool(pa.system_memory_pool())
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

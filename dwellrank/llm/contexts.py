@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellrank.llm.arrays import mix, places, positions_in
+from dwellrank.llm.arrays import mix, places, positions_in, reuse_freed_memory
 from dwellrank.llm.corpus import staged, texts
 from dwellrank.llm.words import Words, hash_strings, slices
 
@@ -26,16 +26,13 @@ class Tokens:
     """Lower-cased words and one end mark for each text. As a context, the same mark is the start of a text."""
 
     def __init__(self, part: pa.Array) -> None:
+        reuse_freed_memory()
         words = Words.split(pc.ascii_lower(part))
         self.hashes = np.append(hash_strings(words.vocabulary), hash_strings(pa.array([""])))
         self.codes = np.insert(words.codes, words.offsets[1:], len(words.vocabulary)).astype(np.int64)
         self.offsets = words.offsets + np.arange(len(words.offsets))
         self._places = places(self.offsets)
 
-    def empty_contexts(self) -> tuple[np.ndarray, np.ndarray]:
-        """The position of every token and the key of its empty context."""
-        return np.arange(len(self.codes)), np.zeros(len(self.codes), np.int64)
-
     def can_look_back(self, positions: np.ndarray, depth: int) -> np.ndarray:
         return self._places[positions] >= depth - 1
 
@@ -55,9 +52,11 @@ class Contexts:
 
     def longest(self, tokens: Tokens) -> np.ndarray:
         """The longest of these contexts that precedes each token."""
-        positions, keys = tokens.empty_contexts()
-        states = np.full(len(positions), ROOT)
-        for depth in range(1, self.depths[-1] + 1):
+        of_word = positions_in(self.keys, mix(np.zeros_like(tokens.hashes), tokens.hashes))
+        states = np.maximum(of_word, ROOT)[np.roll(tokens.codes, 1)]
+        positions = np.flatnonzero(states != ROOT)
+        keys = self.keys[states[positions]]
+        for depth in range(2, self.depths[-1] + 1):
             able = tokens.can_look_back(positions, depth)
             positions, keys = positions[able], mix(keys[able], tokens.word_before(positions[able], depth))
             found = positions_in(self.keys, keys)
@@ -74,25 +73,10 @@ def frequent_contexts(docs: DataFrame, max_depth: int, min_share: float, min_cou
     """
 
     def locally_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "parent", "word", "depth", "n"]
         for part in slices(batches):
             tokens = Tokens(part["text"])
-            positions, keys = tokens.empty_contexts()
-            yield pa.record_batch([[0], [0], [0], [0], [len(positions)]], names)
-            for depth in range(1, max_depth + 1):
-                able = tokens.can_look_back(positions, depth)
-                positions, parents = positions[able], keys[able]
-                words = tokens.word_before(positions, depth)
-                keys = mix(parents, words)
-                codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-                counts = np.bincount(codes)
-                example = np.empty(len(counts), np.int64)
-                example[codes] = np.arange(len(codes))
-                frequent = counts >= min_share / 2 * len(tokens.codes)
-                at = example[frequent]
-                report = [keys[at], parents[at], words[at], np.full_like(at, depth), counts[frequent]]
-                yield pa.record_batch(report, names)
-                positions, keys = positions[frequent[codes]], keys[frequent[codes]]
+            for report in _contexts_within(tokens, max_depth, min_share / 2 * len(tokens.codes)):
+                yield pa.record_batch(report, ["key", "parent", "word", "depth", "n"])
 
     reports = texts(docs).mapInArrow(locally_frequent, "key long, parent long, word long, depth long, n long")
     totals = reports.groupBy("key", "parent", "word", "depth").agg(F.sum("n").alias("n"))
@@ -104,3 +88,24 @@ def frequent_contexts(docs: DataFrame, max_depth: int, min_share: float, min_cou
     table = table.sort_by([("depth", "ascending"), ("key", "ascending")])
     keys, parents, words, depths = (np.append(0, table[name].to_numpy()) for name in ("key", "parent", "word", "depth"))
     return Contexts(keys, positions_in(keys, parents), depths, words), n_tokens
+
+
+def _contexts_within(tokens: Tokens, max_depth: int, fewest: float) -> Iterator[list]:
+    """Key, parent's key, oldest word, depth and count of the contexts that precede at least ``fewest`` tokens."""
+    yield [[0], [0], [0], [0], [len(tokens.codes)]]
+    # The contexts of one depth are numbered. Those of the first are simply the words.
+    positions, numbers = np.arange(len(tokens.codes)), np.roll(tokens.codes, 1)
+    parents, words = np.zeros_like(tokens.hashes), tokens.hashes
+    for depth in range(1, max_depth + 1):
+        keys, counts = mix(parents, words), np.bincount(numbers, minlength=len(words))
+        frequent = counts >= fewest
+        yield [column[frequent] for column in (keys, parents, words, np.full_like(keys, depth), counts)]
+
+        # A longer context can be frequent only if it is so both without its oldest word and without its newest.
+        alive = np.zeros(len(tokens.codes), bool)
+        alive[positions] = frequent[numbers]
+        extended = alive[positions] & alive[positions - 1] & tokens.can_look_back(positions, depth + 1)
+        positions = positions[extended]
+        longer = pa.array(numbers[extended] << 32 | tokens.codes[positions - depth - 1]).dictionary_encode()
+        numbers, cells = longer.indices.to_numpy().astype(np.int64), longer.dictionary.to_numpy()
+        parents, words = keys[cells >> 32], tokens.hashes[cells & 0xFFFFFFFF]

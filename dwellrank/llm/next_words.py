@@ -1,8 +1,4 @@
-"""Counting which words follow which contexts, over a whole corpus.
-
-A shuffle row for each token would cost several times the corpus. Instead, each slice of text sends one *block* to each
-shard: a row whose list columns hold all of its entries for that shard. The number of shards grows with the corpus.
-"""
+"""Counting which words follow which contexts, in as many shards as the size of the corpus calls for."""
 
 from __future__ import annotations
 
@@ -13,23 +9,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dwellrank.llm.arrays import as_lists, flattened
+from dwellrank.llm.arrays import reuse_freed_memory
+from dwellrank.llm.blocks import block_schema, dealt, entries, packed
 from dwellrank.llm.contexts import ROOT, Contexts, Tokens
 from dwellrank.llm.corpus import texts
 from dwellrank.llm.words import slices
 
-COUNT_BLOCKS = "shard int, word array<long>, state array<int>, n array<long>"
+COUNT_BLOCKS = f"shard int, {block_schema('word', 'state', 'n')}"
 # A word that follows more contexts than this within one slice is spread over the shards while it is summed.
 _BUSY_WORD = 32
 _STATE_BITS = 0xFFFFFFFF
-
-
-def blocks(shards: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
-    """The columns of one block for each shard that has entries. Entries keep their order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(np.diff(shards[order], prepend=-1))
-    lists = {name: as_lists(values[order], np.append(starts, len(order))) for name, values in columns.items()}
-    return {"shard": pa.array(shards[order[starts]], pa.int32()), **lists}
+_STORED_ENTRIES = 4096
 
 
 @dataclass(frozen=True)
@@ -42,9 +32,10 @@ class Counts:
 
     @classmethod
     def of_blocks(cls, batches: Iterable[pa.RecordBatch]) -> Counts:
+        reuse_freed_memory()
         batches = list(batches)
         words, states, counts = (
-            np.concatenate([np.empty(0, np.int64), *(flattened(batch[name])[0] for batch in batches)])
+            np.concatenate([np.empty(0, np.int64), *(entries(batch, name) for batch in batches)])
             for name in ("word", "state", "n")
         )
         encoded = pa.array(words).dictionary_encode()
@@ -86,7 +77,7 @@ class Counts:
 
 
 def count_next_words(docs: DataFrame, contexts: Contexts, n_shards: int) -> DataFrame:
-    """``(word, state, n, parent_n)``: how often a word follows a context, and how often it follows its parent.
+    """Blocks of ``(word, state, n, parent_n)``: how often a word follows a context, and how often its parent.
 
     The first shuffle sums the slices' counts with busy words spread out. The second brings each word's sums, at most
     one for each context, together.
@@ -98,20 +89,21 @@ def count_next_words(docs: DataFrame, contexts: Contexts, n_shards: int) -> Data
             cells, counts = np.unique(tokens.codes << 32 | contexts.longest(tokens), return_counts=True)
             codes, states = cells >> 32, (cells & _STATE_BITS).astype(np.int32)
             words, busy = tokens.hashes[codes], np.bincount(codes)[codes] > _BUSY_WORD
-            yield pa.record_batch(blocks((words + busy * states) % n_shards, word=words, state=states, n=counts))
+            yield pa.record_batch(dealt((words + busy * states) % n_shards, word=words, state=states, n=counts))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counts.of_blocks(batches)
-        yield pa.record_batch(blocks(counts.words % n_shards, word=counts.words, state=counts.states, n=counts.sums))
+        yield pa.record_batch(dealt(counts.words % n_shards, word=counts.words, state=counts.states, n=counts.sums))
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counts.of_blocks(batches).with_suffixes(contexts.parents)
         in_parent = counts.get(counts.cells >> 32, contexts.parents[counts.states])
-        yield pa.record_batch({"word": counts.words, "state": counts.states, "n": counts.sums, "parent_n": in_parent})
+        bounds = np.append(np.arange(0, len(in_parent), _STORED_ENTRIES), len(in_parent))
+        yield pa.record_batch(packed(bounds, word=counts.words, state=counts.states, n=counts.sums, parent_n=in_parent))
 
     partial = texts(docs).mapInArrow(count, COUNT_BLOCKS).repartitionById(n_shards, "shard")
     by_word = partial.mapInArrow(gather, COUNT_BLOCKS).repartitionById(n_shards, "shard")
-    return by_word.mapInArrow(complete, "word long, state int, n long, parent_n long")
+    return by_word.mapInArrow(complete, block_schema("word", "state", "n", "parent_n"))
 
 
 def _search(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:

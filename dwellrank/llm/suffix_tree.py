@@ -14,12 +14,15 @@ or empty text is the end mark alone. Repeated rows count, and are scored, as oft
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellrank.llm.blocks import entries
 from dwellrank.llm.contexts import ROOT, Contexts, frequent_contexts
 from dwellrank.llm.corpus import staged
 from dwellrank.llm.next_words import Counts, count_next_words
@@ -71,7 +74,7 @@ class States:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``next_words`` has the columns ``(word, state, n)``. ``n_tokens`` is the size of the training text."""
+    """``next_words`` holds blocks of ``(word, state, n)``. ``n_tokens`` is the size of the training text."""
 
     states: States
     next_words: DataFrame
@@ -91,23 +94,22 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
 
 def _summaries(next_words: DataFrame, contexts: Contexts, settings: TreeSettings) -> dict[str, np.ndarray]:
     """Sums over the words that follow each context."""
-    under_root = F.col("state") <= int((contexts.depths == 1).sum())
-    parent_discount = F.when(under_root, -settings.pseudocount).otherwise(settings.discount)
-    n = F.col("n")
-    left_out = (n - 1 - settings.discount) / (F.col("parent_n") - 1 - parent_discount)
-    sums = next_words.groupBy("state").agg(
-        F.sum(n).alias("tokens"),
-        F.count("*").alias("words"),
-        F.count_if(n == 1).alias("singles"),
-        F.sum("parent_n").alias("in_parent"),
-        F.sum(F.when(n > 1, n * F.log(left_out)).otherwise(0.0)).alias("log_ratios"),
-    )
-    table = sums.toArrow()
+    names, n_states = ("tokens", "words", "singles", "in_parent", "log_ratios"), len(contexts.keys)
+    parent_discounts = np.where(contexts.depths > 1, settings.discount, -settings.pseudocount)
+
+    def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(names), n_states))
+        for batch in batches:
+            states, n, in_parent = (entries(batch, name) for name in ("state", "n", "parent_n"))
+            left_out = np.where(n > 1, (n - 1 - settings.discount) / (in_parent - 1 - parent_discounts[states]), 1.0)
+            sums += [np.bincount(states, part, n_states) for part in (n, None, n == 1, in_parent, n * np.log(left_out))]
+        met = np.flatnonzero(sums[0])
+        yield pa.record_batch([met, *(row[met] for row in sums)], ["state", *names])
+
+    parts = next_words.mapInArrow(sum_in_task, "state long, " + ", ".join(f"{name} double" for name in names))
+    table = parts.groupBy("state").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
     states = table["state"].to_numpy()
-    by_state = {name: np.zeros(len(contexts.keys)) for name in table.column_names[1:]}
-    for name, values in by_state.items():
-        values[states] = table[name].to_numpy()
-    return by_state
+    return {name: np.bincount(states, table[name].to_numpy(), n_states).astype(float) for name in names}
 
 
 def _test_contexts(contexts: Contexts, sums: dict[str, np.ndarray], settings: TreeSettings) -> States:

@@ -16,16 +16,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellrank.llm.arrays import as_lists, flattened, offsets_of, owners, places
+from dwellrank.llm.arrays import as_lists, offsets_of, owners, places
+from dwellrank.llm.blocks import block_schema, dealt, entries, entry_bounds, packed
 from dwellrank.llm.contexts import ROOT, Tokens
 from dwellrank.llm.corpus import staged, texts
-from dwellrank.llm.next_words import COUNT_BLOCKS, Counts, blocks
+from dwellrank.llm.next_words import COUNT_BLOCKS, Counts
 from dwellrank.llm.suffix_tree import States, SuffixTree
 from dwellrank.llm.words import slices
 
 _SLICE = "slice long, doc_id array<long>, n_tokens array<long>"
-_QUESTIONS = f"shard int, word array<long>, state array<int>, row array<short>, {_SLICE}"
-_ANSWERS = f"{_SLICE}, shard int, row array<short>, n_known array<int>, base_score array<double>, score array<double>"
+_QUESTIONS = f"shard int, {block_schema('word', 'state', 'row')}, {_SLICE}"
+_ANSWERS = f"{_SLICE}, shard int, {block_schema('row', 'n_known', 'base_score', 'score')}"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -67,14 +68,14 @@ class _Scorer:
         """Send the counts of the retained states to every task of their shard."""
         widths = np.diff(self.first_tasks)
         for batch in batches:
-            states = batch["state"].to_numpy()
-            retained = batch.filter(self.states.stand_in[states] == states)
-            columns = {name: retained[name].to_numpy() for name in ("word", "state", "n")}
-            dealt = pa.record_batch(blocks(columns["word"] % len(widths), **columns))
-            shards = dealt["shard"].to_numpy()
+            states = entries(batch, "state")
+            retained = self.states.stand_in[states] == states
+            columns = {name: entries(batch, name)[retained] for name in ("word", "state", "n")}
+            blocks = pa.record_batch(dealt(columns["word"] % len(widths), **columns))
+            shards = blocks["shard"].to_numpy()
             copies = offsets_of(widths[shards])
             tasks = self.first_tasks[shards][owners(copies)] + places(copies)
-            yield dealt.take(owners(copies)).set_column(0, "shard", pa.array(tasks, pa.int32()))
+            yield blocks.take(owners(copies)).set_column(0, "shard", pa.array(tasks, pa.int32()))
 
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         widths, partition = np.diff(self.first_tasks), TaskContext.get().partitionId()
@@ -83,19 +84,19 @@ class _Scorer:
             states = self.states.stand_in[self.states.contexts.longest(tokens)]
             # In order of their words, tokens compress well and are looked up in one sweep.
             ranks = np.argsort(np.argsort(tokens.hashes))
-            order = np.argsort(ranks[tokens.codes] << 32 | states)
-            words, rows = tokens.hashes[tokens.codes[order]], owners(tokens.offsets)[order].astype(np.int16)
-            tasks = self.first_tasks[:-1] + (partition + number) % widths
-            dealt = blocks(tasks[words % len(widths)], word=words, state=states[order].astype(np.int32), row=rows)
+            order = np.argsort((ranks << 32)[tokens.codes] | states)
+            codes, rows = tokens.codes[order], owners(tokens.offsets).astype(np.int16)[order]
+            tasks = (self.first_tasks[:-1] + (partition + number) % widths)[tokens.hashes % len(widths)]
+            blocks = dealt(tasks[codes], word=tokens.hashes[codes], state=states.astype(np.int32)[order], row=rows)
             # The first block also carries what is known about the slice's documents.
-            n_blocks = len(dealt["shard"])
+            n_blocks = len(blocks["shard"])
             first_only = np.append(0, np.full(n_blocks, len(part)))
             about = {
                 "slice": np.full(n_blocks, partition << 32 | number),
                 "doc_id": as_lists(part["doc_id"], first_only),
                 "n_tokens": as_lists(np.diff(tokens.offsets), first_only),
             }
-            yield pa.record_batch(dealt | about)
+            yield pa.record_batch(blocks | about)
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The counts, which belong to no slice, come first."""
@@ -109,30 +110,31 @@ class _Scorer:
                 yield self._sums(counts, batch[n_counts:])
 
     def _sums(self, counts: Counts, questions: pa.RecordBatch) -> pa.RecordBatch:
-        (words, offsets), (states, _), (rows, _) = (flattened(questions[name]) for name in ("word", "state", "row"))
-        codes = counts.codes(words)
+        words, states, rows = (entries(questions, name) for name in ("word", "state", "row"))
+        # Each run of one word is looked up once.
+        runs = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1], [True]]))
+        run, codes = owners(runs), counts.codes(words[runs[:-1]])
         overall = counts.get(codes, ROOT)
         in_root = (overall - self.states.discounts[ROOT]) / self.states.totals[ROOT]
-        in_state = self.states.probabilities(counts, codes, states, in_root)
+        in_state = self.states.probabilities(counts, codes[run], states, in_root[run])
 
         # Codes are given in order of first appearance, so the documents of one block stay together.
-        documents = pa.array(owners(offsets) << 16 | rows).dictionary_encode()
+        documents = pa.array(owners(entry_bounds(questions, "row")) << 16 | rows).dictionary_encode()
         cells, document = documents.dictionary.to_numpy(), documents.indices.to_numpy()
         sums = {
-            "row": (cells & 0xFFFF).astype(np.int16),
-            "n_known": np.bincount(document, overall > 0).astype(np.int32),
-            "base_score": np.bincount(document, np.log10(in_root)),
+            "row": cells & 0xFFFF,
+            "n_known": np.bincount(document, (overall > 0)[run]),
+            "base_score": np.bincount(document, np.log10(in_root)[run]),
             "score": np.bincount(document, np.log10(in_state)),
         }
         bounds = np.searchsorted(cells >> 16, np.arange(len(questions) + 1))
         passed_on = {name: questions[name] for name in ("slice", "doc_id", "n_tokens", "shard")}
-        return pa.record_batch(passed_on | {name: as_lists(values, bounds) for name, values in sums.items()})
+        return pa.record_batch(passed_on | packed(bounds, **sums))
 
 
 def _add_up(answers: pa.Table) -> pa.Table:
     answers = answers.sort_by("shard")
     scores = {name: answers[name].combine_chunks().flatten() for name in ("doc_id", "n_tokens")}
-    rows, _ = flattened(answers["row"])
     for name in ("n_known", "base_score", "score"):
-        scores[name] = np.bincount(rows, flattened(answers[name])[0])
+        scores[name] = np.bincount(entries(answers, "row"), entries(answers, name))
     return pa.table(scores | {"n_known": scores["n_known"].astype(np.int64)})
