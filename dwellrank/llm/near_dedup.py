@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellrank.llm.corpus import keep_one_each, row_key, staged
+from dwellrank.llm.corpus import broadcast_if_few, keep_one_each, row_key, staged
 from dwellrank.llm.crowds import Crowd
 from dwellrank.llm.minhash import Similarity
 from dwellrank.operators.households import component_roots
@@ -87,8 +87,9 @@ def _sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, crowded: DataFram
     paired = pairs.selectExpr("explode(array(node, other)) AS node", "false AS crowded")
     wanted = paired.unionByName(crowded.withColumn("crowded", F.lit(True))).groupBy("node")
     keys = wanted.agg(F.max("crowded").alias("crowded")).join(nodes.select("node", "first.key"), "node")
-    found = lookup(docs.select(row_key(), "text"), staged(keys).rows, "key").dropDuplicates(["node"])
-    return staged(found.select("node", "crowded", similarity.shingles().alias("shingles"))).rows
+    found = lookup(docs.select(row_key(), "text"), broadcast_if_few(staged(keys).rows), "key")
+    once = found.dropDuplicates(["node"])
+    return staged(once.select("node", "crowded", similarity.shingles().alias("shingles"))).rows
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
