@@ -173,10 +173,11 @@ def test_the_streamed_lists_end_up_near_those_of_a_batch_run(spark, data_root, m
     nightly, reseeded = (DenseRatings(ratings, ModelParams(seed=seed)).lists(restricted) for seed in (42, 43))
     assert set(streamed) == set(nightly)
     listed = [(streamed[user][brand], share) for user, brand, share in ratings if brand in streamed[user]]
-    assert len(listed) > len(ratings) / 2 and all(score == round(share * 1000) / 1000 for score, share in listed)
+    assert all(score == round(share * 1000) / 1000 for score, share in listed)
 
     def agreement(lists):
         return sum(len(dict(lists[user]).keys() & dict(entries).keys()) for user, entries in nightly.items())
 
     # Many estimates are nearly tied, so the yardstick is how well two nightly runs agree with each other.
     assert agreement(streamed) > agreement(reseeded)
+    assert len(listed) == pytest.approx(sum(brand in dict(nightly[user]) for user, brand, _ in ratings), rel=0.1)
