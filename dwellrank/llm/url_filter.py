@@ -3,10 +3,10 @@
 A rule ``(host, path, verdict)`` fits its host and all subdomains if the URL's path starts with the rule's. The rule
 with the longest ``host + path`` wins, and of equally long ones that with the longer host.
 
-Spark hashes and sorts the rules into Arrow files, which every executor receives once and its workers map into
-memory, so a list of millions of hosts costs only the pages that are touched and the URLs are never shuffled. A
-batch of keys is probed with one binary search over their 64-bit xxhash digests, and a match counts only if the
-stored string is equal too.
+Spark hashes and sorts the rules, and each task writes its range of digests as an Arrow file. Every executor receives
+the files once and its workers map them into memory, so a list of millions of hosts costs only the pages that are
+touched and the URLs are never shuffled. A batch of keys is probed with one binary search over their 64-bit xxhash
+digests, and a match counts only if the stored string is equal too.
 
 A null URL, or one without ``://``, has an empty host and path and fits no rule. Ports and user names are part of the
 host. A rule without a path covers its whole host; one without a host, or with an unknown verdict, is ignored; one
@@ -16,7 +16,6 @@ that is listed with both verdicts blocks.
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 
@@ -28,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellrank.llm.corpus import ascii_lower, staged
+from dwellrank.sources.files import Location
 from dwellrank.sources.scratch import OwnFolder
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -45,15 +45,12 @@ class UrlFilter:
 
     @classmethod
     def build(cls, rules: DataFrame, default: str = "allow", file_bytes: int = 64 << 20) -> UrlFilter:
-        """Index ``(host, path, verdict)`` rows. They are shipped in files of about ``file_bytes``, one at a time."""
+        """Index ``(host, path, verdict)`` rows. The index is cut into files of about ``file_bytes``."""
         spark = rules.sparkSession
         entries = staged(_entries(rules), size=F.sum(F.octet_length("key") + 24), longest=F.max(F.length("key")))
-        n_files = math.ceil((entries.measures["size"] or 0) / file_bytes)
         folder = OwnFolder(spark, "url-rules")
-        names = tuple(f"url-rules-{uuid.uuid4().hex}.arrow" for _ in range(n_files))
-        for number, name in enumerate(names):
-            part = entries.rows.where(F.pmod("digest", F.lit(n_files)) == number).orderBy("digest")
-            (folder / name).write_bytes(DigestArray.serialize(part.toArrow()))
+        names = DigestArray.write(entries.rows, folder, math.ceil((entries.measures["size"] or 1) / file_bytes))
+        for name in names:
             spark.sparkContext.addFile((folder / name).qualified())
         # An executor that replaces a lost one fetches the files again, so they stay as long as the application.
         folder.remove_at_exit()
@@ -79,25 +76,34 @@ class UrlFilter:
 
 
 class DigestArray:
-    """Memory-mapped tables sorted by ``digest``, with the full string in ``key``. A digest's remainder picks one."""
+    """Memory-mapped tables sorted by ``digest``, with the full string in ``key``. Each holds one range of digests."""
 
     def __init__(self, paths: Sequence[str]) -> None:
-        self._parts = [pa.ipc.open_file(pa.memory_map(path)).read_all() for path in paths]
+        self._parts = [pa.ipc.open_stream(pa.memory_map(path)).read_all() for path in paths]
 
     @staticmethod
-    def serialize(table: pa.Table) -> bytes:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_file(sink, table.schema) as writer:
-            writer.write_table(table.combine_chunks())
-        return sink.getvalue().to_pybytes()
+    def write(entries: DataFrame, folder: Location, n_files: int) -> tuple[str, ...]:
+        """Sort rows with a ``digest`` and a ``key`` into up to ``n_files`` files of a new folder, and name those."""
+
+        def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := list(batches):
+                table, sink = pa.Table.from_batches(batches).combine_chunks(), pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, table.schema) as writer:
+                    writer.write_table(table)
+                yield pa.record_batch({"content": [sink.getvalue().to_pybytes()]})
+
+        ranges = entries.repartitionByRange(n_files, "digest").sortWithinPartitions("digest")
+        # The text writer stores bytes as they are, on any file system. Arrow ignores the line break that it appends.
+        ranges.mapInArrow(serialize, "content binary").selectExpr("string(content)").write.text(folder.path, "none")
+        return tuple(sorted(name for name, size in folder.sizes().items() if size and name.startswith("part-")))
 
     def find(self, keys: Sequence[str], column: str) -> Iterator[tuple[int, object]]:
         """The position in ``keys`` and the stored ``column`` of each key that has a value there."""
         digests = np.fromiter((xxhash.xxh64_intdigest(key.encode(), _SEED) for key in keys), np.uint64).view(np.int64)
         strings = np.array(keys, object)
-        for number, part in enumerate(self._parts):
+        for part in self._parts:
             stored = part["digest"].to_numpy()
-            asked = np.flatnonzero(digests % len(self._parts) == number)
+            asked = np.flatnonzero((stored[0] <= digests) & (digests <= stored[-1]))
             at, end = (np.searchsorted(stored, digests[asked], side) for side in ("left", "right"))
             while (more := at < end).any():
                 asked, at, end = asked[more], at[more], end[more]

@@ -74,11 +74,25 @@ def test_many_rules_in_several_files_equal_trying_every_rule(spark):
     assert_rows(url_filter.judge(pages), expected)
 
 
-def test_colliding_digests_are_told_apart_by_their_strings(spark, tmp_path):
+def stored_array(entries, folder, n_files):
+    index = folder / "index"
+    return DigestArray([(index / name).path for name in DigestArray.write(entries, index, n_files)])
+
+
+def test_colliding_digests_are_told_apart_by_their_strings(spark, folder):
     wanted, absent = spark.sql("SELECT xxhash64('wanted'), xxhash64('absent')").first()
-    table = pa.table({"digest": [wanted, wanted, absent], "key": ["other", "wanted", "third"], "value": [1, 2, 3]})
-    (tmp_path / "index").write_bytes(DigestArray.serialize(table.sort_by("digest")))
-    assert list(DigestArray([str(tmp_path / "index")]).find(["absent", "wanted"], "value")) == [(1, 2)]
+    rows = [(wanted, "other", 1), (wanted, "wanted", 2), (absent, "third", 3)]
+    array = stored_array(inline_rows(spark, "digest long, key string, value int", rows), folder, n_files=5)
+    assert list(array.find(["absent", "wanted"], "value")) == [(1, 2)]
+
+
+def test_a_large_array_is_mapped_instead_of_loaded(spark, folder):
+    entries = spark.range(300_000).selectExpr("xxhash64(id || '.test') AS digest", "id || '.test' AS key", "id")
+    before = pa.total_allocated_bytes()
+    array = stored_array(entries, folder, n_files=3)
+    assert pa.total_allocated_bytes() <= before
+    asked = range(0, 400_000, 1000)
+    assert dict(array.find([f"{n}.test" for n in asked], "id")) == dict(enumerate(asked[:300]))
 
 
 def test_no_rules_and_no_pages(spark):
