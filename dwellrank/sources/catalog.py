@@ -41,8 +41,9 @@ class Release:
         """Point the table at this release and return its rows.
 
         That is one catalog update, so readers see the old rows or the new ones and never a mixture.
-        The table never loses its name. Columns that the release has beyond the table's are added to it first,
-        and any other difference in layout or format raises ``TableLayoutError`` before anything is changed.
+        The table never loses its name. Columns that the release has beyond the table's are added to it first, and
+        those that the table has beyond the release's become null. Any other difference in layout or format raises
+        ``TableLayoutError`` before anything is changed.
         """
         spark = self.folder.spark
         if spark.catalog.tableExists(self.table):
@@ -52,7 +53,7 @@ class Release:
         else:
             spark.catalog.createTable(self.table, self.folder.path, self.file_format, self.schema)
         spark.catalog.refreshTable(self.table)
-        return spark.table(self.table)
+        return spark.table(self.table).select(self.schema.names)
 
     def _added_columns(self, spark: SparkSession) -> StructType:
         details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {self.table}").collect()}
@@ -60,7 +61,7 @@ class Release:
         if (
             details.get("Provider", "").lower() != self.file_format
             or {"# Partition Information", "Num Buckets"} & details.keys()
-            or declared.simpleString() != self.schema[: len(declared)].simpleString()
+            or declared[: len(self.schema)].simpleString() != self.schema[: len(declared)].simpleString()
         ):
             wanted = f"an unpartitioned {self.file_format} table of {self.schema.simpleString()}"
             raise TableLayoutError(f"{self.table} is not {wanted}; rename it or publish under another name")

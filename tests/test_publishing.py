@@ -96,6 +96,12 @@ def test_a_stop_while_columns_are_added_leaves_a_readable_table(spark, table):
     assert_rows(replace_table(wider, table, "orc"), [(5, 3)])
 
 
+def test_a_release_may_go_back_to_the_columns_that_the_table_began_with(spark, table):
+    replace_table(spark.range(1).selectExpr("id", "3 AS n_listed"), table, "orc")
+    assert_rows(replace_table(spark.range(5, 6), table, "orc"), [(5,)])
+    assert_rows(spark.table(table), [(5, None)])
+
+
 def test_published_lists_outlive_their_catalog_entry_and_free_their_scratch_tables(spark, folder, table, caplog):
     releases, shared = releases_of(spark, table), shared_folder(spark)
     before = set(shared.names())
