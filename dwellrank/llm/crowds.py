@@ -4,73 +4,73 @@ Crowds come from thousands of near copies of one text, and from short texts that
 With all shingles in order of rarity, two similar sets must share one among the first few of each, their *prefixes*
 (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). That dismisses the boilerplate, which
 comes last in the order. Near copies do share prefixes, so each is first compared only with one *hub* for each
-shingle. After that, only pairs that are not yet connected are left. No link is lost, and a group of n near copies
-costs about n comparisons.
+shingle, and a group of n near copies costs about n comparisons.
 
-The members of a group that all just miss the threshold stay unconnected. They are told apart inside the join by a
-bitmap of each set: every bit in which two bitmaps differ proves a shingle that only one of the sets has.
+Sets that share a prefix shingle and are still not connected after that, such as those that just miss the threshold,
+are gathered in *families* for ``tiles`` to compare. No link is lost, and the pairs of a crowd never become rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellrank.llm.corpus import staged
 from dwellrank.operators.skew import lookup
 
-_BITMAP_WORDS = 8
-_TRAITS = ("size", "n_shared", "rest", "bitmap")
+_WITHIN_REACH = "reach >= other_size AND other_reach >= size"
 
 
 class Crowd:
-    """The prefixes of ``(node, shingles)`` sets for a Jaccard similarity of ``percent``."""
+    """The prefixes of ``(node, shingles)`` sets for a Jaccard similarity of ``percent``.
+
+    If a shingle is the rarest that two sets share, their overlap is at most the ``rest`` of either from there on. Its
+    ``reach`` in a set is the size of the largest partner for which that overlap would be enough.
+    """
 
     def __init__(self, sets: DataFrame, percent: int) -> None:
-        self._percent = percent
         postings = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
         shared = postings.groupBy("shingle").count().where("count > 1")
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))
-        whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        flips = "bit_xor(if(pmod(shingle >> 6, {}) = {}, shiftleft(1L, int(shingle & 63)), 0L))"
-        traits = {
-            # The shingles left from this one on: the largest overlap, if it is the first that two sets share.
-            "rest": F.row_number().over(commonest_first).cast("long"),
-            "n_shared": F.count("*").over(whole_set),
-            "bitmap": F.array([F.expr(flips.format(_BITMAP_WORDS, n)).over(whole_set) for n in range(_BITMAP_WORDS)]),
-        }
-        ordered = lookup(postings, shared, "shingle").withColumns(traits).drop("count")
-        self._prefixes = staged(ordered.where(f"100 * rest >= {percent} * size")).rows
-        # The smaller set of a pair must share one from a shorter prefix still.
-        self._short_prefixes = self._prefixes.where(f"{100 + percent} * rest >= {2 * percent} * size").selectExpr(
-            "shingle", "node AS other", *(f"{trait} AS other_{trait}" for trait in _TRAITS)
-        )
+        rest = F.row_number().over(commonest_first).cast("long")
+        prefixes = lookup(postings, shared, "shingle").withColumn("rest", rest).where(f"100 * rest >= {percent} * size")
+        reach = f"{100 + percent} * rest div {percent} - size AS reach"
+        n_unshared = "size - max(rest) OVER (PARTITION BY node) AS n_unshared"
+        self._prefixes = staged(prefixes.selectExpr("shingle", "node", "size", "rest", reach, n_unshared)).rows
 
     def hub_pairs(self) -> DataFrame:
         """``(node, other)`` for each prefix shingle, whose hub is the set that has the fewest rarer shingles."""
-        offer = F.struct(F.col("other_size") - F.col("other_rest"), *self._short_prefixes.drop("shingle").columns)
-        hubs = self._short_prefixes.groupBy("shingle").agg(F.min(offer).alias("hub")).select("shingle", "hub.*")
-        return lookup(self._prefixes, hubs, "shingle").where(self._within_reach()).select("node", "other")
+        hub = F.expr("min(struct(size - rest, node AS other, size AS other_size, reach AS other_reach)) AS hub")
+        hubs = self._prefixes.where("reach >= size").groupBy("shingle").agg(hub).select("shingle", "hub.*")
+        return lookup(self._prefixes, hubs, "shingle").where(_WITHIN_REACH).select("node", "other")
 
-    def pairs_across(self, roots: DataFrame) -> DataFrame:
-        """Every ``(node, other)`` that could be a link between two components, given as ``(node, parent)`` stars."""
-        probes = lookup(self._prefixes, roots, "node", "left").withColumn("parent", F.coalesce("parent", "node"))
-        other_roots = roots.selectExpr("node AS other", "parent AS component")
-        others = lookup(self._short_prefixes, other_roots, "other", "left")
-        others = others.withColumn("component", F.coalesce("component", "other"))
-        # A set first meets whole components, at their most promising, so the members of one never meet each other.
-        components = others.groupBy("shingle", "component").agg(
-            F.min("other_size").alias("other_size"),
-            F.max("other_n_shared").alias("other_n_shared"),
-            F.max("other_rest").alias("other_rest"),
-            F.when(F.count("*") == 1, F.first("other_bitmap")).alias("other_bitmap"),
-        )
-        met = lookup(probes, components, "shingle").where(F.expr("parent <> component") & self._within_reach())
-        pairs = lookup(met.drop(*(f"other_{trait}" for trait in _TRAITS)), others, ["shingle", "component"])
-        return pairs.where(self._within_reach()).select("node", "other")
+    def families(self, roots: DataFrame) -> DataFrame:
+        """``(family, node, component, size, outside)``, given the components so far as ``(node, parent)`` stars.
 
-    def _within_reach(self) -> Column:
-        """Whether an upper bound of the overlap is enough for a link."""
-        differences = " + ".join(f"bit_count(bitmap[{n}] ^ other_bitmap[{n}])" for n in range(_BITMAP_WORDS))
-        overlap = f"least(rest, other_rest, (n_shared + other_n_shared - coalesce({differences}, 0)) div 2)"
-        return F.expr(f"{100 + self._percent} * {overlap} >= {self._percent} * (size + other_size)")
+        Any link between two components joins members of one family, at least one of which is ``outside`` its main
+        component. A shingle's family is named after the most ordinary set of its largest component, so that the many
+        prefix shingles of a crowd lead to only a few families.
+        """
+        entries = lookup(self._prefixes, roots, "node", "left").withColumn("component", F.coalesce("parent", "node"))
+        parts = entries.groupBy("shingle", "component").agg(
+            F.expr("struct(-count(*), min((n_unshared, node)) AS head, component) AS claim"),
+            F.min("size").alias("size"),
+            F.max("reach").alias("reach"),
+        )
+        contested = parts.groupBy("shingle").agg(F.min("claim").alias("main"), F.count("*").alias("n")).where("n > 1")
+        bounds = lookup(parts, contested, "shingle").groupBy("shingle", "main").agg(
+            F.expr("struct(min(size) AS size, max(reach) AS reach) AS anyone"),
+            F.expr(
+                """struct(min(size) FILTER (WHERE component <> main.component) AS size,
+                          max(reach) FILTER (WHERE component <> main.component) AS reach) AS outsiders"""
+            ),
+        )
+        return (
+            lookup(entries, staged(bounds).rows, "shingle")
+            .withColumn("outside", F.expr("component <> main.component"))
+            .withColumn("partners", F.expr("if(outside, anyone, outsiders)"))
+            .withColumns({"other_size": F.col("partners.size"), "other_reach": F.col("partners.reach")})
+            .where(_WITHIN_REACH)
+            .selectExpr("main.head.node AS family", "node", "component", "size", "outside")
+            .distinct()
+        )

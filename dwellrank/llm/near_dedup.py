@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dwellrank.llm.corpus import broadcast_if_few, keep_one_each, row_key, staged
 from dwellrank.llm.crowds import Crowd
 from dwellrank.llm.minhash import Similarity
+from dwellrank.llm.tiles import family_links
 from dwellrank.operators.households import component_roots
 from dwellrank.operators.skew import flag, lookup
 from dwellrank.sources.scratch import scratch_scope
@@ -51,7 +52,7 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = _sets(docs, nodes, pairs, crowded, similarity)
     crowd = Crowd(sets.where("crowded"), similarity.percent)
     roots = component_roots(_verified(pairs.unionByName(crowd.hub_pairs()), sets, similarity))
-    further = staged(_verified(crowd.pairs_across(roots), sets, similarity), size=F.count("*"))
+    further = staged(family_links(staged(crowd.families(roots)).rows, sets, similarity.percent), size=F.count("*"))
     if further.measures["size"]:
         roots = component_roots(roots.unionByName(further.rows))
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
+
+from dwellrank.llm import tiles
 from dwellrank.llm.crowds import Crowd
 from dwellrank.llm.minhash import Similarity
 from dwellrank.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -35,7 +38,9 @@ def edited(draw, words, n_edits):
     return [f"x{draw.random()}" if at in changed else word for at, word in enumerate(words)]
 
 
-def test_components_equal_those_of_all_pairs(spark):
+def test_components_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "_BLOCK_SETS", 40)
+    monkeypatch.setattr(tiles, "_MATRIX_CELLS", 4000)
     draw = random.Random(4)
     base, notice, line, edge = prose(draw, 150), prose(draw, 60), prose(draw, 400), prose(draw, 104)
     sibling = base[:128] + prose(draw, 22)
@@ -65,14 +70,34 @@ def test_a_crowd_of_near_copies_costs_one_comparison_each(spark):
     crowd = Crowd(inline_rows(spark, "node long, shingles array<long>", sets), 85)
     stars = crowd.hub_pairs().where("node <> other").distinct().collect()
     assert_rows(stars, [(n, 0) for n in range(1, 2000)])
-    assert crowd.pairs_across(inline_rows(spark, "node long, parent long", stars)).count() == 0
+    assert crowd.families(inline_rows(spark, "node long, parent long", stars)).count() == 0
+
+
+def families_and_links(spark, sets):
+    """What the search makes of sets among which nothing is connected yet."""
+    sets = inline_rows(spark, "node long, shingles array<long>", sets)
+    members = Crowd(sets, 85).families(inline_rows(spark, "node long, parent long", []))
+    return members, tiles.family_links(members, sets, 85)
 
 
 def test_a_crowd_that_just_misses_the_threshold_yields_no_pairs(spark):
     draw = random.Random(3)
     sets = [(n, [*draw.sample(range(146), 136), *range(1000 + 10 * n, 1010 + 10 * n)]) for n in range(1000)]
-    crowd = Crowd(inline_rows(spark, "node long, shingles array<long>", sets), 85)
-    assert crowd.pairs_across(inline_rows(spark, "node long, parent long", [])).count() == 0
+    assert families_and_links(spark, sets)[1].count() == 0
+
+
+def test_the_few_links_in_a_crowd_of_long_texts_are_found_in_few_families(spark):
+    draw = random.Random(6)
+    sets = [[*draw.sample(range(2000), 1880), *range(2000 + 120 * n, 2120 + 120 * n)] for n in range(400)]
+    # Of 2,000 shingles, 1,700 are just enough and 1,699 are not.
+    members, links = families_and_links(spark, list(enumerate([*sets, sets[7][300:], sets[8][301:], sets[9][1:]])))
+    assert_rows(links.distinct(), [(400, 7), (402, 9)])
+    assert members.count() < 5 * len(sets)
+
+
+def test_a_tile_connects_a_chain_in_any_order():
+    chain = np.random.default_rng(1).permutation(np.arange(1, 500))
+    assert tiles._smallest_connected(501, chain[:-1], chain[1:]).tolist() == [0, *[1] * 499, 500]
 
 
 def test_few_hashes_give_many_tables():
