@@ -1,4 +1,4 @@
-"""The frequent word contexts of a corpus: the candidates for the states of a suffix tree.
+"""The frequent word contexts of a corpus: the trunk of a suffix tree. ``branches`` holds all the others.
 
 Every token has one context of each length, so at most ``1 / share`` contexts of a length can each precede that share
 of all tokens. That bound holds for any corpus, which is why the contexts can travel with every task.
@@ -36,6 +36,9 @@ class Tokens:
     def can_look_back(self, positions: np.ndarray, depth: int) -> np.ndarray:
         return self._places[positions] >= depth - 1
 
+    def longest_depths(self, max_depth: int) -> np.ndarray:
+        return np.minimum(self._places + 1, max_depth)
+
     def word_before(self, positions: np.ndarray, depth: int) -> np.ndarray:
         # Position -1 is the last text's end mark, which serves as the first text's start.
         return self.hashes[self.codes[positions - depth]]

@@ -1,13 +1,15 @@
 """A language model that is a probabilistic suffix tree (Ron, Singer and Tishby, "The Power of Amnesia", 1996).
 
-The states are word contexts of varying length. A frequent context is retained if the words that follow it diverge
+The states are word contexts of varying length. One seen ``min_count`` times is retained if its next words diverge
 from those that follow its parent, the context without its oldest word. The divergence is estimated with each token
 left out in turn, since the plain estimate is large for any sparse context. Suffixes of a retained context stay too.
 
 The root is the additively smoothed unigram model. Every other state discounts its counts and hands the freed mass to
 the words it has not seen, in proportion to its parent. A token is scored in the longest state that precedes it.
 
-The states are bounded in number and go to every task. The next-word counts grow with the corpus and stay in a table.
+The most frequent states are bounded in number and go to every task. Their next-word counts and all other states, the
+branches, grow with the corpus and stay in sharded tables.
+
 Tokens are words between ASCII white space, with A-Z lower-cased and known by a 64-bit hash, and one end mark. A null
 or empty text is the end mark alone. Repeated rows count, and are scored, as often as they occur.
 """
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,29 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellrank.llm.blocks import entries
+from dwellrank.llm.branches import Branches, Router, grow_branches, prune_branches
 from dwellrank.llm.contexts import ROOT, Contexts, frequent_contexts
 from dwellrank.llm.corpus import staged
+from dwellrank.llm.divergence import SUMS, TreeSettings, backoffs_and_verdicts, word_sums
 from dwellrank.llm.next_words import Counts, count_next_words
 from dwellrank.session import task_count
 
 
-@dataclass(frozen=True)
-class TreeSettings:
-    """A context must precede ``min_count`` tokens and ``min_share`` of all, and gain ``min_divergence`` nats each."""
-
-    max_depth: int = 4
-    min_share: float = 1e-5
-    min_count: int = 10
-    min_divergence: float = 0.02
-    discount: float = 0.8
-    pseudocount: float = 0.1
-    tokens_per_shard: int = 2_000_000
-
-    def __post_init__(self) -> None:
-        if not 0 < self.discount < 1 or self.min_count < 2 or min(self.min_share, self.pseudocount) <= 0:
-            raise ValueError("need 0 < discount < 1, min_count >= 2, and a positive min_share and pseudocount")
-
-
 @dataclass(frozen=True)
 class States:
     """For each context: a word seen ``n`` times has the probability ``(n - discount) / total``, and any other has
@@ -80,6 +68,7 @@ class SuffixTree:
     next_words: DataFrame
     n_tokens: int
     n_shards: int
+    branches: Branches
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -87,51 +76,48 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     contexts, n_tokens = frequent_contexts(docs, settings.max_depth, settings.min_share, settings.min_count)
     most = settings.tokens_per_shard
     n_shards = task_count(docs.sparkSession, n_tokens, fewest=most // 20 + 1, most=most)
-    next_words = staged(count_next_words(docs, contexts, n_shards)).rows
-    states = _test_contexts(contexts, _summaries(next_words, contexts, settings), settings)
-    return SuffixTree(states, next_words.drop("parent_n"), n_tokens, n_shards)
+    router = Router(contexts, settings.max_depth, n_shards)
+    waves = [staged(grow_branches(docs, wave, settings.min_count)) for wave in router.waves()]
+    counted = staged(count_next_words(docs, contexts, n_shards)).rows
+    sums, next_words = _summaries(counted, contexts, settings), counted.drop("parent_n")
+    totals = sums["tokens"].copy()
+    totals[ROOT] += settings.pseudocount * (sums["words"][ROOT] + 1)
+    grown = reduce(DataFrame.unionByName, (wave.rows for wave in waves))
+    branches = prune_branches(grown, next_words, router, totals, settings)
+    for wave in waves:
+        wave.discard()
+    states = _test_contexts(contexts, sums, totals, branches.stems, settings)
+    return SuffixTree(states, next_words, n_tokens, n_shards, branches)
 
 
 def _summaries(next_words: DataFrame, contexts: Contexts, settings: TreeSettings) -> dict[str, np.ndarray]:
     """Sums over the words that follow each context."""
-    names, n_states = ("tokens", "words", "singles", "in_parent", "log_ratios"), len(contexts.keys)
-    parent_discounts = np.where(contexts.depths > 1, settings.discount, -settings.pseudocount)
+    n_states, parent_discounts = len(contexts.keys), settings.discounts(contexts.depths - 1)
 
     def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(names), n_states))
+        sums = np.zeros((len(SUMS), n_states))
         for batch in batches:
             states, n, in_parent = (entries(batch, name) for name in ("state", "n", "parent_n"))
-            left_out = np.where(n > 1, (n - 1 - settings.discount) / (in_parent - 1 - parent_discounts[states]), 1.0)
-            sums += [np.bincount(states, part, n_states) for part in (n, None, n == 1, in_parent, n * np.log(left_out))]
+            sums += list(word_sums(states, n, in_parent, parent_discounts, settings).values())
         met = np.flatnonzero(sums[0])
-        yield pa.record_batch([met, *(row[met] for row in sums)], ["state", *names])
+        yield pa.record_batch([met, *(row[met] for row in sums)], ["state", *SUMS])
 
-    parts = next_words.mapInArrow(sum_in_task, "state long, " + ", ".join(f"{name} double" for name in names))
-    table = parts.groupBy("state").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+    parts = next_words.mapInArrow(sum_in_task, "state long, " + ", ".join(f"{name} double" for name in SUMS))
+    table = parts.groupBy("state").agg(*(F.sum(name).alias(name) for name in SUMS)).toArrow()
     states = table["state"].to_numpy()
-    return {name: np.bincount(states, table[name].to_numpy(), n_states).astype(float) for name in names}
-
-
-def _test_contexts(contexts: Contexts, sums: dict[str, np.ndarray], settings: TreeSettings) -> States:
-    parents, tokens, words, singles = contexts.parents, sums["tokens"], sums["words"], sums["singles"]
-    totals, discounts = tokens.copy(), np.full(len(tokens), settings.discount)
-    totals[ROOT] += settings.pseudocount * (words[ROOT] + 1)
-    discounts[ROOT] = -settings.pseudocount
-
-    frequent = tokens >= max(settings.min_count, settings.min_share * tokens[ROOT])
-    tested = np.flatnonzero(frequent & (contexts.depths > 0))
-    above = parents[tested]
-    unseen_in_parent = (totals[above] - sums["in_parent"][tested] + discounts[above] * words[tested]) / totals[above]
-    backoffs = np.ones(len(tokens))
-    backoffs[tested] = settings.discount * words[tested] / tokens[tested] / unseen_in_parent
-    # Once it is left out, a word that was seen a single time is scored through the backoff.
-    gain = (
-        sums["log_ratios"][tested]
-        + (tokens - singles)[tested] * np.log((totals[above] - 1) / (tokens[tested] - 1))
-        + singles[tested] * np.log(backoffs[tested])
-    )
-    retained = np.zeros(len(tokens), bool)
-    retained[tested] = gain / tokens[tested] >= settings.min_divergence
+    return {name: np.bincount(states, table[name].to_numpy(), n_states).astype(float) for name in SUMS}
+
+
+def _test_contexts(
+    contexts: Contexts, sums: dict[str, np.ndarray], totals: np.ndarray, stems: np.ndarray, settings: TreeSettings
+) -> States:
+    """``stems`` are retained in any case, as suffixes of retained branches."""
+    parents, tokens, discounts = contexts.parents, sums["tokens"], settings.discounts(contexts.depths)
+    tested = np.flatnonzero((tokens >= settings.min_count) & (contexts.depths > 0))
+    above, of_tested = parents[tested], {name: values[tested] for name, values in sums.items()}
+    backoffs, retained = np.ones(len(tokens)), np.zeros(len(tokens), bool)
+    backoffs[tested], retained[tested] = backoffs_and_verdicts(of_tested, totals[above], discounts[above], settings)
+    retained[stems] = True
 
     stand_in = np.arange(len(tokens))
     for _ in range(settings.max_depth):

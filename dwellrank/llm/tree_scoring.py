@@ -3,12 +3,15 @@
 The tokens travel to the counts. Each slice of documents finds its tokens' states and sends them, in blocks, to the
 shards of their words. A task loads its shard's counts, streams the tokens past them and returns sums by document,
 which a last shuffle adds up for each slice. The shard of a frequent word is served by several tasks.
+
+In the same way, a token that may have a longer state in a branch goes to its shard, which returns what that adds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +21,18 @@ from pyspark.sql import functions as F
 
 from dwellrank.llm.arrays import as_lists, offsets_of, owners, places
 from dwellrank.llm.blocks import block_schema, dealt, entries, entry_bounds, packed
+from dwellrank.llm.branches import Factors, Router
 from dwellrank.llm.contexts import ROOT, Tokens
 from dwellrank.llm.corpus import staged, texts
 from dwellrank.llm.next_words import COUNT_BLOCKS, Counts
 from dwellrank.llm.suffix_tree import States, SuffixTree
 from dwellrank.llm.words import slices
+from dwellrank.operators.skew import lookup
 
-_SLICE = "slice long, doc_id array<long>, n_tokens array<long>"
-_QUESTIONS = f"shard int, {block_schema('word', 'state', 'row')}, {_SLICE}"
+_OF_DOCUMENTS = ("doc_id", "content", "n_tokens")
+_SLICE = "slice long, " + ", ".join(f"{name} array<long>" for name in _OF_DOCUMENTS)
 _ANSWERS = f"{_SLICE}, shard int, {block_schema('row', 'n_known', 'base_score', 'score')}"
-_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_SCORES = "doc_id long, content long, n_tokens long, n_known long, base_score double, score double"
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -36,13 +41,31 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     ``score`` is the log10 probability of the text, ``base_score`` that under the root alone, and ``n_known`` counts
     the tokens that occur in the training text.
     """
-    scorer = _Scorer(tree.states, _first_tasks(tree))
+    trunk = _TrunkScorer(tree.states, _first_tasks(tree))
+    in_trunk = staged(_serve(docs, tree.next_words.mapInArrow(trunk.deal_counts, COUNT_BLOCKS), trunk))
+    document, waves, routers = ["doc_id", "content"], [], tree.branches.router.waves()
+    for router in routers:
+        factors = tree.branches.factors.where(F.col("shard") % len(routers) == router.wave)
+        waves.append(staged(_serve(docs, factors, _BranchScorer(router)).select(*document, "score")))
+    # Repeated rows have the same sums, which must be added to each of them only once.
+    in_branches = reduce(DataFrame.unionByName, (wave.rows.dropDuplicates(document) for wave in waves))
+    added = in_branches.groupBy(document).agg(F.sum("score").alias("added"))
+    joined = lookup(in_trunk.rows, added, document, "left", match_nulls=True)
+    score = "score + coalesce(added, 0) AS score"
+    scores = staged(joined.selectExpr("doc_id", "n_tokens", "n_known", "base_score", score))
+    for step in (in_trunk, *waves):
+        step.discard()
+    return scores.rows
+
+
+def _serve(docs: DataFrame, model: DataFrame, scorer: _TrunkScorer | _BranchScorer) -> DataFrame:
+    """Send the documents' tokens to the blocks of ``model``, and add up the answers."""
     # A document is known by its slice and row. Sorting gives it the same ones if its task has to run again.
-    questions = texts(docs).sortWithinPartitions("doc_id", "text").mapInArrow(scorer.ask, _QUESTIONS)
-    counts = tree.next_words.mapInArrow(scorer.deal_counts, COUNT_BLOCKS)
-    served = counts.unionByName(questions, allowMissingColumns=True).repartitionById(scorer.n_tasks, "shard")
+    ordered = texts(docs).sortWithinPartitions("doc_id", "text").withColumn("content", F.xxhash64("text"))
+    questions = ordered.mapInArrow(scorer.ask, f"shard int, {block_schema(*scorer.asked)}, {_SLICE}")
+    served = model.unionByName(questions, allowMissingColumns=True).repartitionById(scorer.n_tasks, "shard")
     answers = served.sortWithinPartitions(F.asc_nulls_first("slice")).mapInArrow(scorer.answer, _ANSWERS)
-    return staged(answers.groupBy("slice").applyInArrow(_add_up, _SCORES)).rows
+    return answers.groupBy("slice").applyInArrow(_add_up, _SCORES)
 
 
 def _first_tasks(tree: SuffixTree) -> np.ndarray:
@@ -56,9 +79,10 @@ def _first_tasks(tree: SuffixTree) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _Scorer:
+class _TrunkScorer:
     states: States
     first_tasks: np.ndarray
+    asked = ("word", "state", "row")
 
     @property
     def n_tasks(self) -> int:
@@ -88,53 +112,84 @@ class _Scorer:
             codes, rows = tokens.codes[order], owners(tokens.offsets).astype(np.int16)[order]
             tasks = (self.first_tasks[:-1] + (partition + number) % widths)[tokens.hashes % len(widths)]
             blocks = dealt(tasks[codes], word=tokens.hashes[codes], state=states.astype(np.int32)[order], row=rows)
-            # The first block also carries what is known about the slice's documents.
-            n_blocks = len(blocks["shard"])
-            first_only = np.append(0, np.full(n_blocks, len(part)))
-            about = {
-                "slice": np.full(n_blocks, partition << 32 | number),
-                "doc_id": as_lists(part["doc_id"], first_only),
-                "n_tokens": as_lists(np.diff(tokens.offsets), first_only),
-            }
-            yield pa.record_batch(blocks | about)
+            yield _questions(blocks, part, tokens, number)
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The counts, which belong to no slice, come first."""
-        count_blocks, counts = [], None
-        for batch in batches:
-            if n_counts := batch["slice"].null_count:
-                count_blocks.append(batch[:n_counts])
-            if n_counts < len(batch):
-                counts = counts or Counts.of_blocks(count_blocks)
-                count_blocks.clear()
-                yield self._sums(counts, batch[n_counts:])
+        return _answers(batches, Counts.of_blocks, self._sums)
 
     def _sums(self, counts: Counts, questions: pa.RecordBatch) -> pa.RecordBatch:
-        words, states, rows = (entries(questions, name) for name in ("word", "state", "row"))
+        words, states = entries(questions, "word"), entries(questions, "state")
         # Each run of one word is looked up once.
         runs = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1], [True]]))
         run, codes = owners(runs), counts.codes(words[runs[:-1]])
         overall = counts.get(codes, ROOT)
         in_root = (overall - self.states.discounts[ROOT]) / self.states.totals[ROOT]
         in_state = self.states.probabilities(counts, codes[run], states, in_root[run])
+        scores = {"base_score": np.log10(in_root)[run], "score": np.log10(in_state)}
+        return _by_document(questions, n_known=(overall > 0)[run], **scores)
 
-        # Codes are given in order of first appearance, so the documents of one block stay together.
-        documents = pa.array(owners(entry_bounds(questions, "row")) << 16 | rows).dictionary_encode()
-        cells, document = documents.dictionary.to_numpy(), documents.indices.to_numpy()
-        sums = {
-            "row": cells & 0xFFFF,
-            "n_known": np.bincount(document, (overall > 0)[run]),
-            "base_score": np.bincount(document, np.log10(in_root)[run]),
-            "score": np.bincount(document, np.log10(in_state)),
-        }
-        bounds = np.searchsorted(cells >> 16, np.arange(len(questions) + 1))
-        passed_on = {name: questions[name] for name in ("slice", "doc_id", "n_tokens", "shard")}
-        return pa.record_batch(passed_on | packed(bounds, **sums))
+
+@dataclass(frozen=True)
+class _BranchScorer:
+    router: Router
+    asked = ("state", "path", "row")
+
+    @property
+    def n_tasks(self) -> int:
+        return self.router.n_shards
+
+    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, part in enumerate(slices(batches)):
+            tokens = Tokens(part["text"])
+            stems = self.router.trunk.longest(tokens)
+            at, shards, paths = self.router.paths(tokens, stems)
+            blocks = dealt(shards, state=stems[at], path=paths, row=owners(tokens.offsets)[at])
+            yield _questions(blocks, part, tokens, number)
+
+    def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _answers(batches, Factors, self._sums)
+
+    def _sums(self, factors: Factors, questions: pa.RecordBatch) -> pa.RecordBatch:
+        stems, paths = self.router.unpack(questions)
+        scores, nothing = factors.scores(self.router.trunk.keys[stems], paths), np.zeros(len(stems))
+        return _by_document(questions, n_known=nothing, base_score=nothing, score=scores)
+
+
+def _questions(blocks: dict[str, pa.Array], part: pa.RecordBatch, tokens: Tokens, number: int) -> pa.RecordBatch:
+    """The blocks of a task's slice with this number. The first also carries what is known about its documents."""
+    n_blocks = len(blocks["shard"])
+    first_only = np.append(0, np.full(n_blocks, len(part)))
+    known = zip(_OF_DOCUMENTS, (part["doc_id"], part["content"], np.diff(tokens.offsets)))
+    about = {name: as_lists(values, first_only) for name, values in known}
+    slice_id = TaskContext.get().partitionId() << 32 | number
+    return pa.record_batch(blocks | {"slice": np.full(n_blocks, slice_id)} | about)
+
+
+def _answers(batches: Iterator[pa.RecordBatch], load: Callable, sums: Callable) -> Iterator[pa.RecordBatch]:
+    """The model's blocks, which belong to no slice, come first."""
+    model_blocks, model = [], None
+    for batch in batches:
+        if n_model := batch["slice"].null_count:
+            model_blocks.append(batch[:n_model])
+        if n_model < len(batch):
+            model = model or load(model_blocks)
+            model_blocks.clear()
+            yield sums(model, batch[n_model:])
+
+
+def _by_document(questions: pa.RecordBatch, **of_tokens: np.ndarray) -> pa.RecordBatch:
+    # Codes are given in order of first appearance, so the documents of one block stay together.
+    documents = pa.array(owners(entry_bounds(questions, "row")) << 16 | entries(questions, "row")).dictionary_encode()
+    cells, document = documents.dictionary.to_numpy(), documents.indices.to_numpy()
+    sums = {name: np.bincount(document, values) for name, values in of_tokens.items()}
+    bounds = np.searchsorted(cells >> 16, np.arange(len(questions) + 1))
+    passed_on = {name: questions[name] for name in ("slice", *_OF_DOCUMENTS, "shard")}
+    return pa.record_batch(passed_on | packed(bounds, row=cells & 0xFFFF, **sums))
 
 
 def _add_up(answers: pa.Table) -> pa.Table:
     answers = answers.sort_by("shard")
-    scores = {name: answers[name].combine_chunks().flatten() for name in ("doc_id", "n_tokens")}
+    scores = {name: answers[name].combine_chunks().flatten() for name in _OF_DOCUMENTS}
     for name in ("n_known", "base_score", "score"):
-        scores[name] = np.bincount(entries(answers, "row"), entries(answers, name))
+        scores[name] = np.bincount(entries(answers, "row"), entries(answers, name), len(scores["doc_id"]))
     return pa.table(scores | {"n_known": scores["n_known"].astype(np.int64)})

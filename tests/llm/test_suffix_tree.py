@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 
@@ -24,7 +25,7 @@ class PlainTree:
             for length in range(len(context) + 1):
                 self.following[context[length:]][token] += 1
         self.sizes = {context: counts.total() for context, counts in self.following.items()}
-        fewest = max(SETTINGS.min_count, SETTINGS.min_share * self.sizes[()])
+        fewest = SETTINGS.min_count
         self.sizes[()] += 0.1 * (len(self.following[()]) + 1)
         diverging = [c for c, n in self.sizes.items() if c and n >= fewest and self.gain(c) >= SETTINGS.min_divergence]
         self.states = {context[length:] for context in diverging for length in range(len(context) + 1)} | {()}
@@ -93,6 +94,17 @@ def test_scores_equal_those_of_a_plain_tree(spark, training, tree):
     assert all(row.score > row.base_score + 20 for row in scores if 1000 < (row.doc_id or 0) < 1020)
 
 
+@pytest.mark.parametrize("min_share", [0.01, 1.0])
+def test_a_rare_phrase_is_learned_however_small_its_share(spark, training, min_share):
+    phrase = "seven lanterns guard the quiet harbor"
+    rows = [*training, *[(2000, phrase)] * SETTINGS.min_count, *[(2001, "just too seldom")] * (SETTINGS.min_count - 1)]
+    plain = PlainTree(text for _, text in rows)
+    assert {("lanterns",), ("guard", "the")} <= plain.states and ("too",) not in plain.states
+    tree = fit_suffix_tree(documents(spark, rows), replace(SETTINGS, min_share=min_share))
+    scored = [*rows[-40:], (3000, "seven lanterns guard the door"), (3001, "the quiet unheard-of harbor"), (3002, "")]
+    assert_rows(score_documents(documents(spark, scored), tree), [(n, *plain.scores(text)) for n, text in scored])
+
+
 def test_every_state_holds_a_probability_distribution(training):
     plain = PlainTree(text for _, text in training[-40:])
     tokens = [*plain.following[()], "unheard-of"]
