@@ -11,6 +11,7 @@ import pytest
 
 from dwellrank.errors import NotConvergedError
 from dwellrank.model import fold_in
+from dwellrank.model.lookalikes import lookalike_users
 from dwellrank.model.problem import Problem
 from dwellrank.model.retrieval import retrieve_top_brands
 from dwellrank.model.segments import taste_segments
@@ -52,6 +53,21 @@ def test_lookalikes_of_users_with_many_even_ratings(spark, data_root, tmp_path):
     assert len(found) == 25_000 and sum(true_cosines) >= 0.99 * best
 
 
+@pytest.mark.parametrize("allowed_error", [0.05, 0.0])
+def test_lookalikes_keep_their_bound_in_queues_of_many_blocks(spark, allowed_error):
+    draw = random.Random(3)
+    rows = [(f"u{n}", str(brand), draw.uniform(0.1, 1)) for n in range(600) for brand in draw.sample(range(16), 5)]
+    found = lookalike_users(inline_rows(spark, RATINGS, rows), 5, allowed_error, block_size=6).collect()
+    dense = DenseRatings(rows)
+    directions = dense.values / np.linalg.norm(dense.values, axis=1, keepdims=True)
+    cosines = directions @ directions.T - 2 * np.eye(600)
+    best = -np.sort(-cosines, axis=1)
+    assert len({(row.userid, row.other_id) for row in found}) == len(found) == 3000
+    for row in found:
+        assert row.cosine == pytest.approx(cosines[dense.row[row.userid], dense.row[row.other_id]])
+        assert row.cosine >= (1 - allowed_error) * best[dense.row[row.userid], row.list_pos - 1] - 1e-9
+
+
 @pytest.mark.parametrize("n_sampled", [1500, 3])
 def test_segments_find_groups_without_a_favorite_brand(spark, n_sampled):
     rows = clustered_ratings(n_groups=12, users_each=100, brands_each=6, per_user=6)
