@@ -6,7 +6,7 @@ drive that estimate below zero by learning the examples by heart; whenever it is
 instead (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
 
 The model is linear in *terms*: lower-cased words and their first letters, which stand for a word's other forms.
-Spark counts every term over all documents and keeps those that stand out among the confirmed ones. Their weights
+Spark counts every term over all documents and keeps all that stand out among the confirmed ones. Their weights
 are fitted with NumPy on a bounded sample and are never negative, so harmless words cannot cancel an insult.
 
 Only the text is an input of a score. A null or empty text gets the lowest score, as does any text without such terms.
@@ -61,7 +61,6 @@ def fit_toxicity(
     confirmed: DataFrame,
     prior: float,
     bounds: SampleBounds = SampleBounds(documents=100_000),
-    max_terms: int = 4096,
     penalty: float = 0.003,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, with all of ``docs`` as the unlabelled text.
@@ -78,7 +77,7 @@ def fit_toxicity(
     try:
         if not n_positives or not prior:
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), bias=-20.0)
-        terms = _telling_terms(positives.rows.unionByName(unlabelled), n_positives / n_docs, prior, max_terms)
+        terms = _telling_terms(positives.rows.unionByName(unlabelled), n_positives / n_docs, prior)
         drawn = unlabelled.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(n_docs)) < bounds.documents)
         matrix, labels = collect_examples(positives.rows.unionByName(drawn), partial(_features, terms), bounds)
     finally:
@@ -138,8 +137,11 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             yield pa.record_batch({"term": terms, "overall": counts[::2], "confirmed": counts[1::2]})
 
 
-def _telling_terms(examples: DataFrame, confirmed_share: float, prior: float, max_terms: int) -> np.ndarray:
-    """The terms that are most surely over-represented in confirmed documents and would be right half of the time."""
+def _telling_terms(examples: DataFrame, confirmed_share: float, prior: float) -> np.ndarray:
+    """All terms that are surely over-represented in confirmed documents and would be right half of the time.
+
+    Each occurs in two or more of the sampled confirmed documents, so their number follows that sample, not the corpus.
+    """
     frequencies = (
         examples.mapInArrow(_document_frequencies, "term long, overall long, confirmed long")
         .groupBy("term")
@@ -153,4 +155,4 @@ def _telling_terms(examples: DataFrame, confirmed_share: float, prior: float, ma
     evidence = surprise(confirmed, confirmed_share) + surprise(overall - confirmed, 1 - confirmed_share)
     lift = F.try_divide(confirmed, overall * confirmed_share)
     telling = frequencies.where((confirmed > 1) & (lift > 1) & (lift * prior >= 0.5) & (evidence > _LEAST_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy()
+    return telling.orderBy(evidence.desc(), "term").toArrow()["term"].to_numpy()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 
 import numpy as np
 import pytest
@@ -36,6 +37,18 @@ def test_toxic_documents_hidden_in_the_unlabelled_text_are_found(spark, odd_docs
     assert model.drop_toxic(documents(spark, [(1, late_outburst)])).count() == 0
 
 
+def test_rarer_insults_count_in_a_large_toxic_vocabulary(spark):
+    draw = random.Random(17)
+    insults = ["".join(draw.choices(string.ascii_lowercase, k=9)) for _ in range(2000)]
+    groups = [insults[first : first + 20] for first in range(0, 2000, 20)]
+    # The 1,600 commoner insults alone have 4,800 terms.
+    toxic = groups[:80] * 8 + groups[80:] * 5
+    texts = [prose(draw, 20) + words for words in toxic + [[]] * 4 * len(toxic)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    model = fit_toxicity(docs, inline_rows(spark, "doc_id long", [(n,) for n in range(len(toxic))]), prior=0.2)
+    assert {row.doc_id for row in docs.where(model.score() >= 0.5).collect()} == set(range(len(toxic)))
+
+
 def test_the_risk_is_lowered_unless_its_clean_part_is_negative():
     positive = np.array([True, False, False, False])
 
