@@ -1,9 +1,10 @@
 """Scanning for credentials, with a random forest that removes the false alarms. Uses only DataFrame functions.
 
 A generous pattern proposes *candidates*: long runs of the characters that keys are made of, unless they are plain
-words, and quoted values of assignments. Most are harmless: checksums, order numbers, identifiers, placeholders. A
-forest trained on reviewed findings tells them apart by the candidate's length, its changes between kinds of
-characters, how much of it is dictionary words, the path of its file and the words around it.
+words, quoted values of assignments, unquoted values of credential names, passwords in URLs, and runs with the prefix
+of a known issuer. Most are harmless: checksums, order numbers, identifiers, placeholders. A forest trained on reviewed
+findings tells them apart by the candidate's length, its changes between kinds of characters, how much of it is
+dictionary words, the path of its file and the words around it.
 
 Null and empty texts have no candidates, and a null path or context counts as empty. Rows that repeat in id, text and
 path give their findings once. Labelled findings without a value or a label are ignored. If none is a false alarm,
@@ -26,10 +27,24 @@ from dwellrank.llm.forest import Forest
 # Java tests a class of listed characters with one lookup, which is many times faster than a union of ranges.
 _KEY_CHARACTER = f"[{string.ascii_letters}{string.digits}_+/-]"
 _PLAIN_WORD = f"(?:[A-Z]?+[a-z]++|[A-Z]++)(?!{_KEY_CHARACTER})"
-_LONG_RUN = f"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{16}})(?!{_PLAIN_WORD}){_KEY_CHARACTER}++={{0,2}}"
+_LONG_RUN = f"(?={_KEY_CHARACTER}{{16}})(?!{_PLAIN_WORD}){_KEY_CHARACTER}++={{0,2}}"
 _ASSIGNED_VALUE = r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])"""
-_CANDIDATE = f"{_ASSIGNED_VALUE}|{_LONG_RUN}"
 _CONTEXT_CHARACTERS = 40
+_CREDENTIAL_WORDS = "auth|bearer|credential|key|passw|pass(?![a-z])|passphrase|private|pwd|secret|token"
+# Java looks back only over a stated length. A name is sought as far back as the forest can see it.
+_NEARBY = f"{{0,{_CONTEXT_CHARACTERS}}}"
+_CREDENTIAL_NAME = rf"""(?i:{_CREDENTIAL_WORDS})[\w.-]{_NEARBY}["']?"""
+_NAMED_SIGN = rf"(?=[=:])(?<=(?<={_CREDENTIAL_NAME})[ \t]{_NEARBY})(?::=|=>|[=:])"
+# These short tests spare most places the long look back. A URL is left to the other patterns.
+_VALUE_START = r"""(?<=[=:> \t])(?<![^=:> \t][ \t])(?![\s"'=>]|(?:[\w+]++:)?//)"""
+_NAMED_VALUE = rf"""{_VALUE_START}(?<={_NAMED_SIGN}[ \t]{_NEARBY})[^\s"']++"""
+_URL_PASSWORD = r"""(?<=:)(?=[^\s"/@]*+@)(?<=://[^\s/:]{0,256}:)[^\s"/]+(?=@)"""
+_ISSUER_PREFIXES = "A[KS]IA|AIza|gh[oprsu]_|github_pat_|glpat-|hf_|npm_|pypi-|[rs]k_(?:live|test)_|sk-|xox[abeprs]-"
+_ISSUED_KEY = f"(?:{_ISSUER_PREFIXES}){_KEY_CHARACTER}++"
+# No candidate starts inside a run, so one test passes over most characters.
+_CANDIDATE = f"(?<!{_KEY_CHARACTER})(?:{_ASSIGNED_VALUE}|{_URL_PASSWORD}|{_NAMED_VALUE}|{_LONG_RUN}|{_ISSUED_KEY})"
+# From the last character of a name to the start of its value.
+_ASSIGNMENT = r"""^\w?["']?[ \t]*(:=|=>|[=:])[ \t]*["']?\z"""
 
 # Words that are common in identifiers, paths and placeholders.
 DICTIONARY = tuple(
@@ -41,10 +56,10 @@ DICTIONARY = tuple(
     result sample secret server service session set size source src state static stream string system table test text
     time token type update user util value version view with write your""".split()
 )
-# What neighboring words and paths may say about a candidate.
-_CREDENTIAL_WORDS = "auth|bearer|credential|key|passw|private|pwd|secret|token"
+# What a candidate's form, its neighboring words and its path may say about it.
 _IDENTIFIER_WORDS = r"checksum|commit|digest|etag|hash|integrity|md5|order|revision|sha\d|uuid|(?<![a-z])id(?![a-z])"
 _EXAMPLE_WORDS = "demo|dummy|example|fake|fixture|mock|placeholder|sample|test|tutorial"
+_REFERENCE = r"^(\$\{.*\}|\$\(.*\)|\$[A-Z_]+|%[A-Z_]+%|\{\{.*|<.*>)$"
 _SETTINGS_PATHS = r"\.(cfg|conf|env|ini|properties|toml|ya?ml)\b|config|credential|deploy|secret|settings"
 _GENERATED_PATHS = r"\.(lock|map|sum|svg)\b|-lock\.|\.min\.|node_modules|vendor"
 
@@ -59,13 +74,17 @@ def find_candidates(docs: DataFrame, path_column: str | None = None) -> DataFram
         F.regexp_extract_all("text", F.lit(_CANDIDATE), 0).alias("values"),
         F.split("text", _CANDIDATE).alias("gaps"),
     )
-    candidates = parts.selectExpr("key", "path", "gaps", "posexplode(values) AS (place, value)").selectExpr(
+    # A long name is a candidate itself, and still belongs to the words before its value.
+    previous, gap = F.expr("get(values, place - 1)"), F.expr(f"right(gaps[place], {_CONTEXT_CHARACTERS})")
+    lead = F.when(F.concat(F.right(previous, F.lit(1)), gap).rlike(_ASSIGNMENT), F.concat(previous, gap)).otherwise(gap)
+    exploded = parts.selectExpr("*", "posexplode(values) AS (place, value)").withColumn("lead", lead)
+    candidates = exploded.selectExpr(
         "key",
         "path",
         "place",
         "value",
         "length(gaps[place]) + length(value) AS advance",
-        f"right(gaps[place], {_CONTEXT_CHARACTERS}) AS before",
+        f"right(lead, {_CONTEXT_CHARACTERS}) AS before",
         f"left(gaps[place + 1], {_CONTEXT_CHARACTERS}) AS after",
     )
     start = F.sum("advance").over(Window.partitionBy("key", "path").orderBy("place")) - F.length("value")
@@ -92,10 +111,12 @@ def finding_features(dictionary: Sequence[str] = DICTIONARY) -> dict[str, Column
         "hexadecimal": share("[0-9a-fA-F]"),
         "separators": share("[_/.-]"),
         "dictionary_coverage": share(f"(?i){known_words}"),
+        "refers_to_variable": value.rlike(_REFERENCE),
         "settings_path": path.rlike(_SETTINGS_PATHS),
         "generated_path": path.rlike(_GENERATED_PATHS),
         "example_path": path.rlike(_EXAMPLE_WORDS),
         "assigned": line_before.rlike(r"""[=:]\s*["']?$"""),
+        "in_url_login": line_before.rlike(r"://[^\s/:]*:$") & line_after.startswith("@"),
         "named_as_credential": nearest_word.rlike(_CREDENTIAL_WORDS),
         "credential_nearby": line_before.rlike(_CREDENTIAL_WORDS),
         "named_as_identifier": nearest_word.rlike(_IDENTIFIER_WORDS),
