@@ -54,6 +54,10 @@ class DistinctTable:
         """Like ``read``, for the keys that occur in a batch."""
         return probe.find_in(self._scan(days)).drop(KEY_HASH)
 
+    def candidates_for(self, probe: Probe, days: Iterable[int]) -> DataFrame:
+        """The rows of ``rows_for`` and possibly others, which spares a shuffle before a join on the keys."""
+        return probe.narrow(self._scan(days)).drop(KEY_HASH)
+
     def _compact_if_due(self, day: int, before: int) -> None:
         done = max(_numbers(self._compacted / f"day={day}"), default=-1)
         due = [number for number in _numbers(self._loose / f"day={day}") if done < number < before]

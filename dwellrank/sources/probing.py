@@ -1,15 +1,15 @@
-"""Finding the stored rows of some keys without ever shuffling the stored table.
+"""Finding the stored rows of some keys while shuffling little of the stored table.
 
 Stored rows carry a hash of their key, in small row groups that each have a Bloom filter of it. The hashes of a small
-batch are pushed into the scan, which then reads only the row groups that hold them. Those of a larger batch are
-broadcast and filter the scan where it runs, in as many scans as it takes to keep each broadcast bounded.
+batch are pushed into the scan, which then reads only the row groups that hold them. Those of a larger batch are folded
+into one Bloom filter of bounded size, which is broadcast and thins out the scan where it runs. A batch that would fill
+this filter meets the stored rows in a shuffle instead, so the driver's memory does not depend on the batch.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,11 @@ WRITER_OPTIONS = {
 
 # These choose between ways to the same rows.
 _MAX_PUSHED_HASHES = 5_000
-_MAX_BROADCAST_HASHES = 4_000_000
+_MAX_BROADCAST_HASHES = 250_000
+_MAX_KEYS_PER_WORD = 16
+
+# The four bits that a key sets in its 64-bit word of the broadcast filter.
+_KEY_BITS = " | ".join(f"shiftleft(1L, int(shiftright({KEY_HASH}, {shift}) & 63))" for shift in (40, 46, 52, 58))
 
 
 def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,22 +40,35 @@ def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class Probe:
-    """A batch of rows, computed once, whose ``keys`` are looked up in stored tables. Null is a key like any other."""
+    """A batch of rows, computed once, whose ``keys`` are looked up in stored tables. Null is a key like any other.
+
+    A batch that is ``stored`` already is read again from its own files instead of being copied.
+    """
 
-    def __init__(self, batch: DataFrame, keys: Sequence[str]) -> None:
-        stored = ScratchTable(batch, n_keys=F.approx_count_distinct(F.xxhash64(*keys)))
-        self.rows = stored.rows
+    def __init__(self, batch: DataFrame, keys: Sequence[str], *, stored: bool = False) -> None:
+        self.rows = batch
         self._keys = list(keys)
-        self._n_keys = stored.measures["n_keys"]
+        self._key_count = F.approx_count_distinct(F.xxhash64(*keys))
+        if not stored:
+            copy = ScratchTable(batch, n_keys=self._key_count)
+            self.rows, self._n_keys = copy.rows, copy.measures["n_keys"]
+
+    @cached_property
+    def _n_keys(self) -> int:
+        return self.rows.agg(self._key_count).first()[0]
 
     def find_in(self, table: DataFrame) -> DataFrame:
         """The rows of a table with a ``KEY_HASH`` of the same keys whose key occurs in the batch."""
-        hashes = with_key_hash(self.rows, self._keys).select(KEY_HASH).distinct()
+        return lookup(self.narrow(table), self.rows.select(self._keys), self._keys, "left_semi", match_nulls=True)
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """The rows of ``find_in`` and possibly others, for a step that compares the keys anyway."""
+        if table.isLocal() or self._n_keys > _MAX_BROADCAST_HASHES * _MAX_KEYS_PER_WORD:
+            return table
+        hashes = with_key_hash(self.rows, self._keys).select(KEY_HASH)
         if self._n_keys <= _MAX_PUSHED_HASHES:
-            listed = ", ".join(f"{value}L" for (value,) in hashes.collect())
-            likely = table.where(f"{KEY_HASH} IN ({listed})" if listed else "false")
-        else:
-            n_scans = math.ceil(self._n_keys / _MAX_BROADCAST_HASHES)
-            parts = (hashes.where(F.pmod(KEY_HASH, F.lit(n_scans)) == scan) for scan in range(n_scans))
-            likely = reduce(DataFrame.union, (table.join(F.broadcast(part), KEY_HASH, "left_semi") for part in parts))
-        return lookup(likely, self.rows.select(self._keys), self._keys, "left_semi", match_nulls=True)
+            listed = ", ".join(f"{value}L" for (value,) in hashes.distinct().collect())
+            return table.where(f"{KEY_HASH} IN ({listed})" if listed else "false")
+        word = f"pmod({KEY_HASH}, {_MAX_BROADCAST_HASHES})"
+        words = hashes.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({_KEY_BITS}) AS _bits"))
+        return table.join(F.broadcast(words), F.expr(f"{word} = _word AND (_bits | {_KEY_BITS}) = _bits"), "left_semi")

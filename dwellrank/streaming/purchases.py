@@ -79,12 +79,12 @@ class ViewedPurchaseStream(MergeJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = days_of(batch.select("dt").distinct().withColumn("day", day_number()))
         events = batch.withColumn("day", day_number()).where("day IS NOT NULL")
-        new_views = Probe(self.views.add(batch_id, events.where("ord_no IS NULL"), days), self._KEYS)
-        new_orders = Probe(self.orders.add(batch_id, events.where("ord_no IS NOT NULL"), days), self._KEYS)
+        new_views = Probe(self.views.add(batch_id, events.where("ord_no IS NULL"), days), self._KEYS, stored=True)
+        new_orders = Probe(self.orders.add(batch_id, events.where("ord_no IS NOT NULL"), days), self._KEYS, stored=True)
 
         gaps = range(self.days + 1)
-        views = self.views.rows_for(new_orders, {day - gap for day in days for gap in gaps})
-        orders = self.orders.rows_for(new_views, {day + gap for day in days for gap in gaps})
+        views = self.views.candidates_for(new_orders, {day - gap for day in days for gap in gaps})
+        orders = self.orders.candidates_for(new_views, {day + gap for day in days for gap in gaps})
         of_new_orders = self._match(new_orders.rows, views.where(f"batch_id <= {batch_id}"))
         matches = of_new_orders.unionByName(self._match(orders.where(f"batch_id < {batch_id}"), new_views.rows))
         matches.write.mode("overwrite").parquet((self.folder / "matches" / f"batch_id={batch_id}").path)
