@@ -1,37 +1,86 @@
 """The same model fitted by alternating least squares, as a second opinion on the training.
 
 Each half-step solves one side exactly against the other, so it needs fewer passes than the multiplicative updates,
-but it shuffles the ratings in each. The normal equations of a popular brand are summed in parts by many tasks.
+but each costs more. The normal equations of a popular brand are summed in parts by many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellrank.functions.vectors import flat_values, from_matrix, list_lengths, to_matrix
 from dwellrank.model.factors import BRAND_SIDE, USER_SIDE, FactorModel, ModelSize
-from dwellrank.model.fold_in import least_squares
+from dwellrank.model.fold_in import best_features, least_squares, listed_shares, solve_listed, solve_sums
 from dwellrank.model.problem import Problem
 from dwellrank.model.search import Vectors
+from dwellrank.session import task_count
 from dwellrank.settings import ModelParams
-from dwellrank.sources.scratch import ScratchTable, scratch_scope
+from dwellrank.sources.scratch import ScratchTable, materialize, scratch_scope
 
 
 @scratch_scope()
-def fit_als(ratings: DataFrame, params: ModelParams) -> FactorModel:
-    """Fit non-negative factors to a stored table of ratings with ``params.n_epochs`` alternations."""
+def fit_als(ratings: DataFrame, params: ModelParams, max_sent_brands: int = 8192) -> FactorModel:
+    """Fit non-negative factors to a stored table of ratings with ``params.n_epochs`` alternations.
+
+    Up to ``max_sent_brands`` brands are sent to every task, and the ratings are shuffled only once. With more, each
+    half-step joins them to the other side.
+    """
+    problem = Problem(ratings, params)
+    start = problem.at_start(problem.vocabulary(BRAND_SIDE), BRAND_SIDE)
+    start = ScratchTable(start.selectExpr("id AS brand_cd", "n_ratings AS n_shares", "features"), n=F.count("*"))
+    alternate = _alternate_in_tasks if 0 < start.measures["n"] <= max_sent_brands else _alternate_by_joins
+    users, brands = alternate(ratings, start, params)
+    factors = users.select(F.lit(USER_SIDE), "*").union(brands.select(F.lit(BRAND_SIDE), "*"))
+    table = ScratchTable(factors.toDF("side", "id", "n_ratings", "features"), **ModelSize.measures())
+    return FactorModel(table.as_result(), params, ModelSize(**table.measures))
 
+
+def _alternate_by_joins(ratings: DataFrame, brands: ScratchTable, params: ModelParams) -> tuple[DataFrame, DataFrame]:
     def solved(key: str, partners: ScratchTable, partner_key: str) -> DataFrame:
         return least_squares(ratings, key, Vectors(partners.rows, partner_key, partners.measures["n"]), params.penalty)
 
-    problem = Problem(ratings, params)
-    start = problem.at_start(problem.vocabulary(BRAND_SIDE), BRAND_SIDE)
-    brands = ScratchTable(start.selectExpr("id AS brand_cd", "n_ratings AS n_shares", "features"), n=F.count("*"))
     users = ScratchTable(solved("userid", brands, "brand_cd"), n=F.count("*"))
     for _ in range(params.n_epochs):
         brands.replace(solved("brand_cd", users, "userid"), n=F.count("*"))
         users.replace(solved("userid", brands, "brand_cd"), n=F.count("*"))
+    return users.rows, brands.rows
 
-    factors = users.rows.select(F.lit(USER_SIDE), "*").union(brands.rows.select(F.lit(BRAND_SIDE), "*"))
-    table = ScratchTable(factors.toDF("side", "id", "n_ratings", "features"), **ModelSize.measures())
-    return FactorModel(table.as_result(), params, ModelSize(**table.measures))
+
+def _alternate_in_tasks(ratings: DataFrame, start: ScratchTable, params: ModelParams) -> tuple[DataFrame, DataFrame]:
+    """A user's features follow from the brands', so they leave their task only after the last alternation."""
+    spark, brands = ratings.sparkSession, start.rows.toArrow().sort_by("brand_cd")
+    n_tasks = task_count(spark, int(brands["n_shares"].to_numpy().sum()), fewest=25_000, most=1_000_000)
+    users = materialize(listed_shares(ratings.repartition(n_tasks, "userid"), "userid", brands.select(["brand_cd"])))
+    lists, weights = users.select("slots", "ratios"), to_matrix(brands["features"]).copy()
+    for _ in range(params.n_epochs):
+        add_up = partial(_brand_equations, weights, params.penalty)
+        sums = lists.mapInArrow(add_up, "slot long, n_shares long, equations array<double>")
+        solved = solve_sums(sums.withColumn("part", F.spark_partition_id()), "slot", n_tasks, params.penalty).toArrow()
+        weights[solved["slot"].to_numpy()] = to_matrix(solved["features"])
+    brands = brands.drop_columns("features").append_column("features", from_matrix(weights))
+    return solve_listed(users, weights, params.penalty), spark.createDataFrame(brands).coalesce(1)
+
+
+def _brand_equations(brands: np.ndarray, penalty: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Solve one task's users, and sum ``P' [P | r]`` of their rows ``[user features | rating]`` per brand."""
+    n_brands, width = brands.shape
+    equations, n_shares = np.zeros((n_brands, width, width + 1)), np.zeros(n_brands, np.int64)
+    for batch in batches:
+        users = best_features(brands, batch["slots"], batch["ratios"], penalty)
+        slot, rating = flat_values(batch["slots"]).to_numpy(), flat_values(batch["ratios"]).to_numpy()
+        user = np.repeat(np.arange(len(batch)), list_lengths(batch["slots"]))
+        rated, counts = np.unique(slot, return_counts=True)
+        n_shares[rated] += counts
+        for brand, places in zip(rated, np.split(np.argsort(slot, kind="stable"), np.cumsum(counts))):
+            raters = users[user[places]]
+            equations[brand, :, :-1] += raters.T @ raters
+            equations[brand, :, -1] += rating[places] @ raters
+    if len(rated := np.flatnonzero(n_shares)):
+        sums = from_matrix(equations[rated].reshape(len(rated), -1))
+        yield pa.record_batch({"slot": rated, "n_shares": n_shares[rated], "equations": sums})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,13 @@ _TOLERANCE = 1e-9
 _LEAST_SHRINKAGE = 1e-12
 # The method takes about one step for each factor.
 _STEPS_PER_FACTOR = 50
+# Exchanging all wrong weights at once mostly ends within a few steps, but may cycle. Then the method above takes over.
+_EXCHANGES = 10
 _FAN_IN = 256
 
+# Problems of equal size are solved together, in stacks of about this many shares.
+_SHARES_PER_STACK = 8192
+
 
 def fold_in(model: FactorModel, shares: DataFrame, brands_per_group: int = 8192) -> DataFrame:
     """``(userid, n_shares, features)``: the non-negative features with the least training loss on ``shares``.
@@ -36,40 +42,116 @@ def fold_in(model: FactorModel, shares: DataFrame, brands_per_group: int = 8192)
 def least_squares(shares: DataFrame, key: str, partners: Vectors, penalty: float, per_group: int = 8192) -> DataFrame:
     """``(key, n_shares, features)`` with the least loss, given the features of the other side of the shares.
 
-    Each key is a small least-squares problem whose normal equations are sums over its shares. They are summed over
-    about ``per_group`` partners at a time and then in a tree, which bounds what a task holds for any one key.
+    Each key is a small least-squares problem. Up to ``per_group`` partners are sent to the tasks, so no features are
+    shuffled. With more, a key's normal equations are summed over about that many partners at a time and then in a
+    tree, which bounds what a task holds for any one key.
     """
+    features = partners.rows.select(partners.key, "features")
+    if 0 < partners.n_rows <= per_group:
+        held = features.toArrow().sort_by(partners.key)
+        return solve_listed(listed_shares(shares, key, held.select([partners.key])), to_matrix(held[1]), penalty)
     n_groups = math.ceil(max(1, partners.n_rows) / per_group)
-    equations_of, solution_of = (F.arrow_udf(function, "array<double>") for function in (_normal_equations, _solve))
     sums = (
-        lookup(shares, partners.rows.select(partners.key, "features"), partners.key)
+        lookup(shares, features, partners.key)
         .groupBy(key, F.pmod(F.xxhash64(partners.key), F.lit(n_groups)).alias("part"))
         .agg(F.count("*").alias("n_shares"), F.expr("collect_list(array_append(features, staytime_ratio)) AS terms"))
-        .select(key, "part", "n_shares", equations_of("terms").alias("equations"))
+        .select(key, "part", "n_shares", F.arrow_udf(_normal_equations, "array<double>")("terms").alias("equations"))
     )
+    return solve_sums(sums, key, n_groups, penalty)
+
+
+def solve_sums(sums: DataFrame, key: str, n_parts: int, penalty: float) -> DataFrame:
+    """``(key, n_shares, features)`` from ``(key, part, n_shares, equations)``, whose parts are added up in a tree."""
     added = "reduce(parts, array_repeat(0D, size(parts[0])), (sum, one) -> zip_with(sum, one, (a, b) -> a + b))"
-    while n_groups > 1:
-        n_groups = math.ceil(n_groups / _FAN_IN)
+    while n_parts > 1:
+        n_parts = math.ceil(n_parts / _FAN_IN)
         sums = (
-            sums.groupBy(key, (F.col("part") % n_groups).alias("part"))
+            sums.groupBy(key, (F.col("part") % n_parts).alias("part"))
             .agg(F.sum("n_shares").alias("n_shares"), F.collect_list("equations").alias("parts"))
             .withColumn("equations", F.expr(added))
         )
-    shrinkage = F.col("n_shares") * float(penalty)
-    return sums.select(key, "n_shares", solution_of("equations", shrinkage).alias("features"))
+    solution = F.arrow_udf(_solve, "array<double>")("equations", F.col("n_shares") * float(penalty))
+    return sums.select(key, "n_shares", solution.alias("features"))
+
+
+def listed_shares(shares: DataFrame, key: str, partner_ids: pa.Table) -> DataFrame:
+    """``(key, n_shares, slots, ratios)``: each key's shares beside their partners' positions in ``partner_ids``."""
+    slots = partner_ids.append_column("slot", pa.array(range(len(partner_ids)), pa.int32()))
+    return (
+        shares.join(F.broadcast(shares.sparkSession.createDataFrame(slots)), partner_ids.column_names)
+        .groupBy(key)
+        .agg(F.expr("count(*) AS n_shares"), F.expr("sort_array(collect_list((slot, staytime_ratio))) AS rated"))
+        .selectExpr(key, "n_shares", "rated.slot AS slots", "rated.staytime_ratio AS ratios")
+    )
+
+
+def solve_listed(listed: DataFrame, partners: np.ndarray, penalty: float) -> DataFrame:
+    """Replace the lists of ``listed_shares`` by the ``features`` that fit them best, given one row per slot."""
+
+    @F.arrow_udf("array<double>")
+    def solution(slots: pa.Array, ratios: pa.Array) -> pa.Array:
+        return from_matrix(best_features(partners, slots, ratios, penalty))
+
+    return listed.withColumn("features", solution("slots", "ratios")).drop("slots", "ratios")
+
+
+def best_features(partners: np.ndarray, slots: pa.Array, ratios: pa.Array, penalty: float) -> np.ndarray:
+    """The features with the least loss for each row of a batch of ``listed_shares``."""
+    slot, ratio = flat_values(slots).to_numpy(), flat_values(ratios).to_numpy()
+    features = np.empty((len(slots), partners.shape[1]))
+    for keys, places in _stacks(list_lengths(slots)):
+        features[keys] = _solve_stack(partners[slot[places]], ratio[places][:, :, None], penalty * places.shape[1])
+    return features
+
+
+def _stacks(counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bounded sets of equally long lists: their numbers, and the positions of their elements with a row for each."""
+    starts = np.cumsum(counts) - counts
+    for count in np.unique(counts):
+        keys, height = np.flatnonzero(counts == count), math.ceil(_SHARES_PER_STACK / count)
+        for some in np.split(keys, range(height, len(keys), height)):
+            yield some, starts[some, None] + np.arange(count)
 
 
 def _normal_equations(terms: pa.Array) -> pa.Array:
     """Per user, ``Q' [Q | r]`` of the rows ``[brand features | share]``. Users of equal length go together."""
-    counts = list_lengths(terms)
-    starts = np.cumsum(counts) - counts
     rows = to_matrix(flat_values(terms))
-    equations = np.empty((len(counts), rows.shape[1] - 1, rows.shape[1]))
-    for count in np.unique(counts):
-        users = np.flatnonzero(counts == count)
-        stacked = rows[starts[users, None] + np.arange(count)]
+    equations = np.empty((len(terms), rows.shape[1] - 1, rows.shape[1]))
+    for users, places in _stacks(list_lengths(terms)):
+        stacked = rows[places]
         equations[users] = stacked[:, :, :-1].transpose(0, 2, 1) @ stacked
-    return from_matrix(equations.reshape(len(counts), -1))
+    return from_matrix(equations.reshape(len(terms), -1))
+
+
+def _solve_stack(partners: np.ndarray, shares: np.ndarray, shrinkage: float) -> np.ndarray:
+    """Non-negative ridge solutions by block pivoting. Those that it does not prove optimal are left to ``_solve``.
+
+    With fewer shares than factors, a step solves the smaller system that has one unknown per share.
+    """
+    n_problems, n_shares, width = partners.shape
+    ridge = np.maximum(shrinkage, _LEAST_SHRINKAGE * np.square(partners).sum(axis=(1, 2), keepdims=True))
+    pull = partners.transpose(0, 2, 1) @ shares
+    bar = _TOLERANCE * np.abs(pull).max(axis=1, keepdims=True)
+    solutions, waiting = np.empty((n_problems, width)), np.arange(n_problems)
+    for _ in range(_EXCHANGES if shrinkage else 0):
+        free = pull > bar
+        among_free = partners * free.transpose(0, 2, 1)
+        turned = among_free.transpose(0, 2, 1)
+        if n_shares < width:
+            kernel = among_free @ partners.transpose(0, 2, 1)
+            weights = turned @ np.linalg.solve(kernel + ridge * np.eye(n_shares), shares)
+        else:
+            weights = np.linalg.solve(turned @ among_free + ridge * np.eye(width), turned @ shares)
+        pull = partners.transpose(0, 2, 1) @ (shares - partners @ weights)
+        optimal = np.where(free, (weights >= 0) & (np.abs(pull - ridge * weights) <= bar), pull <= bar).all(axis=(1, 2))
+        solutions[waiting] = np.where(free, weights, 0.0)[:, :, 0]
+        if optimal.all():
+            return solutions
+        problems = waiting, partners, shares, ridge, bar, pull
+        waiting, partners, shares, ridge, bar, pull = (part[~optimal] for part in problems)
+    equations = (partners.transpose(0, 2, 1) @ np.concatenate([partners, shares], axis=2)).reshape(len(waiting), -1)
+    solutions[waiting] = to_matrix(_solve(from_matrix(equations), pa.array(ridge.ravel())))
+    return solutions
 
 
 def _solve(equations: pa.Array, shrinkage: pa.Array) -> pa.Array:

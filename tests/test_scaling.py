@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from dwellrank.model import fold_in
+from dwellrank.model.als import fit_als
+from dwellrank.session import inline_rows
 from dwellrank.sources import probing
 from dwellrank.sources.keyed_table import KeyedTable
+from tests.brute_force import least_loss_features
+from tests.compare import assert_rows
+from tests.shops import RATINGS, SMALL_SETTINGS, random_ratings
 from tests.test_storage import metric_sum
 
 
@@ -20,3 +29,40 @@ def test_a_probe_broadcasts_no_more_for_a_larger_batch(spark, folder, set_conf,
     found = table.rows_for(probing.Probe(history.where(f"value < {n_keys}"), ["key"]))
     assert sorted(row.value for row in found.collect()) == list(range(n_keys))
     assert metric_sum(found._jdf.queryExecution().executedPlan(), "BroadcastExchange", "numOutputRows") <= 1000
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of every frame that is written during the test."""
+    plans, original = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, frame: DataFrame) -> None:
+        plans.append(plan_of(frame))
+        original(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
+
+def test_alternations_shuffle_no_features_and_agree_with_the_joins(spark, written_plans):
+    ratings = inline_rows(spark, RATINGS, random_ratings(40, 8, 2))
+    in_tasks = fit_als(ratings, SMALL_SETTINGS.model)
+    assert not any("array_append(features" in plan for plan in written_plans)
+    assert_rows(in_tasks.factors, fit_als(ratings, SMALL_SETTINGS.model, max_sent_brands=0).factors)
+
+
+@pytest.mark.parametrize("n_exchanges", [1, 10])
+def test_block_pivoting_finds_the_least_loss_for_short_and_long_lists(monkeypatch, n_exchanges):
+    monkeypatch.setattr(fold_in, "_EXCHANGES", n_exchanges)
+    monkeypatch.setattr(fold_in, "_SHARES_PER_STACK", 10)
+    draw = np.random.default_rng(1)
+    brands = draw.random((30, 4)) ** 3
+    slots = [draw.choice(30, length, replace=False) for length in draw.integers(1, 9, 40)]
+    ratios = [draw.random(len(own)) ** 4 for own in slots]
+    expected = [least_loss_features(brands[own], shares, 0.02) for own, shares in zip(slots, ratios)]
+    found = fold_in.best_features(brands, pa.array(slots), pa.array(ratios), 0.02)
+    np.testing.assert_allclose(found, expected, atol=1e-7)
