@@ -25,7 +25,11 @@ BLOCK_ROWS_KEY = "spark.dwellrank.searchBlockRows"
 
 # What one tile may hold. More rows or exclusions make more tiles, never fewer results.
 _BLOCK_ROWS = 50_000
-_EXCLUSIONS_PER_TILE = 2_000_000
+_EXCLUSIONS_PER_BLOCK_ROW = 40
+
+# Beside a short side, which is cheap to copy, the other is cut into blocks as small as this.
+_SMALL_BLOCK_ROWS = 4096
+_TILES_PER_TASK = 12
 
 # A tile's scores are computed in chunks that stay in the processor's cache.
 _SCORES_PER_CHUNK = 100_000
@@ -95,9 +99,10 @@ def best_matches(
     n_tiles = n_seeker_blocks * n_candidate_blocks
     tile_number = f"int(seeker_block * {n_candidate_blocks} + candidate_block) AS tile"
     schema = rows.selectExpr(*by, "seeker", "candidate", "0D AS score", "false AS observed").schema.toNullable()
+    n_tasks = task_count(rows.sparkSession, n_tiles, fewest=1, most=_TILES_PER_TASK)
     matches = (
         rows.selectExpr(tile_number, *by, "seeker", "candidate", "features", "barred")
-        .repartitionById(min(n_tiles, _MAX_TASKS), "tile")
+        .repartitionById(min(n_tasks, _MAX_TASKS), "tile")
         .groupBy("tile", *by)
         .applyInArrow(search, schema)
         .toDF(*by, seekers.key, candidates.key, "score", "observed")
@@ -116,13 +121,14 @@ def _copies(side: Vectors, by: Sequence[str], role: str, n_copies: int, numbered
 def _grid(seekers: Vectors, candidates: Vectors, exclusions: Exclusions | None) -> tuple[int, int]:
     """The numbers of seeker and candidate blocks. The longer side is cut finer if more tiles are called for."""
     spark = seekers.rows.sparkSession
-    block_rows = int(spark.conf.get(BLOCK_ROWS_KEY, str(_BLOCK_ROWS)))
+    shorter_side = min(seekers.n_rows, candidates.n_rows)
+    block_rows = min(int(spark.conf.get(BLOCK_ROWS_KEY, str(_BLOCK_ROWS))), max(_SMALL_BLOCK_ROWS, shorter_side))
     n_seeker_blocks = max(1, math.ceil(seekers.n_rows / block_rows))
     n_candidate_blocks = max(1, math.ceil(candidates.n_rows / block_rows))
     n_pairs = seekers.n_rows * candidates.n_rows
     n_tiles = task_count(spark, n_pairs, fewest=400_000, most=block_rows**2)
     if exclusions is not None:
-        n_tiles = max(n_tiles, math.ceil(min(exclusions.n_rows, n_pairs) / _EXCLUSIONS_PER_TILE))
+        n_tiles = max(n_tiles, math.ceil(min(exclusions.n_rows, n_pairs) / (_EXCLUSIONS_PER_BLOCK_ROW * block_rows)))
     if seekers.n_rows >= candidates.n_rows:
         return max(n_seeker_blocks, math.ceil(n_tiles / n_candidate_blocks)), n_candidate_blocks
     return n_seeker_blocks, max(n_candidate_blocks, math.ceil(n_tiles / n_seeker_blocks))

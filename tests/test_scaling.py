@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from dwellrank.model import fold_in
+from dwellrank.model import fold_in, search
 from dwellrank.model.als import fit_als
 from dwellrank.session import inline_rows
 from dwellrank.sources import probing
@@ -66,3 +66,10 @@ def test_block_pivoting_finds_the_least_loss_for_short_and_long_lists(monkeypatc
     expected = [least_loss_features(brands[own], shares, 0.02) for own, shares in zip(slots, ratios)]
     found = fold_in.best_features(brands, pa.array(slots), pa.array(ratios), 0.02)
     np.testing.assert_allclose(found, expected, atol=1e-7)
+
+
+def test_tiles_stay_small_when_many_users_meet_few_brands(spark):
+    rows, n_users, n_ratings = spark.range(0), 10_000_000, 900_000_000
+    users, brands = search.Vectors(rows, "userid", n_users), search.Vectors(rows, "brand_cd", 1000)
+    n_user_blocks, n_brand_blocks = search._grid(users, brands, search.Exclusions(rows, n_ratings))
+    assert n_brand_blocks == 1 and n_users / n_user_blocks <= 5000 and n_ratings / n_user_blocks <= 200_000
