@@ -70,9 +70,13 @@ class RecommendationStream(MergeJob):
             self._add_and_expire(batch, batch_id, self.window_at(batch_id - 1), window)
         is_refresh = (batch_id + 1) % self.refresh_every == 0
         days = self.totals.read(before=batch_id + 1) if is_refresh else self.totals.written_in(batch_id)
-        affected = days.select("userid").union(self.totals.written_in(batch_id).select("userid")).distinct()
         totals = add_totals(days.where(window.covers()), ["userid", "brand_cd"])
-        model = self._refresh(totals, batch_id) if is_refresh else self.model_at(batch_id)
+        affected = days.select("userid").union(self.totals.written_in(batch_id).select("userid")).distinct()
+        if is_refresh:
+            stored = ScratchTable(totals, n_interactions=F.sum("n_events"))
+            totals, model = stored.rows, self._refresh(stored, batch_id)
+        else:
+            model = self.model_at(batch_id)
         self._relist(Probe(affected, ["userid"]), totals, model, batch_id)
 
     def window_at(self, batch_id: int) -> DateWindow:
@@ -111,19 +115,18 @@ class RecommendationStream(MergeJob):
             passed = self.totals.read().where(before.covers() != window.covers()).select("userid").distinct()
             touched = touched.unionByName(passed, allowMissingColumns=True)
         probe = Probe(touched, ["userid"])
-        days = self.totals.rows_for(probe).unionByName(probe.rows).where(unexpired)
-        # A row without a day removes what its user had before, in case nothing is left.
-        users = probe.rows.select("userid").distinct()
-        rows = users.join(add_totals(days, ["userid", "dt", "brand_cd"]), "userid", "left")
+        days = self.totals.rows_for(probe).unionByName(probe.rows)
+        # Expired rows become one without a day, which removes what its user had before in case nothing is left.
+        emptied = days.withColumns({name: F.when(unexpired, F.col(name)) for name in days.columns if name != "userid"})
+        rows = add_totals(emptied.repartition("userid"), ["userid", "dt", "brand_cd"])
         self.totals.commit(batch_id, rows, delete_where="dt IS NULL")
 
     def _store(self, batch_id: int) -> ModelStore:
         n_refreshes = (batch_id + 1) // self.refresh_every
         return ModelStore(self.folder.spark, (self.folder / "models" / f"refresh-{n_refreshes}").path)
 
-    def _refresh(self, totals: DataFrame, batch_id: int) -> FactorModel:
+    def _refresh(self, stored: ScratchTable, batch_id: int) -> FactorModel:
         minimums = self.settings.minimums
-        stored = ScratchTable(totals, n_interactions=F.sum("n_events"))
         pruning = prune(stored.rows, minimums.user, minimums.brand_minimum(stored.measures["n_interactions"] or 0))
         ratings = ScratchTable(positive_shares(pruning.survivors()))
         problem = warm_start(ratings.rows, self.model_at(batch_id - 1), self.refresh_epochs)

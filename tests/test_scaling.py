@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,9 +14,10 @@ from dwellrank.model.als import fit_als
 from dwellrank.session import inline_rows
 from dwellrank.sources import probing
 from dwellrank.sources.keyed_table import KeyedTable
+from dwellrank.streaming.recommendations import RecommendationStream
 from tests.brute_force import least_loss_features
 from tests.compare import assert_rows
-from tests.shops import RATINGS, SMALL_SETTINGS, random_ratings
+from tests.shops import RATINGS, SMALL_SETTINGS, SMALL_WINDOW, random_ratings, small_shop
 from tests.test_storage import metric_sum
 
 
@@ -73,3 +76,13 @@ def test_tiles_stay_small_when_many_users_meet_few_brands(spark):
     users, brands = search.Vectors(rows, "userid", n_users), search.Vectors(rows, "brand_cd", 1000)
     n_user_blocks, n_brand_blocks = search._grid(users, brands, search.Exclusions(rows, n_ratings))
     assert n_brand_blocks == 1 and n_users / n_user_blocks <= 5000 and n_ratings / n_user_blocks <= 200_000
+
+
+def test_daily_totals_of_a_stream_are_rewritten_without_a_join(spark, folder, written_plans):
+    shop = small_shop(spark)
+    job = RecommendationStream(folder, shop, mock.Mock(), SMALL_SETTINGS)
+    job._add_and_expire(shop.item_views, 0, SMALL_WINDOW, SMALL_WINDOW)
+    assert "Join" not in written_plans[-1]
+    assert job.totals.read().count() == 7
+    job._add_and_expire(shop.item_views.limit(0), 1, SMALL_WINDOW, SMALL_WINDOW.shifted(3))
+    assert_rows(job.totals.read(), [("d1", "20240111", "A", 1, 99.0)])
