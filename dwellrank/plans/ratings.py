@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from dwellrank.errors import EmptyInputError
 from dwellrank.functions.dwell import decayed_dwell
 from dwellrank.operators.audits import profile_stages
-from dwellrank.operators.interactions import Lookups, add_totals, interaction_totals, interactions
+from dwellrank.operators.interactions import Lookups, interaction_totals, interactions
 from dwellrank.operators.pruning import Pruning, prune
 from dwellrank.operators.shares import positive_shares
+from dwellrank.session import task_count
 from dwellrank.settings import DateWindow, JobSettings, Minimums
 from dwellrank.sources.catalog import replace_table
 from dwellrank.sources.scratch import ScratchTable, materialize, scratch_scope
@@ -106,7 +107,8 @@ def ratings_by_target(shop: Shop, windows: Sequence[DateWindow], minimums: Minim
 
     Each window is pruned as in a run of its own, but the views are read once. Days that lie in the same
     windows are summed together first, so the long stretch that neighboring windows share is not
-    repeated per day and window.
+    repeated per day and window. A user-brand pair is stored as one row for all windows, and the tasks that
+    unfold it are counted from the rows that come out.
     """
     targets_of_day: dict[str, list[str]] = {}
     for window in windows:
@@ -115,15 +117,30 @@ def ratings_by_target(shop: Shop, windows: Sequence[DateWindow], minimums: Minim
     entries = ", ".join(f"'{day}', '{','.join(targets)}'" for day, targets in targets_of_day.items())
     views = shop.item_views.where(F.col("dt").isin(list(targets_of_day)))
     views = views.withColumn("targets", F.expr(f"cast(map({entries}) AS map<string, string>)[dt]"))
-    per_target = (
-        interaction_totals(views, Lookups(shop), by=["targets"])
-        .repartition("userid")
-        .withColumn(TARGET, F.explode(F.split("targets", ",")))
-    )
-
-    targets = [window.target_label for window in windows]
-    sizes = {target: F.expr(f"sum(if({TARGET} = '{target}', n_events, 0))") for target in targets}
-    totals = ScratchTable(add_totals(per_target, [TARGET, "userid", "brand_cd"]), **sizes)
-    brand_mins = ", ".join(f"'{target}', {minimums.brand_minimum(totals.measures[target] or 0)}" for target in targets)
-    pruning = prune(totals.rows, minimums.user, F.expr(f"map({brand_mins})[{TARGET}]"), [TARGET])
-    return positive_shares(pruning.survivors(), [TARGET])
+    stretches = ScratchTable(interaction_totals(views, Lookups(shop), by=["targets"]), n_rows=F.count("*"))
+
+    targets = list(dict.fromkeys(window.target_label for window in windows))
+    sums = [
+        F.expr(f"sum(if(contains(targets, '{target}'), {name}, NULL)) AS {name}_{target}")
+        for target in targets
+        for name in ("n_events", "stay")
+    ]
+    sizes = {target: F.sum(f"n_events_{target}") for target in targets}
+    per_pair = _spread_by_user(stretches.rows, stretches.measures["n_rows"]).groupBy("userid", "brand_cd").agg(*sums)
+    pairs = ScratchTable(per_pair, n_rows=F.count("*"), **sizes)
+    stretches.discard()
+
+    def per_target(rows: DataFrame) -> DataFrame:
+        values = ", ".join(f"'{target}', n_events_{target}, stay_{target}" for target in targets)
+        unfolded = f"stack({len(targets)}, {values}) AS ({TARGET}, n_events, stay)"
+        return rows.selectExpr("userid", "brand_cd", unfolded).where("n_events IS NOT NULL")
+
+    brand_mins = ", ".join(f"'{target}', {minimums.brand_minimum(pairs.measures[target] or 0)}" for target in targets)
+    pruning = prune(per_target(pairs.rows), minimums.user, F.expr(f"map({brand_mins})[{TARGET}]"), [TARGET])
+    totals = per_target(_spread_by_user(pairs.rows, pairs.measures["n_rows"] * len(targets)))
+    return positive_shares(replace(pruning, totals=totals).survivors(), [TARGET])
+
+
+def _spread_by_user(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Partition by user over as many tasks as it takes to group or sort ``n_rows`` in little memory."""
+    return rows.repartition(task_count(rows.sparkSession, n_rows, fewest=25_000, most=1_000_000), "userid")

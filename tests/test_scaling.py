@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from unittest import mock
 
 import numpy as np
@@ -11,7 +12,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from dwellrank.model import fold_in, search
 from dwellrank.model.als import fit_als
+from dwellrank.plans.ratings import prepare, ratings_by_target
 from dwellrank.session import inline_rows
+from dwellrank.settings import JobSettings
 from dwellrank.sources import probing
 from dwellrank.sources.keyed_table import KeyedTable
 from dwellrank.streaming.recommendations import RecommendationStream
@@ -86,3 +89,12 @@ def test_daily_totals_of_a_stream_are_rewritten_without_a_join(spark, folder, wr
     assert job.totals.read().count() == 7
     job._add_and_expire(shop.item_views.limit(0), 1, SMALL_WINDOW, SMALL_WINDOW.shifted(3))
     assert_rows(job.totals.read(), [("d1", "20240111", "A", 1, 99.0)])
+
+
+def test_several_windows_are_summed_in_one_row_per_pair_and_unfolded_in_counted_tasks(spark, written_plans):
+    shop, minimums, windows = small_shop(spark), SMALL_SETTINGS.minimums, [SMALL_WINDOW.shifted(-1), SMALL_WINDOW]
+    ratings = ratings_by_target(shop, windows, minimums)
+    assert not any(re.search(r"keys=\[target_dt#\d+, userid", plan) for plan in written_plans)
+    assert re.findall(r"Exchange hashpartitioning.*\), (\w+)", plan_of(ratings)) == ["REPARTITION_BY_NUM"]
+    alone = {window.target_label: prepare(shop, JobSettings(window, minimums)).ratings() for window in windows}
+    assert_rows(ratings, [(target, *row) for target, rows in alone.items() for row in rows.collect()])
