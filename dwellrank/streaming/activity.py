@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellrank.functions.dates import arrival_lag, day_number, is_valid_day
 from dwellrank.functions.dwell import has_positive_dwell
 from dwellrank.operators.interactions import Lookups, interaction_totals, repeat_rows, with_brand
-from dwellrank.operators.ranking import top_k
 from dwellrank.operators.restrictions import restricted_brands
 from dwellrank.operators.skew import flag
 from dwellrank.settings import TODDLER_CATEGORIES, Minimums
 from dwellrank.sources.distinct_table import DistinctTable
 from dwellrank.sources.files import Location
 from dwellrank.sources.keyed_table import KeyedTable
-from dwellrank.sources.scratch import ScratchTable
+from dwellrank.sources.scratch import ScratchTable, materialize
 from dwellrank.sources.shop import Shop
 from dwellrank.streaming.job import MergeJob
 
@@ -86,33 +88,26 @@ class EligibilityStream(MergeJob):
         super().__init__(folder)
         self.lookups = Lookups(shop, stored=True)
         self.min_events = min_events
-        self.restricted = restricted_brands(shop.item_categories, restricted_categories)
+        self.restricted = materialize(restricted_brands(shop.item_categories, restricted_categories))
         columns = "userid string, n_events long, first_times array<timestamp_ntz>, affinity_at timestamp_ntz"
         self.users = KeyedTable(folder / "users", columns, ["userid"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        views = with_brand(batch.where(is_valid_day()), self.lookups).where("brand_cd IS NOT NULL")
-        per_brand = views.groupBy("userid", "brand_cd").agg(
-            F.count("*").alias("n_views"), F.min(F.when(has_positive_dwell(), F.col("logged_at"))).alias("dwelt_at")
-        )
-        counts = (
-            flag(per_brand, self.restricted, "restricted")
-            .groupBy("userid")
-            .agg(F.sum("n_views").alias("n_views"), F.expr("min(if(restricted, dwelt_at, NULL)) AS affinity_at"))
-        )
-        earliest = (
-            top_k(views, ["userid"], ["logged_at"], self.min_events)
-            .groupBy("userid")
-            .agg(F.collect_list("logged_at").alias("times"))
+        dated = batch.where(is_valid_day()).withColumn("dwelt", has_positive_dwell())
+        views = flag(with_brand(dated, self.lookups).where("brand_cd IS NOT NULL"), self.restricted, "restricted")
+        parts = (
+            views.selectExpr("userid", "logged_at", "if(restricted AND dwelt, logged_at, NULL) AS affinity_at")
+            .sortWithinPartitions("userid", "logged_at")
+            .mapInArrow(partial(_summarize_users, self.min_events), self.users.schema)
         )
         repeats = f"int(least(n_matches, {self.min_events:d}))"
         updates = (
-            counts.join(earliest, "userid")
+            self._combine(parts)
             .join(self.lookups.devices, "userid")
             .selectExpr(
                 "userid",
-                "n_views * n_matches AS n_events",
-                f"flatten(transform(times, moment -> array_repeat(moment, {repeats}))) AS first_times",
+                "n_events * n_matches AS n_events",
+                f"flatten(transform(first_times, moment -> array_repeat(moment, {repeats}))) AS first_times",
                 "affinity_at",
             )
         )
@@ -128,3 +123,17 @@ class EligibilityStream(MergeJob):
     def result(self) -> DataFrame:
         eligible_at = F.get("first_times", self.min_events - 1).alias("eligible_at")
         return self.users.read().select("userid", "n_events", eligible_at, "affinity_at")
+
+
+def _summarize_users(n_times: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per user and batch of sorted views, so that a busy device's views are never gathered in one task."""
+    for views in batches:
+        by_user = pa.table(views).group_by("userid", use_threads=False)
+        users = by_user.aggregate([([], "count_all"), ("logged_at", "list"), ("affinity_at", "min")])
+        summary = {
+            "userid": users["userid"],
+            "n_events": users["count_all"],
+            "first_times": pc.list_slice(users["logged_at_list"], 0, n_times),
+            "affinity_at": users["affinity_at_min"],
+        }
+        yield from pa.table(summary).to_batches()

@@ -17,6 +17,8 @@ from dwellrank.session import inline_rows
 from dwellrank.settings import JobSettings
 from dwellrank.sources import probing
 from dwellrank.sources.keyed_table import KeyedTable
+from dwellrank.sources.scratch import materialize
+from dwellrank.streaming.activity import EligibilityStream
 from dwellrank.streaming.recommendations import RecommendationStream
 from tests.brute_force import least_loss_features
 from tests.compare import assert_rows
@@ -98,3 +100,24 @@ def test_several_windows_are_summed_in_one_row_per_pair_and_unfolded_in_counted_
     assert re.findall(r"Exchange hashpartitioning.*\), (\w+)", plan_of(ratings)) == ["REPARTITION_BY_NUM"]
     alone = {window.target_label: prepare(shop, JobSettings(window, minimums)).ratings() for window in windows}
     assert_rows(ratings, [(target, *row) for target, rows in alone.items() for row in rows.collect()])
+
+
+@pytest.fixture
+def stored_shop(spark):
+    """The small shop with its views in files."""
+    shop = small_shop(spark)
+    shop.item_views = materialize(shop.item_views)
+    return shop
+
+
+def view_scans(plans: list[str]) -> int:
+    return sum(len(re.findall(r"FileScan parquet \[[^\]]*itemid", plan)) for plan in plans)
+
+
+def test_eligibility_takes_counts_and_first_times_from_one_pass(stored_shop, folder, set_conf, written_plans):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    job = EligibilityStream(folder, stored_shop, 3, ["kids"])
+    job.apply(stored_shop.item_views.coalesce(1), 0)
+    assert view_scans(written_plans) == 1
+    days = job.result().selectExpr("userid", "n_events", "day(eligible_at)", "day(affinity_at)")
+    assert_rows(days, [("d1", 5, 10, None), ("d2", 4, 10, 10)])
