@@ -17,7 +17,7 @@ from dwellrank.functions.dates import age_days
 from dwellrank.functions.dwell import finite_dwell
 from dwellrank.operators.interactions import Lookups, with_brand
 from dwellrank.operators.purchases import bought_brands
-from dwellrank.operators.skew import flag, lookup
+from dwellrank.operators.skew import lookup
 from dwellrank.settings import DateWindow
 from dwellrank.sources.scratch import ScratchTable, materialize, scratch_scope
 from dwellrank.sources.shop import Shop
@@ -46,32 +46,46 @@ _LEAST_PROBABILITY = 1e-6
 def purchase_propensity(shop: Shop, window: DateWindow, horizon: int = 7) -> DataFrame:
     """``(userid, brand_cd, probability)`` that a viewed pair orders in the ``horizon`` days after the window."""
     lookups, earlier = Lookups(shop, count_once=True, stored=True), window.shifted(-horizon)
+    daily = materialize(
+        with_brand(shop.item_views.where(earlier.covers() | window.covers()), lookups)
+        .where("brand_cd IS NOT NULL")
+        .groupBy("userid", "brand_cd", "dt")
+        .agg(F.count("*").alias("n_views"), F.sum(F.log1p(F.greatest(finite_dwell(), F.lit(0.0)))).alias("dwell"))
+        .sortWithinPartitions("userid")
+    )
     with scratch_scope():
-        outcomes = bought_brands(shop, earlier.following(horizon))
-        log_odds = _fit(flag(_features(shop, lookups, earlier), outcomes, "label"))
+        log_odds = _fit(_features(daily, shop, lookups, earlier, bought_brands(shop, earlier.following(horizon))))
     probability = _LEAST_PROBABILITY + (1 - 2 * _LEAST_PROBABILITY) / (1 + F.exp(-log_odds))
-    return _features(shop, lookups, window).select("userid", "brand_cd", probability.alias("probability"))
+    return _features(daily, shop, lookups, window).select("userid", "brand_cd", probability.alias("probability"))
+
 
+def _features(
+    daily: DataFrame, shop: Shop, lookups: Lookups, window: DateWindow, outcomes: DataFrame | None = None
+) -> DataFrame:
+    """``(userid, brand_cd, features, label)`` from a window's views and orders: of the pair, the user and the brand.
 
-def _features(shop: Shop, lookups: Lookups, window: DateWindow) -> DataFrame:
-    """``(userid, brand_cd, features)`` from the views and orders of a window: of the pair, the user and the brand."""
+    ``label`` marks the pairs among the ``outcomes``. They meet the views and orders in a single shuffle by user.
+    """
     pair, user, age = ("userid", "brand_cd"), Window.partitionBy("userid"), age_days(window.target)
+    lines = with_brand(shop.purchases.where(window.covers()), lookups, "prdid")
+    ordered = lines.groupBy(*pair).agg(F.count_distinct("ord_no").alias("n_orders"), F.lit(False).alias("label"))
+    events = daily.where(window.covers()).unionByName(ordered, allowMissingColumns=True)
+    if outcomes is not None:
+        events = events.unionByName(outcomes.withColumn("label", F.lit(True)), allowMissingColumns=True)
     viewed = (
-        with_brand(shop.item_views.where(window.covers()), lookups)
-        .where("brand_cd IS NOT NULL")
-        .groupBy(*pair, "dt")
-        .agg(F.count("*").alias("n_views"), F.sum(F.log1p(F.greatest(finite_dwell(), F.lit(0.0)))).alias("dwell"))
+        events.repartition("userid")
         .groupBy(*pair)
         .agg(
             F.sum("n_views").alias("n_views"),
-            F.count("*").alias("n_days"),
+            F.count("dt").alias("n_days"),
             F.sum("dwell").alias("dwell"),
             F.sum(F.pow(0.85, age)).alias("fresh_days"),
             F.min(age).alias("latest_age"),
+            F.sum("n_orders").alias("n_orders"),
+            (F.count_if("label") > 0).alias("label"),
         )
+        .where("n_days > 0")
     )
-    lines = with_brand(shop.purchases.where(window.covers()), lookups, "prdid")
-    ordered = lines.groupBy(*pair).agg(F.count_distinct("ord_no").alias("n_orders"))
     per_user = {
         "user_views": F.sum("n_views"),
         "user_days": F.sum("n_days"),
@@ -80,11 +94,11 @@ def _features(shop: Shop, lookups: Lookups, window: DateWindow) -> DataFrame:
         "user_orders": F.sum("n_orders"),
         "user_latest_age": F.min("latest_age"),
     }
-    pairs = viewed.join(ordered, list(pair), "left").fillna(0).join(lookups.devices, "userid", "left_semi")
+    pairs = viewed.fillna(0).join(lookups.devices, "userid", "left_semi")
     pairs = materialize(pairs.withColumns({name: total.over(user) for name, total in per_user.items()}))
     brands = pairs.groupBy("brand_cd").agg(F.expr("sum(n_views) brand_views"), F.expr("sum(n_orders) brand_orders"))
     features = F.array([F.log1p(F.expr(amount)) for amount in _AMOUNTS])
-    return lookup(pairs, brands, "brand_cd").select(*pair, features.alias("features"))
+    return lookup(pairs, materialize(brands), "brand_cd").select(*pair, features.alias("features"), "label")
 
 
 def _fit(examples: DataFrame) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from dwellrank.model import fold_in, search
 from dwellrank.model.als import fit_als
+from dwellrank.model.propensity import purchase_propensity
 from dwellrank.plans.ratings import prepare, ratings_by_target
 from dwellrank.session import inline_rows
 from dwellrank.settings import JobSettings
@@ -121,3 +122,9 @@ def test_eligibility_takes_counts_and_first_times_from_one_pass(stored_shop, fol
     assert view_scans(written_plans) == 1
     days = job.result().selectExpr("userid", "n_events", "day(eligible_at)", "day(affinity_at)")
     assert_rows(days, [("d1", 5, 10, None), ("d2", 4, 10, 10)])
+
+
+def test_propensity_reads_the_views_once_for_both_windows(stored_shop, written_plans):
+    scored = purchase_propensity(stored_shop, SMALL_WINDOW, horizon=1)
+    assert view_scans([*written_plans, plan_of(scored)]) == 1
+    assert_rows(scored.drop("probability"), [("d1", "A"), ("d1", "B"), ("d1", "T"), ("d2", "A"), ("d2", "T")])
