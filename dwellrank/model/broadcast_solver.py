@@ -5,13 +5,15 @@ ratings contribute to every brand. Only those sums, whose size does not depend o
 ratings, leave the task. A popular brand is spread over all tasks like its users.
 
 Between epochs each batch of users stays packed in one binary value. Spark then caches and moves it as a
-block of bytes, which costs a fraction of converting every user to a row and back.
+block of bytes, which costs a fraction of converting every user to a row and back. A task has one
+Python worker, which receives these values a few at a time however many the task has.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql.types import BinaryType, StructType
 from dwellrank.functions.vectors import flat_values, from_matrix, list_lengths, to_matrix
 from dwellrank.model.factors import BRAND_SIDE, USER_SIDE
 from dwellrank.model.problem import Fit, Problem
-from dwellrank.session import task_count
+from dwellrank.session import configured, task_count
 from dwellrank.sources.scratch import checkpoint
 
 # A lost executor costs at most this many epochs of recomputation for its users.
@@ -33,6 +35,9 @@ _CHECKPOINT_EVERY = 10
 # The tasks' sums are added up in a tree in which each node receives about this many.
 _FAN_IN = 16
 
+# Spark's usual batch of 10,000 rows would hand a worker all the packed users of its task at once.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**20)}
+
 _RATING_COLUMNS = ("slots", "ratios")
 _EPOCH_OUTPUT = StructType().add("users", BinaryType()).add("sums", BinaryType())
 
@@ -49,8 +54,10 @@ class BroadcastSolver:
         self._n_tasks = n_tasks or task_count(self._spark, self._n_ratings, fewest=25_000, most=1_000_000)
         users = self._user_rows()
         self._user_schema = users.drop(*_RATING_COLUMNS).schema
-        self._state = users.mapInArrow(_pack_users, "users binary")
+        self._state = users
         self._n_epochs = 0
+        self._settings = ExitStack()
+        self._settings.enter_context(configured(self._spark, _SMALL_BATCHES))
 
     def _user_rows(self) -> DataFrame:
         """Each user's ratings as arrays, which are no longer than the checked number of brands."""
@@ -93,6 +100,7 @@ class BroadcastSolver:
         return self._problem.as_factors(both)
 
     def close(self) -> None:
+        self._settings.close()
         self._state.unpersist()
 
     def _add_up(self, sums: DataFrame) -> np.ndarray:
@@ -157,14 +165,14 @@ def _packed(users: pa.RecordBatch) -> pa.Array:
 
 
 def _unpacked(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of users, which come as plain rows until the first epoch has packed them."""
     for batch in rows:
-        for packed in batch["users"]:
-            if packed.is_valid:
-                yield from pa.ipc.open_stream(packed.as_buffer())
-
-
-def _pack_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (pa.record_batch({"users": _packed(users)}) for users in batches if len(users))
+        if "users" in batch.schema.names:
+            for packed in batch["users"]:
+                if packed.is_valid:
+                    yield from pa.ipc.open_stream(packed.as_buffer())
+        elif len(batch):
+            yield batch
 
 
 def _unpack_users(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,10 +45,13 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the jobs and streams started inside, then put the former values back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Change session settings for the jobs and streams started inside, then put the former values back.
+
+    A setting that already has its value is left to whoever set it, so blocks in several threads may overlap.
+    """
+    before = {key: former for key, value in settings.items() if (former := spark.conf.get(key, None)) != value}
+    for key in before:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -10,9 +10,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from dwellrank.model import fold_in, search
+from dwellrank.model import broadcast_solver, fold_in, search
 from dwellrank.model.als import fit_als
+from dwellrank.model.problem import Problem
 from dwellrank.model.propensity import purchase_propensity
+from dwellrank.model.training import fit
 from dwellrank.plans.ratings import prepare, ratings_by_target
 from dwellrank.session import inline_rows
 from dwellrank.settings import JobSettings
@@ -128,3 +130,16 @@ def test_propensity_reads_the_views_once_for_both_windows(stored_shop, written_p
     scored = purchase_propensity(stored_shop, SMALL_WINDOW, horizon=1)
     assert view_scans([*written_plans, plan_of(scored)]) == 1
     assert_rows(scored.drop("probability"), [("d1", "A"), ("d1", "B"), ("d1", "T"), ("d2", "A"), ("d2", "T")])
+
+
+def test_an_epoch_takes_one_worker_per_task_and_feeds_it_small_batches(spark, monkeypatch):
+    setting, first_epoch, store = "spark.sql.execution.arrow.maxBytesPerBatch", [], broadcast_solver.checkpoint
+
+    def recording(frame: DataFrame) -> DataFrame:
+        first_epoch.append((plan_of(frame).count("MapInArrow"), spark.conf.get(setting)))
+        return store(frame)
+
+    monkeypatch.setattr(broadcast_solver, "checkpoint", recording)
+    before = spark.conf.get(setting)
+    fit(Problem(inline_rows(spark, RATINGS, random_ratings(40, 8, 2)), SMALL_SETTINGS.model))
+    assert first_epoch == [(1, str(2**20))] and spark.conf.get(setting) == before
