@@ -25,17 +25,22 @@ def infer_missing_brands(views: DataFrame, products: DataFrame) -> DataFrame:
     catalog = materialize(item_brands(products))
     unbranded = catalog.groupBy("prd_id").agg(F.count("brand_cd").alias("n")).where("n = 0").select("prd_id")
     dated = views.where(F.isnotnull("pcid") & is_valid_day())
-    seen = materialize(dated.selectExpr(*_DEVICE_DAY, "itemid AS prd_id").distinct())
-    sightings = materialize(lookup(seen, unbranded, "prd_id", "left_semi"))
-
-    leaders = (
-        lookup(seen, catalog.where("brand_cd IS NOT NULL"), "prd_id")
+    items = catalog.where("brand_cd IS NOT NULL").unionByName(unbranded, allowMissingColumns=True)
+    # A device-day has one row per brand, and one more for its items without a brand. Repeats merge before the shuffle.
+    device_days = (
+        lookup(dated.selectExpr(*_DEVICE_DAY, "itemid AS prd_id"), items, "prd_id")
         .groupBy(*_DEVICE_DAY, "brand_cd")
-        .count()
-        .withColumn("place", F.rank().over(Window.partitionBy(*_DEVICE_DAY).orderBy(F.desc("count"))))
-        .where("place = 1")
+        .agg(F.collect_set("prd_id").alias("seen"))
+        .withColumn("n_items", F.expr("if(brand_cd IS NULL, 0, size(seen))"))
+        .withColumn("seen", F.expr("if(brand_cd IS NULL, seen, NULL)"))
+        .withColumn("most", F.max("n_items").over(Window.partitionBy(*_DEVICE_DAY)))
+        .where("brand_cd IS NULL OR n_items = most")
+        .groupBy(*_DEVICE_DAY)
+        .agg(F.flatten(F.collect_list("seen")).alias("unbranded"), F.collect_list("brand_cd").alias("leaders"))
     )
-    votes = lookup(sightings, leaders, _DEVICE_DAY).groupBy("prd_id", "brand_cd").agg(F.count("*").alias("n"))
+    sightings = materialize(device_days.select(F.explode("unbranded").alias("prd_id"), "leaders"))
+    ballots = sightings.withColumn("brand_cd", F.explode("leaders"))
+    votes = ballots.groupBy("prd_id", "brand_cd").agg(F.count("*").alias("n"))
     winners = top_k(votes, ["prd_id"], [F.desc("n"), "brand_cd"], 2).groupBy("prd_id").agg(
         F.min_by("brand_cd", "list_pos").alias("brand_cd"),
         F.max("n").alias("n_votes"),

@@ -15,6 +15,7 @@ from dwellrank.model.als import fit_als
 from dwellrank.model.problem import Problem
 from dwellrank.model.propensity import purchase_propensity
 from dwellrank.model.training import fit
+from dwellrank.operators.catalog_gaps import infer_missing_brands
 from dwellrank.plans.ratings import prepare, ratings_by_target
 from dwellrank.session import inline_rows
 from dwellrank.settings import JobSettings
@@ -143,3 +144,10 @@ def test_an_epoch_takes_one_worker_per_task_and_feeds_it_small_batches(spark, mo
     before = spark.conf.get(setting)
     fit(Problem(inline_rows(spark, RATINGS, random_ratings(40, 8, 2)), SMALL_SETTINGS.model))
     assert first_epoch == [(1, str(2**20))] and spark.conf.get(setting) == before
+
+
+def test_missing_brands_take_two_shuffles_by_device_day(stored_shop, set_conf, written_plans):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    proposed = infer_missing_brands(stored_shop.item_views.union(stored_shop.item_views), stored_shop.products)
+    assert sum(plan.count("hashpartitioning(pcid") for plan in [*written_plans, plan_of(proposed)]) == 2
+    assert_rows(proposed, [(5, 1, "B", 1, 1)])
