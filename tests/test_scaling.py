@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from unittest import mock
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from dwellrank.model import broadcast_solver, fold_in, search
 from dwellrank.model.als import fit_als
+from dwellrank.model.factors import BRAND_SIDE
 from dwellrank.model.problem import Problem
 from dwellrank.model.propensity import purchase_propensity
 from dwellrank.model.training import fit
@@ -24,7 +26,7 @@ from dwellrank.sources.keyed_table import KeyedTable
 from dwellrank.sources.scratch import materialize
 from dwellrank.streaming.activity import EligibilityStream
 from dwellrank.streaming.recommendations import RecommendationStream
-from tests.brute_force import least_loss_features
+from tests.brute_force import DenseRatings, least_loss_features
 from tests.compare import assert_rows
 from tests.shops import RATINGS, SMALL_SETTINGS, SMALL_WINDOW, random_ratings, small_shop
 from tests.test_storage import metric_sum
@@ -151,3 +153,17 @@ def test_missing_brands_take_two_shuffles_by_device_day(stored_shop, set_conf, w
     proposed = infer_missing_brands(stored_shop.item_views.union(stored_shop.item_views), stored_shop.products)
     assert sum(plan.count("hashpartitioning(pcid") for plan in [*written_plans, plan_of(proposed)]) == 2
     assert_rows(proposed, [(5, 1, "B", 1, 1)])
+
+
+def test_later_epochs_of_a_model_with_many_weights_send_fewer_sums(spark, monkeypatch):
+    monkeypatch.setattr(broadcast_solver, "_RATINGS_PER_TASK", 10)
+    rows = random_ratings(40, 8, 2)
+    problem = Problem(inline_rows(spark, RATINGS, rows), SMALL_SETTINGS.model)
+    brands = problem.at_start(problem.vocabulary(BRAND_SIDE), BRAND_SIDE).toArrow()
+    with closing(broadcast_solver.BroadcastSolver(problem, brands)) as solver:
+        n_sums = []
+        for _ in range(problem.params.n_epochs):
+            solver.step()
+            n_sums.append(solver._state.where("sums IS NOT NULL").count())
+        assert n_sums[0] > 8 and n_sums[1] == 2
+        assert_rows(solver.factors(), DenseRatings(rows, problem.params).factor_rows())
