@@ -47,7 +47,9 @@ class DailyDwell:
         added = ScratchTable(totals, days=F.collect_set("dt"))
         touched_days = self.read().where(F.col("dt").isin(added.measures["days"]))
         staged = OwnFolder(self.journal.spark, "staged-days", parent=entry)
-        add_totals(touched_days.unionByName(added.rows), _KEYS).write.parquet(staged.path)
+        # Ranges serve the sums and also leave each day in few files, which are then copied without another shuffle.
+        by_day = touched_days.unionByName(added.rows).repartitionByRange(*_KEYS)
+        add_totals(by_day, _KEYS).sortWithinPartitions(*_KEYS).write.parquet(staged.path)
         (entry / _STAGED).write_json({"path": staged.qualified()})
         self._apply_if_staged(entry)
         added.discard()
@@ -61,4 +63,4 @@ class DailyDwell:
     def _apply_if_staged(self, entry: Location) -> None:
         if not (entry / _APPLIED).exists() and (entry / _STAGED).exists():
             days = entry.spark.read.schema(_COLUMNS).parquet((entry / _STAGED).read_json()["path"])
-            (entry / _APPLIED).write_json({"days": sorted(replace_partitions(days, self.table, "dt"))})
+            (entry / _APPLIED).write_json({"days": sorted(replace_partitions(days, self.table, "dt", rebalance=False))})

@@ -94,17 +94,19 @@ def create_partitioned(spark: SparkSession, table: str, columns: str, partition:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY ({partition})")
 
 
-def replace_partitions(frame: DataFrame, table: str, partition: str, expected: Iterable[str] = ()) -> set[str]:
+def replace_partitions(
+    frame: DataFrame, table: str, partition: str, expected: Iterable[str] = (), *, rebalance: bool = True
+) -> set[str]:
     """Replace the partitions for which the frame has rows, and return their values.
 
     ``expected`` partitions for which it has none are emptied, and all others are left alone. Rebalancing
-    gives a small partition one file and spreads a large one over many tasks.
+    gives a small partition one file and spreads a large one over many tasks. Rows in partition order can do without.
     """
     written = Observation()
     values = F.collect_set(F.col(partition).cast("string")).alias("values")
     frame.sparkSession.sql(
         f"INSERT OVERWRITE TABLE {table} WITH ('partitionOverwriteMode' = 'dynamic') BY NAME SELECT * FROM {{rows}}",
-        rows=frame.hint("rebalance", partition).observe(written, values),
+        rows=(frame.hint("rebalance", partition) if rebalance else frame).observe(written, values),
     )
     filled = set(written.get["values"])
     _empty_partitions(frame.sparkSession, table, partition, set(expected) - filled)

@@ -18,6 +18,8 @@ from dwellrank.model.problem import Problem
 from dwellrank.model.propensity import purchase_propensity
 from dwellrank.model.training import fit
 from dwellrank.operators.catalog_gaps import infer_missing_brands
+from dwellrank.operators.interactions import Lookups
+from dwellrank.plans.daily_dwell import DailyDwell
 from dwellrank.plans.ratings import prepare, ratings_by_target
 from dwellrank.session import inline_rows
 from dwellrank.settings import JobSettings
@@ -167,3 +169,12 @@ def test_later_epochs_of_a_model_with_many_weights_send_fewer_sums(spark, monkey
             n_sums.append(solver._state.where("sums IS NOT NULL").count())
         assert n_sums[0] > 8 and n_sums[1] == 2
         assert_rows(solver.factors(), DenseRatings(rows, problem.params).factor_rows())
+
+
+def test_merged_days_reach_their_table_without_another_shuffle(spark, folder, table):
+    shop = small_shop(spark)
+    daily, frame_type = DailyDwell(Lookups(shop), table, folder), type(shop.item_views)
+    with mock.patch.object(frame_type, "hint", autospec=True, side_effect=frame_type.hint) as hint:
+        daily.merge("first", shop.item_views)
+    hint.assert_not_called()
+    assert daily.read().count() == 8 and len(daily.read().inputFiles()) == 5
