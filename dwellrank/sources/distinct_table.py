@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dwellrank.operators.skew import lookup
 from dwellrank.session import inline_rows
 from dwellrank.sources.files import Location
 from dwellrank.sources.probing import KEY_HASH, WRITER_OPTIONS, Probe, with_key_hash
@@ -17,8 +16,8 @@ from dwellrank.sources.probing import KEY_HASH, WRITER_OPTIONS, Probe, with_key_
 class DistinctTable:
     """Parquet partitioned by ``day``, a row's date as days since 1970, and by the batch that added the row.
 
-    Equal rows have the same day, so a batch probes its own days only, and only the stored rows with its ``keys`` are
-    shuffled. That recognizes a copy after any length of time. ``columns`` declares the columns other than ``day``.
+    Equal rows have the same day, so a batch probes its own days only, which its ``keys`` thin out before the
+    shuffle. That recognizes a copy after any length of time. ``columns`` declares the columns other than ``day``.
 
     Once a day has gathered ``compact_every`` batches, they are copied into one folder under the number of the last,
     which readers take instead. No row is copied twice.
@@ -35,15 +34,17 @@ class DistinctTable:
         """Append the rows that no earlier batch had, and return them. ``days`` must list all the rows' days.
 
         A replayed batch overwrites its own partitions with the same rows. Copies are merged before the
-        shuffle, so a row that is sent endlessly does not pile up in one task.
+        shuffle, so a row that is sent endlessly does not pile up in one task. ``rows`` is read more than
+        once, so it should come straight from files.
         """
         days = list(days)
         for day in days if batch_id >= self.compact_every else ():
             self._compact_if_due(day, before=batch_id)
-        probe = Probe(rows.select(self.columns).distinct(), self.keys)
-        known = self.rows_for(probe, days).where(f"batch_id < {batch_id:d}")
-        unseen = lookup(probe.rows, known.select(self.columns), self.columns, "left_anti", match_nulls=True)
-        self._write(with_key_hash(unseen, self.keys), self._loose, batch_id)
+        probe = Probe(rows.select(self.columns), self.keys, stored=True)
+        known = probe.narrow(self._scan(days, lambda number: number < batch_id)).drop(KEY_HASH)
+        copies = probe.rows.unionByName(known, allowMissingColumns=True)
+        unseen = copies.groupBy(self.columns).agg(F.max("batch_id").alias("batch_id")).where("batch_id IS NULL")
+        self._write(unseen, self._loose, batch_id)
         return self._scan(days, lambda number: number == batch_id).drop(KEY_HASH)
 
     def read(self, days: Iterable[int] | None = None) -> DataFrame:
@@ -81,8 +82,8 @@ class DistinctTable:
 
     def _write(self, rows: DataFrame, root: Location, batch_id: int) -> None:
         """Each partition is renamed into place when it is complete. Rebalancing gives a small one a single file."""
-        by_day = rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "day")
-        writer = by_day.write.options(partitionOverwriteMode="dynamic", **WRITER_OPTIONS)
+        by_day = rows.select(self.columns).withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "day")
+        writer = with_key_hash(by_day, self.keys).write.options(partitionOverwriteMode="dynamic", **WRITER_OPTIONS)
         writer.parquet(root.path, mode="overwrite", partitionBy=["day", "batch_id"])
 
 

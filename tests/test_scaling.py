@@ -24,6 +24,7 @@ from dwellrank.plans.ratings import prepare, ratings_by_target
 from dwellrank.session import inline_rows
 from dwellrank.settings import JobSettings
 from dwellrank.sources import probing
+from dwellrank.sources.distinct_table import DistinctTable
 from dwellrank.sources.keyed_table import KeyedTable
 from dwellrank.sources.scratch import materialize
 from dwellrank.streaming.activity import EligibilityStream
@@ -178,3 +179,11 @@ def test_merged_days_reach_their_table_without_another_shuffle(spark, folder, ta
         daily.merge("first", shop.item_views)
     hint.assert_not_called()
     assert daily.read().count() == 8 and len(daily.read().inputFiles()) == 5
+
+
+def test_new_distinct_rows_are_found_without_a_copy_or_a_join(spark, folder, written_plans):
+    table = DistinctTable(folder, "value int")
+    table.add(0, inline_rows(spark, table.schema, [(1, 1), (None, 1)]), [1])
+    added = table.add(1, inline_rows(spark, table.schema, [(None, 1), (2, 1), (2, 1)]), [1])
+    assert len(written_plans) == 2 and "Join" not in written_plans[1]
+    assert_rows(added, [(2, 1, 1)])
