@@ -7,14 +7,18 @@ from __future__ import annotations
 
 import ctypes
 import platform
+from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
 # Parameters of the GNU C library's mallopt.
 _M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
 
+# So many 64-bit values stay in the processor's cache through several passes.
+_CACHED_VALUES = 32_768
+
 
 def reuse_freed_memory() -> None:
     """Have this worker keep up to 256 MB of freed memory for its next arrays.
@@ -59,17 +63,42 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return np.asarray(lists.flatten()), offsets - offsets[0]
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's position among the distinct values, and those values in order of first appearance."""
+    return pd.factorize(values)
+
+
+def order_of_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The stable order of pairs of integers from 0 to 2**31 - 1."""
+    pairs, n_bits = first * (second.max(initial=0) + 1) + second, len(first).bit_length()
+    if pairs.max(initial=0) >> (63 - n_bits):
+        return np.argsort(pairs, kind="stable")
+    # Sorting values that carry their position in the low bits is several times faster than sorting positions.
+    return np.sort(pairs << n_bits | np.arange(len(pairs))) & ((1 << n_bits) - 1)
+
+
+def finder(table: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """``positions_in`` for a table that is searched many times and hashed only once."""
+    index = pd.Index(table)
+    if index.is_unique:
+        return index.get_indexer
+    is_first = ~index.duplicated()
+    distinct, positions = index[is_first], np.append(np.flatnonzero(is_first), -1)
+    return lambda values: positions[distinct.get_indexer(values)]
+
+
 def positions_in(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Where each value stands in a table of distinct values, or -1."""
-    return pc.index_in(pa.array(values), pa.array(table)).fill_null(-1).to_numpy().astype(np.int64)
+    """Where each value first stands in a table, or -1."""
+    return finder(table)(values)
 
 
 def mix(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of ordered pairs of 64-bit integers."""
     # The increment and the finalizer of the SplitMix64 generator.
     bits = first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.asarray(second, np.int64).view(np.uint64)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        bits ^= bits >> np.uint64(shift)
-        bits *= np.uint64(factor)
-    bits ^= bits >> np.uint64(31)
+    for part in np.array_split(bits, bits.size // _CACHED_VALUES + 1):
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            part ^= part >> np.uint64(shift)
+            part *= np.uint64(factor)
+        part ^= part >> np.uint64(31)
     return bits.view(np.int64)

@@ -7,6 +7,7 @@ row whose binary columns hold all of its entries for that shard as plain arrays,
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,14 @@ _TYPES = {
     "n_known": "<i4",
     "base_score": "<f8",
     "score": "<f8",
+    "backoff": "<f8",
+    "scale": "<f8",
     "key": "<i8",
     "parent": "<i8",
     "size": "<i4",
-    "path": "<i8",
+    "path": "<u2",
+    "rare_word": "<i8",
 }
-# Words in no order repeat too far apart for the shuffle's own compression.
-_COMPRESSED = {"path"}
 
 
 def block_schema(*names: str) -> str:
@@ -44,32 +46,30 @@ def packed(bounds: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
         values = np.ascontiguousarray(values, _TYPES[name])
         offsets = pa.array(bounds * values.itemsize * math.prod(values.shape[1:]), pa.int32()).buffers()[1]
         binaries[name] = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
-        if name in _COMPRESSED:
-            binaries[name] = pa.array([_compress(block.as_buffer()) for block in binaries[name]], pa.binary())
     return binaries
 
 
+def shard_order(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The stable order of some entries by shard, the bounds of their blocks in it, and each block's shard."""
+    shards = shards.astype(np.min_scalar_type(shards.max(initial=0)))
+    sizes = np.bincount(shards)
+    return np.argsort(shards, kind="stable"), offsets_of(sizes[sizes > 0]), pa.array(np.flatnonzero(sizes), pa.int32())
+
+
 def dealt(shards: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
     """The columns of one block for each ``shard`` that has entries. Entries keep their order."""
-    shards = shards.astype(np.min_scalar_type(shards.max(initial=0)))
-    order, sizes = np.argsort(shards, kind="stable"), np.bincount(shards)
-    blocks = packed(offsets_of(sizes[sizes > 0]), **{name: values.take(order, 0) for name, values in columns.items()})
-    return {"shard": pa.array(np.flatnonzero(sizes), pa.int32()), **blocks}
+    order, bounds, shard = shard_order(shards)
+    return {"shard": shard} | packed(bounds, **{name: values.take(order, 0) for name, values in columns.items()})
 
 
 def entries(blocks: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     """The entries of one column, block after block."""
-    parts = np.asarray(blocks[name])
-    return np.frombuffer(b"".join(map(_decompress, parts) if name in _COMPRESSED else parts), _TYPES[name])
-
-
-def entry_bounds(blocks: pa.RecordBatch, name: str) -> np.ndarray:
-    return offsets_of(pc.binary_length(blocks[name]).to_numpy()) // np.dtype(_TYPES[name]).itemsize
+    return np.frombuffer(b"".join(np.asarray(blocks[name])), _TYPES[name])
 
 
-def _compress(block: pa.Buffer) -> bytes:
-    return block.size.to_bytes(4, "little") + pa.compress(block, "zstd", asbytes=True)
+def all_entries(batches: Iterable[pa.RecordBatch], name: str) -> np.ndarray:
+    return np.concatenate([np.empty(0, _TYPES[name]), *(entries(batch, name) for batch in batches)])
 
 
-def _decompress(block: bytes) -> bytes:
-    return pa.decompress(block[4:], int.from_bytes(block[:4], "little"), "zstd", asbytes=True)
+def entry_bounds(blocks: pa.RecordBatch, name: str) -> np.ndarray:
+    return offsets_of(pc.binary_length(blocks[name]).to_numpy()) // np.dtype(_TYPES[name]).itemsize

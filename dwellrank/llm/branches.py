@@ -5,7 +5,8 @@ it. A branch is rare, so all of its tokens fit into one shard, where its context
 it needs only how often its next words follow its *stem*, the state of the trunk that it grows from.
 
 A retained context multiplies the probability that its parent gives to a word. The logarithms of those factors are
-stored under 64-bit keys: the backoff under the context's, and what a seen word adds to that under the pair's.
+stored: the context's ``backoff``, and what a seen word adds to that. The latter is split into the context's ``scale``
+and the word's ``score``, which follows from two small counts and so repeats often enough to compress well.
 """
 
 from __future__ import annotations
@@ -19,20 +20,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellrank.llm.arrays import as_lists, mix, positions_in, reuse_freed_memory
-from dwellrank.llm.blocks import block_schema, dealt, entries, packed
+from dwellrank.llm.arrays import (
+    as_lists,
+    finder,
+    mix,
+    numbered,
+    offsets_of,
+    order_of_pairs,
+    positions_in,
+    reuse_freed_memory,
+)
+from dwellrank.llm.blocks import all_entries, block_schema, dealt, entries, packed, shard_order
 from dwellrank.llm.contexts import Contexts, Tokens
 from dwellrank.llm.corpus import staged, texts
 from dwellrank.llm.divergence import TreeSettings, backoffs_and_verdicts, word_sums
 from dwellrank.llm.words import slices
 
+PATH_COLUMNS = ("state", "path", "rare_word")
 _GROWN = f"shard int, {block_schema('key', 'parent', 'state', 'size', 'word', 'n', 'parent_n')}"
 _KEYED_COUNTS = f"shard int, {block_schema('key', 'n')}"
-_FACTORS = f"shard int, {block_schema('key', 'score')}, stems array<long>, marks array<long>"
+_FACTOR_COLUMNS = ("key", "backoff", "scale", "size", "word", "score")
+_FACTORS = f"shard int, {block_schema(*_FACTOR_COLUMNS)}, stems array<long>, marks array<long>"
 _STORED_ENTRIES = 16_384
 _N_MARKS = 1 << 23
 # Paths take several times the space of their text, so the shards are served in turns that each free their shuffle.
 _N_WAVES = 2
+# In a block, a path names each word in two bytes by its context in the trunk. Only the others travel as hashes.
+_RARE_WORD, _NO_WORD = 0, 0xFFFF
 
 
 @dataclass(frozen=True)
@@ -49,30 +63,54 @@ class Router:
         """Routers that between them serve every shard once."""
         return [replace(self, wave=wave) for wave in range(_N_WAVES)]
 
-    def paths(self, tokens: Tokens, stems: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The position, shard and *path* of each token whose context beyond its stem belongs to this wave.
+    def paths(self, tokens: Tokens, **of_tokens: np.ndarray) -> dict[str, pa.Array]:
+        """Blocks with the stem, *path* and further values of each token whose branch belongs to this wave.
 
         A path is the token's word and then the words before its stem, from the newest, filled up with zeros.
         """
-        words, depths = tokens.hashes[tokens.codes], self.trunk.depths[stems]
+        of_words = self.trunk.of_words(tokens)
+        stems = self.trunk.longest(tokens, of_words)
+        depths = self.trunk.depths[stems]
         n_older, newest = tokens.longest_depths(self.max_depth) - depths, np.arange(-1, len(stems) - 1) - depths
-        keys = mix(self.trunk.keys[stems], words.take(newest, mode="wrap"))
+        keys = mix(self.trunk.keys[stems], tokens.words.take(newest, mode="wrap"))
         shards = keys % self.n_shards
         positions = np.flatnonzero((n_older > 0) & (np.arange(self.n_shards) % _N_WAVES == self.wave)[shards])
         if self.marks is not None:
             bits = keys[positions] % _N_MARKS
             positions = positions[(self.marks[bits >> 3] >> (bits & 7) & 1) == 1]
+        order, bounds, shard = shard_order(shards[positions])
+        positions = positions[order]
+
         n_older, newest = n_older[positions], newest[positions]
-        older = [words.take(newest - step, mode="wrap") * (n_older > step) for step in range(self.max_depth)]
-        return positions, shards[positions], np.column_stack([words[positions], *older])
+        sources = np.column_stack([positions, *(newest - step for step in range(self.max_depth))])
+        paths = np.where(of_words < _NO_WORD, of_words, _RARE_WORD).astype(np.uint16).take(sources, mode="wrap")
+        for step in range(1, self.max_depth + 1):
+            paths[np.flatnonzero(n_older < step), step] = _NO_WORD
+        rare = np.flatnonzero(paths == _RARE_WORD)
+        further = {name: values[positions] for name, values in of_tokens.items()}
+        return (
+            {"shard": shard}
+            | packed(bounds, state=stems[positions], path=paths)
+            | packed(np.searchsorted(rare, bounds * paths.shape[1]), rare_word=tokens.words[sources.take(rare)])
+            | packed(bounds, **further)
+        )
 
     def unpack(self, blocks: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return entries(blocks, "state"), entries(blocks, "path").reshape(-1, self.max_depth + 1)
+        """The stems and paths in some blocks, with every word as its hash."""
+        words, named = np.zeros(_NO_WORD + 1, np.int64), self.trunk.oldest_words[:_NO_WORD]
+        words[: len(named)] = named
+        names = entries(blocks, "path")
+        paths = words[names]
+        paths[np.flatnonzero(names == _RARE_WORD)] = entries(blocks, "rare_word")
+        return entries(blocks, "state"), paths.reshape(-1, self.max_depth + 1)
 
 
 @dataclass(frozen=True)
 class Branches:
-    """``factors`` holds blocks of ``(key, score)`` by shard. ``stems`` are the states with a retained branch."""
+    """``stems`` are the states with a retained branch, and ``factors`` holds blocks of retained contexts by shard.
+
+    A context is ``(key, backoff, scale, size)`` and owns the next ``size`` entries of ``(word, score)``.
+    """
 
     router: Router
     factors: DataFrame
@@ -83,28 +121,24 @@ class Factors:
     """One shard of ``Branches.factors`` inside a task."""
 
     def __init__(self, batches: list[pa.RecordBatch]) -> None:
-        keys = np.concatenate([np.empty(0, np.int64), *(entries(batch, "key") for batch in batches)])
-        scores = np.concatenate([np.empty(0), *(entries(batch, "score") for batch in batches)])
-        order = np.argsort(keys)
-        self._keys, self._scores = np.append(keys[order], np.iinfo(np.int64).max), np.append(scores[order], 0.0)
+        keys, self._backoffs, scales, sizes, words, scores = (all_entries(batches, name) for name in _FACTOR_COLUMNS)
+        self._find_contexts, self._find_pairs = finder(keys), finder(mix(words, np.repeat(keys, sizes)))
+        self._additions = scores + np.repeat(scales, sizes)
 
     def scores(self, stem_keys: np.ndarray, paths: np.ndarray) -> np.ndarray:
         """What each token's branch adds to the log10 probability that it has in its stem."""
         scores, waiting, keys = np.zeros(len(paths)), np.arange(len(paths)), stem_keys
         for step in range(1, paths.shape[1]):
             keys = mix(keys, paths[waiting, step])
-            retained, backoffs = self._find(keys)
+            contexts = self._find_contexts(keys)
+            retained = np.flatnonzero(contexts >= 0)
             waiting, keys = waiting[retained], keys[retained]
-            seen, additions = self._find(mix(paths[waiting, 0], keys))
-            scores[waiting] += backoffs
-            scores[waiting[seen]] += additions
+            pairs = self._find_pairs(mix(paths[waiting, 0], keys))
+            seen = np.flatnonzero(pairs >= 0)
+            scores[waiting] += self._backoffs[contexts[retained]]
+            scores[waiting[seen]] += self._additions[pairs[seen]]
         return scores
 
-    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.searchsorted(self._keys, keys)
-        found = self._keys[at] == keys
-        return found, self._scores[at[found]]
-
 
 def grow_branches(docs: DataFrame, router: Router, min_count: int) -> DataFrame:
     """Blocks of all contexts beyond the trunk that precede ``min_count`` tokens, in the shards of the router's wave.
@@ -115,10 +149,7 @@ def grow_branches(docs: DataFrame, router: Router, min_count: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            tokens = Tokens(part["text"])
-            stems = router.trunk.longest(tokens)
-            positions, shards, paths = router.paths(tokens, stems)
-            yield pa.record_batch(dealt(shards, state=stems[positions], path=paths))
+            yield pa.record_batch(router.paths(Tokens(part["text"])))
 
     def grow(shard: int, blocks: pa.Table) -> Iterator[pa.RecordBatch]:
         stems, paths = router.unpack(blocks)
@@ -126,22 +157,25 @@ def grow_branches(docs: DataFrame, router: Router, min_count: int) -> DataFrame:
         for step in range(1, router.max_depth + 1):
             older = paths[tokens, step]
             keys = mix(parents, older)
-            numbers = _numbered(keys)
+            numbers, _ = numbered(keys)
             often = np.flatnonzero((np.bincount(numbers)[numbers] >= min_count) & (older != 0))
             if not len(often):
                 return
             tokens, keys, parents, in_parent = tokens[often], keys[often], parents[often], in_parent[often]
             words = paths[tokens, 0]
-            cells, cell, n = np.unique(numbers[often] << 32 | _numbered(words), return_inverse=True, return_counts=True)
-            of_cell, starts = _one_of_each(cell), np.flatnonzero(np.diff(cells >> 32, prepend=-1, append=-1))
+            numbers, codes = numbers[often], numbered(words)[0]
+            order = order_of_pairs(numbers, codes)
+            cells = _runs((numbers << 32 | codes)[order])
+            of_cell, n = order[cells[:-1]], np.diff(cells)
+            starts = _runs(numbers[of_cell])
             one = of_cell[starts[:-1]]
-            bounds, sizes = np.unique(np.searchsorted(starts, _bounds(len(cells)))), np.diff(starts)
+            bounds, sizes = _bounds(starts), np.diff(starts)
             contexts = packed(bounds, key=keys[one], parent=parents[one], state=stems[tokens[one]], size=sizes)
             following = packed(starts[bounds], word=words[of_cell], n=n, parent_n=in_parent[of_cell])
             yield _for_shard(shard, contexts | following)
-            parents, in_parent = keys, n[cell]
+            parents, in_parent[order] = keys, np.repeat(n, n)
 
-    blocks = texts(docs).mapInArrow(deal, f"shard int, {block_schema('state', 'path')}")
+    blocks = texts(docs).mapInArrow(deal, f"shard int, {block_schema(*PATH_COLUMNS)}")
     return _by_shard(blocks, router.n_shards, grow, _GROWN)
 
 
@@ -158,7 +192,7 @@ def prune_branches(
         parents, in_parent = positions_in(keys, entries(own, "parent")), entries(own, "parent_n").copy()
         on_stem, asked = parents < 0, in_parent == 0
         answered = positions_in(entries(of_stems, "key"), mix(words[asked], stems[context[asked]]))
-        in_parent[asked] = entries(of_stems, "n")[answered]
+        in_parent[asked] = np.append(entries(of_stems, "n"), 1)[answered]
 
         parent_discounts = np.where(on_stem, discounts[stems], settings.discount)
         sums = word_sums(context, n, in_parent, parent_discounts, settings)
@@ -167,17 +201,16 @@ def prune_branches(
         for _ in range(settings.max_depth):
             retained[parents[retained & ~on_stem]] = True
 
-        kept = retained[context]
-        context = context[kept]
-        here = (n[kept] - settings.discount) / sums["tokens"][context]
-        above = (in_parent[kept] - parent_discounts[context]) / parent_totals[context]
-        factors = np.append(backoffs[retained], here / above / backoffs[context])
-        factor_keys = np.append(keys[retained], mix(words[kept], keys[context]))
-        bounds, first = _bounds(len(factors)), retained & on_stem
+        kept, sizes = retained[context], entries(own, "size")[retained]
+        scales = np.log10((parent_totals / sums["tokens"] / backoffs)[retained])
+        scores = np.log10((n[kept] - settings.discount) / (in_parent[kept] - parent_discounts[context[kept]]))
+        starts = offsets_of(sizes)
+        bounds, first = _bounds(starts), retained & on_stem
+        contexts = packed(bounds, key=keys[retained], backoff=np.log10(backoffs[retained]), scale=scales, size=sizes)
         offsets = np.searchsorted(np.flatnonzero(on_stem[retained]), bounds)
         about = {"stems": stems[first].astype(np.int64), "marks": keys[first] % _N_MARKS}
         lists = {name: as_lists(values, offsets) for name, values in about.items()}
-        yield _for_shard(shard, packed(bounds, key=factor_keys, score=np.log10(factors)) | lists)
+        yield _for_shard(shard, contexts | packed(starts[bounds], word=words[kept], score=scores) | lists)
 
     blocks = grown.unionByName(_counts_in_stems(grown, next_words, router.n_shards), allowMissingColumns=True)
     stored = staged(_by_shard(blocks, router.n_shards, prune, _FACTORS)).rows
@@ -185,13 +218,14 @@ def prune_branches(
     bits = np.zeros(_N_MARKS, bool)
     bits[marks] = True
     marked = replace(router, marks=np.packbits(bits, bitorder="little"))
-    return Branches(marked, stored.select("shard", "key", "score"), stems)
+    return Branches(marked, stored.select("shard", *_FACTOR_COLUMNS), stems)
 
 
 def _counts_in_stems(grown: DataFrame, next_words: DataFrame, n_shards: int) -> DataFrame:
     """For each shard of branches, how often their next words follow their stems, under the key of that pair.
 
     Questions and counts meet by that key, so neither a frequent word nor a frequent stem burdens one task.
+    A pair that is asked about has occurred, so the many counts of 1 go without saying.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,15 +239,18 @@ def _counts_in_stems(grown: DataFrame, next_words: DataFrame, n_shards: int) ->
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = mix(entries(batch, "word"), entries(batch, "state"))
-            yield pa.record_batch(dealt(keys % n_shards, key=keys, n=entries(batch, "n")))
+            repeated = np.flatnonzero(entries(batch, "n") > 1)
+            words, states, n = (entries(batch, name)[repeated] for name in ("word", "state", "n"))
+            keys = mix(words, states)
+            yield pa.record_batch(dealt(keys % n_shards, key=keys, n=n))
 
     def answer(_shard: int, blocks: pa.Table) -> Iterator[pa.RecordBatch]:
         counts, questions = blocks.filter(pc.is_null(blocks["home"])), blocks.filter(pc.is_valid(blocks["home"]))
         keys = entries(questions, "key")
         homes = np.repeat(questions["home"].to_numpy(), pc.binary_length(questions["key"]).to_numpy() // keys.itemsize)
-        n = entries(counts, "n")[positions_in(entries(counts, "key"), keys)]
-        yield pa.record_batch(dealt(homes, key=keys, n=n))
+        at = positions_in(entries(counts, "key"), keys)
+        found = np.flatnonzero(at >= 0)
+        yield pa.record_batch(dealt(homes[found], key=keys[found], n=entries(counts, "n")[at[found]]))
 
     questions = grown.drop("key", "parent", "n").mapInArrow(ask, "shard int, key binary, home int")
     counts = next_words.mapInArrow(offer, _KEYED_COUNTS)
@@ -235,16 +272,11 @@ def _for_shard(shard: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
     return pa.record_batch({"shard": np.full(len(columns["key"]), shard, np.int32)} | columns)
 
 
-def _bounds(n_entries: int) -> np.ndarray:
-    return np.append(np.arange(0, n_entries, _STORED_ENTRIES), n_entries)
-
-
-def _numbered(values: np.ndarray) -> np.ndarray:
-    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+def _bounds(starts: np.ndarray) -> np.ndarray:
+    """Cut contexts whose entries have these offsets into blocks of a size that is good to store."""
+    return np.unique(np.searchsorted(starts, np.append(np.arange(0, starts[-1], _STORED_ENTRIES), starts[-1])))
 
 
-def _one_of_each(numbers: np.ndarray) -> np.ndarray:
-    """A position at which each number stands."""
-    positions = np.empty(numbers.max() + 1, np.int64)
-    positions[numbers] = np.arange(len(numbers))
-    return positions
+def _runs(numbers: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal numbers, none of them negative."""
+    return np.flatnonzero(np.diff(numbers, prepend=-1, append=-1) != 0)

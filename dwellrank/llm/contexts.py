@@ -15,22 +15,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellrank.llm.arrays import mix, places, positions_in, reuse_freed_memory
+from dwellrank.llm.arrays import mix, numbered, places, positions_in, reuse_freed_memory
 from dwellrank.llm.corpus import staged, texts
-from dwellrank.llm.words import Words, hash_strings, slices
+from dwellrank.llm.words import hash_words, slices
 
 ROOT = 0
+_END_MARK = 1
 
 
 class Tokens:
-    """Lower-cased words and one end mark for each text. As a context, the same mark is the start of a text."""
+    """Hashes of the lower-cased words and one end mark for each text. As a context, the same mark starts a text."""
 
     def __init__(self, part: pa.Array) -> None:
         reuse_freed_memory()
-        words = Words.split(pc.ascii_lower(part))
-        self.hashes = np.append(hash_strings(words.vocabulary), hash_strings(pa.array([""])))
-        self.codes = np.insert(words.codes, words.offsets[1:], len(words.vocabulary)).astype(np.int64)
-        self.offsets = words.offsets + np.arange(len(words.offsets))
+        hashes, offsets = hash_words(pc.ascii_lower(part))
+        self.words = np.insert(hashes, offsets[1:], _END_MARK)
+        self.offsets = offsets + np.arange(len(offsets))
         self._places = places(self.offsets)
 
     def can_look_back(self, positions: np.ndarray, depth: int) -> np.ndarray:
@@ -41,7 +41,7 @@ class Tokens:
 
     def word_before(self, positions: np.ndarray, depth: int) -> np.ndarray:
         # Position -1 is the last text's end mark, which serves as the first text's start.
-        return self.hashes[self.codes[positions - depth]]
+        return self.words[positions - depth]
 
 
 @dataclass(frozen=True)
@@ -53,18 +53,23 @@ class Contexts:
     depths: np.ndarray
     oldest_words: np.ndarray
 
-    def longest(self, tokens: Tokens) -> np.ndarray:
+    def of_words(self, tokens: Tokens) -> np.ndarray:
+        """The context that consists of each token's word alone, or ``ROOT``."""
+        return positions_in(self.oldest_words[self.depths == 1], tokens.words) + 1
+
+    def longest(self, tokens: Tokens, of_words: np.ndarray | None = None) -> np.ndarray:
         """The longest of these contexts that precedes each token."""
-        of_word = positions_in(self.keys, mix(np.zeros_like(tokens.hashes), tokens.hashes))
-        states = np.maximum(of_word, ROOT)[np.roll(tokens.codes, 1)]
-        positions = np.flatnonzero(states != ROOT)
-        keys = self.keys[states[positions]]
+        states = np.roll(self.of_words(tokens) if of_words is None else of_words, 1)
+        is_parent = np.bincount(self.parents[self.depths > 1], minlength=len(self.keys)) > 0
+        positions = np.flatnonzero(is_parent[states])
         for depth in range(2, self.depths[-1] + 1):
-            able = tokens.can_look_back(positions, depth)
-            positions, keys = positions[able], mix(keys[able], tokens.word_before(positions[able], depth))
-            found = positions_in(self.keys, keys)
-            positions, keys = positions[found > ROOT], keys[found > ROOT]
-            states[positions] = found[found > ROOT]
+            positions = positions[tokens.can_look_back(positions, depth)]
+            first, end = np.searchsorted(self.depths, [depth, depth + 1])
+            keys = mix(self.keys[states[positions]], tokens.word_before(positions, depth))
+            found = positions_in(self.keys[first:end], keys)
+            known = np.flatnonzero(found >= 0)
+            positions = positions[known]
+            states[positions] = first + found[known]
         return states
 
 
@@ -78,7 +83,7 @@ def frequent_contexts(docs: DataFrame, max_depth: int, min_share: float, min_cou
     def locally_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             tokens = Tokens(part["text"])
-            for report in _contexts_within(tokens, max_depth, min_share / 2 * len(tokens.codes)):
+            for report in _contexts_within(tokens, max_depth, min_share / 2 * len(tokens.words)):
                 yield pa.record_batch(report, ["key", "parent", "word", "depth", "n"])
 
     reports = texts(docs).mapInArrow(locally_frequent, "key long, parent long, word long, depth long, n long")
@@ -95,20 +100,20 @@ def frequent_contexts(docs: DataFrame, max_depth: int, min_share: float, min_cou
 
 def _contexts_within(tokens: Tokens, max_depth: int, fewest: float) -> Iterator[list]:
     """Key, parent's key, oldest word, depth and count of the contexts that precede at least ``fewest`` tokens."""
-    yield [[0], [0], [0], [0], [len(tokens.codes)]]
+    codes, vocabulary = numbered(tokens.words)
+    yield [[0], [0], [0], [0], [len(codes)]]
     # The contexts of one depth are numbered. Those of the first are simply the words.
-    positions, numbers = np.arange(len(tokens.codes)), np.roll(tokens.codes, 1)
-    parents, words = np.zeros_like(tokens.hashes), tokens.hashes
+    positions, numbers = np.arange(len(codes)), np.roll(codes, 1)
+    parents, words = np.zeros_like(vocabulary), vocabulary
     for depth in range(1, max_depth + 1):
         keys, counts = mix(parents, words), np.bincount(numbers, minlength=len(words))
         frequent = counts >= fewest
         yield [column[frequent] for column in (keys, parents, words, np.full_like(keys, depth), counts)]
 
         # A longer context can be frequent only if it is so both without its oldest word and without its newest.
-        alive = np.zeros(len(tokens.codes), bool)
+        alive = np.zeros(len(codes), bool)
         alive[positions] = frequent[numbers]
         extended = alive[positions] & alive[positions - 1] & tokens.can_look_back(positions, depth + 1)
         positions = positions[extended]
-        longer = pa.array(numbers[extended] << 32 | tokens.codes[positions - depth - 1]).dictionary_encode()
-        numbers, cells = longer.indices.to_numpy().astype(np.int64), longer.dictionary.to_numpy()
-        parents, words = keys[cells >> 32], tokens.hashes[cells & 0xFFFFFFFF]
+        numbers, cells = numbered(numbers[extended] << 32 | codes[positions - depth - 1])
+        parents, words = keys[cells >> 32], vocabulary[cells & 0xFFFFFFFF]

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dwellrank.llm.arrays import reuse_freed_memory
+from dwellrank.llm.arrays import numbered, order_of_pairs, reuse_freed_memory
 from dwellrank.llm.blocks import block_schema, dealt, entries, packed
 from dwellrank.llm.contexts import ROOT, Contexts, Tokens
 from dwellrank.llm.corpus import texts
@@ -38,13 +38,13 @@ class Counts:
             np.concatenate([np.empty(0, np.int64), *(entries(batch, name) for batch in batches)])
             for name in ("word", "state", "n")
         )
-        encoded = pa.array(words).dictionary_encode()
-        vocabulary, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-        return cls._summing(vocabulary, ranks[encoded.indices.to_numpy()] << 32 | states, counts)
+        codes, distinct = numbered(words)
+        vocabulary, ranks = np.unique(distinct, return_inverse=True)
+        return cls._summing(vocabulary, ranks[codes] << 32 | states, counts)
 
     @classmethod
     def _summing(cls, vocabulary: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> Counts:
-        order = np.argsort(cells)
+        order = order_of_pairs(cells >> 32, cells & _STATE_BITS)
         starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
         return cls(vocabulary, cells[order[starts]], np.add.reduceat(counts[order], starts))
 
@@ -86,9 +86,10 @@ def count_next_words(docs: DataFrame, contexts: Contexts, n_shards: int) -> Data
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             tokens = Tokens(part["text"])
-            cells, counts = np.unique(tokens.codes << 32 | contexts.longest(tokens), return_counts=True)
+            codes, vocabulary = numbered(tokens.words)
+            cells, counts = np.unique(codes << 32 | contexts.longest(tokens), return_counts=True)
             codes, states = cells >> 32, (cells & _STATE_BITS).astype(np.int32)
-            words, busy = tokens.hashes[codes], np.bincount(codes)[codes] > _BUSY_WORD
+            words, busy = vocabulary[codes], np.bincount(codes)[codes] > _BUSY_WORD
             yield pa.record_batch(dealt((words + busy * states) % n_shards, word=words, state=states, n=counts))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

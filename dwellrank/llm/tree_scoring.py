@@ -19,9 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellrank.llm.arrays import as_lists, offsets_of, owners, places
+from dwellrank.llm.arrays import as_lists, numbered, offsets_of, order_of_pairs, owners, places
 from dwellrank.llm.blocks import block_schema, dealt, entries, entry_bounds, packed
-from dwellrank.llm.branches import Factors, Router
+from dwellrank.llm.branches import PATH_COLUMNS, Factors, Router
 from dwellrank.llm.contexts import ROOT, Tokens
 from dwellrank.llm.corpus import staged, texts
 from dwellrank.llm.next_words import COUNT_BLOCKS, Counts
@@ -106,12 +106,11 @@ class _TrunkScorer:
         for number, part in enumerate(slices(batches)):
             tokens = Tokens(part["text"])
             states = self.states.stand_in[self.states.contexts.longest(tokens)]
-            # In order of their words, tokens compress well and are looked up in one sweep.
-            ranks = np.argsort(np.argsort(tokens.hashes))
-            order = np.argsort((ranks << 32)[tokens.codes] | states)
-            codes, rows = tokens.codes[order], owners(tokens.offsets).astype(np.int16)[order]
-            tasks = (self.first_tasks[:-1] + (partition + number) % widths)[tokens.hashes % len(widths)]
-            blocks = dealt(tasks[codes], word=tokens.hashes[codes], state=states.astype(np.int32)[order], row=rows)
+            # In order of their words, or just of the leading bits, tokens compress well and are looked up in one sweep.
+            order = order_of_pairs((tokens.words >> 40) + (1 << 23), states)
+            words, rows = tokens.words[order], owners(tokens.offsets).astype(np.int16)[order]
+            tasks = (self.first_tasks[:-1] + (partition + number) % widths)[words % len(widths)]
+            blocks = dealt(tasks, word=words, state=states.astype(np.int32)[order], row=rows)
             yield _questions(blocks, part, tokens, number)
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +131,7 @@ class _TrunkScorer:
 @dataclass(frozen=True)
 class _BranchScorer:
     router: Router
-    asked = ("state", "path", "row")
+    asked = (*PATH_COLUMNS, "row")
 
     @property
     def n_tasks(self) -> int:
@@ -141,10 +140,7 @@ class _BranchScorer:
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, part in enumerate(slices(batches)):
             tokens = Tokens(part["text"])
-            stems = self.router.trunk.longest(tokens)
-            at, shards, paths = self.router.paths(tokens, stems)
-            blocks = dealt(shards, state=stems[at], path=paths, row=owners(tokens.offsets)[at])
-            yield _questions(blocks, part, tokens, number)
+            yield _questions(self.router.paths(tokens, row=owners(tokens.offsets)), part, tokens, number)
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _answers(batches, Factors, self._sums)
@@ -179,8 +175,7 @@ def _answers(batches: Iterator[pa.RecordBatch], load: Callable, sums: Callable)
 
 def _by_document(questions: pa.RecordBatch, **of_tokens: np.ndarray) -> pa.RecordBatch:
     # Codes are given in order of first appearance, so the documents of one block stay together.
-    documents = pa.array(owners(entry_bounds(questions, "row")) << 16 | entries(questions, "row")).dictionary_encode()
-    cells, document = documents.dictionary.to_numpy(), documents.indices.to_numpy()
+    document, cells = numbered(owners(entry_bounds(questions, "row")) << 16 | entries(questions, "row"))
     sums = {name: np.bincount(document, values) for name, values in of_tokens.items()}
     bounds = np.searchsorted(cells >> 16, np.arange(len(questions) + 1))
     passed_on = {name: questions[name] for name in ("slice", *_OF_DOCUMENTS, "shard")}

@@ -13,12 +13,15 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dwellrank.llm.arrays import offsets_of
+from dwellrank.llm.arrays import mix, offsets_of, owners, places
 
 # The working arrays of a slice take some twenty times the size of its text.
 SLICE_BYTES = 4_000_000
 SLICE_ROWS = 30_000
 
+# Masks that keep the first 0 to 8 bytes of a little-endian integer.
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64).view(np.int64)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -41,6 +44,31 @@ class Words:
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word that ``Words.split`` finds, and the texts' offsets.
+
+    Hashing all occurrences in pieces of eight bytes costs much less than building their vocabulary first.
+    """
+    spaced = pc.binary_join_element_wise(pa.scalar("", texts.type), texts, pa.scalar(" ", texts.type))
+    bounds = offsets_of(pc.binary_length(spaced).to_numpy())
+    raw = b"".join([(spaced.buffers()[2] or b"")[: bounds[-1]], b" " * 8])
+    letters = np.frombuffer(raw, np.uint8)
+    is_blank = (letters == 0x20) | ((letters >= 0x09) & (letters <= 0x0D))
+    edges = np.flatnonzero(is_blank[1:] != is_blank[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_bytes_at = np.ndarray(len(raw) - 7, "<i8", raw, strides=[1])
+
+    def pieces(at: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        return eight_bytes_at[at] & _FIRST_BYTES.take(n_left, mode="clip")
+
+    hashes, long = mix(pieces(starts, lengths), lengths), np.flatnonzero(lengths > 8)
+    further = offsets_of((lengths[long] - 1) // 8)
+    word, skipped = long[owners(further)], 8 * places(further) + 8
+    mixed = mix(pieces(starts[word] + skipped, lengths[word] - skipped), hashes[word] + skipped)
+    hashes[long] = np.add.reduceat(mixed, further[:-1])
+    return hashes, np.searchsorted(starts, bounds)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     raw = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw)).view(np.int64)

@@ -7,8 +7,14 @@ import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from dwellrank.llm.arrays import mix
+from dwellrank.llm.blocks import entries
+from dwellrank.llm.branches import Router
+from dwellrank.llm.contexts import Contexts, Tokens
 from dwellrank.llm.suffix_tree import TreeSettings, fit_suffix_tree
 from dwellrank.llm.tree_scoring import score_documents
 from tests.compare import assert_rows
@@ -105,6 +111,29 @@ def test_a_rare_phrase_is_learned_however_small_its_share(spark, training, min_s
     assert_rows(score_documents(documents(spark, scored), tree), [(n, *plain.scores(text)) for n, text in scored])
 
 
+@pytest.mark.parametrize(("n_frequent", "n_words", "most_bytes"), [(1000, 1000, 17), (70_000, 80_000, 23)])
+def test_paths_name_frequent_words_in_two_bytes_and_lose_no_other(n_frequent, n_words, most_bytes):
+    tokens = Tokens(pa.array([" ".join(f"w{n}" for n in range(n_words))]))
+    words = np.append(0, tokens.words[:n_frequent])
+    parents = np.zeros_like(words)
+    router = Router(Contexts(mix(parents, words), parents, np.sign(np.arange(len(words))), words), 4, n_shards=1)
+    blocks = pa.record_batch(router.paths(tokens))
+    stems, paths = router.unpack(blocks)
+    assert len(paths) == n_words + 1 and blocks.nbytes <= most_bytes * len(paths)
+    padded = [0, 0, 0, tokens.words[-1], *tokens.words]
+    for at, (stem, path) in enumerate(zip(stems, paths.tolist())):
+        word, *older = reversed(padded[at : at + 5])
+        assert path == ([word, *older[1:], 0] if stem else [word, *older])
+
+
+def test_words_with_the_same_counts_store_the_same_score_in_any_context(spark):
+    rows = [(n, f"first{n} {word}{n}") for n in range(30) for word in ["seldom"] * 2 + ["often"] * (10 + n)]
+    tree = fit_suffix_tree(documents(spark, rows), replace(SETTINGS, min_share=1.0, max_depth=1))
+    factors = tree.branches.factors.toArrow()
+    seldom = np.isin(entries(factors, "word"), Tokens(pa.array([f"seldom{n}" for n in range(30)])).words[::2])
+    assert seldom.sum() >= 30 and len(set(entries(factors, "score")[seldom])) == 1
+
+
 def test_every_state_holds_a_probability_distribution(training):
     plain = PlainTree(text for _, text in training[-40:])
     tokens = [*plain.following[()], "unheard-of"]

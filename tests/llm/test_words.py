@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dwellrank.llm.minhash import Similarity
-from dwellrank.llm.words import SLICE_BYTES, SLICE_ROWS, Words, slices
+from dwellrank.llm.words import SLICE_BYTES, SLICE_ROWS, Words, hash_words, slices
 from tests.llm.corpora import words_of
 
 
@@ -34,6 +34,21 @@ def test_hashed_shingle_sets_overlap_like_the_real_ones(texts, width):
     assert [len({*a} & {*b}) for a in hashed for b in hashed] == [len(a & b) for a in real for b in real]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("ab\x00é \n", max_size=40), max_size=6))
+def test_hashed_words_are_equal_where_the_words_are(texts):
+    hashes, offsets = hash_words(pa.array(["skipped", *texts])[1:])
+    words = [word for text in texts for word in words_of(text)]
+    assert [end - start for start, end in pairwise(offsets)] == [len(words_of(text)) for text in texts]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
+
+
+def test_every_byte_of_a_word_and_its_place_count_for_the_hash():
+    words = {f"{fill * left}b{fill * right}" for fill in "a\x00" for left in range(40) for right in range(40)}
+    words |= {"x" * 100_000 + end for end in ("", "x", "y")}
+    assert len(set(hash_words(pa.array(sorted(words)))[0])) == len(words)
+
+
 def test_slices_are_bounded_and_lose_no_row():
     texts = [""] * 70_000 + ["x" * (SLICE_BYTES * 2)] + ["y" * 1000] * 9000
     parts = list(slices([pa.record_batch({"text": texts}), pa.record_batch({"text": pa.array([], pa.string())})]))
