@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from dwellrank.session import inline_rows
 from dwellrank.sources.files import Location
-from dwellrank.sources.probing import KEY_HASH, WRITER_OPTIONS, Probe, with_key_hash
+from dwellrank.sources.probing import KEY_HASH, ROW_GROUP_ROWS, WRITER_OPTIONS, Probe, with_key_hash
 
 
 class DistinctTable:
@@ -44,7 +44,9 @@ class DistinctTable:
         known = probe.narrow(self._scan(days, lambda number: number < batch_id)).drop(KEY_HASH)
         copies = probe.rows.unionByName(known, allowMissingColumns=True)
         unseen = copies.groupBy(self.columns).agg(F.max("batch_id").alias("batch_id")).where("batch_id IS NULL")
-        self._write(unseen, self._loose, batch_id)
+        # Where every task can fill a row group for each day, fewer files are not worth a second shuffle.
+        n_files = len(days) * rows.sparkSession.sparkContext.defaultParallelism
+        self._write(unseen, self._loose, batch_id, rebalance=probe.n_keys < n_files * ROW_GROUP_ROWS)
         return self._scan(days, lambda number: number == batch_id).drop(KEY_HASH)
 
     def read(self, days: Iterable[int] | None = None) -> DataFrame:
@@ -80,9 +82,10 @@ class DistinctTable:
             rows = rows.unionByName(spark.read.schema(schema).option("basePath", root).parquet(*folders))
         return rows
 
-    def _write(self, rows: DataFrame, root: Location, batch_id: int) -> None:
+    def _write(self, rows: DataFrame, root: Location, batch_id: int, *, rebalance: bool = True) -> None:
         """Each partition is renamed into place when it is complete. Rebalancing gives a small one a single file."""
-        by_day = rows.select(self.columns).withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "day")
+        rows = rows.select(self.columns).withColumn("batch_id", F.lit(batch_id))
+        by_day = rows.hint("rebalance", "day") if rebalance else rows
         writer = with_key_hash(by_day, self.keys).write.options(partitionOverwriteMode="dynamic", **WRITER_OPTIONS)
         writer.parquet(root.path, mode="overwrite", partitionBy=["day", "batch_id"])
 

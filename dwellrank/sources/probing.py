@@ -18,11 +18,11 @@ from dwellrank.operators.skew import lookup
 from dwellrank.sources.scratch import ScratchTable
 
 KEY_HASH = "_key_hash"
-_ROW_GROUP_ROWS = 16_384
+ROW_GROUP_ROWS = 16_384
 WRITER_OPTIONS = {
-    "parquet.block.row.count.limit": _ROW_GROUP_ROWS,
+    "parquet.block.row.count.limit": ROW_GROUP_ROWS,
     f"parquet.bloom.filter.enabled#{KEY_HASH}": True,
-    f"parquet.bloom.filter.expected.ndv#{KEY_HASH}": _ROW_GROUP_ROWS,
+    f"parquet.bloom.filter.expected.ndv#{KEY_HASH}": ROW_GROUP_ROWS,
     f"parquet.bloom.filter.fpp#{KEY_HASH}": 1e-4,
 }
 
@@ -51,10 +51,11 @@ class Probe:
         self._key_count = F.approx_count_distinct(F.xxhash64(*keys))
         if not stored:
             copy = ScratchTable(batch, n_keys=self._key_count)
-            self.rows, self._n_keys = copy.rows, copy.measures["n_keys"]
+            self.rows, self.n_keys = copy.rows, copy.measures["n_keys"]
 
     @cached_property
-    def _n_keys(self) -> int:
+    def n_keys(self) -> int:
+        """About how many distinct keys the batch has."""
         return self.rows.agg(self._key_count).first()[0]
 
     def find_in(self, table: DataFrame) -> DataFrame:
@@ -63,10 +64,10 @@ class Probe:
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """The rows of ``find_in`` and possibly others, for a step that compares the keys anyway."""
-        if table.isLocal() or self._n_keys > _MAX_BROADCAST_HASHES * _MAX_KEYS_PER_WORD:
+        if table.isLocal() or self.n_keys > _MAX_BROADCAST_HASHES * _MAX_KEYS_PER_WORD:
             return table
         hashes = with_key_hash(self.rows, self._keys).select(KEY_HASH)
-        if self._n_keys <= _MAX_PUSHED_HASHES:
+        if self.n_keys <= _MAX_PUSHED_HASHES:
             listed = ", ".join(f"{value}L" for (value,) in hashes.distinct().collect())
             return table.where(f"{KEY_HASH} IN ({listed})" if listed else "false")
         word = f"pmod({KEY_HASH}, {_MAX_BROADCAST_HASHES})"

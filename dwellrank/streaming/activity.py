@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellrank.functions.dates import arrival_lag, day_number, is_valid_day
-from dwellrank.functions.dwell import has_positive_dwell
-from dwellrank.operators.interactions import Lookups, interaction_totals, repeat_rows, with_brand
+from dwellrank.functions.dates import arrival_lag, day_number, day_text, is_valid_day
+from dwellrank.functions.dwell import finite_dwell, has_positive_dwell
+from dwellrank.operators.interactions import Lookups, member_views, repeat_rows, with_brand
 from dwellrank.operators.restrictions import restricted_brands
 from dwellrank.operators.skew import flag
 from dwellrank.settings import TODDLER_CATEGORIES, Minimums
@@ -40,22 +40,21 @@ class BrandDayStream(MergeJob):
         self.viewers = DistinctTable(folder / "viewers", "dt string, brand_cd string, userid string")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Late views keep their own times as part of the key, so one pass serves the totals and the side output.
-        late_view = F.when(arrival_lag() > self.grace_days, F.struct("staytime", "logged_at"))
-        views = batch.where(is_valid_day()).withColumn("late_view", late_view)
-        totals = interaction_totals(views, self.lookups, ["dt", "late_view"])
-        sums = ScratchTable(
-            totals.where("brand_cd IS NOT NULL").withColumn("day", day_number()),
-            open_days=F.expr("collect_set(if(late_view IS NULL, day, NULL))"),
-        )
-        on_time, late = sums.rows.where("late_view IS NULL"), sums.rows.where("late_view IS NOT NULL")
-        set_aside = repeat_rows(late, "n_events").select("dt", "userid", "brand_cd", "late_view.*")
+        # Only late views carry their arrival time through the joins, for the side output.
+        late_at = F.when(arrival_lag() > self.grace_days, F.col("logged_at")).alias("late_at")
+        views = batch.where(is_valid_day()).select(day_number().alias("day"), "pcid", "itemid", "staytime", late_at)
+        branded = member_views(views, self.lookups).where("brand_cd IS NOT NULL").drop("itemid")
+        stored = ScratchTable(branded, open_days=F.expr("collect_set(if(late_at IS NULL, day, NULL))"))
+        rows = stored.rows.withColumns({"dt": day_text("day"), "stay": finite_dwell() * F.col("n_matches")})
+        on_time, late = rows.where("late_at IS NULL"), rows.where("late_at IS NOT NULL")
+        copies = repeat_rows(late, "n_matches")
+        set_aside = copies.selectExpr("dt", "userid", "brand_cd", "staytime", "late_at AS logged_at")
         set_aside.write.mode("overwrite").parquet((self.folder / "too_late" / f"batch_id={batch_id}").path)
-        new_viewers = self.viewers.add(batch_id, on_time, sums.measures["open_days"])
+        new_viewers = self.viewers.add(batch_id, on_time, stored.measures["open_days"])
         added = (
-            on_time.select("dt", "brand_cd", "n_events", "stay")
+            on_time.selectExpr("dt", "brand_cd", "n_matches AS n_events", "stay")
             .unionByName(new_viewers.selectExpr("dt", "brand_cd", "1L AS n_users"), allowMissingColumns=True)
-            .unionByName(late.selectExpr("dt", "brand_cd", "n_events AS n_too_late"), allowMissingColumns=True)
+            .unionByName(late.selectExpr("dt", "brand_cd", "n_matches AS n_too_late"), allowMissingColumns=True)
         )
         self.totals.merge(batch_id, self._add_up(added), self._add_up)
 

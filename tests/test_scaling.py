@@ -18,7 +18,7 @@ from dwellrank.model.problem import Problem
 from dwellrank.model.propensity import purchase_propensity
 from dwellrank.model.training import fit
 from dwellrank.operators.catalog_gaps import infer_missing_brands
-from dwellrank.operators.interactions import Lookups
+from dwellrank.operators.interactions import Lookups, interactions
 from dwellrank.plans.daily_dwell import DailyDwell
 from dwellrank.plans.ratings import prepare, ratings_by_target
 from dwellrank.session import inline_rows
@@ -27,7 +27,7 @@ from dwellrank.sources import probing
 from dwellrank.sources.distinct_table import DistinctTable
 from dwellrank.sources.keyed_table import KeyedTable
 from dwellrank.sources.scratch import materialize
-from dwellrank.streaming.activity import EligibilityStream
+from dwellrank.streaming.activity import BrandDayStream, EligibilityStream
 from dwellrank.streaming.recommendations import RecommendationStream
 from tests.brute_force import DenseRatings, least_loss_features
 from tests.compare import assert_rows
@@ -132,6 +132,16 @@ def test_eligibility_takes_counts_and_first_times_from_one_pass(stored_shop, fol
     assert_rows(days, [("d1", 5, 10, None), ("d2", 4, 10, 10)])
 
 
+def test_brand_days_shuffle_the_views_for_their_lookups_only(stored_shop, folder, set_conf, written_plans):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    job = BrandDayStream(folder, stored_shop, grace_days=10_000)
+    job.apply(stored_shop.item_views.where(SMALL_WINDOW.covers()), 0)
+    [plan] = [plan for plan in written_plans if view_scans([plan])]
+    assert plan.count("Exchange hashpartitioning") == 2 * plan.count("SortMergeJoin") == 4
+    rows = interactions(stored_shop.item_views.where(SMALL_WINDOW.covers()), job.lookups).dropna(subset="brand_cd")
+    assert_rows(job.result().select("dt", "brand_cd", "n_events"), rows.groupBy("dt", "brand_cd").count())
+
+
 def test_propensity_reads_the_views_once_for_both_windows(stored_shop, written_plans):
     scored = purchase_propensity(stored_shop, SMALL_WINDOW, horizon=1)
     assert view_scans([*written_plans, plan_of(scored)]) == 1
@@ -187,3 +197,12 @@ def test_new_distinct_rows_are_found_without_a_copy_or_a_join(spark, folder, wri
     added = table.add(1, inline_rows(spark, table.schema, [(None, 1), (2, 1), (2, 1)]), [1])
     assert len(written_plans) == 2 and "Join" not in written_plans[1]
     assert_rows(added, [(2, 1, 1)])
+
+
+def test_a_batch_that_fills_its_files_is_not_rebalanced(spark, folder, written_plans):
+    table = DistinctTable(folder, "value long")
+    n_rows = 2 * probing.ROW_GROUP_ROWS * spark.sparkContext.defaultParallelism
+    rows = spark.range(n_rows).selectExpr("id AS value", "1 AS day")
+    assert table.add(0, rows.where("value < 10"), [1]).count() == 10
+    assert table.add(1, rows, [1]).count() == n_rows - 10
+    assert ["REBALANCE" in plan for plan in written_plans] == [True, False]
