@@ -109,6 +109,12 @@ def interaction_totals(
     )
 
 
+def sum_interactions(rows: DataFrame, *, dwell: Column | None = None) -> DataFrame:
+    """``interaction_totals`` of single interactions that have been extracted already."""
+    stay = F.sum(finite_dwell() if dwell is None else dwell).alias("stay")
+    return rows.groupBy("userid", "brand_cd").agg(F.count("*").alias("n_events"), stay)
+
+
 def add_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up ``n_events`` and ``stay`` per key."""
     return totals.groupBy(*keys).agg(F.sum("n_events").alias("n_events"), F.sum("stay").alias("stay"))

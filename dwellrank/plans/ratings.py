@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dwellrank.errors import EmptyInputError
 from dwellrank.functions.dwell import decayed_dwell
 from dwellrank.operators.audits import profile_stages
-from dwellrank.operators.interactions import Lookups, interaction_totals, interactions
+from dwellrank.operators.interactions import Lookups, interaction_totals, interactions, sum_interactions
 from dwellrank.operators.pruning import Pruning, prune
 from dwellrank.operators.shares import positive_shares
 from dwellrank.session import task_count
@@ -83,12 +83,21 @@ def store_interactions(shop: Shop, window: DateWindow, table: str) -> DataFrame:
     return replace_table(rows, table)
 
 
-def prepare(shop: Shop, settings: JobSettings, lookups: Lookups | None = None) -> Preparation:
-    """Sum the window's interactions per user and brand in one pass over its views, and prune the sums."""
+def prepare(
+    shop: Shop, settings: JobSettings, lookups: Lookups | None = None, *, extracted: DataFrame | None = None
+) -> Preparation:
+    """Sum the window's interactions per user and brand in one pass over its views, and prune the sums.
+
+    A job that has stored the window's interactions passes them as ``extracted``, and the views are not joined again.
+    """
     window = settings.window
     dwell = None if settings.decay_rate is None else decayed_dwell(window.target, settings.decay_rate)
-    views, lookups = shop.item_views.where(window.covers()), lookups or Lookups(shop, count_once=settings.count_once)
-    totals = ScratchTable(interaction_totals(views, lookups, dwell=dwell), n_interactions=F.sum("n_events"))
+    if extracted is None:
+        lookups = lookups or Lookups(shop, count_once=settings.count_once)
+        sums = interaction_totals(shop.item_views.where(window.covers()), lookups, dwell=dwell)
+    else:
+        sums = sum_interactions(extracted, dwell=dwell)
+    totals = ScratchTable(sums, n_interactions=F.sum("n_events"))
     n_interactions = totals.measures["n_interactions"] or 0
     pruning = prune(totals.rows, settings.minimums.user, settings.minimums.brand_minimum(n_interactions))
     return Preparation(pruning, n_interactions)

@@ -22,7 +22,8 @@ def prepare_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interactions that remain once every user and brand meets its activity minimum."""
     run = StandardRun(spark, data_dir)
-    return prepare(run.shop, SETTINGS, run.stored_lookups).pruning.keep(run.interactions)
+    extracted = materialize(run.interactions)
+    return prepare(run.shop, SETTINGS, extracted=extracted).pruning.keep(extracted)
 
 
 def prune_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

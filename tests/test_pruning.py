@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 
+from dwellrank.operators import interactions
 from dwellrank.operators.pruning import prune
+from dwellrank.queries.ratings import prune_activity
 from dwellrank.session import inline_rows
+from dwellrank.sources.shop import Shop
 from tests.compare import assert_rows
-from tests.shops import TOTALS
+from tests.shops import TOTALS, small_shop, source, view
 
 
 def totals_of(spark, events):
@@ -56,3 +60,13 @@ def test_random_events_against_pruning_by_hand(spark, user_min, brand_min):
     pruning = prune(totals_of(spark, events), user_min, brand_min)
     assert_rows(pruning.survivors(), totals_of(spark, survivors))
     assert_rows(pruning.trace(), trace)
+
+
+def test_pruned_interactions_come_from_one_join_of_the_views(spark, monkeypatch):
+    shop = small_shop(spark)
+    rows = [view("20240310", "d1", 1, 3)] * 5 + [view("20240310", "d2", 1, 4)] * 2
+    shop.item_views = source(spark, "item_views", rows)
+    monkeypatch.setattr(Shop, "from_folder", lambda *_: shop)
+    with mock.patch.object(interactions, "with_brand", wraps=interactions.with_brand) as join:
+        assert_rows(prune_activity(spark, "unused"), [("20240310", "d1", "A", 3.0)] * 5)
+    join.assert_called_once()
